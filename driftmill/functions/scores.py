@@ -22,6 +22,13 @@ def arg_max(scores: ColumnLike) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
+def softmax(margins: str, classes: int) -> Column:
+    """The probabilities that an array column of one margin per class stands for."""
+    weights = [f"exp({margins}[{code}] - array_max({margins}))" for code in range(classes)]
+    total = " + ".join(weights)
+    return F.expr(f"array({', '.join(f'{weight} / ({total})' for weight in weights)})")
+
+
 def predicted_class(scores: ColumnLike, threshold: float = 0.5) -> Column:
     """The position of the highest score; a lone score means class 1 when above ``threshold``."""
     is_positive = (F.get(scores, 0) > threshold).cast("int")

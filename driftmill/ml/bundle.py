@@ -16,7 +16,7 @@ from driftmill.sources.files import Files
 
 _DESCRIPTION = "bundle.json"
 # A training partition is worth a task from the first size on, and never grows beyond the second.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 4_000, 500_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 100_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,8 @@ class TrainingSet:
         if size == 0:
             raise ValueError("there are no rows to train on")
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(math.ceil(size / _MIN_PARTITION_ROWS), cores), math.ceil(size / _MAX_PARTITION_ROWS)
-        )
+        worthwhile = min(math.ceil(size / _MIN_PARTITION_ROWS), cores)
+        partitions = max(worthwhile, math.ceil(size / _MAX_PARTITION_ROWS), 2)
         return cls(materialize(rows.repartition(partitions, key).sortWithinPartitions(key)), size)
 
 

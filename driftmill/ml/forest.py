@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -22,9 +23,38 @@ from driftmill.ml.labels import (
 )
 from driftmill.ml.stages import PREDICTION, PROBABILITIES, Learner, Step
 from driftmill.operators.splits import SEED
+from driftmill.session import in_parallel
 
 # The deepest tree that MLlib can grow, which stands in for "no limit".
 MAX_DEPTH = 30
+# A forest travels to every scoring task, so its size must not grow with the training rows. Leaves
+# are made to hold more rows whenever it could otherwise get more of them than this.
+MAX_LEAVES = 1_000_000
+
+
+def bounded_leaf_rows(min_leaf: int, trees: int, max_depth: int, rows: int) -> int:
+    """The fewest rows per leaf, from ``min_leaf`` up, that keep a forest within ``MAX_LEAVES``."""
+    if trees * 2**max_depth <= MAX_LEAVES:
+        return min_leaf
+    return max(min_leaf, math.ceil(trees * rows / MAX_LEAVES))
+
+
+def _grow_groves(
+    estimator: RandomForestClassifier | RandomForestRegressor, training: DataFrame
+) -> list:
+    """Grow the estimator's trees as a few independent groves.
+
+    MLlib exchanges statistics per node and partition, so cutting small data finer costs more than
+    it gains. Cores that the partitions leave idle work on further groves instead.
+    """
+    spark, trees = training.sparkSession, estimator.getNumTrees()
+    partitions = training.select(F.spark_partition_id()).distinct().count()
+    groves = min(max(spark.sparkContext.defaultParallelism // partitions, 1), trees, 8)
+    shares = [
+        {estimator.numTrees: (trees + grove) // groves, estimator.seed: estimator.getSeed() + (grove << 32)}
+        for grove in range(groves)
+    ]
+    return in_parallel(spark, [partial(estimator.copy(share).fit, training) for share in shares])
 
 
 @dataclass(eq=False)
@@ -42,31 +72,40 @@ class ForestClassifier(ClassLearner):
 
     def learn(self, rows: DataFrame, sizes: dict[Any, int]) -> ForestVote:
         weight = balanced_weight(self.label, sizes) if self.balanced else F.lit(1.0)
+        min_leaf = math.ceil(self.min_split / 2)
         estimator = RandomForestClassifier(
             featuresCol=VECTOR,
             labelCol=TARGET,
             weightCol="_weight",
-            probabilityCol="_shares",
             predictionCol="",
-            rawPredictionCol="",
+            probabilityCol="",
+            rawPredictionCol="_votes",
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=math.ceil(self.min_split / 2),
+            minInstancesPerNode=bounded_leaf_rows(
+                min_leaf, self.trees, self.max_depth, sum(sizes.values())
+            ),
+            cacheNodeIds=True,
             seed=self.seed,
         )
         training = with_vector(rows).select(VECTOR, TARGET, weight.alias("_weight"))
-        return ForestVote(list(sizes), [estimator.fit(training)])
+        return ForestVote(list(sizes), _grow_groves(estimator, training))
 
 
 @dataclass(eq=False)
 class ForestVote(Classifier):
     """Averages the class shares of the leaves that a row reaches."""
 
-    forest: list[RandomForestClassificationModel]
+    groves: list[RandomForestClassificationModel]
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        voted = self.forest[0].transform(with_vector(rows))
-        return voted.withColumn(PROBABILITIES, vector_to_array("_shares"))
+        voted, names = with_vector(rows), [f"_grove_{n}" for n in range(len(self.groves))]
+        for name, grove in zip(names, self.groves):
+            voted = grove.transform(voted).withColumn(name, vector_to_array("_votes")).drop("_votes")
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        sums = (" + ".join(f"{name}[{code}]" for name in names) for code in range(len(self.classes)))
+        shares = ", ".join(f"least(({votes}) / {trees}, 1D)" for votes in sums)
+        return voted.withColumn(PROBABILITIES, F.expr(f"array({shares})"))
 
 
 @dataclass(eq=False)
@@ -80,30 +119,36 @@ class ForestRegressor(Learner):
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> ForestAverage:
-        training = with_vector(rows).select(VECTOR, F.col(self.label).cast("double").alias(TARGET))
-        lowest, highest = training.agg(F.min(TARGET), F.max(TARGET)).first()
+        target = F.col(self.label).cast("double").alias(TARGET)
+        training = with_vector(rows).select(VECTOR, target).dropna(subset=TARGET)
+        size, lowest, highest = training.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
         estimator = RandomForestRegressor(
             featuresCol=VECTOR,
             labelCol=TARGET,
-            predictionCol=PREDICTION,
+            predictionCol="_mean",
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
+            minInstancesPerNode=bounded_leaf_rows(self.min_leaf, self.trees, self.max_depth, size),
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=self.seed,
         )
-        return ForestAverage([estimator.fit(training.dropna(subset=TARGET))], lowest, highest)
+        return ForestAverage(_grow_groves(estimator, training), lowest, highest)
 
 
 @dataclass(eq=False)
 class ForestAverage(Step):
     """Averages the trees, and keeps rounding from taking the result outside the labels seen."""
 
-    forest: list[RandomForestRegressionModel]
+    groves: list[RandomForestRegressionModel]
     lowest: float
     highest: float
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        bounded = F.greatest(F.lit(self.lowest), F.least(F.lit(self.highest), PREDICTION))
-        averaged = self.forest[0].transform(with_vector(rows))
-        return averaged.select(*rows.columns, bounded.alias(PREDICTION))
+        summed = with_vector(rows).withColumn("_sum", F.lit(0.0))
+        for grove in self.groves:
+            total = F.expr(f"_sum + _mean * {grove.getNumTrees}")
+            summed = grove.transform(summed).withColumn("_sum", total).drop("_mean")
+        mean = F.col("_sum") / sum(grove.getNumTrees for grove in self.groves)
+        bounded = F.greatest(F.lit(self.lowest), F.least(F.lit(self.highest), mean))
+        return summed.select(*rows.columns, bounded.alias(PREDICTION))
