@@ -41,9 +41,10 @@ def balanced_weight(label: str, sizes: Mapping[Any, int]) -> Column:
     return map_values(label, weights).cast("double")
 
 
-def probability_of(label: Any, classes: Sequence[Any]) -> Column:
-    """The probability given to one class, which is 0 if training never saw it."""
-    return F.get(PROBABILITIES, classes.index(label)) if label in classes else F.lit(0.0)
+def binary_outcome(classes: Sequence[int], threshold: float = 0.5) -> dict[str, Column]:
+    """The ``probability`` of class 1, and a ``prediction`` of 1 where it exceeds the threshold."""
+    probability = F.get(PROBABILITIES, classes.index(1)) if 1 in classes else F.lit(0.0)
+    return {"probability": probability, PREDICTION: (probability > threshold).cast("int")}
 
 
 def with_vector(rows: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ def dedup_by_key(
     """
     pick = {"first": F.min_by, "last": F.max_by}[keep]
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    kept = rows.groupBy(*keys).agg(pick(others, F.struct(*order_by)).alias("_kept"))
+    # Spark sorts to aggregate whole rows, and a leading hash settles nearly every comparison.
+    groups = [F.xxhash64(*keys), *keys] if len(keys) > 2 else keys
+    kept = rows.groupBy(*groups).agg(pick(others, F.struct(*order_by)).alias("_kept"))
     return kept.select(*keys, "_kept.*").select(*rows.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driftmill.functions.numbers import is_finite
+from driftmill.functions.numbers import is_finite, nan_to_null
 from driftmill.operators.cells import PLACES, CellTree, LocalSearch, groups_of
 from driftmill.operators.joins import join_lookup
 from driftmill.operators.lanes import apply_in_lanes, as_matrix
@@ -57,11 +57,12 @@ class NeighbourIndex:
     def join(self, rows: DataFrame, point: str, exact: bool = True) -> DataFrame:
         """Add ``neighbours``: the ``id``, ``label`` and ``distance`` of the nearest, in order.
 
-        It is null where ``point`` is not finite or nothing is indexed. Unless ``exact``, the first
+        It is null where ``point`` has a gap or nothing is indexed. Unless ``exact``, the first
         shuffle is saved by trusting each cell's expected distance, which can miss a few neighbours
         of queries near a border.
         """
-        queries = rows.where(F.forall(point, is_finite)).selectExpr(f"{point} AS point").distinct()
+        is_complete = F.forall(point, lambda value: F.isnotnull(nan_to_null(value)))
+        queries = rows.where(is_complete).selectExpr(f"{point} AS point").distinct()
         if exact:
             at_home = _send_to_cells(queries.withColumn("reach", F.lit(-1.0)), self.layout)
             visits = _send_to_cells(self._measure_reach(at_home), self.layout)

@@ -8,9 +8,28 @@ query's result, that statement lies in the ``sql`` folder beside it, and the tes
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All public functions of ``spark`` and ``data_dir`` in this package, by name."""
+    modules = (import_module(info.name) for info in pkgutil.walk_packages(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
 
 def duckdb_statements() -> dict[str, str]:
     """The DuckDB statements by name, with each ``{{name}}`` replaced by that other statement."""

@@ -68,6 +68,8 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     failed_arrays = warehouse.table("cover_failed_arrays", _FAILED_ARRAYS)
     unseen, load = unseen_polls(responses, ledger, raw)
     polls = materialize(read_polls(unseen))
+    if polls.isEmpty():
+        return
     outcomes = polls.withColumn("outcome", F.expr("if(usable, 'landed', 'unusable')"))
     cells, stored, arrival = unpack_cells(polls), raw.read(), ["poll_id", "array_no"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmill.functions.text import map_values
 from driftmill.ml.bundle import Bundle, TrainingSet
-from driftmill.ml.labels import probability_of
+from driftmill.ml.labels import binary_outcome
 from driftmill.ml.registry import ModelRegistry, Run, ServedModel, run_id_for
 from driftmill.ml.training import Stages
 from driftmill.plans.encounters.cleaning import clean_encounters
@@ -32,10 +32,11 @@ def publish_risk_model(warehouse: Warehouse, raw: DataFrame, stages: Stages | No
 
 def assess_risk(model: ServedModel, accepted: DataFrame) -> DataFrame:
     """The probability and level of early readmission for validated requests."""
-    return model.score(accepted).select(
+    scored = model.score(accepted).withColumns(binary_outcome(model.bundle.classes))
+    return scored.select(
         "request_id",
         "prediction",
-        probability_of(1, model.bundle.classes).alias("probability"),
+        "probability",
         map_values("prediction", RISK_LEVELS).alias("risk_level"),
         "model_version",
         "model_stage",

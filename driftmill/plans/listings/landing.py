@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from driftmill.functions.columns import all_of, first_that_applies
 from driftmill.functions.times import parse_date
 from driftmill.operators.batching import high_water_marks
-from driftmill.operators.ordering import OrderedRanges
+from driftmill.operators.joins import join_lookup
+from driftmill.operators.ordering import running_sums
 from driftmill.schemas import LISTING_FIELDS, LISTING_RAW
-from driftmill.session import is_single_machine, scratch_path
+from driftmill.session import is_single_machine, materialize, scratch_path
 from driftmill.sources.database import DatabaseTable
 from driftmill.sources.feeds import (
     POLL_LEDGER,
@@ -66,6 +67,16 @@ def read_polls(responses: DataFrame) -> DataFrame:
     )
 
 
+def _number_polls(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each poll's ``batch_id`` and the ``first_id`` of its listings, continuing the stored ones."""
+    last_batch, last_listing = high_water_marks(stored, "batch_id", "listing_id", default=0)
+    sizes = landed.selectExpr("poll_id", "size(data) AS size")
+    before = running_sums(sizes, ["poll_id"], {"polls": F.lit(1), "rows": "size"}, inclusive=False)
+    return before.selectExpr(
+        "poll_id", f"polls + {last_batch + 1} AS batch_id", f"rows + {last_listing + 1} AS first_id"
+    )
+
+
 def land_listing_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the records of all new polls to the raw table, one batch per poll, and return them.
 
@@ -74,16 +85,11 @@ def land_listing_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     raw = warehouse.table("listing_raw", LISTING_RAW)
     ledger = warehouse.table("listing_polls", POLL_LEDGER)
     unseen, load = unseen_polls(responses, ledger, raw)
-    polls = OrderedRanges(read_polls(unseen), ["poll_id"])
-    last_batch, last_listing = high_water_marks(raw.read(), "batch_id", "listing_id", default=0)
-
-    counts = {"polls": ("sum", F.lit(1)), "records": ("sum", F.size("data"))}
-    numbered = polls.running(counts, polls.rows.where("outcome = 'landed'")).withColumns(
-        {
-            "batch_id": F.col("polls") + last_batch,
-            "first_id": F.expr("records - size(data) + 1") + last_listing,
-        }
-    )
+    polls = materialize(read_polls(unseen))
+    if polls.isEmpty():
+        return raw.read([])
+    landed = polls.where("outcome = 'landed'")
+    numbered = join_lookup(landed, _number_polls(landed, raw.read()), ["poll_id"], "inner")
     envelope = ["batch_id", "first_id", "group_number", "feed_day", "batch_number", "ingestion_ts"]
     listings = (
         explode_records(numbered, envelope)
@@ -91,7 +97,7 @@ def land_listing_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         .withColumn("prev_sold_date", parse_date("prev_sold_date"))
         .withColumn("listing_id", F.expr("first_id + position"))
     )
-    ledger.append(polls.rows, load)
+    ledger.append(polls, load)
     raw.append(listings, load)
     return raw.read([load])
 

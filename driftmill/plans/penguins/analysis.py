@@ -9,7 +9,7 @@ from driftmill.ml.bundle import Bundle
 from driftmill.ml.features import Indicators, Numbers, Standardize
 from driftmill.ml.stages import FEATURES
 from driftmill.operators.profiling import correlation_matrix, histogram, layer_stats, share_of_total
-from driftmill.plans.penguins.cleaning import KEY, LABEL, labelled_birds, measured_birds
+from driftmill.plans.penguins.cleaning import KEY, LABEL, labelled, measured
 from driftmill.schemas import MEASUREMENTS
 from driftmill.session import scratch_path
 from driftmill.sources.tables import read_table
@@ -24,18 +24,21 @@ def penguin_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penguin_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of each measurement, over each species' own range."""
-    return histogram(labelled_birds(spark, data_dir), MEASUREMENTS, LABEL)
+    raw = read_table(spark, data_dir, "penguin_raw")
+    return histogram(labelled(raw), MEASUREMENTS, LABEL)
 
 
 def penguin_species_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each species' count and percentage among the clean birds."""
-    return share_of_total(labelled_birds(spark, data_dir), [LABEL], {"percentage": [LABEL]})
+    raw = read_table(spark, data_dir, "penguin_raw")
+    return share_of_total(labelled(raw), [LABEL], {"percentage": [LABEL]})
 
 
 def penguin_layer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and the clean layer side by side: size, distinct values, means and time span."""
+    raw = read_table(spark, data_dir, "penguin_raw")
     return layer_stats(
-        {"raw": read_table(spark, data_dir, "penguin_raw"), "clean": labelled_birds(spark, data_dir)},
+        {"raw": raw, "clean": labelled(raw)},
         distinct={"unique_species": F.lower(LABEL), "unique_islands": F.lower("island")},
         means={"avg_bill_length": "bill_length_mm", "avg_flipper_length": "flipper_length_mm"},
         time_column="created_at",
@@ -62,7 +65,8 @@ def standardized(birds: DataFrame) -> DataFrame:
 
 def penguin_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measured birds in standard units, by the statistics of the labelled ones alone."""
-    birds = measured_birds(spark, data_dir).withColumn("is_training", F.isnotnull(LABEL))
+    raw = read_table(spark, data_dir, "penguin_raw")
+    birds = measured(raw).withColumn("is_training", F.isnotnull(LABEL))
     names = [f"{name.rpartition('_')[0]}_z" for name in MEASUREMENTS]
     scores = (F.get(FEATURES, position).alias(name) for position, name in enumerate(names))
     return standardized(birds).select(KEY, "is_training", *scores)

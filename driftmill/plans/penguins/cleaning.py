@@ -29,19 +29,19 @@ def clean_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("penguin_clean", PENGUIN_CLEAN)
 
 
-def measured_birds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw birds that have all four measurements, with or without a species."""
-    return drop_incomplete(read_table(spark, data_dir, "penguin_raw"), MEASUREMENTS)
+def measured(raw: DataFrame) -> DataFrame:
+    """The birds that have all four measurements, with or without a species."""
+    return drop_incomplete(raw, MEASUREMENTS)
 
 
-def labelled_birds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw birds that have a species and all four measurements."""
-    return drop_incomplete(measured_birds(spark, data_dir), [LABEL])
+def labelled(raw: DataFrame) -> DataFrame:
+    """The birds that have a species and all four measurements."""
+    return drop_incomplete(raw, [LABEL, *MEASUREMENTS])
 
 
 def refresh_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace and return the clean table, and save its label mapping and feature list."""
-    birds = drop_incomplete(raw, [LABEL, *MEASUREMENTS])
+    birds = labelled(raw)
     species = list(class_sizes(birds, LABEL))
     filled = impute(birds, {"sex": "Unknown"}, medians=["study_year"])
     table = clean_table(warehouse)

@@ -11,7 +11,8 @@ from driftmill.operators.metrics import classification_metrics
 from driftmill.operators.neighbours import NeighbourIndex
 from driftmill.operators.splits import hash_split
 from driftmill.plans.penguins.analysis import standardized
-from driftmill.plans.penguins.cleaning import KEY, LABEL, labelled_birds, measured_birds
+from driftmill.plans.penguins.cleaning import KEY, LABEL, labelled, measured
+from driftmill.sources.tables import read_table
 
 NEIGHBOURS = 5
 NEIGHBOUR_COUNTS = (3, 5, 7, 10, 11, 15)
@@ -27,7 +28,8 @@ def _with_neighbours(birds: DataFrame, is_training: Column, k: int, exact: bool
 
 def penguin_knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A species for every unlabelled bird, by a vote of its five nearest labelled ones."""
-    birds = _with_neighbours(measured_birds(spark, data_dir), F.isnotnull(LABEL), NEIGHBOURS)
+    raw = read_table(spark, data_dir, "penguin_raw")
+    birds = _with_neighbours(measured(raw), F.isnotnull(LABEL), NEIGHBOURS)
     votes = F.col("neighbours.label")
     return birds.withColumn("predicted", winning_vote(votes)).select(
         KEY,
@@ -39,7 +41,8 @@ def penguin_knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penguin_knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near labelled birds for every unlabelled one, found with a single search pass."""
-    birds = measured_birds(spark, data_dir)
+    raw = read_table(spark, data_dir, "penguin_raw")
+    birds = measured(raw)
     found = _with_neighbours(birds, F.isnotnull(LABEL), NEIGHBOURS, exact=False)
     return found.select(KEY, F.posexplode("neighbours")).selectExpr(
         KEY, "pos + 1 AS neighbour_no", "col.id AS neighbour_id", "col.distance"
@@ -48,8 +51,9 @@ def penguin_knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penguin_knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 for six neighbour counts, which all share one search."""
+    raw = read_table(spark, data_dir, "penguin_raw")
     is_training = hash_split(F.col(KEY).cast("string")) == "train"
-    tested = _with_neighbours(labelled_birds(spark, data_dir), is_training, max(NEIGHBOUR_COUNTS))
+    tested = _with_neighbours(labelled(raw), is_training, max(NEIGHBOUR_COUNTS))
     voted = tested.withColumn("k", F.explode(F.lit(list(NEIGHBOUR_COUNTS)))).select(
         "k", LABEL, F.slice("neighbours.label", 1, F.col("k")).alias("votes")
     )

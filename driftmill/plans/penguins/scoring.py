@@ -13,7 +13,7 @@ from driftmill.ml.features import align_features
 from driftmill.ml.networks import read_networks, score_with_all
 from driftmill.ml.scoring import load_models, score_many
 from driftmill.operators.validation import Field, validate_bodies
-from driftmill.plans.penguins.cleaning import labelled_birds
+from driftmill.plans.penguins.cleaning import labelled
 from driftmill.plans.penguins.refresh import RefreshJob
 from driftmill.plans.serving.requests import REQUEST_FIELDS, service_requests, sort_requests
 from driftmill.schemas import MEASUREMENTS
@@ -70,8 +70,9 @@ def score_with_saved_models(warehouse: Warehouse, requests: DataFrame) -> DataFr
 
 def penguin_multi_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save three classifiers, then answer every valid penguin request with each."""
+    raw = read_table(spark, data_dir, "penguin_raw")
     warehouse = Warehouse.scratch(spark)
-    RefreshJob(warehouse).train(labelled_birds(spark, data_dir))
+    RefreshJob(warehouse).train(labelled(raw))
     return score_with_saved_models(warehouse, read_table(spark, data_dir, "score_requests"))
 
 

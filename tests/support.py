@@ -4,17 +4,45 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from driftmill.operators.joins import BROADCAST_LIMIT_SETTING
 from driftmill.schemas import SOURCE_TABLES
-from driftmill.session import literal_rows
+from driftmill.session import in_parallel, literal_rows
+
+# Makes small inputs take the paths of large ones: many partitions, and nothing fits a broadcast.
+AT_SCALE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def sample_dir(scale: str) -> str:
@@ -35,6 +63,26 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(x is not None, x) for x in row])
 
 
+class Results:
+    """The results of many queries, computed side by side. Asking for one raises its error."""
+
+    def __init__(self, spark: SparkSession, queries: Mapping[str, Callable], data_dir: str) -> None:
+        def run(query: Callable) -> pa.Table | Exception:
+            try:
+                return query(spark, data_dir).toArrow()
+            except Exception as error:
+                return error
+
+        self.data_dir = data_dir
+        outcomes = in_parallel(spark, [partial(run, query) for query in queries.values()], 5)
+        self._outcomes = dict(zip(queries, outcomes))
+
+    def __getitem__(self, name: str) -> pa.Table:
+        if isinstance(outcome := self._outcomes[name], Exception):
+            raise outcome
+        return outcome
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect(config={"memory_limit": "6GB"}) as connection:
@@ -78,3 +126,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _is_close(found, wanted), f"{found} != {wanted}"
+
+
+def assert_held_out(rows: pd.DataFrame, label: str, min_accuracy: float) -> None:
+    """A fifth of each class is ``held_out``, and ``predicted`` is accurate enough on it."""
+    tested, sizes = rows[rows["held_out"]], rows[label].value_counts()
+    assert len(tested) == math.ceil(len(rows) / 5)
+    shares = tested[label].value_counts().reindex(sizes.index, fill_value=0)
+    assert ((shares - sizes * len(tested) / len(rows)).abs() < 1).all()
+    assert set(rows["predicted"]) <= set(rows[~rows["held_out"]][label])
+    assert (tested["predicted"] == tested[label]).mean() >= min_accuracy
