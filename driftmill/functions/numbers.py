@@ -66,7 +66,7 @@ def lenient_number(text: ColumnLike, data_type: str = "int", default: float | No
 def extract_code(
     text: ColumnLike, pattern: str = r"C(\d+)", data_type: str = "int", default: float | None = 0
 ) -> Column:
-    """The digits that ``pattern`` first captures, in any case; else the text as a lenient number."""
+    """The digits that ``pattern`` first captures, in any case; else the lenient number."""
     digits = F.regexp_extract(text, f"(?i){pattern}", 1).try_cast("double")
     return F.coalesce(digits, lenient_number(text, "double", default)).try_cast(data_type)
 

@@ -18,12 +18,14 @@ from driftmill.operators.joins import fits_broadcast, join_lookup
 from driftmill.operators.ordering import with_row_id
 from driftmill.session import collect_bounded, materialize
 
-# Named indicators are for small domains; ``OneHot`` and ``CategoryMeans`` take any number of values.
+# Named indicators are for small domains; ``OneHot`` and ``CategoryMeans`` take any size.
 MAX_INDICATORS = 10_000
 
 
 def _append(rows: DataFrame, numbers: Column) -> DataFrame:
-    return rows.withColumn(FEATURES, F.concat(FEATURES, numbers) if FEATURES in rows.columns else numbers)
+    return rows.withColumn(
+        FEATURES, F.concat(FEATURES, numbers) if FEATURES in rows.columns else numbers
+    )
 
 
 @dataclass(eq=False)
@@ -38,7 +40,9 @@ class Numbers(Step):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         fill = "NULL" if self.fill is None else f"{float(self.fill)}D"
-        numbers = ", ".join(f"coalesce(nanvl(double({name}), NULL), {fill})" for name in self.columns)
+        numbers = ", ".join(
+            f"coalesce(nanvl(double({name}), NULL), {fill})" for name in self.columns
+        )
         return _append(rows, F.expr(f"array({numbers})"))
 
 
@@ -81,7 +85,9 @@ class Indicators(Learner):
     def _fit(self, rows: DataFrame) -> IndicatorEncoder:
         values = rows.unpivot([], list(self.columns), "name", "value").dropna().distinct()
         found = sorted(collect_bounded(values, MAX_INDICATORS, "values to make indicators of"))
-        by_column = {name: [row.value for row in found if row.name == name] for name in self.columns}
+        by_column = {
+            name: [row.value for row in found if row.name == name] for name in self.columns
+        }
         return IndicatorEncoder({name: kept[self.drop_first :] for name, kept in by_column.items()})
 
 
@@ -157,7 +163,7 @@ class OneHot(Learner):
 
 @dataclass(eq=False)
 class OneHotEncoder(Step):
-    """Adds the non-zero ``positions`` and ``entries``, and the same as a sparse ``features`` vector.
+    """Adds the non-zero ``positions`` and ``entries``, also as a sparse ``features`` vector.
 
     A value that was not seen in fitting leaves its block all zero.
     """
@@ -209,8 +215,12 @@ class CategoryMeans(Learner):
             .groupBy("column_name", "category")
             .agg(F.sum("_level").alias("total"), F.count("_level").alias("size"))
         )
-        code = F.try_divide(F.col("total") - F.col("size") * overall, F.col("size") + self.smoothing)
-        means = materialize(totals.select("column_name", "category", F.round(code, 9).alias("code")))
+        code = F.try_divide(
+            F.col("total") - F.col("size") * overall, F.col("size") + self.smoothing
+        )
+        means = materialize(
+            totals.select("column_name", "category", F.round(code, 9).alias("code"))
+        )
         return CategoryMeanEncoder(list(self.columns), means)
 
 

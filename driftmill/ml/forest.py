@@ -51,7 +51,10 @@ def _grow_groves(
     partitions = training.select(F.spark_partition_id()).distinct().count()
     groves = min(max(spark.sparkContext.defaultParallelism // partitions, 1), trees, 8)
     shares = [
-        {estimator.numTrees: (trees + grove) // groves, estimator.seed: estimator.getSeed() + (grove << 32)}
+        {
+            estimator.numTrees: (trees + grove) // groves,
+            estimator.seed: estimator.getSeed() + (grove << 32),
+        }
         for grove in range(groves)
     ]
     return in_parallel(spark, [partial(estimator.copy(share).fit, training) for share in shares])
@@ -101,9 +104,12 @@ class ForestVote(Classifier):
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         voted, names = with_vector(rows), [f"_grove_{n}" for n in range(len(self.groves))]
         for name, grove in zip(names, self.groves):
-            voted = grove.transform(voted).withColumn(name, vector_to_array("_votes")).drop("_votes")
+            voted = grove.transform(voted)
+            voted = voted.withColumn(name, vector_to_array("_votes")).drop("_votes")
         trees = sum(grove.getNumTrees for grove in self.groves)
-        sums = (" + ".join(f"{name}[{code}]" for name in names) for code in range(len(self.classes)))
+        sums = (
+            " + ".join(f"{name}[{code}]" for name in names) for code in range(len(self.classes))
+        )
         shares = ", ".join(f"least(({votes}) / {trees}, 1D)" for votes in sums)
         return voted.withColumn(PROBABILITIES, F.expr(f"array({shares})"))
 

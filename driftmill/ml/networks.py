@@ -38,7 +38,9 @@ class _Network:
         options.intra_op_num_threads, options.log_severity_level = 1, 4
         if content is not None:
             try:
-                self.session = onnxruntime.InferenceSession(content, options, ["CPUExecutionProvider"])
+                self.session = onnxruntime.InferenceSession(
+                    content, options, ["CPUExecutionProvider"]
+                )
             except Exception:
                 self.failure = LOAD_FAILED
 
@@ -64,7 +66,9 @@ class _Network:
 
 def read_networks(spark: SparkSession, folder: str) -> DataFrame:
     """All ``.onnx`` files below a folder; ``model_path`` is relative to it and has no extension."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.onnx", recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter="*.onnx", recursiveFileLookup=True
+    )
     root = Files(spark).qualified(folder)
     relative = F.substr("path", F.lit(len(root) + 2))
     return reader.load(folder).select(
@@ -95,7 +99,9 @@ def score_with_all(requests: DataFrame, networks: DataFrame) -> DataFrame:
 
     Networks that fit in a broadcast go to the requests, which are then not shuffled.
     """
-    requests, networks = requests.select("request_id", FEATURES), networks.select("model_path", "content")
+    requests, networks = requests.select("request_id", FEATURES), networks.select(
+        "model_path", "content"
+    )
     if not fits_broadcast(networks):
         paths = collect_bounded(networks.select("model_path"), MAX_NETWORKS_PER_REQUEST, "networks")
         each_path = F.explode(F.lit([row.model_path for row in paths]))

@@ -125,7 +125,9 @@ class ModelRegistry:
         number = F.when(F.col("model_name") == model_name, F.col("model_version"))
         own, highest, last_id = (
             self.versions.read()
-            .agg(F.max(F.when(F.col("run_id") == run_id, number)), F.max(number), F.max("version_id"))
+            .agg(
+                F.max(F.when(F.col("run_id") == run_id, number)), F.max(number), F.max("version_id")
+            )
             .first()
         )
         if own is not None:
@@ -181,7 +183,7 @@ class ModelRegistry:
         """Let candidate runs challenge their models' champions, and return the decisions.
 
         The decisions are stored under ``name`` before they are applied, so a restart applies the
-        same ones and does not judge a half-updated registry.
+        same ones and never decides on a half-updated registry.
         """
         if name not in self.challenges.loads():
             decisions = challenge(candidates, self.runs.read(), self.versions.read())
@@ -197,7 +199,7 @@ class ModelRegistry:
     def load(
         self, model_name: str, stages: Sequence[str] = (PRODUCTION,), version: int | None = None
     ) -> ServedModel:
-        """Load the pinned ``version``, or else the highest in the first of ``stages`` that has one."""
+        """Load the pinned ``version``, or the highest in the first of ``stages`` that has one."""
         versions = self.versions.read().where(F.col("model_name") == model_name)
         if version is None:
             found = resolve_versions(versions, stages).first()

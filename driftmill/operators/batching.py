@@ -40,7 +40,7 @@ def stamp_batch(
     now: datetime | None = None,
     time_column: str = "created_at",
 ) -> DataFrame:
-    """Give all rows a time and one ``batch_id``: the one supplied, or the next after ``existing``."""
+    """Give all rows a time and a ``batch_id``: the one supplied, or the next in ``existing``."""
     if batch_id is None:
         batch_id = 1 if existing is None else high_water_mark(existing, default=0) + 1
     batch = F.lit(batch_id).cast("string" if isinstance(batch_id, str) else "bigint")

@@ -26,7 +26,7 @@ class CellTree:
 
     @classmethod
     def grow(cls, points: np.ndarray, most: int, least: int) -> CellTree:
-        """Halve boxes along their widest axis down to ``most`` points, but never below ``least``."""
+        """Halve boxes on their widest axis down to ``most`` points, but never below ``least``."""
         nodes, pending = [(-1, 0.0, 0)], [(0, points)]
         while pending:
             node, part = pending.pop()
@@ -90,7 +90,9 @@ class LocalSearch:
     def reach(self, queries: np.ndarray) -> np.ndarray:
         """A squared distance within which each query has ``k`` points and all ties with them."""
         reach = np.full(len(queries), np.inf)
-        for cell, rows in groups_of(self.tree.locate(queries)) if len(self.points) >= self.k else ():
+        if len(self.points) < self.k:
+            return reach
+        for cell, rows in groups_of(self.tree.locate(queries)):
             distances = self._distances(queries[rows], cell)
             reach[rows] = np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
         return reach * (1 + 1e-12) + 2 * 10.0**-PLACES

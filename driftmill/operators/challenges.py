@@ -176,7 +176,9 @@ def _crown(contenders: DataFrame, min_improvement: float) -> DataFrame:
         folded = materialize(
             chunks.where(f"step = {step}")
             .join(standing, "model_name", "left")
-            .select("model_name", "inherited", F.aggregate("contenders", no_line, succeed).alias("line"))
+            .select(
+                "model_name", "inherited", F.aggregate("contenders", no_line, succeed).alias("line")
+            )
         )
         lines.append(folded.selectExpr("explode(line.version_id) AS version_id"))
         standing = folded.selectExpr(

@@ -28,7 +28,7 @@ def _duration() -> Column:
 
 
 def call_counters(log: DataFrame) -> DataFrame:
-    """The ``total`` of predictions per model version and class, and of errors per model and type."""
+    """The ``total`` of predictions per version and class, and of errors per model and type."""
     calls = log.selectExpr(
         "if(error_type IS NULL, 'predictions', 'errors') AS counter",
         "model_name",

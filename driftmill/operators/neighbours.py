@@ -32,7 +32,7 @@ _MAX_CELLS, _SAMPLE_PER_CELL = 32_768, 40
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points with the columns ``id``, ``label``, ``point`` and ``cell``, searchable for up to ``k``.
+    """Rows of ``id``, ``label``, ``point`` and ``cell``, searchable for ``k`` neighbours.
 
     ``layout`` describes the cells: the lists of a ``CellTree``, and the squared distance within
     which a point of each cell is expected to find its neighbours.

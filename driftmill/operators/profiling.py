@@ -47,7 +47,9 @@ def share_of_total(
     return result
 
 
-def latest_batch_stats(rows: DataFrame, usable: Column, batch_column: str = "batch_id") -> DataFrame:
+def latest_batch_stats(
+    rows: DataFrame, usable: Column, batch_column: str = "batch_id"
+) -> DataFrame:
     """One row: the newest batch, its ``batch_rows``, and the whole table's ``usable_rows``."""
     batches = rows.groupBy(batch_column).agg(
         F.count("*").alias("batch_rows"), F.count_if(usable).alias("usable_rows")
@@ -60,7 +62,7 @@ def latest_batch_stats(rows: DataFrame, usable: Column, batch_column: str = "bat
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
-    """Each column's type and its missing (null or NaN) and present counts, and rows with any gap."""
+    """Each column's type, its missing (null or NaN) and present counts, and rows with a gap."""
     names, types = zip(*rows.dtypes)
     columns = list(map(quoted, names))
     totals = without_nan(rows).selectExpr(
@@ -104,7 +106,11 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     cells = [
-        {"column_a": a, "column_b": b, "pair_no": pairs.index((a, b) if (a, b) in pairs else (b, a))}
+        {
+            "column_a": a,
+            "column_b": b,
+            "pair_no": pairs.index((a, b) if (a, b) in pairs else (b, a)),
+        }
         for a, b in product(columns, columns)
     ]
     grid = literal_rows(rows.sparkSession, cells, "column_a string, column_b string, pair_no int")
@@ -173,7 +179,8 @@ def latest(
     ``count`` rows from each task.
     """
     newest_first = Window.partitionBy(*by).orderBy(F.desc(time_column), F.desc(tie_break))
-    return rows.withColumn("recency", F.row_number().over(newest_first)).where(f"recency <= {count}")
+    numbered = rows.withColumn("recency", F.row_number().over(newest_first))
+    return numbered.where(F.col("recency") <= count)
 
 
 def rank_by_count(groups: DataFrame, count_column: str, name: str) -> DataFrame:

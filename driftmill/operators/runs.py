@@ -31,7 +31,7 @@ def trained_on(dataset: str) -> Column:
 
 
 def best_runs(runs: DataFrame, metrics: Sequence[str], by: str) -> DataFrame:
-    """For each group and metric, the finished run with the highest value; the first trained wins ties.
+    """Each group's finished run with the highest value of each metric; the oldest wins a tie.
 
     The columns are ``by``, ``metric``, ``run_id``, ``metric_value`` and ``candidates``.
     """

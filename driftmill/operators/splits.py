@@ -98,7 +98,9 @@ def draw_exact(
     def count_prefixes(candidates: DataFrame, shift: int) -> dict[Any, dict[int, int]]:
         counted = candidates.groupBy("stratum", F.shiftright("ticket", shift)).count()
         counts = defaultdict(dict)
-        for name, prefix, size in collect_bounded(counted, MAX_STRATA << _DIGIT_BITS, "hash buckets"):
+        for name, prefix, size in collect_bounded(
+            counted, MAX_STRATA << _DIGIT_BITS, "hash buckets"
+        ):
             counts[name][prefix] = size
         return counts
 

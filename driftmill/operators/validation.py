@@ -59,7 +59,7 @@ class Field:
 
 
 def validate_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Type the fields' text columns and add sorted ``violations``, ``warnings`` and ``accepted``."""
+    """Type the fields' text columns; add sorted ``violations``, ``warnings`` and ``accepted``."""
     typed = rows.withColumns({f"_typed_{field.name}": field.typed() for field in fields})
     values = {field.name: F.col(f"_typed_{field.name}") for field in fields}
 
@@ -77,7 +77,9 @@ def validate_bodies(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the validated fields of the JSON in ``body``; numbers and flags may be quoted or not."""
     kept, names = requests.columns, [field.name for field in fields]
     parsed = parse_bodies(requests, columns_of(names, "string"))
-    checked = validate_rows(parsed.selectExpr(*kept, "content IS NULL AS _bad", "content.*"), fields)
+    checked = validate_rows(
+        parsed.selectExpr(*kept, "content IS NULL AS _bad", "content.*"), fields
+    )
     return checked.selectExpr(
         *kept,
         *names,

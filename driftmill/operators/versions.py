@@ -47,7 +47,7 @@ def versions_by_run(versions: DataFrame) -> DataFrame:
 
 
 def best_versions(runs: DataFrame, versions: DataFrame, metric_name: str) -> DataFrame:
-    """Each model's best run with its ``metric_value``; ``version_id`` is null if it has no version."""
+    """Each model's best run with its ``metric_value``, and its ``version_id`` if it has one."""
     best = best_runs(runs.where("model_name IS NOT NULL"), [metric_name], "model_name")
     return best.select("model_name", "run_id", "metric_value").join(
         versions_by_run(versions), ["model_name", "run_id"], "left"

@@ -30,7 +30,9 @@ _LOAD_COUNTS = "batch_id string, received bigint, inserted bigint, duplicates bi
 
 def raw_table(warehouse: Warehouse) -> StoredTable:
     """The stored raw cells, with their fingerprints and their places in the feed."""
-    return warehouse.table("cover_raw", f"{COVER_RAW}, data_hash string, poll_id bigint, array_no int")
+    return warehouse.table(
+        "cover_raw", f"{COVER_RAW}, data_hash string, poll_id bigint, array_no int"
+    )
 
 
 def _has_long_field() -> Column:
@@ -38,7 +40,7 @@ def _has_long_field() -> Column:
 
 
 def read_polls(responses: DataFrame) -> DataFrame:
-    """Each response's ``data`` and whether it is ``usable``; only the others keep their ``body``."""
+    """Each response's ``data`` and whether it is ``usable``; the others keep their ``body``."""
     return parse_bodies(responses, "data array<array<string>>").selectExpr(
         "poll_id",
         "batch_id",
@@ -76,7 +78,9 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     def number_new_cells() -> DataFrame:
         sound = cells.where("failure IS NULL").drop("sent", "failure")
         first_id = high_water_mark(stored, "raw_id", default=0) + 1
-        return with_row_id(insert_new(sound, stored, "data_hash", arrival), arrival, "raw_id", first_id)
+        return with_row_id(
+            insert_new(sound, stored, "data_hash", arrival), arrival, "raw_id", first_id
+        )
 
     numbered, *_ = in_parallel(
         warehouse.spark,
@@ -114,8 +118,14 @@ def land_cover_rows(warehouse: Warehouse, cells: DataFrame) -> None:
     landed = fresh.withColumns({"raw_id": shifted, "processing_status": F.lit("raw")})
     raw.append(stamp_batch(landed, batch_id=batch_id), batch_id)
 
-    counts = cells.agg(F.count("*").alias("received"), F.count_if(_has_long_field()).alias("failed"))
-    audit = {**counts.first().asDict(), "batch_id": batch_id, "inserted": raw.read([batch_id]).count()}
+    counts = cells.agg(
+        F.count("*").alias("received"), F.count_if(_has_long_field()).alias("failed")
+    )
+    audit = {
+        **counts.first().asDict(),
+        "batch_id": batch_id,
+        "inserted": raw.read([batch_id]).count(),
+    }
     audit["duplicates"] = audit["received"] - audit["failed"] - audit["inserted"]
     loads = warehouse.table("cover_loads", _LOAD_COUNTS)
     loads.append(literal_rows(warehouse.spark, [audit], _LOAD_COUNTS), batch_id)
@@ -129,7 +139,7 @@ def _inserted_per_poll(polls: DataFrame) -> DataFrame:
 
 
 def audit_polls(responses: DataFrame) -> DataFrame:
-    """The rows that each poll would have received, inserted, skipped and failed in an empty table."""
+    """How each poll's rows fare when the whole feed is landed in an empty table."""
     polls = materialize(read_polls(responses.distinct()).drop("body"))
     arrays = unpack_cells(polls).groupBy("poll_id")
     counts = arrays.agg(F.count("*").alias("received"), F.count("failure").alias("failed"))
@@ -154,7 +164,9 @@ def cover_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = responses.agg(F.percentile_approx("poll_id", 0.5, 100)).first()[0]
     land_cover_feed(warehouse, responses.where(F.col("poll_id") <= middle))
     land_cover_feed(warehouse, responses)
-    return raw_table(warehouse).read().select("raw_id", "poll_id", "batch_id", "data_hash", *COVER_FIELDS)
+    return raw_table(warehouse).read().select(
+        "raw_id", "poll_id", "batch_id", "data_hash", *COVER_FIELDS
+    )
 
 
 def cover_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,5 +30,7 @@ def cover_type_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     cells = cover_typed_rows(spark, data_dir).select("raw_id", *COVER_FIELDS)
     model = Bundle.fit(TrainingSet.arrange(cells, "raw_id"), cover_stages())
-    ModelRegistry(warehouse).record(Run(run_id_for(COVER_MODEL, "all"), COVER_MODEL, "cover", model))
+    ModelRegistry(warehouse).record(
+        Run(run_id_for(COVER_MODEL, "all"), COVER_MODEL, "cover", model)
+    )
     return score_cover_requests(warehouse, read_table(spark, data_dir, "score_requests"))

@@ -35,8 +35,14 @@ ENCOUNTER_CLEAN = (
 GENDERS = {"male": "Male", "m": "Male", "female": "Female", "f": "Female"}
 OUTCOMES = {"<30": 1, ">30": 0, "NO": 0}
 
-_INTEGERS = {"encounter_id": "bigint", "patient_nbr": "bigint", **dict.fromkeys(STAY_NUMBERS, "int")}
-_BATCHES = "batch_id bigint, received bigint, rejected bigint, repeated_keys bigint, applied boolean"
+_INTEGERS = {
+    "encounter_id": "bigint",
+    "patient_nbr": "bigint",
+    **dict.fromkeys(STAY_NUMBERS, "int"),
+}
+_BATCHES = (
+    "batch_id bigint, received bigint, rejected bigint, repeated_keys bigint, applied boolean"
+)
 
 
 def clean_table(warehouse: Warehouse) -> StoredTable:
@@ -84,7 +90,7 @@ def _key_counts(raw: DataFrame) -> DataFrame:
 
 
 def _check_batches(key_counts: DataFrame) -> DataFrame:
-    """A batch is ``applied`` only if no key is repeated in it, as nothing says which copy is right."""
+    """A batch is ``applied`` only if it repeats no key, as nothing says which copy is right."""
     checked = key_counts.groupBy("batch_id").agg(
         F.sum("copies").alias("received"),
         F.expr("sum(if(key IS NULL, copies, 0)) AS rejected"),
@@ -96,7 +102,7 @@ def _check_batches(key_counts: DataFrame) -> DataFrame:
 def upsert_new_batches(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge the tagged batches that have not been handled yet into the clean table.
 
-    The result is that of merging them one by one in ascending order, but the table is rewritten only
+    The result is that of merging them one by one in ascending order, but the table is rewritten
     once, all or nothing. Every batch is then entered in ``encounter_batches``, refused or not.
     """
     clean, batches = clean_table(warehouse), warehouse.table("encounter_batches", _BATCHES)
@@ -105,10 +111,14 @@ def upsert_new_batches(warehouse: Warehouse, raw: DataFrame) -> None:
     if checked.isEmpty():
         return
     verdicts = checked.select("batch_id", "applied")
-    judged = join_lookup(pending, verdicts, ["batch_id"], "inner", ["line_no"], fits_broadcast(checked))
+    judged = join_lookup(
+        pending, verdicts, ["batch_id"], "inner", ["line_no"], fits_broadcast(checked)
+    )
     reason = F.coalesce(_rejection_reason(), F.expr("if(applied, NULL, 'batch:repeated_key')"))
     refused = judged.withColumn("reason", reason).where("reason IS NOT NULL")
-    newest = dedup_by_key(clean_encounters(judged.where("applied")), ["encounter_id"], ["batch_id"], "last")
+    newest = dedup_by_key(
+        clean_encounters(judged.where("applied")), ["encounter_id"], ["batch_id"], "last"
+    )
     in_parallel(
         warehouse.spark,
         [
@@ -136,7 +146,7 @@ def encounter_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table once all tagged batches are merged, later corrections replacing earlier rows."""
+    """The clean table once all tagged batches are merged, corrections replacing earlier rows."""
     warehouse = Warehouse.scratch(spark)
     upsert_new_batches(warehouse, read_table(spark, data_dir, "encounter_raw"))
     return clean_table(warehouse).read()
@@ -148,7 +158,9 @@ def encounter_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = materialize(_key_counts(tagged))
     checked = materialize(_check_batches(keys))
     applied = checked.where("applied").select("batch_id")
-    stored = join_lookup(keys.dropna(), applied, ["batch_id"], "inner", ["key"], fits_broadcast(applied))
+    stored = join_lookup(
+        keys.dropna(), applied, ["batch_id"], "inner", ["key"], fits_broadcast(applied)
+    )
     arrivals = stored.groupBy("key").agg(F.min("batch_id").alias("batch_id"))
     audit = (
         checked.join(group_counts(arrivals, ["batch_id"], "inserted"), "batch_id", "left")

@@ -24,7 +24,9 @@ RISK_LEVELS = {0: "Low Risk (>30 days or No)", 1: "High Risk (<30 days)"}
 def publish_risk_model(warehouse: Warehouse, raw: DataFrame, stages: Stages | None = None) -> int:
     """Train on the training split of all raw stays, and return the new production version."""
     stays = clean_encounters(raw).where("split = 'train' AND outcome IS NOT NULL")
-    training = TrainingSet.arrange(materialize(stays.select("line_no", "outcome", *STAY_NUMBERS)), "line_no")
+    training = TrainingSet.arrange(
+        materialize(stays.select("line_no", "outcome", *STAY_NUMBERS)), "line_no"
+    )
     model = Bundle.fit(training, stages or readmission_stages())
     run_id = run_id_for(READMISSION_MODEL, f"{training.size} stays")
     return ModelRegistry(warehouse).publish(Run(run_id, READMISSION_MODEL, "readmission", model))

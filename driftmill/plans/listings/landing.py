@@ -103,7 +103,7 @@ def land_listing_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def listing_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that the listing feed adds, with batch and row numbers that continue the table."""
+    """The raw rows that the feed adds, with batch and row numbers that continue the table."""
     warehouse = Warehouse.scratch(spark, data_dir, "listing_raw")
     return land_listing_feed(warehouse, read_table(spark, data_dir, "listing_feed"))
 

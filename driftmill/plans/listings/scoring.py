@@ -19,7 +19,9 @@ def score_price_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     model = ModelRegistry(warehouse).load(PRICE_MODEL)
     accepted, rejected = sort_requests(warehouse, requests, "listing")
     answers = model.score(accepted).unionByName(rejected, allowMissingColumns=True)
-    return answers.selectExpr("request_id", "accepted", "model_version", "prediction predicted_price")
+    return answers.selectExpr(
+        "request_id", "accepted", "model_version", "prediction predicted_price"
+    )
 
 
 def listing_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +30,7 @@ def listing_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_listings(read_table(spark, data_dir, "listing_raw"), carry=["status"])
     training = TrainingSet.arrange(materialize(usable_listings(clean)), "listing_id")
     model = Bundle.fit(training, price_stages())
-    ModelRegistry(warehouse).publish(Run(run_id_for(PRICE_MODEL, "all"), PRICE_MODEL, "listing", model))
+    ModelRegistry(warehouse).publish(
+        Run(run_id_for(PRICE_MODEL, "all"), PRICE_MODEL, "listing", model)
+    )
     return score_price_requests(warehouse, read_table(spark, data_dir, "score_requests"))

@@ -19,7 +19,9 @@ CATEGORIES = ("island", "sex")
 
 def penguin_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numeric columns, over the birds that have both."""
-    return correlation_matrix(read_table(spark, data_dir, "penguin_raw"), [*MEASUREMENTS, "study_year"])
+    return correlation_matrix(
+        read_table(spark, data_dir, "penguin_raw"), [*MEASUREMENTS, "study_year"]
+    )
 
 
 def penguin_class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

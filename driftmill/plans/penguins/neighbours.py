@@ -18,7 +18,9 @@ NEIGHBOURS = 5
 NEIGHBOUR_COUNTS = (3, 5, 7, 10, 11, 15)
 
 
-def _with_neighbours(birds: DataFrame, is_training: Column, k: int, exact: bool = True) -> DataFrame:
+def _with_neighbours(
+    birds: DataFrame, is_training: Column, k: int, exact: bool = True
+) -> DataFrame:
     """The birds outside the training set, each with its ``k`` nearest training birds."""
     points = standardized(birds.withColumn("is_training", is_training))
     index = NeighbourIndex.build(points.where("is_training"), KEY, LABEL, FEATURES, k)

@@ -52,7 +52,9 @@ class RefreshJob:
         best = self.train(refresh_tables(self.warehouse, source))
         if failed := [row.check_name for row in self.audit(source).where("NOT passed").collect()]:
             raise RuntimeError(f"the refresh failed its audit: {', '.join(failed)}")
-        predicted = self.predictions.read(self.learners).withColumnRenamed("prediction", "predicted")
+        predicted = self.predictions.read(self.learners).withColumnRenamed(
+            "prediction", "predicted"
+        )
         return predicted.withColumn("is_best", F.col("model") == best)
 
     def train(self, birds: DataFrame) -> str:
@@ -92,7 +94,8 @@ class RefreshJob:
         def load_model(path: str) -> Bundle:
             return Bundle.load(self.spark, f"{self.models.current()}/{path}")
 
-        read_json, encoding = self.warehouse.files.read_json, self.warehouse.editions("penguin_encoding")
+        read_json = self.warehouse.files.read_json
+        encoding = self.warehouse.editions("penguin_encoding")
         items = {
             **{name: partial(load_model, f"models/{name}") for name in self.learners},
             "best_model": partial(load_model, "best_model"),

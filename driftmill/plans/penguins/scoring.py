@@ -23,7 +23,14 @@ from driftmill.sources.warehouse import Warehouse
 # What a request means when it leaves a field out.
 DEFAULTS = {"year": 2008, "island": "Brevoke", "sex": "male"}
 # The inputs of a model that takes indicator columns; requests cannot supply the last.
-INDICATOR_INPUTS = (*MEASUREMENTS, "year", "island_Kelmarsk", "island_Tolvane", "sex_male", "nest_count")
+INDICATOR_INPUTS = (
+    *MEASUREMENTS,
+    "year",
+    "island_Kelmarsk",
+    "island_Tolvane",
+    "sex_male",
+    "nest_count",
+)
 # The codes that networks take for island and sex; any other value is 0.
 ISLAND_CODES = {"Kelmarsk": 1, "Tolvane": 2}
 SEX_CODES = {"female": 1}
@@ -45,7 +52,8 @@ def aligned_requests(requests: DataFrame) -> DataFrame:
     """The valid penguin requests as indicator ``features`` and as ``ordinal_features``."""
     fields = [*REQUEST_FIELDS["penguin"], *_OPTIONAL_FIELDS]
     checked = validate_bodies(service_requests(requests, "penguin"), fields)
-    filled = checked.where("accepted").select("request_id", *MEASUREMENTS, *DEFAULTS).fillna(DEFAULTS)
+    valid = checked.where("accepted").select("request_id", *MEASUREMENTS, *DEFAULTS)
+    filled = valid.fillna(DEFAULTS)
     codes = map_values("island", ISLAND_CODES, 0), map_values("sex", SEX_CODES, 0, ignore_case=True)
     return filled.select(
         "request_id",

@@ -23,7 +23,7 @@ def register_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version's stage before and after each model's most accurate run is put in production."""
+    """Every version's stage before and after each model's most accurate run is promoted."""
     registry = _continued_registry(spark, data_dir)
     before = registry.versions.read().selectExpr("version_id", "stage AS old_stage")
     chosen = registry.promote_best("accuracy").select("version_id", "metric_value").dropna()
@@ -40,6 +40,11 @@ def champion_challenger_decisions(spark: SparkSession, data_dir: str) -> DataFra
     registry = _continued_registry(spark, data_dir)
     candidates = newest_runs(registry.runs.read().where(trained_on("listing")))
     return registry.challenge(candidates, "newest-price-runs").selectExpr(
-        *("model_name", "candidate_run_id", "candidate_version", "candidate_error AS candidate_rmse"),
+        *(
+            "model_name",
+            "candidate_run_id",
+            "candidate_version",
+            "candidate_error AS candidate_rmse",
+        ),
         *("champion_version", "champion_error AS champion_rmse", "decision", "production_version"),
     )

@@ -19,7 +19,9 @@ REPORTED_METRICS = ("rmse", "mae", "r2", "accuracy", "f1", "f1_macro")
 
 def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's best finished run by accuracy and by macro F1."""
-    return best_runs(read_table(spark, data_dir, "model_runs"), ["accuracy", "f1_macro"], "experiment")
+    return best_runs(
+        read_table(spark, data_dir, "model_runs"), ["accuracy", "f1_macro"], "experiment"
+    )
 
 
 def experiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def resolve_serving_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version with its run's metrics and status, and whether it is in production."""
-    versions, runs = (read_table(spark, data_dir, name) for name in ("model_versions", "model_runs"))
+    versions, runs = (
+        read_table(spark, data_dir, name) for name in ("model_versions", "model_runs")
+    )
     return model_history(versions, runs, REPORTED_METRICS)
 
 
@@ -64,5 +68,7 @@ def champion_succession_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = runs.select("run_id", metric("rmse").alias("error")).dropna()
     versions = read_table(spark, data_dir, "model_versions")
     history = join_lookup(versions, errors, ["run_id"], "inner", ["version_id"])
-    replayed = replay_succession(history.select("version_id", "model_name", "model_version", "error"))
+    replayed = replay_succession(
+        history.select("version_id", "model_name", "model_version", "error")
+    )
     return replayed.withColumnsRenamed({"error": "rmse", "champion_error": "champion_rmse"})

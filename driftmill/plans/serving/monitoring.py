@@ -44,4 +44,6 @@ def write_load_test_report(warehouse: Warehouse, log: DataFrame) -> DataFrame:
 
 def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, latency, error rate and verdict for every scenario of every load test."""
-    return write_load_test_report(Warehouse.scratch(spark), read_table(spark, data_dir, "serving_log"))
+    return write_load_test_report(
+        Warehouse.scratch(spark), read_table(spark, data_dir, "serving_log")
+    )

@@ -68,7 +68,9 @@ def sort_requests(
 
     parts = {
         "accepted": checked.where("accepted").drop("body"),
-        "rejected": checked.where("NOT accepted").select("request_id", "accepted", "violations", "body"),
+        "rejected": checked.where("NOT accepted").select(
+            "request_id", "accepted", "violations", "body"
+        ),
     }
     return tuple(in_parallel(warehouse.spark, [partial(store, *part) for part in parts.items()]))
 

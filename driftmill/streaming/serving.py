@@ -67,8 +67,11 @@ def start_risk_scoring(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def risk_counters(warehouse: Warehouse) -> DataFrame:
     """The running counts of high-risk, low-risk and rejected requests, beside their totals."""
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS)
-    totals = _risk_tallies(warehouse).read().agg(*sums).selectExpr(
-        "*", "high_risk + low_risk AS accepted_requests", "accepted_requests + rejected AS all_requests"
+    summed = _risk_tallies(warehouse).read().agg(*sums)
+    totals = summed.selectExpr(
+        "*",
+        "high_risk + low_risk AS accepted_requests",
+        "high_risk + low_risk + rejected AS all_requests",
     )
     overall = ["accepted_requests", "all_requests"]
     counters = totals.unpivot(overall, list(_COUNTERS), "counter", "requests")
@@ -85,7 +88,8 @@ def start_serving_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     There is no watermark: a call counts however late it is logged.
     """
-    totals, published = version_totals(inbox.read(warehouse, SERVING_LOG)), serving_totals(warehouse)
+    totals = version_totals(inbox.read(warehouse, SERVING_LOG))
+    published = serving_totals(warehouse)
     return inbox.start(
         warehouse, "serving_totals", totals, lambda rows, _: published.replace(rows), "complete"
     )

@@ -1,4 +1,4 @@
-"""Small source tables full of edge cases. All values are made up, and many are corrupt on purpose."""
+"""Small source tables of edge cases. All values are made up, and many are corrupt on purpose."""
 
 from __future__ import annotations
 
@@ -30,7 +30,12 @@ ODD_NUMBER_TEXT = (
     *("0x10", "Infinity", "12 m", "1,5", "٣", "2147483647.9", "2147483648", "-2147483649", "1e400"),
 )
 BROKEN_BODIES = (None, "", "[]", "null", "<html>", '{"data":[', "{'data':[]}", '{"a":1} x', "{}")
-TIMES = (None, datetime(2025, 5, 2), datetime(2025, 6, 1), datetime(2025, 5, 31, 23, 59, 59, 999999))
+TIMES = (
+    None,
+    datetime(2025, 5, 2),
+    datetime(2025, 6, 1),
+    datetime(2025, 5, 31, 23, 59, 59, 999999),
+)
 
 
 class AwkwardTables:
@@ -104,7 +109,9 @@ class AwkwardTables:
             return self.mostly(json.dumps(envelope | flaw), *BROKEN_BODIES, rate=0.15)
 
         polls = [{"poll_id": key, "received_at": TIMES[3], "body": body()} for key in self.ids(90)]
-        return self.with_copies([{**poll, "http_status": self.mostly(200, 400, 500)} for poll in polls])
+        return self.with_copies(
+            [{**poll, "http_status": self.mostly(200, 400, 500)} for poll in polls]
+        )
 
     def cell(self) -> list[str | None]:
         area = self.mostly(self.pick("Ridge", " RIDGE\n", "PEÑA", "pena"), *ODD_TEXT, rate=0.3)
@@ -132,7 +139,9 @@ class AwkwardTables:
             sound = json.dumps({"group_number": "any", "data": data})
             return self.mostly(sound, *BROKEN_BODIES, '{"data":[["1"],2]}', rate=0.15)
 
-        polls = [{"poll_id": key, "batch_id": f"b{key % 7}", "body": body()} for key in self.ids(60)]
+        polls = [
+            {"poll_id": key, "batch_id": f"b{key % 7}", "body": body()} for key in self.ids(60)
+        ]
         return self.with_copies([{**poll, "received_at": TIMES[1]} for poll in polls])
 
     def area_codes(self) -> list[dict]:
@@ -154,7 +163,9 @@ class AwkwardTables:
 
     def penguin_raw(self) -> list[dict]:
         def sizes() -> list[float | None]:
-            on_grid = [self.mostly(self.random.randrange(6) / 10, *GAPS, rate=0.02) for _ in range(3)]
+            on_grid = [
+                self.mostly(self.random.randrange(6) / 10, *GAPS, rate=0.02) for _ in range(3)
+            ]
             return [*self.mostly(on_grid, [0.2, 0.2, 0.3], rate=0.33), 4000.0]
 
         return [
@@ -247,7 +258,10 @@ class AwkwardTables:
             service = self.pick(*templates)
             fields = {**templates[service], "diabetes_med": False}
             fields["island"] = self.pick("Kelmarsk", "Tolvane", "tolvane", None)
-            body = {self.mostly(k, k.upper(), rate=0.02): self.mostly(v, *odd) for k, v in fields.items()}
+            body = {
+                self.mostly(k, k.upper(), rate=0.02): self.mostly(v, *odd)
+                for k, v in fields.items()
+            }
             return {
                 "request_id": key,
                 "service": service,
@@ -266,7 +280,9 @@ class AwkwardTables:
                 "model_name": self.model(),
                 "model_version": self.pick(None, 1, 2),
                 "prediction": self.pick(None, "", "1"),
-                "duration_s": self.mostly(self.random.random(), 0.0, -1.0, 0.1, 11.0, *GAPS, rate=0.3),
+                "duration_s": self.mostly(
+                    self.random.random(), 0.0, -1.0, 0.1, 11.0, *GAPS, rate=0.3
+                ),
                 "error_type": self.mostly(None, "", "timeout", rate=0.03),
                 "logged_at": self.time(),
                 "load_test_id": self.mostly(1, None, *range(2, 30), rate=0.3),

@@ -4,21 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from driftmill.session import build_session
+from driftmill.session import WORKSTATION_SETTINGS, build_session
 from driftmill.sources.warehouse import Warehouse
 from tests.support import AT_SCALE, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", WORKSTATION_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -56,7 +56,9 @@ def price_job(warehouse: Warehouse) -> PriceJob:
 def listings(count: int, house_size: float) -> list[dict]:
     """Valid listings of about one size, followed by a repeated, a rejected and a filtered one."""
     common = {"status": "listed", "bed": 3.0, "bath": 1.0, "acre_lot": 0.1, "city": "Town"}
-    valid = [{**common, "house_size": house_size + n, "price": 9 * house_size + n} for n in range(count)]
+    valid = [
+        {**common, "house_size": house_size + n, "price": 9 * house_size + n} for n in range(count)
+    ]
     flawed = [{**common, "house_size": 1.5, "price": 1.0}, common]
     return valid + valid[:1] + flawed
 

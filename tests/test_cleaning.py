@@ -40,7 +40,13 @@ def test_rules_reject_or_only_warn(spark):
         Field("label", "whole", low=0, high=6, warn_only=True),
         Field("state", allowed=("raw",), max_length=5),
     ]
-    data = [(1, "6", "raw"), (2, "7", "raw"), (3, "x", "done"), (4, "0", "too long"), (5, "0", None)]
+    data = [
+        (1, "6", "raw"),
+        (2, "7", "raw"),
+        (3, "x", "done"),
+        (4, "0", "too long"),
+        (5, "0", None),
+    ]
     checked = validate_rows(frame(spark, "n int, label string, state string", data), fields)
     assert tuples(checked, "n", "accepted", "violations", "warnings") == [
         (1, True, [], []),
@@ -54,7 +60,9 @@ def test_rules_reject_or_only_warn(spark):
 def test_a_body_must_be_exactly_one_json_object(spark):
     # Made-up bodies, all but the first damaged on purpose.
     bodies = [' {"x": "3.0"} ', '{"x": 3} 4', '{"x": 3', '[{"x": 3}]', "{'x': 3}", "null", "", None]
-    checked = validate_bodies(frame(spark, "n int, body string", list(enumerate(bodies))), [Field("x", "whole")])
+    checked = validate_bodies(
+        frame(spark, "n int, body string", list(enumerate(bodies))), [Field("x", "whole")]
+    )
     malformed = [(n, None, ["body:malformed"]) for n in range(1, len(bodies))]
     assert tuples(checked, "n", "x", "violations") == [(0, 3.0, []), *malformed]
 
@@ -66,9 +74,18 @@ def test_a_stamp_continues_the_batch_numbers(spark):
     assert batching.new_batch_name(datetime(2025, 3, 1)).startswith("2025-03-01_")
 
 
-@pytest.mark.parametrize(("size", "lines"), [(1, [2]), (2, [2, 3]), (4, [1, 2, 3, 4]), (9, [1, 2, 3, 4, 5])])
+@pytest.mark.parametrize(
+    ("size", "lines"), [(1, [2]), (2, [2, 3]), (4, [1, 2, 3, 4]), (9, [1, 2, 3, 4, 5])]
+)
 def test_the_next_batch_follows_text_order_with_nulls_last(spark, size, lines):
-    data = [("9", 1, None), ("10", 2, None), ("10", 3, None), (None, 4, None), (None, 5, None), ("0", 6, 1)]
+    data = [
+        ("9", 1, None),
+        ("10", 2, None),
+        ("10", 3, None),
+        (None, 4, None),
+        (None, 5, None),
+        ("0", 6, 1),
+    ]
     rows = frame(spark, "key string, line int, batch_id bigint", data)
     chosen = rows.where(batching.in_next_batch(rows, ["key", "line"], size))
     assert tuples(chosen, "line") == [(line,) for line in lines]

@@ -34,7 +34,12 @@ def test_cleanup_takes_its_time_and_period_and_can_be_repeated(warehouse, tmp_pa
 def test_training_options_are_parsed():
     line = "cover-train --source a.csv b.csv --test-share 0.3 --seed 7 --stage Staging"
     args = build_parser().parse_args(line.split())
-    assert (args.source, args.test_share, args.seed, args.stage) == (["a.csv", "b.csv"], 0.3, 7, "Staging")
+    assert (args.source, args.test_share, args.seed, args.stage) == (
+        ["a.csv", "b.csv"],
+        0.3,
+        7,
+        "Staging",
+    )
 
 
 def test_a_missing_folder_is_named(spark):

@@ -43,7 +43,9 @@ def test_decimal_fit_agrees_with_the_conversion(spark):
     edge = 9999999999.995
     values = [math.nextafter(edge, 0), edge, -edge, 0.0, math.inf, math.nan]
     converts = F.col("x").try_cast("decimal(12,2)").isNotNull()
-    check(spark, "double", numbers.fits_decimal("x", 12, 2) == converts, [(x, True) for x in values])
+    check(
+        spark, "double", numbers.fits_decimal("x", 12, 2) == converts, [(x, True) for x in values]
+    )
 
 
 def test_ratios_need_a_positive_divisor_and_stay_bounded(spark):
@@ -98,7 +100,9 @@ def test_maps_pack_and_merge(spark):
     packed = [({"b": None, "a": 'é"'}, '{"a":"é\\"","b":null}'), ({}, "{}"), (None, None)]
     check(spark, "map<string,string>", payloads.pack_json("x"), packed)
     merged = [({"a": "old", "b": "kept"}, {"a": "new", "b": "kept"}), (None, {"a": "new"})]
-    check(spark, "map<string,string>", payloads.with_entries("x", F.expr("map('a', 'new')")), merged)
+    check(
+        spark, "map<string,string>", payloads.with_entries("x", F.expr("map('a', 'new')")), merged
+    )
 
 
 def test_scores_decode_with_ties_going_first(spark):

@@ -13,7 +13,9 @@ from tests.support import frame, run_sql, sample_dir, tuples
 
 @pytest.mark.parametrize(("mean", "reason"), [(12.0, "no_drift"), (13.0, "drift")])
 def test_a_mean_must_move_by_a_full_fifth(spark, mean, reason):
-    rows = frame(spark, "batch_id bigint, x double", [(1, 10.0), (2, mean), (2, math.inf), (3, 99.0)])
+    rows = frame(
+        spark, "batch_id bigint, x double", [(1, 10.0), (2, mean), (2, math.inf), (3, 99.0)]
+    )
     profile = drift.batch_profile(rows, ["x"], counts=gates.gate_counts())
     assert gates.drift_gate(drift.batch_against_history(profile, 2)).first().reason == reason
 
@@ -33,11 +35,20 @@ def test_gates_decide_in_order_and_agree_with_their_replay(spark):
     profile = drift.batch_profile(rows, ["x"], counts=gates.gate_counts())
     limits = gates.Thresholds(batch_rows=3, usable_rows=4)
     replayed = tuples(gates.retraining_gate(drift.batches_against_history(profile), limits))
-    assert [row[-1] for row in replayed] == ["skip_few_usable", "skip_no_drift", "skip_small_batch", "drift"]
-    assert tuples(gates.retraining_gate(drift.batch_against_history(profile, 4), limits)) == replayed[-1:]
-
-
-@pytest.mark.parametrize(("size", "reason"), [(0, "empty_table"), (4999, "small_batch"), (5000, "enough_rows")])
+    assert [row[-1] for row in replayed] == [
+        "skip_few_usable",
+        "skip_no_drift",
+        "skip_small_batch",
+        "drift",
+    ]
+    assert tuples(
+        gates.retraining_gate(drift.batch_against_history(profile, 4), limits)
+    ) == replayed[-1:]
+
+
+@pytest.mark.parametrize(
+    ("size", "reason"), [(0, "empty_table"), (4999, "small_batch"), (5000, "enough_rows")]
+)
 def test_the_volume_gate_counts_the_newest_batch(spark, size, reason):
     rows = spark.range(size).withColumn("batch_id", F.lit(1))
     assert gates.volume_gate(rows, F.lit(True)).first().reason == reason
@@ -70,7 +81,9 @@ def test_latency_estimates_are_within_their_rank_error(spark):
     )
     ordered = dict(zip(*(column.to_pylist() for column in durations.columns)))
     estimates = latency_percentiles_approximate(spark, data_dir).collect()
-    assert {row.model_name: row.requests for row in estimates} == {k: len(v) for k, v in ordered.items()}
+    assert {row.model_name: row.requests for row in estimates} == {
+        k: len(v) for k, v in ordered.items()
+    }
     for name, size, *values in estimates:
         for quantile, value in zip((0.5, 0.95, 0.99), values):
             low, high = math.floor((quantile - 0.001) * size), math.ceil((quantile + 0.001) * size)

@@ -58,7 +58,9 @@ def test_the_price_job_survives_stops_and_trains_only_on_drift(spark, warehouse)
     job, feed = price_job(warehouse), frame(spark, LISTING_FEED, polls * 2)
     outcome = run_with_interruptions(warehouse, lambda: job.run(feed))
     summary = outcome.groupBy("gate", "promotion", "held_out").count()
-    assert tuples(summary) == [("first_batch", "promoted_first_model", *n) for n in ((False, 16), (True, 4))]
+    assert tuples(summary) == [
+        ("first_batch", "promoted_first_model", *n) for n in ((False, 16), (True, 4))
+    ]
     assert tuples(job.run(feed)) == tuples(outcome)
 
     outcome = job.run(frame(spark, LISTING_FEED, [*polls, listing_poll(4, listings(20, 1050))]))
@@ -78,15 +80,20 @@ def test_the_cover_job_survives_stops_and_waits_for_growth(spark, warehouse):
     job = CoverJob(warehouse, stages=small_forest("cover_type", "elevation"))
     polls = [cover_poll(1, range(100), None, ["9e99"]), cover_poll(2, range(50))]
     outcome = run_with_interruptions(warehouse, lambda: job.run(frame(spark, COVER_FEED, polls)))
-    assert tuples(outcome.groupBy("trained", "held_out").count()) == [(True, False, 80), (True, True, 20)]
+    assert tuples(outcome.groupBy("trained", "held_out").count()) == [
+        (True, False, 80),
+        (True, True, 20),
+    ]
 
     polls.append(cover_poll(3, range(199)))
-    assert tuples(job.run(frame(spark, COVER_FEED, polls)).groupBy("trained").count()) == [(False, 199)]
+    outcome = job.run(frame(spark, COVER_FEED, polls))
+    assert tuples(outcome.groupBy("trained").count()) == [(False, 199)]
     states = job.typed.read().groupBy("processing_status").count()
     assert tuples(states) == [("completed", 100), ("preprocessed", 99)]
 
     polls.append(cover_poll(4, [199]))
-    assert tuples(job.run(frame(spark, COVER_FEED, polls)).groupBy("trained").count()) == [(True, 200)]
+    outcome = job.run(frame(spark, COVER_FEED, polls))
+    assert tuples(outcome.groupBy("trained").count()) == [(True, 200)]
     states = cover_landing.raw_table(warehouse).read().groupBy("processing_status").count()
     assert tuples(states) == [("failed", 1), ("processed", 200)]
     areas = tuples(warehouse.table("area_codes", AREA_CODES).read(), "area_code", "area_text")
@@ -116,7 +123,10 @@ def test_the_stand_alone_cover_job_converts_strictly_and_publishes(spark, wareho
 def test_the_readmission_job_finishes_one_batch_before_the_next(spark, warehouse, tmp_path):
     stays = [*(stay(n, 1000 + n) for n in range(149)), stay(149, "0x")]
     write_csv(frame(spark, ENCOUNTER_FILE, stays), str(tmp_path / "stays"))
-    assert [seed_encounters(warehouse, [str(tmp_path / "stays")]) for _ in range(2)] == [True, False]
+    assert [seed_encounters(warehouse, [str(tmp_path / "stays")]) for _ in range(2)] == [
+        True,
+        False,
+    ]
 
     def run():
         return ReadmissionJob(warehouse, 100, small_forest("outcome", "number_inpatient")).run()
@@ -126,7 +136,9 @@ def test_the_readmission_job_finishes_one_batch_before_the_next(spark, warehouse
     assert outcome.where("promoted AND predicted = outcome").count() == 99
     assert tuples(run().groupBy("promoted").count()) == [(False, 149)]
     assert run().count() == 0
-    assert tuples(rejects_table(warehouse).read(), "line_no", "reason") == [(149, "encounter_id:not_bigint")]
+    assert tuples(rejects_table(warehouse).read(), "line_no", "reason") == [
+        (149, "encounter_id:not_bigint")
+    ]
     stages = tuples(ModelRegistry(warehouse).versions.read(), "model_version", "stage")
     assert stages == [(1, "Production"), (2, "None")]
 
@@ -149,7 +161,10 @@ def test_a_refresh_replaces_everything_and_its_audit_reads_storage(spark, wareho
     job.run(birds(spark, 40))
     write_csv(birds(spark, 20), str(tmp_path / "birds"))
     outcome = job.run_from_csv([str(tmp_path / "birds")])
-    assert tuples(outcome.groupBy("model", "is_best").count()) == [("one", True, 20), ("two", False, 20)]
+    assert tuples(outcome.groupBy("model", "is_best").count()) == [
+        ("one", True, 20),
+        ("two", False, 20),
+    ]
 
     for item in ("models/two/bundle.json", "metadata.json"):
         Path(job.models.current(), item).write_text("")
@@ -173,5 +188,8 @@ def test_a_sweep_records_failures_and_promotes_the_first_of_the_best(spark, ware
         (3, "forest", 32, 8, 1.0, 1.0, False),
     ]
     registry = ModelRegistry(warehouse)
-    assert tuples(registry.runs.read().groupBy("status").count()) == [("FAILED", 2), ("FINISHED", 4)]
+    assert tuples(registry.runs.read().groupBy("status").count()) == [
+        ("FAILED", 2),
+        ("FINISHED", 4),
+    ]
     assert tuples(registry.versions.read(), "stage") == [("Archived",), ("Production",)]

@@ -18,7 +18,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, at_scale, how):
     rows, lookup = skewed
-    assert tuples(joins.join_lookup(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
+    assert tuples(joins.join_lookup(rows, lookup, ["key"], how)) == tuples(
+        rows.join(lookup, "key", how)
+    )
 
 
 def test_a_salted_lookup_balances_its_tasks(skewed, at_scale):
@@ -30,7 +32,9 @@ def test_a_salted_lookup_balances_its_tasks(skewed, at_scale):
 def test_broadcasting_depends_on_measured_bytes(spark):
     with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "5000"}):
         assert joins.fits_broadcast(spark.range(10).selectExpr("'short' AS text"))
-        assert not joins.fits_broadcast(spark.range(10).selectExpr("array(repeat('x', 900)) AS text"))
+        assert not joins.fits_broadcast(
+            spark.range(10).selectExpr("array(repeat('x', 900)) AS text")
+        )
 
 
 def test_only_first_arrivals_of_new_keys_are_inserted(spark):

@@ -47,7 +47,9 @@ def trials(blobs):
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-def test_a_classifier_learns_and_scores_the_same_after_a_reload(spark, tmp_path, blobs, trials, name):
+def test_a_classifier_learns_and_scores_the_same_after_a_reload(
+    spark, tmp_path, blobs, trials, name
+):
     model, metrics = trials[name].model, trials[name].metrics
     assert metrics["accuracy"] > 0.93 and metrics["f1_macro"] > 0.9
     assert (metrics["n_samples_train"], metrics["n_samples_test"]) == (720, 180)
@@ -73,7 +75,9 @@ def test_tree_counts_and_leaf_limits_are_kept(trials):
 def test_curved_borders_are_learned_among_noise_features(spark):
     points = np.random.default_rng(1).uniform(-1, 1, (3000, 6))
     inside = (points[:, 0] ** 2 + points[:, 5] ** 2 < 0.6).astype(int)
-    rows = frame(spark, "id int, label int, features array<double>", list(zip(range(3000), inside, points)))
+    rows = frame(
+        spark, "id int, label int, features array<double>", list(zip(range(3000), inside, points))
+    )
     learners = [BoostedClassifier("label", 60, 3, 0.3), SupportVectorClassifier("label", c=10)]
     outcomes = Experiment.split(rows, "id", "label").sweep([[learner] for learner in learners])
     assert all(trial.metrics["f1"] > 0.9 for trial in outcomes)
@@ -89,7 +93,8 @@ def test_a_failing_setting_does_not_stop_the_others(blobs):
 def test_one_class_needs_no_learning(blobs):
     only = TrainingSet.arrange(blobs.rows.where("label = 'a'"), "id")
     model = Bundle.fit(only, [*PREPARE, LEARNERS["radial"]])
-    assert tuples(model.predict(blobs.rows).select("prediction", "probabilities").distinct()) == [("a", [1.0])]
+    answers = model.predict(blobs.rows).select("prediction", "probabilities").distinct()
+    assert tuples(answers) == [("a", [1.0])]
     with pytest.raises(ValueError, match="no rows"):
         TrainingSet.arrange(blobs.rows.limit(0), "id")
 
@@ -101,8 +106,12 @@ def test_a_forest_stops_growing_with_the_data():
 
 
 def test_regression_uses_categories_and_accepts_unseen_ones(spark, tmp_path):
-    rows = spark.range(600).selectExpr("id", "id % 10 AS size", "elt(1 + int(id % 3), 'a', 'b', NULL) city")
-    rows = rows.withColumn("price", F.expr("size + CASE city WHEN 'a' THEN 100 WHEN 'b' THEN 0 ELSE 50 END"))
+    rows = spark.range(600).selectExpr(
+        "id", "id % 10 AS size", "elt(1 + int(id % 3), 'a', 'b', NULL) city"
+    )
+    rows = rows.withColumn(
+        "price", F.expr("size + CASE city WHEN 'a' THEN 100 WHEN 'b' THEN 0 ELSE 50 END")
+    )
     experiment = Experiment.split(rows, "id", "price", stratify=False)
     learner = forest.ForestRegressor("price", trees=5, max_depth=6)
     encodings = [
@@ -113,16 +122,24 @@ def test_regression_uses_categories_and_accepts_unseen_ones(spark, tmp_path):
         assert trial.metrics["r2"] > 0.99
         trial.model.save(spark, f"{tmp_path}/{number}")
         unseen = frame(spark, "city string, size double", [("new", 1e9)])
-        assert 0 <= Bundle.load(spark, f"{tmp_path}/{number}").predict(unseen).first().prediction <= 109
+        loaded = Bundle.load(spark, f"{tmp_path}/{number}")
+        assert 0 <= loaded.predict(unseen).first().prediction <= 109
 
 
 def test_scaling_uses_the_population_deviation(spark):
-    rows = features.Numbers(["x", "y"], fill=0).transform(frame(spark, "x int, y int", [(None, 5), (4, 5)]))
-    assert tuples(features.Standardize().fit(rows).transform(rows), "features") == [([-1, 0],), ([1, 0],)]
+    rows = features.Numbers(["x", "y"], fill=0).transform(
+        frame(spark, "x int, y int", [(None, 5), (4, 5)])
+    )
+    assert tuples(features.Standardize().fit(rows).transform(rows), "features") == [
+        ([-1, 0],),
+        ([1, 0],),
+    ]
 
 
 def test_requests_are_aligned_with_defaults_and_indicators(spark):
-    rows = frame(spark, "n int, sex string, island string", [(1, "MALE", "dune"), (2, None, "Dune")])
+    rows = frame(
+        spark, "n int, sex string, island string", [(1, "MALE", "dune"), (2, None, "Dune")]
+    )
     expected = ["year", "n", "sex_male", "island_Dune", "unknown"]
     aligned = features.align_features(rows, expected, {"year": 2008, "sex": "male"}, ["sex"])
     assert tuples(rows.select(aligned)) == [([2008, 1, 1, 0, 0],), ([2008, 2, 1, 1, 0],)]
@@ -139,6 +156,8 @@ def test_broken_models_are_skipped_unless_all_are(spark, tmp_path, blobs, trials
     names = ("boosted", "linear")
     in_parallel(spark, [partial(trials[n].model.save, spark, str(tmp_path / n)) for n in names])
     models = load_models(spark, str(tmp_path))
-    assert tuples(score_many(blobs.rows, models).groupBy("model").count()) == [(n, 900) for n in names]
+    assert tuples(score_many(blobs.rows, models).groupBy("model").count()) == [
+        (n, 900) for n in names
+    ]
     with pytest.raises(RuntimeError, match="could score"):
         score_many(blobs.rows.drop("x"), models)

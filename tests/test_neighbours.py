@@ -25,7 +25,9 @@ def lumpy_points(size, width, seed):
     return points
 
 
-@pytest.mark.parametrize(("size", "width", "k"), [(3, 2, 5), (3000, 1, 3), (3000, 4, 15), (2000, 11, 11)])
+@pytest.mark.parametrize(
+    ("size", "width", "k"), [(3, 2, 5), (3000, 1, 3), (3000, 4, 15), (2000, 11, 11)]
+)
 def test_the_search_inside_a_task_is_exact(size, width, k):
     known, queries = lumpy_points(size, width, 1), lumpy_points(300, width, 2)
     _, found, _ = LocalSearch(known, k).nearest(queries)
@@ -40,7 +42,9 @@ def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch):
     index = neighbours.NeighbourIndex.build(rows, "n", "label", "point", 5)
     assert index.points.select("cell").distinct().count() > 8
 
-    asked = frame(spark, SCHEMA, [(n, None, p) for n, p in enumerate([*queries.tolist(), [1, None, 1]])])
+    asked = frame(
+        spark, SCHEMA, [(n, None, p) for n, p in enumerate([*queries.tolist(), [1, None, 1]])]
+    )
     found = tuples(index.join(asked, "point"), "n", "neighbours.id")
     assert [ids for _, ids in found] == [*brute_force(known, queries, 5).tolist(), None]
 
@@ -54,7 +58,8 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark):
         lambda query: np.partition(np.linalg.norm(known - query.to_numpy(), axis=1), 4)[4], axis=1
     )
     found = penguin_knn_approximate(spark, data_dir).toPandas()
-    assert found.groupby("penguin_id")["neighbour_id"].nunique().to_dict() == dict.fromkeys(fifth.index, 5)
+    distinct = found.groupby("penguin_id")["neighbour_id"].nunique()
+    assert distinct.to_dict() == dict.fromkeys(fifth.index, 5)
     gaps = points.loc[found["penguin_id"]].to_numpy() - points.loc[found["neighbour_id"]].to_numpy()
     assert np.allclose(found["distance"], np.linalg.norm(gaps, axis=1))
     assert (found["distance"] <= found["penguin_id"].map(fifth) + 1e-6).mean() > 0.97

@@ -29,16 +29,23 @@ def linear_network(weights):
     product = field(1, field(1, b"x"), field(1, b"w"), field(2, b"y"), field(4, b"MatMul"))
     floats = field(2, field(1, bytes([8, 1])))
     ends = field(11, field(1, b"x"), floats) + field(12, field(1, b"y"), floats)
-    return bytes([8, 8]) + field(8, bytes([16, 13])) + field(7, field(2, b"g"), product, matrix, ends)
+    return bytes([8, 8]) + field(8, bytes([16, 13])) + field(
+        7, field(2, b"g"), product, matrix, ends
+    )
 
 
 @pytest.mark.parametrize("session_settings", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
-def test_every_network_that_works_answers_every_valid_request(spark, warehouse, tmp_path, session_settings):
+def test_every_network_that_works_answers_every_valid_request(
+    spark, warehouse, tmp_path, session_settings
+):
     folder = tmp_path / "the networks"
     folder.mkdir()
     (folder / "corrupt.onnx").write_bytes(b"made up to be unreadable")
     (folder / "narrow.onnx").write_bytes(linear_network(np.eye(2)))
-    asked = [{"request_id": n, "service": "penguin", "body": b} for n, b in [(1, BIRD), (1, BIRD), (2, "{}")]]
+    asked = [
+        {"request_id": n, "service": "penguin", "body": b}
+        for n, b in [(1, BIRD), (1, BIRD), (2, "{}")]
+    ]
     requests = frame(spark, SCORE_REQUESTS, asked)
     with settings(spark, session_settings):
         with pytest.raises(RuntimeError, match="no network"):
@@ -55,12 +62,20 @@ def test_every_network_that_works_answers_every_valid_request(spark, warehouse,
 def test_each_request_is_scored_by_its_own_version(spark, tmp_path, at_scale, monkeypatch):
     monkeypatch.setattr(lanes, "LANE_ROWS", 5)
     (tmp_path / "models").mkdir()
-    files = {1: linear_network(np.eye(4)), 2: linear_network(-np.eye(4)), 3: b"made up to be unreadable"}
+    files = {
+        1: linear_network(np.eye(4)),
+        2: linear_network(-np.eye(4)),
+        3: b"made up to be unreadable",
+    }
     for number, content in files.items():
         (tmp_path / "models" / f"{number}.onnx").write_bytes(content)
     stages = {1: "Production", 2: "Staging", 3: "None", 4: "None"}
-    versions = frame(spark, MODEL_VERSIONS, [(n, "m", n, f"r{n}", stage) for n, stage in stages.items()])
-    runs = frame(spark, MODEL_RUNS, [{"run_id": f"r{n}", "model_path": f"models/{n}"} for n in stages])
+    versions = frame(
+        spark, MODEL_VERSIONS, [(n, "m", n, f"r{n}", stage) for n, stage in stages.items()]
+    )
+    runs = frame(
+        spark, MODEL_RUNS, [{"run_id": f"r{n}", "model_path": f"models/{n}"} for n in stages]
+    )
     cases = [
         *[(None, BIRD, "scored", 2)] * 30,
         (2, BIRD, "scored", 0),

@@ -24,7 +24,9 @@ def test_row_ids_follow_the_order_across_partitions(spark):
 
 def test_a_hot_group_is_spread_and_its_totals_carry_over(spark):
     draw = random.Random(2)
-    data = [(draw.choice([None, None, None, "a", f"g{n}"]), n, draw.randrange(99)) for n in range(600)]
+    data = [
+        (draw.choice([None, None, None, "a", f"g{n}"]), n, draw.randrange(99)) for n in range(600)
+    ]
     ranges = OrderedRanges(frame(spark, "name string, n int, x int", data), ["n"], ["name"])
     assert ranges.rows.where("name IS NULL").select(RANGE).distinct().count() >= 4
 
@@ -74,5 +76,7 @@ def test_succession_replay_equals_a_loop(spark, monkeypatch):
                 decision, champion = "promoted" if version else "promoted_first_model", version
             data.append((len(data), name, version, error))
             expected.append((*data[-1], decision, champion, errors[champion]))
-    rows = frame(spark, "version_id bigint, model_name string, model_version bigint, error double", data)
+    rows = frame(
+        spark, "version_id bigint, model_name string, model_version bigint, error double", data
+    )
     assert tuples(challenges.replay_succession(rows)) == expected

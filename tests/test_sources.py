@@ -52,7 +52,8 @@ def test_an_existing_empty_table_is_seeded_once_and_gains_columns(spark, warehou
     table = warehouse.table("t", SCHEMA).ensure()
     assert table.exists()
     assert [table.seed_if_empty(frame(spark, SCHEMA, [(n, "a")])) for n in (1, 2)] == [True, False]
-    assert tuples(warehouse.table("t", f"{SCHEMA}, batch bigint").ensure().read()) == [(1, "a", None)]
+    widened = warehouse.table("t", f"{SCHEMA}, batch bigint").ensure()
+    assert tuples(widened.read()) == [(1, "a", None)]
 
 
 def test_opening_rows_are_continued_until_the_table_is_replaced(spark, tmp_path):
@@ -67,7 +68,9 @@ def test_opening_rows_are_continued_until_the_table_is_replaced(spark, tmp_path)
 def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [None, "", " ", "\t7\r\n", "\r", "a\rb", "\n\n", '"', '""', 'a,"b"', "\\", '\\"', "#x"]
     texts += ["null", "ñ😀", "﻿", "007", "x" * 100_000]
-    rows = frame(spark, "first string, n int, last string", [(x, n, x) for n, x in enumerate(texts)])
+    rows = frame(
+        spark, "first string, n int, last string", [(x, n, x) for n, x in enumerate(texts)]
+    )
     write_csv(rows.repartition(3), str(tmp_path / "csv"))
     read = read_csv(spark, [str(tmp_path / "absent"), str(tmp_path / "csv")], rows.schema.toDDL())
     assert tuples(read) == tuples(rows)
@@ -75,7 +78,10 @@ def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
 
 def test_csv_types_can_be_inferred_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"n,text\r\n1,a\r\n2,\r\n")
-    assert tuples(read_csv(spark, [str(tmp_path / "a.csv")], infer_types=True)) == [(1, "a"), (2, None)]
+    assert tuples(read_csv(spark, [str(tmp_path / "a.csv")], infer_types=True)) == [
+        (1, "a"),
+        (2, None),
+    ]
 
 
 @pytest.mark.parametrize("content", ["", "n,text\n"])

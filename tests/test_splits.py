@@ -31,7 +31,9 @@ def test_quotas_are_exact_and_ties_go_to_the_lower_class():
 
 def test_a_draw_takes_the_lowest_hashes_however_long_the_search(spark, monkeypatch):
     monkeypatch.setattr(splits, "_SORT_LIMIT", 2)
-    rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 3500 THEN 'a' WHEN id > 3501 THEN 'b' END s")
+    rows = spark.range(5000).selectExpr(
+        "id", "CASE WHEN id < 3500 THEN 'a' WHEN id > 3501 THEN 'b' END s"
+    )
     quotas = {"a": 700, "b": 0, None: 2}
     draw = splits.draw_exact(rows.repartition(7), "id", lambda sizes: quotas, "s")
 
@@ -45,13 +47,17 @@ def test_a_draw_takes_the_lowest_hashes_however_long_the_search(spark, monkeypat
 
 def test_the_seed_decides_the_draw(spark):
     rows = spark.range(500).selectExpr("string(id) AS key")
-    drawn = [tuples(rows.where(splits.holdout_split(rows, "key", seed=s).is_drawn)) for s in (1, 1, 2)]
+    drawn = [
+        tuples(rows.where(splits.holdout_split(rows, "key", seed=s).is_drawn)) for s in (1, 1, 2)
+    ]
     assert drawn[0] == drawn[1] != drawn[2]
 
 
 def test_too_few_rows_give_no_slices(spark):
     assert splits.sample_slices(spark.range(9), "id").count() == 0
-    assert tuples(splits.sample_slices(spark.range(25), "id")) == [(n, n // 2, False) for n in range(20)]
+    assert tuples(splits.sample_slices(spark.range(25), "id")) == [
+        (n, n // 2, False) for n in range(20)
+    ]
 
 
 def test_listings_are_held_out_evenly(spark):
