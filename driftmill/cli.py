@@ -19,7 +19,7 @@ from driftmill.operators.versions import PRODUCTION, SERVABLE
 from driftmill.plans import find_queries
 from driftmill.plans.cover.retraining import CoverJob
 from driftmill.plans.cover.scoring import score_cover_requests
-from driftmill.plans.encounters.batches import seed_encounters
+from driftmill.plans.encounters.batches import ensure_batch_column, seed_encounters
 from driftmill.plans.encounters.retraining import ReadmissionJob
 from driftmill.plans.encounters.scoring import score_risk_requests
 from driftmill.plans.listings.retraining import PriceJob
@@ -109,6 +109,7 @@ class Commands:
     def encounter_seed(self) -> None:
         """load the raw stays from a CSV, unless there are some already"""
         print("loaded" if seed_encounters(self.warehouse, self.args.source) else "skipped")
+        ensure_batch_column(self.warehouse)
 
     def readmission_job(self) -> DataFrame:
         """load the next batch of stays, retrain, and promote the most accurate run"""

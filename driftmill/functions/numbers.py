@@ -14,6 +14,7 @@ from driftmill.functions.text import trim_white_space
 # Spark's casts also take "Infinity", "1d" and hexadecimal floats, so text is matched first.
 DECIMAL_PATTERN = r"\A[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
+PLAIN_INTEGER_PATTERN = r"\A-?[0-9]{1,9}\z"
 
 _INTEGER_LIMITS = {"int": 2.0**31, "bigint": 2.0**63}
 
@@ -55,12 +56,19 @@ def strict_integer(text: ColumnLike, data_type: str = "int") -> Column:
     return F.when(F.rlike(text, F.lit(INTEGER_PATTERN)), text.try_cast(data_type))
 
 
+def is_plain_integer(text: ColumnLike) -> Column:
+    """Whether text is a bare integer that is too short to overflow: the common, cheap case."""
+    return F.rlike(text, F.lit(PLAIN_INTEGER_PATTERN))
+
+
 def lenient_number(text: ColumnLike, data_type: str = "int", default: float | None = 0) -> Column:
     """Padded decimal text as a number, ``default`` for anything else, and null on overflow.
 
     Integer types truncate toward zero.
     """
-    return F.coalesce(decimal_number(trim_white_space(text)), F.lit(default)).try_cast(data_type)
+    number = F.coalesce(decimal_number(trim_white_space(text)), F.lit(default))
+    plain = as_column(text).try_cast(data_type)
+    return F.when(is_plain_integer(text), plain).otherwise(number.try_cast(data_type))
 
 
 def extract_code(

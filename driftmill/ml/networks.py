@@ -91,7 +91,9 @@ def score_routed(requests: DataFrame, networks: DataFrame) -> DataFrame:
 
     narrow = requests.select("request_id", "model_path", FEATURES)
     files = networks.select("model_path", "content")
-    return apply_in_lanes(narrow, files, "model_path", "request_id", score, _RESULT)
+    return apply_in_lanes(
+        narrow, files, "model_path", "request_id", score, _RESULT, prune_shared=True
+    )
 
 
 def score_with_all(requests: DataFrame, networks: DataFrame) -> DataFrame:

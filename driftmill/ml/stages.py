@@ -7,6 +7,7 @@ Encoders append numbers to the array column ``features``. Learners read that col
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import partial
 from importlib import import_module
 from typing import Any
 
@@ -54,7 +55,7 @@ class Step(Model):
                 value.write.parquet(target)
                 tables[field.name] = ", ".join(map(" ".join, value.dtypes))
             elif isinstance(value, list) and any(isinstance(item, MLWritable) for item in value):
-                saves = [lambda n=n, m=m: m.save(f"{target}/{n}") for n, m in enumerate(value)]
+                saves = [partial(model.save, f"{target}/{n}") for n, model in enumerate(value)]
                 in_parallel(spark, saves)
                 models[field.name] = [_class_name(model) for model in value]
             else:
@@ -68,10 +69,11 @@ class Step(Model):
         for name, schema in description["tables"].items():
             values[name] = spark.read.schema(schema).parquet(f"{path}/{name}")
         for name, types in description["models"].items():
-            values[name] = [
-                _find_class(model_type, MLReadable).load(f"{path}/{name}/{number}")
+            loads = [
+                partial(_find_class(model_type, MLReadable).load, f"{path}/{name}/{number}")
                 for number, model_type in enumerate(types)
             ]
+            values[name] = in_parallel(spark, loads)
         return _find_class(description["type"], Step)(**values)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,10 @@ from driftmill.sources.warehouse import StoredTable
 BATCH_SIZE = 15_000
 
 
-def high_water_marks(rows: DataFrame, *columns: str, default: int | None = None) -> list:
-    """The highest value of each column, or ``default`` where there is none."""
-    highest = rows.agg(*map(F.max, columns)).first()
-    return [default if value is None else value for value in highest]
-
-
-def high_water_mark(rows: DataFrame, column: str = "batch_id", default: int | None = None):
-    """The highest value of one column, or ``default`` if there is none."""
-    return high_water_marks(rows, column, default=default)[0]
+def high_water_mark(rows: DataFrame, column: str = "batch_id", default: Any = None) -> Any:
+    """The highest value of a column, or ``default`` if there is none."""
+    highest = rows.agg(F.max(column)).first()[0]
+    return default if highest is None else highest
 
 
 def new_batch_name(now: datetime | None = None) -> str:
@@ -48,19 +44,19 @@ def stamp_batch(
 
 
 def read_increment(
-    source: DataFrame, target: DataFrame, column: str = "batch_id"
+    source: DataFrame, target: StoredTable, column: str = "batch_id"
 ) -> tuple[DataFrame, int | None]:
     """The source rows above the target's high-water mark, and that mark.
 
     The mark is resolved first, so the scan gets a literal bound with which to skip old files.
     """
-    mark = high_water_mark(target, column)
+    (mark,) = target.highest(column)
     return (source if mark is None else source.where(F.col(column) > mark)), mark
 
 
 def append_increment(table: StoredTable, source: DataFrame, column: str = "batch_id") -> None:
     """Append the source rows above the table's high-water mark; repeating it adds nothing."""
-    increment, mark = read_increment(source, table.read(), column)
+    increment, mark = read_increment(source, table, column)
     table.append(increment, "first" if mark is None else f"after-{mark}")
 
 

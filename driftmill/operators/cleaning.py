@@ -35,8 +35,9 @@ def conform(
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later filters look at.
 
-    Spark pushes a filter below a projection by copying the expressions into it. It cannot do so
-    through a generator, so the values are emitted by one and computed once per row.
+    Spark pushes a filter below a projection by copying the expressions into it, and then derives
+    constraints from that copy, whose number can double with each column. It cannot do so through
+    a generator, so the values are emitted by one and computed once per row.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = (name for name in rows.columns if name not in columns)

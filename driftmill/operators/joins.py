@@ -86,16 +86,37 @@ def _salted_join(
     return salted.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 
+def not_seen_before(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The batch's rows whose key is not in ``history``; neither may repeat a key.
+
+    A plain anti join would shuffle all of history for every batch. When the batch's keys fit in a
+    broadcast, they first pick out their few matches, so history is only scanned.
+    """
+    seen = history.select(key)
+    if history.inputFiles():
+        batch = materialize(batch)
+        if fits_broadcast(batch.select(key)):
+            seen = F.broadcast(seen.join(F.broadcast(batch.select(key)), key, "left_semi"))
+    return batch.join(seen, key, "left_anti")
+
+
 def insert_new(
     batch: DataFrame, existing: DataFrame, key: str, order_by: Sequence[ColumnLike]
 ) -> DataFrame:
     """The first arrival of each key that ``existing`` does not hold yet."""
-    return dedup_by_key(batch, [key], order_by).join(existing.select(key), key, "left_anti")
+    return not_seen_before(dedup_by_key(batch, [key], order_by), existing, key)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with the batch's rows added, each replacing the whole row that had its key."""
-    return target.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    """``target`` with the batch's rows added, each replacing the whole row that had its key.
+
+    Keys must be unique on both sides. The target is not shuffled if the batch's keys are few.
+    """
+    batch = materialize(batch)
+    replaced = batch.select(*keys)
+    if fits_broadcast(replaced):
+        replaced = F.broadcast(replaced)
+    return target.join(replaced, list(keys), "left_anti").unionByName(batch)
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: str, child_key: str) -> DataFrame:

@@ -43,11 +43,13 @@ def apply_in_lanes(
     spread_by: str,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    prune_shared: bool = False,
 ) -> DataFrame:
     """Call ``function`` with some of a key's ``rows`` and all of its ``shared`` rows.
 
     A key with more than ``LANE_ROWS`` rows is divided into lanes by a hash of ``spread_by``, and
-    its shared rows are repeated in each. Either table may be empty in a call.
+    its shared rows are repeated in each. Either table may be empty in a call. ``prune_shared``
+    first drops the shared rows that no row asks for, which pays when most are of that kind.
     """
     rows = materialize(rows)
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / LANE_ROWS).alias("_lanes"))
@@ -62,7 +64,8 @@ def apply_in_lanes(
         return sized.selectExpr(*renamed, f"{lane} AS _lane")
 
     left = with_lane(rows, f"pmod(xxhash64({spread_by}), _lanes)").groupBy(key, "_lane")
-    right = with_lane(shared, "explode(sequence(0L, _lanes - 1))").groupBy(key, "_lane")
+    needed = shared.join(sizes.select(key), key, "left_semi") if prune_shared else shared
+    right = with_lane(needed, "explode(sequence(0L, _lanes - 1))").groupBy(key, "_lane")
     return left.cogroup(right).applyInArrow(function, schema)
 
 

@@ -42,7 +42,8 @@ def confusion_matrix(
     scored: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``row_count`` of every pair of the classes that occur, zero cells included."""
-    cells = _observed_cells(scored, actual, predicted, by)
+    # Asking for the counts on both paths lets them share one scan and aggregation.
+    cells = _observed_cells(scored, actual, predicted, by).where("row_count > 0")
     classes = cells.select(*by, F.explode(F.array(actual, predicted)).alias("label"))
     zero_cells = (
         classes.groupBy(*by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftmill.functions.columns import first_that_applies
 from driftmill.functions.hashing import row_fingerprint
-from driftmill.operators.batching import high_water_mark, new_batch_name, stamp_batch
+from driftmill.operators.batching import new_batch_name, stamp_batch
 from driftmill.operators.cleaning import conform, normal_name
 from driftmill.operators.gates import replay_growth_gate
 from driftmill.operators.joins import insert_new
@@ -77,7 +77,7 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
 
     def number_new_cells() -> DataFrame:
         sound = cells.where("failure IS NULL").drop("sent", "failure")
-        first_id = high_water_mark(stored, "raw_id", default=0) + 1
+        first_id = raw.highest("raw_id", default=0)[0] + 1
         return with_row_id(
             insert_new(sound, stored, "data_hash", arrival), arrival, "raw_id", first_id
         )
@@ -114,7 +114,7 @@ def land_cover_rows(warehouse: Warehouse, cells: DataFrame) -> None:
     stored = raw.read()
     hashed = cells.withColumn("data_hash", row_fingerprint(COVER_FIELDS))
     fresh = insert_new(hashed, stored, "data_hash", ["raw_id"]).where(~_has_long_field())
-    shifted = F.col("raw_id") + high_water_mark(stored, "raw_id", default=0)
+    shifted = F.col("raw_id") + raw.highest("raw_id", default=0)[0]
     landed = fresh.withColumns({"raw_id": shifted, "processing_status": F.lit("raw")})
     raw.append(stamp_batch(landed, batch_id=batch_id), batch_id)
 

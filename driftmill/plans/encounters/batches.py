@@ -28,6 +28,11 @@ def seed_encounters(warehouse: Warehouse, csv_paths: Sequence[str]) -> bool:
     return table.seed_if_empty(read_csv(warehouse.spark, csv_paths, ENCOUNTER_FILE))
 
 
+def ensure_batch_column(warehouse: Warehouse) -> bool:
+    """Give the seeded table its ``batch_id`` column, null in old rows; says if it was missing."""
+    return "batch_id" in raw_table(warehouse).add_missing_columns()
+
+
 def tag_next_batch(warehouse: Warehouse, batch_id: int, size: int = BATCH_SIZE) -> bool:
     """Give the first untagged stays ``batch_id``, all or none; says whether there were any.
 

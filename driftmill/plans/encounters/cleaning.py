@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,7 @@ from driftmill.functions.columns import first_that_applies
 from driftmill.functions.numbers import strict_integer
 from driftmill.functions.text import TRUE_WORDS, map_values, normalize_missing, strip_chars, to_flag
 from driftmill.operators.batching import append_increment, read_increment
-from driftmill.operators.cleaning import dedup_by_key, numeric_features
+from driftmill.operators.cleaning import dedup_by_key, numeric_features, with_columns_once
 from driftmill.operators.joins import fits_broadcast, join_lookup, upsert
 from driftmill.operators.ordering import running_sums
 from driftmill.operators.profiling import group_counts
@@ -44,6 +46,8 @@ _BATCHES = (
     "batch_id bigint, received bigint, rejected bigint, repeated_keys bigint, applied boolean"
 )
 
+log = logging.getLogger(__name__)
+
 
 def clean_table(warehouse: Warehouse) -> StoredTable:
     """The stored clean stays, one per ``encounter_id``."""
@@ -55,12 +59,13 @@ def rejects_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("encounter_rejects", f"{ENCOUNTER_RAW}, reason string")
 
 
-def _rejection_reason() -> Column:
+def _with_reason(raw: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a stay cannot be typed, which is null for most."""
     reasons = {"encounter_id:missing": F.isnull("encounter_id")}
     for name, data_type in _INTEGERS.items():
         is_unreadable = F.isnotnull(name) & F.isnull(strict_integer(name, data_type))
         reasons[f"{name}:not_{data_type}"] = is_unreadable
-    return first_that_applies(reasons)
+    return with_columns_once(raw, {"reason": first_that_applies(reasons)})
 
 
 def clean_encounters(raw: DataFrame) -> DataFrame:
@@ -79,14 +84,14 @@ def clean_encounters(raw: DataFrame) -> DataFrame:
         "outcome": map_values("readmitted", OUTCOMES),
         "split": hash_split("encounter_id"),
     }
-    readable = raw.where(F.isnull(_rejection_reason()))
+    readable = _with_reason(raw).where("reason IS NULL")
     return readable.withColumns(derived).select(StructType.fromDDL(ENCOUNTER_CLEAN).names)
 
 
 def _key_counts(raw: DataFrame) -> DataFrame:
     """The ``copies`` of each integer ``key`` in each batch; rejected stays count under null."""
-    key = F.when(F.isnull(_rejection_reason()), F.col("encounter_id").try_cast("bigint"))
-    return group_counts(raw, ["batch_id", key.alias("key")], "copies")
+    key = F.when(F.isnull("reason"), F.col("encounter_id").try_cast("bigint"))
+    return group_counts(_with_reason(raw), ["batch_id", key.alias("key")], "copies")
 
 
 def _check_batches(key_counts: DataFrame) -> DataFrame:
@@ -106,34 +111,33 @@ def upsert_new_batches(warehouse: Warehouse, raw: DataFrame) -> None:
     once, all or nothing. Every batch is then entered in ``encounter_batches``, refused or not.
     """
     clean, batches = clean_table(warehouse), warehouse.table("encounter_batches", _BATCHES)
-    pending, _ = read_increment(raw.where("batch_id IS NOT NULL"), batches.read())
+    pending, _ = read_increment(raw.where("batch_id IS NOT NULL"), batches)
     checked = materialize(_check_batches(_key_counts(pending)))
-    if checked.isEmpty():
+    found, applied = checked.agg(F.count("*"), F.count_if("applied")).first()
+    if not found:
         return
+    if applied < found:
+        log.warning("refusing %d batches of stays that repeat a key", found - applied)
     verdicts = checked.select("batch_id", "applied")
     judged = join_lookup(
         pending, verdicts, ["batch_id"], "inner", ["line_no"], fits_broadcast(checked)
     )
-    reason = F.coalesce(_rejection_reason(), F.expr("if(applied, NULL, 'batch:repeated_key')"))
-    refused = judged.withColumn("reason", reason).where("reason IS NOT NULL")
+    reason = F.expr("coalesce(reason, if(applied, NULL, 'batch:repeated_key'))")
+    refused = _with_reason(judged).withColumn("reason", reason).where("reason IS NOT NULL")
     newest = dedup_by_key(
         clean_encounters(judged.where("applied")), ["encounter_id"], ["batch_id"], "last"
     )
-    in_parallel(
-        warehouse.spark,
-        [
-            lambda: append_increment(rejects_table(warehouse), refused),
-            lambda: clean.replace(upsert(clean.read(), newest, ["encounter_id"])),
-        ],
-    )
+    writes = [lambda: append_increment(rejects_table(warehouse), refused)]
+    if applied:
+        writes.append(lambda: clean.replace(upsert(clean.read(), newest, ["encounter_id"])))
+    in_parallel(warehouse.spark, writes)
     append_increment(batches, checked)
 
 
 def encounter_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable stays as typed rows; the others are quarantined with a reason."""
     raw = read_table(spark, data_dir, "encounter_raw")
-    rejected = raw.withColumn("reason", _rejection_reason()).where("reason IS NOT NULL")
-    rejects_table(Warehouse.scratch(spark)).replace(rejected)
+    rejects_table(Warehouse.scratch(spark)).replace(_with_reason(raw).where("reason IS NOT NULL"))
     return clean_encounters(raw)
 
 

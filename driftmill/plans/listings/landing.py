@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from driftmill.functions.columns import all_of, first_that_applies
 from driftmill.functions.times import parse_date
-from driftmill.operators.batching import high_water_marks
 from driftmill.operators.joins import join_lookup
 from driftmill.operators.ordering import running_sums
 from driftmill.schemas import LISTING_FIELDS, LISTING_RAW
@@ -23,7 +22,7 @@ from driftmill.sources.feeds import (
     unseen_polls,
 )
 from driftmill.sources.tables import read_table
-from driftmill.sources.warehouse import Warehouse
+from driftmill.sources.warehouse import StoredTable, Warehouse
 
 DATABASE_URL_SETTING = "spark.driftmill.databaseUrl"
 HTTP_OK, HTTP_END_OF_DATA = 200, 400
@@ -67,9 +66,9 @@ def read_polls(responses: DataFrame) -> DataFrame:
     )
 
 
-def _number_polls(landed: DataFrame, stored: DataFrame) -> DataFrame:
+def _number_polls(landed: DataFrame, raw: StoredTable) -> DataFrame:
     """Each poll's ``batch_id`` and the ``first_id`` of its listings, continuing the stored ones."""
-    last_batch, last_listing = high_water_marks(stored, "batch_id", "listing_id", default=0)
+    last_batch, last_listing = raw.highest("batch_id", "listing_id", default=0)
     sizes = landed.selectExpr("poll_id", "size(data) AS size")
     before = running_sums(sizes, ["poll_id"], {"polls": F.lit(1), "rows": "size"}, inclusive=False)
     return before.selectExpr(
@@ -89,7 +88,7 @@ def land_listing_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     if polls.isEmpty():
         return raw.read([])
     landed = polls.where("outcome = 'landed'")
-    numbered = join_lookup(landed, _number_polls(landed, raw.read()), ["poll_id"], "inner")
+    numbered = join_lookup(landed, _number_polls(landed, raw), ["poll_id"], "inner")
     envelope = ["batch_id", "first_id", "group_number", "feed_day", "batch_number", "ingestion_ts"]
     listings = (
         explode_records(numbered, envelope)

@@ -15,6 +15,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +87,34 @@ class StoredTable:
             self.replace(self.read())
         return self
 
+    def add_missing_columns(self) -> list[str]:
+        """Record the declared columns that no stored file has yet, and return their names.
+
+        No row is rewritten. An empty load carries the wider schema, for readers that merge schemas.
+        """
+        paths = list(filter(None, self.ensure()._live_loads().values()))
+        stored = [] if self._opening is None else self._opening.columns
+        stored += self.spark.read.parquet(*paths, mergeSchema=True).columns if paths else []
+        missing = [name for name in self.schema.names if name not in stored]
+        if missing:
+            self.append(self.read([]), f"{len(self.schema)}-columns")
+        return missing
+
     def loads(self) -> list[str]:
-        """The names of the loads that make up the table."""
+        """The names of the loads that make up the table, in the order of their first writes."""
         return list(self._live_loads())
 
+    def highest(self, *columns: str, default: Any = None) -> list:
+        """The maxima of columns that only grow from load to load; ``default`` if there is no row.
+
+        Only the newest load that has rows is scanned, however long the table's history is.
+        """
+        for load in reversed(self.loads()):
+            marks = self.read([load]).agg(*map(F.max, columns)).first()
+            if marks[0] is not None:
+                return list(marks)
+        return [default] * len(columns)
+
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its loads. Later writes do not change the result."""
         return self._read_labelled(loads).drop(_LOAD)

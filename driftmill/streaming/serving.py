@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftmill.ml.registry import ModelRegistry
+from driftmill.operators.joins import not_seen_before
 from driftmill.operators.monitoring import version_totals
 from driftmill.operators.validation import validate_bodies
 from driftmill.plans.encounters.retraining import READMISSION_MODEL
@@ -49,8 +50,8 @@ def start_risk_scoring(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def handle(requests: DataFrame, number: int) -> None:
         load = f"delivery-{number}"
-        answered = answers.read(set(answers.loads()) - {load}).select("request_id")
-        fresh = service_requests(requests, "readmission").join(answered, "request_id", "left_anti")
+        answered = answers.read(set(answers.loads()) - {load})
+        fresh = not_seen_before(service_requests(requests, "readmission"), answered, "request_id")
         checked = materialize(validate_bodies(fresh, REQUEST_FIELDS["readmission"]).drop("body"))
         rejected = checked.where("NOT accepted").select("request_id", "violations")
         scored = assess_risk(model, checked.where("accepted"))

@@ -52,7 +52,8 @@ def test_an_existing_empty_table_is_seeded_once_and_gains_columns(spark, warehou
     table = warehouse.table("t", SCHEMA).ensure()
     assert table.exists()
     assert [table.seed_if_empty(frame(spark, SCHEMA, [(n, "a")])) for n in (1, 2)] == [True, False]
-    widened = warehouse.table("t", f"{SCHEMA}, batch bigint").ensure()
+    widened = warehouse.table("t", f"{SCHEMA}, batch bigint")
+    assert [widened.add_missing_columns() for _ in range(2)] == [["batch"], []]
     assert tuples(widened.read()) == [(1, "a", None)]
 
 
