@@ -30,7 +30,7 @@ from driftmill.plans.penguins.sweep import run_sweep
 from driftmill.plans.registry.upkeep import DAYS_TO_KEEP, delete_expired, delete_failed_runs
 from driftmill.plans.serving.monitoring import write_load_test_report
 from driftmill.plans.serving.routing import score_by_registry
-from driftmill.session import build_session
+from driftmill.session import WORKSTATION_SETTINGS, build_session
 from driftmill.sources.files import Files
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import Warehouse
@@ -162,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--tables", help="the folder of the read-only source tables")
     shared.add_argument("--warehouse", help="the folder in which jobs keep tables and models")
     shared.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    shared.add_argument("--local", action="store_true", help="size Spark for this one machine")
     parser = argparse.ArgumentParser(prog="driftmill")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
@@ -204,7 +205,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("driftmill").setLevel(logging.INFO)
-    result = args.command(Commands(build_session(), args))
+    spark = build_session("local[*]", WORKSTATION_SETTINGS) if args.local else build_session()
+    result = args.command(Commands(spark, args))
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from driftmill.ml.bundle import Bundle
 from driftmill.operators.batching import high_water_mark
-from driftmill.operators.challenges import challenge, newest_runs, restage, tag_outcomes
+from driftmill.operators.challenges import challenge, restage, tag_outcomes
 from driftmill.operators.ordering import with_row_id
-from driftmill.operators.runs import FAILED, FINISHED
+from driftmill.operators.runs import FAILED, FINISHED, newest_runs
 from driftmill.operators.versions import (
     PRODUCTION,
     UNSTAGED,

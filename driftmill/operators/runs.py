@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftmill.functions.columns import nulls_last
 from driftmill.functions.numbers import finite
 from driftmill.functions.payloads import entry
+from driftmill.operators.cleaning import dedup_by_key
 from driftmill.operators.profiling import rank_by_count
 
 FINISHED, FAILED, KILLED = "FINISHED", "FAILED", "KILLED"
@@ -49,6 +50,14 @@ def best_runs(runs: DataFrame, metrics: Sequence[str], by: str) -> DataFrame:
     )
 
 
+def newest_runs(runs: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The ``model_name``, ``run_id`` and ``details`` of each model's newest finished run."""
+    wanted = ["model_name", "run_id", *details]
+    named = runs.where(finished()).where("model_name IS NOT NULL")
+    narrow = named.select(*dict.fromkeys([*wanted, "created_at"]))
+    return dedup_by_key(narrow, ["model_name"], ["created_at", "run_id"], "last").select(*wanted)
+
+
 def experiment_activity(runs: DataFrame) -> DataFrame:
     """Each experiment's number of runs, first creation, last update and rank by number of runs."""
     experiments = runs.groupBy("experiment").agg(

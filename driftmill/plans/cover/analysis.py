@@ -9,7 +9,10 @@ from driftmill.functions.text import map_values
 from driftmill.ml.labels import balanced_weight, class_sizes
 from driftmill.operators.profiling import table_summary
 from driftmill.operators.splits import sample_slices, stratified_split
+from driftmill.operators.validation import Field, validate_rows
 from driftmill.plans.cover.conversion import KNOWN_LABELS, LABEL
+from driftmill.plans.cover.landing import MAX_BATCH_ID_LENGTH, MAX_FIELD_LENGTH, RAW_STATES
+from driftmill.schemas import COVER_FEATURES
 from driftmill.sources.tables import read_table
 
 
@@ -25,6 +28,19 @@ def cover_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_summary(read_table(spark, data_dir, "cover_raw"), "batch_id", "created_at")
 
 
+def cover_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw cells that break the table's length or state rules, or have a doubtful label."""
+    rules = [
+        *(Field(name, required=False, max_length=MAX_FIELD_LENGTH) for name in COVER_FEATURES),
+        Field("batch_id", max_length=MAX_BATCH_ID_LENGTH),
+        Field("processing_status", required=False, allowed=RAW_STATES),
+        Field(LABEL, "whole", low=min(KNOWN_LABELS), high=max(KNOWN_LABELS), warn_only=True),
+    ]
+    checked = validate_rows(read_table(spark, data_dir, "cover_raw"), rules)
+    findings = checked.select("raw_id", "batch_id", "accepted", "violations", "warnings")
+    return findings.where("size(violations) + size(warnings) > 0")
+
+
 def cover_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random split with exactly a fifth for testing and the class shares kept."""
     cells = _labelled_cells(spark, data_dir)

@@ -22,7 +22,9 @@ from driftmill.sources.feeds import POLL_LEDGER, explode_rows, parse_bodies, uns
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import StoredTable, Warehouse
 
-MAX_FIELD_LENGTH = 90
+# What the raw table allows: the lengths of its text columns, and the states of a row.
+MAX_FIELD_LENGTH, MAX_BATCH_ID_LENGTH = 90, 50
+RAW_STATES = ("raw", "processed", "failed")
 
 _FAILED_ARRAYS = "poll_id bigint, array_no int, sent array<string>, failure string"
 _LOAD_COUNTS = "batch_id string, received bigint, inserted bigint, duplicates bigint, failed bigint"

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmill.functions.payloads import pack_json
 from driftmill.ml.registry import ModelRegistry
-from driftmill.operators.challenges import newest_runs
-from driftmill.operators.runs import trained_on
+from driftmill.operators.runs import newest_runs, trained_on
 from driftmill.sources.warehouse import Warehouse
 
 

@@ -9,7 +9,7 @@ from driftmill.functions.times import format_time
 from driftmill.operators.challenges import replay_succession
 from driftmill.operators.joins import join_lookup
 from driftmill.operators.profiling import latest
-from driftmill.operators.runs import best_runs, experiment_activity, finished, metric
+from driftmill.operators.runs import best_runs, experiment_activity, finished, metric, newest_runs
 from driftmill.operators.versions import model_history, servable_versions
 from driftmill.sources.tables import read_table
 
@@ -46,6 +46,12 @@ def training_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def newest_run_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished run that a service which ignores stages would load for each model."""
+    runs = read_table(spark, data_dir, "model_runs")
+    return newest_runs(runs, details=["model_path", "created_at"])
+
+
 def resolve_serving_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version to serve for each model, Production before Staging, and all that could serve."""
     served = servable_versions(read_table(spark, data_dir, "model_versions").drop("created_at"))

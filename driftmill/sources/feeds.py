@@ -51,6 +51,8 @@ def unseen_polls(
     load name. Ledger entries count only once that second write has finished, so a stop between the
     two neither loses nor repeats a poll.
     """
-    landed = raw.loads()
+    landed = ledger.loads()
+    if landed and not raw.has_held(landed[-1]):
+        landed.pop()
     seen = ledger.read(landed).select("poll_id")
     return responses.distinct().join(seen, "poll_id", "left_anti"), f"feed-{len(landed) + 1}"

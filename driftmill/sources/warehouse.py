@@ -46,16 +46,16 @@ class Editions:
         yield folder
         self._files.create(f"{folder}/{_MARKER}")
 
-    def published(self) -> list[str]:
-        """The complete folders, oldest first."""
-        folders = (f"{self._path}/{name}" for name in self._started())
-        return [folder for folder in folders if self._files.exists(f"{folder}/{_MARKER}")]
+    def published(self) -> Iterator[str]:
+        """The complete folders, newest first."""
+        folders = (f"{self._path}/{name}" for name in reversed(self._started()))
+        return (folder for folder in folders if self._files.exists(f"{folder}/{_MARKER}"))
 
     def current(self) -> str:
         """The newest complete folder."""
-        if not (folders := self.published()):
+        if (folder := next(self.published(), None)) is None:
             raise FileNotFoundError(f"nothing has been published in {self._path}")
-        return folders[-1]
+        return folder
 
     def _started(self) -> list[str]:
         return [name for name in self._files.children(self._path) if name.startswith(_EDITION)]
@@ -79,7 +79,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has opening rows or any finished write, even an empty one."""
-        return self._opening is not None or bool(self._editions.published())
+        return self._opening is not None or any(self._editions.published())
 
     def ensure(self) -> StoredTable:
         """Create the table, empty, unless it exists."""
@@ -104,6 +104,10 @@ class StoredTable:
         """The names of the loads that make up the table, in the order of their first writes."""
         return list(self._live_loads())
 
+    def has_held(self, load: str) -> bool:
+        """Whether a write of that load ever finished, even if the table was replaced since."""
+        return any(load in self._loads_in(folder) for folder in self._editions.published())
+
     def highest(self, *columns: str, default: Any = None) -> list:
         """The maxima of columns that only grow from load to load; ``default`` if there is no row.
 
@@ -176,9 +180,13 @@ class StoredTable:
     def _live_loads(self) -> dict[str, str | None]:
         """The folder of each load's newest copy; the opening rows have none."""
         live: dict[str, str | None] = {} if self._opening is None else {_OPENING: None}
+        in_force = []
         for folder in self._editions.published():
+            in_force.append(folder)
             if folder.endswith(_WHOLE):
                 live.clear()
+                break
+        for folder in reversed(in_force):
             live.update(self._loads_in(folder))
         return live
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from driftmill.session import WORKSTATION_SETTINGS, build_session
 from driftmill.sources.warehouse import Warehouse
 from tests.support import AT_SCALE, settings
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,3 +31,25 @@ def warehouse(spark, tmp_path):
 def at_scale(spark):
     with settings(spark, AT_SCALE):
         yield
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected ``side_by_side`` tests at once, then report each one's own outcome.
+
+    Whole jobs on tiny inputs mostly wait for Spark. Such a test may take ``spark`` and
+    ``warehouse``, and must not change session settings.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        parent = pyfuncitem.funcargs["warehouse"]
+        with ThreadPoolExecutor(8) as pool:
+            for number, item in enumerate(pyfuncitem.session.items):
+                if item.get_closest_marker("side_by_side"):
+                    own = Warehouse(parent.spark, parent.path(str(number)))
+                    given = {"spark": parent.spark, "warehouse": own}
+                    arguments = [given[name] for name in inspect.signature(item.obj).parameters]
+                    item.stash[_OUTCOME] = pool.submit(item.obj, *arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

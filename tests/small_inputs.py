@@ -6,8 +6,6 @@ import json
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
-import pytest
-
 from driftmill.ml.features import Numbers
 from driftmill.ml.forest import ForestClassifier, ForestRegressor
 from driftmill.operators.gates import Thresholds
@@ -19,27 +17,36 @@ from driftmill.sources.warehouse import Warehouse
 T = TypeVar("T")
 
 _INTERRUPTION = "interrupted for the test"
+_create_file = Files.create
+# For each warehouse that is being interrupted, the tables at which that has happened already.
+_stopped: dict[str, set[str]] = {}
 
 
-def run_with_interruptions(warehouse: Warehouse, job: Callable[[], T]) -> T:
-    """Stop the job just before its first write to each table takes effect, and start it again."""
-    create, stopped = Files.create, set()
-
-    def create_or_stop(files: Files, path: str, content: bytes = b"") -> None:
-        table = path.removeprefix(warehouse.root).split("/")[1]
-        if table not in stopped:
-            stopped.add(table)
+def _create_or_stop(files: Files, path: str, content: bytes = b"") -> None:
+    for root, tables in list(_stopped.items()):
+        table = path.removeprefix(root).partition("/")[0]
+        if path.startswith(root) and table not in tables:
+            tables.add(table)
             raise RuntimeError(_INTERRUPTION)
-        create(files, path, content)
+    _create_file(files, path, content)
+
+
+def run_with_interruptions(warehouse: Warehouse, job: Callable[[], T]) -> T:
+    """Stop the job just before its first write to each table takes effect, and start it again.
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "create", create_or_stop)
+    The hook stays in place afterwards, as other threads may be using it, but then does nothing.
+    """
+    Files.create = _create_or_stop
+    _stopped[warehouse.path("")] = set()
+    try:
         while True:
             try:
                 return job()
             except Exception as error:
                 if _INTERRUPTION not in str(error):
                     raise
+    finally:
+        assert _stopped.pop(warehouse.path("")), "the job was never interrupted"
 
 
 def small_forest(label: str, *columns: str) -> list:

@@ -42,6 +42,8 @@ from tests.small_inputs import (
 )
 from tests.support import frame, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def listing_poll(poll_id, records, status=200):
     body = {"group_number": 1, "day": "Monday", "batch_number": poll_id, "data": records}
@@ -61,6 +63,7 @@ def test_the_price_job_survives_stops_and_trains_only_on_drift(spark, warehouse)
     assert tuples(summary) == [
         ("first_batch", "promoted_first_model", *n) for n in ((False, 16), (True, 4))
     ]
+    job.raw.replace(job.raw.read())
     assert tuples(job.run(feed)) == tuples(outcome)
 
     outcome = job.run(frame(spark, LISTING_FEED, [*polls, listing_poll(4, listings(20, 1050))]))
@@ -102,9 +105,9 @@ def test_the_cover_job_survives_stops_and_waits_for_growth(spark, warehouse):
     assert json.loads(job.trainings.read().first().params_json)["trees"] == "1"
 
 
-def test_the_stand_alone_cover_job_converts_strictly_and_publishes(spark, warehouse, tmp_path):
+def test_the_stand_alone_cover_job_converts_strictly_and_publishes(spark, warehouse):
     job = CoverJob(warehouse, stages=small_forest("cover_type", "elevation"), test_share=0.5)
-    source = tmp_path / "cells.csv"
+    source = Path(warehouse.path("cells.csv"))
     with pytest.raises(ValueError, match="9 rows are too few"):
         job.train_and_publish([str(source)], frame(spark, COVER_FEED, [cover_poll(1, range(9))]))
 
@@ -120,10 +123,10 @@ def test_the_stand_alone_cover_job_converts_strictly_and_publishes(spark, wareho
     assert stages == [(1, "Archived"), (2, "Production")]
 
 
-def test_the_readmission_job_finishes_one_batch_before_the_next(spark, warehouse, tmp_path):
+def test_the_readmission_job_finishes_one_batch_before_the_next(spark, warehouse):
     stays = [*(stay(n, 1000 + n) for n in range(149)), stay(149, "0x")]
-    write_csv(frame(spark, ENCOUNTER_FILE, stays), str(tmp_path / "stays"))
-    assert [seed_encounters(warehouse, [str(tmp_path / "stays")]) for _ in range(2)] == [
+    write_csv(frame(spark, ENCOUNTER_FILE, stays), warehouse.path("stays"))
+    assert [seed_encounters(warehouse, [warehouse.path("stays")]) for _ in range(2)] == [
         True,
         False,
     ]
@@ -143,24 +146,24 @@ def test_the_readmission_job_finishes_one_batch_before_the_next(spark, warehouse
     assert stages == [(1, "Production"), (2, "None")]
 
 
-def test_the_readmission_job_needs_a_validation_split(spark, tmp_path):
+def test_the_readmission_job_needs_a_validation_split(spark, warehouse):
     opening = {"encounter_raw": frame(spark, ENCOUNTER_RAW, [stay(1, 1)])}
     with pytest.raises(ValueError, match="no labelled stays in split"):
-        ReadmissionJob(Warehouse(spark, str(tmp_path), opening)).run()
+        ReadmissionJob(Warehouse(spark, warehouse.root, opening)).run()
 
 
-@pytest.mark.parametrize("score", [score_price_requests, score_risk_requests])
-def test_a_service_without_a_production_model_says_so(spark, warehouse, score):
-    with pytest.raises(LookupError, match="has no Production version"):
-        score(warehouse, frame(spark, SCORE_REQUESTS, []))
+def test_a_service_without_a_production_model_says_so(spark, warehouse):
+    for score in (score_price_requests, score_risk_requests):
+        with pytest.raises(LookupError, match="has no Production version"):
+            score(warehouse, frame(spark, SCORE_REQUESTS, []))
 
 
-def test_a_refresh_replaces_everything_and_its_audit_reads_storage(spark, warehouse, tmp_path):
+def test_a_refresh_replaces_everything_and_its_audit_reads_storage(spark, warehouse):
     job = RefreshJob(warehouse, {name: BoostedClassifier("species", 5) for name in ("one", "two")})
     assert job.audit(birds(spark, 40)).where("passed").count() == 0
     job.run(birds(spark, 40))
-    write_csv(birds(spark, 20), str(tmp_path / "birds"))
-    outcome = job.run_from_csv([str(tmp_path / "birds")])
+    write_csv(birds(spark, 20), warehouse.path("birds"))
+    outcome = job.run_from_csv([warehouse.path("birds")])
     assert tuples(outcome.groupBy("model", "is_best").count()) == [
         ("one", True, 20),
         ("two", False, 20),
