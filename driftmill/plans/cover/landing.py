@@ -98,11 +98,11 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
 def read_cover_csv(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
     """``raw_id`` and the cover fields of the first CSV that exists, whatever its header's spelling.
 
-    Rows of a file without a ``raw_id`` column are numbered in the order of their fields.
+    Rows of a file without a ``raw_id`` column get increasing numbers, with gaps between files.
     """
     rows = read_csv(spark, candidates)
     if "raw_id" not in map(normal_name, rows.columns):
-        rows = with_row_id(conform(rows, COVER_FIELDS), COVER_FIELDS, "raw_id")
+        rows = rows.withColumn("raw_id", F.monotonically_increasing_id() + 1)
     cells = conform(rows, ["raw_id", *COVER_FIELDS])
     return cells.withColumn("raw_id", F.col("raw_id").cast("bigint"))
 

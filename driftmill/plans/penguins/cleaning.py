@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmill.ml.labels import class_sizes, label_code
 from driftmill.operators.cleaning import drop_incomplete, impute, without_nan
+from driftmill.operators.dictionary import label_encode
 from driftmill.schemas import MEASUREMENTS, PENGUIN_RAW, columns_of
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import StoredTable, Warehouse
@@ -42,15 +42,12 @@ def labelled(raw: DataFrame) -> DataFrame:
 def refresh_clean(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace and return the clean table, and save its label mapping and feature list."""
     birds = labelled(raw)
-    species = list(class_sizes(birds, LABEL))
     filled = impute(birds, {"sex": "Unknown"}, medians=["study_year"])
+    encoded, mapping = label_encode(filled, LABEL, "species_encoded", KEY)
     table = clean_table(warehouse)
-    table.replace(
-        filled.withColumns({"species_encoded": label_code(LABEL, species), "processed_at": F.now()})
-    )
+    table.replace(encoded.withColumn("processed_at", F.now()))
     with warehouse.editions("penguin_encoding").new() as folder:
-        mapping = {name: code for code, name in enumerate(species)}
-        warehouse.files.write_json(f"{folder}/label_mapping.json", mapping)
+        mapping.write.parquet(f"{folder}/label_mapping")
         warehouse.files.write_json(f"{folder}/features.json", MEASUREMENTS)
     return table.read()
 

@@ -94,12 +94,15 @@ class RefreshJob:
         def load_model(path: str) -> Bundle:
             return Bundle.load(self.spark, f"{self.models.current()}/{path}")
 
+        def load_label_mapping() -> int:
+            folder = self.warehouse.editions("penguin_encoding").current()
+            return self.spark.read.parquet(f"{folder}/label_mapping").count()
+
         read_json = self.warehouse.files.read_json
-        encoding = self.warehouse.editions("penguin_encoding")
         items = {
             **{name: partial(load_model, f"models/{name}") for name in self.learners},
             "best_model": partial(load_model, "best_model"),
-            "label_mapping": lambda: read_json(f"{encoding.current()}/label_mapping.json"),
+            "label_mapping": load_label_mapping,
             "metadata": lambda: read_json(f"{self.models.current()}/metadata.json"),
         }
         loaded = attempt_each(self.spark, items)
