@@ -17,6 +17,20 @@ from driftmill.sources.files import Files
 _DESCRIPTION = "bundle.json"
 # A training partition is worth a task from the first size on, and never grows beyond the second.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 100_000, 500_000
+# Scoring takes a task per the first number of rows; from the second on, a scan has enough of them.
+_MIN_SCORING_ROWS, _MAX_SCORING_ROWS = 5_000, 5_000_000
+
+
+def spread_for_scoring(rows: DataFrame, key: str, size: int | None = None) -> DataFrame:
+    """Spread rows over the idle cores if they are few; ``size`` saves counting them.
+
+    Spark sizes scans by bytes, and a task's worth of compressed features takes very long to score.
+    """
+    size = rows.count() if size is None else size
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not _MIN_SCORING_ROWS < size < cores * _MAX_SCORING_ROWS:
+        return rows
+    return rows.repartition(min(math.ceil(size / _MIN_SCORING_ROWS), cores), key)
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,11 @@ _CHALLENGES = (
 _UNREGISTERED_BEST = "model_name string, run_id string, metric_value double"
 
 
+def new_run_id() -> str:
+    """A random id of 32 hex digits."""
+    return uuid.uuid4().hex
+
+
 def run_id_for(model_name: str, occasion: object) -> str:
     """The id of a model's training on one occasion, such as a batch; a restart gets the same."""
     return hashlib.sha256(f"{model_name}/{occasion}".encode()).hexdigest()[:32]

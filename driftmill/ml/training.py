@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from driftmill.ml.bundle import Bundle, TrainingSet
+from driftmill.ml.bundle import Bundle, TrainingSet, spread_for_scoring
 from driftmill.ml.stages import PREDICTION, Learner, Step
 from driftmill.operators.metrics import classification_metrics, regression_metrics
 from driftmill.operators.splits import SEED, stratified_split
@@ -63,7 +63,8 @@ class Experiment:
     ) -> Experiment:
         """Hold out the rows that meet a condition."""
         training = TrainingSet.arrange(rows.where(~held_out), key, train_rows)
-        return cls(rows.withColumn("held_out", held_out), label, training)
+        flagged = spread_for_scoring(rows, key, training.size).withColumn("held_out", held_out)
+        return cls(flagged, label, training)
 
     def fit(self, stages: Stages) -> Bundle:
         """Fit on the training rows, and note in the metadata how long that took."""

@@ -48,9 +48,9 @@ class NeighbourIndex:
         known = rows.where(F.forall(point, is_finite)).selectExpr(
             f"{key} AS id", f"{label} AS label", f"{point} AS point"
         )
-        copy_no = F.row_number().over(
-            Window.partitionBy(F.xxhash64("point"), "point").orderBy("id")
-        )
+        # No query can get past the first k copies of a point; Spark drops the rest as it reads.
+        copies = Window.partitionBy(F.xxhash64("point"), "point").orderBy("id")
+        copy_no = F.row_number().over(copies)
         known = materialize(known.withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy"))
         layout = _lay_out_cells(known, k)
         placed = _send_to_cells(known.withColumn("reach", F.lit(-1.0)), layout).drop("reach")

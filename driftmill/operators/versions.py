@@ -107,7 +107,12 @@ def model_history(versions: DataFrame, runs: DataFrame, metrics: Sequence[str])
     )
     described = join_lookup(versions, facts, ["run_id"], "inner", ["version_id"])
     return number_within(described, ["model_name"], VERSION_ORDER, "history_no").select(
-        *("version_id", "model_name", "model_version", "history_no", "stage", *facts.columns),
+        "version_id",
+        "model_name",
+        "model_version",
+        "history_no",
+        "stage",
+        *facts.columns,
         format_time("created_at").alias("created_text"),
         (F.col("stage") == PRODUCTION).alias("is_production"),
     )

@@ -152,7 +152,11 @@ def audit_polls(responses: DataFrame) -> DataFrame:
         .join(_inserted_per_poll(polls), "poll_id", "left")
         .fillna(0, figures)
         .selectExpr(
-            *("poll_id", "batch_id", "usable", "received", "inserted"),
+            "poll_id",
+            "batch_id",
+            "usable",
+            "received",
+            "inserted",
             "received - inserted - failed AS duplicates",
             "failed",
         )
@@ -166,9 +170,8 @@ def cover_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = responses.agg(F.percentile_approx("poll_id", 0.5, 100)).first()[0]
     land_cover_feed(warehouse, responses.where(F.col("poll_id") <= middle))
     land_cover_feed(warehouse, responses)
-    return raw_table(warehouse).read().select(
-        "raw_id", "poll_id", "batch_id", "data_hash", *COVER_FIELDS
-    )
+    cells = raw_table(warehouse).read()
+    return cells.select("raw_id", "poll_id", "batch_id", "data_hash", *COVER_FIELDS)
 
 
 def cover_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

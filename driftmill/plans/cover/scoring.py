@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmill.ml.bundle import Bundle, TrainingSet
-from driftmill.ml.registry import ModelRegistry, Run, run_id_for
+from driftmill.ml.bundle import Bundle, TrainingSet, spread_for_scoring
+from driftmill.ml.registry import ModelRegistry, Run, new_run_id
 from driftmill.plans.cover.conversion import cover_typed_rows
 from driftmill.plans.cover.retraining import COVER_MODEL, cover_stages
 from driftmill.plans.serving.requests import sort_requests
@@ -19,7 +19,8 @@ def score_cover_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     """Answer each cover request with the newest run's model; a rejected one gets no class."""
     model = ModelRegistry(warehouse).load_newest(COVER_MODEL)
     accepted, rejected = sort_requests(warehouse, requests, "cover")
-    scored = model.score(accepted).withColumn("classes", F.lit(model.bundle.classes))
+    scored = model.score(spread_for_scoring(accepted, "request_id"))
+    scored = scored.withColumn("classes", F.lit(model.bundle.classes))
     return scored.unionByName(rejected, allowMissingColumns=True).selectExpr(
         "request_id", "accepted", "classes", "probabilities", "prediction AS predicted"
     )
@@ -30,7 +31,5 @@ def cover_type_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     cells = cover_typed_rows(spark, data_dir).select("raw_id", *COVER_FIELDS)
     model = Bundle.fit(TrainingSet.arrange(cells, "raw_id"), cover_stages())
-    ModelRegistry(warehouse).record(
-        Run(run_id_for(COVER_MODEL, "all"), COVER_MODEL, "cover", model)
-    )
+    ModelRegistry(warehouse).record(Run(new_run_id(), COVER_MODEL, "cover", model))
     return score_cover_requests(warehouse, read_table(spark, data_dir, "score_requests"))

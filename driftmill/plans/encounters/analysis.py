@@ -21,9 +21,8 @@ def encounter_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_batch_split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays per batch and set, with percentages that show whether the split holds."""
-    stays = read_table(spark, data_dir, "encounter_raw").withColumn(
-        "split", hash_split("encounter_id")
-    )
+    raw = read_table(spark, data_dir, "encounter_raw")
+    stays = raw.withColumn("split", hash_split("encounter_id"))
     keys = ["batch_id", "split"]
     return share_of_total(stays, keys, {"pct_of_total": keys, "split_pct": ["split"]})
 

@@ -57,7 +57,6 @@ def encounter_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_backlog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All untagged stays cut into consecutive new batches of 15,000."""
-    stays = read_table(spark, data_dir, "encounter_raw").select(
-        "line_no", "encounter_id", "batch_id"
-    )
+    raw = read_table(spark, data_dir, "encounter_raw")
+    stays = raw.select("line_no", "encounter_id", "batch_id")
     return assign_batches(stays, list(map(F.asc_nulls_last, _BACKLOG_ORDER)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmill.functions.text import map_values
-from driftmill.ml.bundle import Bundle, TrainingSet
+from driftmill.ml.bundle import Bundle, TrainingSet, spread_for_scoring
 from driftmill.ml.labels import binary_outcome
-from driftmill.ml.registry import ModelRegistry, Run, ServedModel, run_id_for
+from driftmill.ml.registry import ModelRegistry, Run, ServedModel, new_run_id
 from driftmill.ml.training import Stages
 from driftmill.plans.encounters.cleaning import clean_encounters
 from driftmill.plans.encounters.retraining import READMISSION_MODEL, readmission_stages
@@ -28,7 +28,7 @@ def publish_risk_model(warehouse: Warehouse, raw: DataFrame, stages: Stages | No
         materialize(stays.select("line_no", "outcome", *STAY_NUMBERS)), "line_no"
     )
     model = Bundle.fit(training, stages or readmission_stages())
-    run_id = run_id_for(READMISSION_MODEL, f"{training.size} stays")
+    run_id = new_run_id()
     return ModelRegistry(warehouse).publish(Run(run_id, READMISSION_MODEL, "readmission", model))
 
 
@@ -49,7 +49,7 @@ def score_risk_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Answer the valid readmission requests with the production model; quarantine the others."""
     model = ModelRegistry(warehouse).load(READMISSION_MODEL)
     accepted, _ = sort_requests(warehouse, requests, "readmission")
-    return assess_risk(model, accepted)
+    return assess_risk(model, spread_for_scoring(accepted, "request_id"))
 
 
 def readmission_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

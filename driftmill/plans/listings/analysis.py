@@ -65,12 +65,10 @@ def listing_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete listing as a sparse vector, under a saved encoding of the earlier batches."""
     raw = read_table(spark, data_dir, "listing_raw")
-    listings = drop_incomplete(raw, NUMERIC).select(
-        "listing_id", "batch_id", *NUMERIC, *CATEGORICAL
-    )
-    encoder = OneHot(NUMERIC, CATEGORICAL).fit(
-        listings.where(F.col("batch_id") < high_water_mark(raw))
-    )
+    inputs = raw.select("listing_id", "batch_id", *NUMERIC, *CATEGORICAL)
+    listings = drop_incomplete(inputs, NUMERIC)
+    earlier = listings.where(F.col("batch_id") < high_water_mark(raw))
+    encoder = OneHot(NUMERIC, CATEGORICAL).fit(earlier)
     path = scratch_path(spark, "listing-encoding")
     Bundle.of([encoder]).save(spark, path)
     encoded = Bundle.load(spark, path).transform(listings)

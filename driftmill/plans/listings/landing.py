@@ -59,7 +59,11 @@ def read_polls(responses: DataFrame) -> DataFrame:
         "landed",
     )
     return polls.withColumn("outcome", outcome).selectExpr(
-        *("poll_id", "outcome", "group_number", "feed_day", "batch_number"),
+        "poll_id",
+        "outcome",
+        "group_number",
+        "feed_day",
+        "batch_number",
         "received_at AS ingestion_ts",
         "if(outcome = 'landed', data, NULL) AS data",
         "if(outcome IN ('failed', 'malformed'), body, NULL) AS body",

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftmill.ml.bundle import Bundle, TrainingSet
-from driftmill.ml.registry import ModelRegistry, Run, run_id_for
+from driftmill.ml.bundle import Bundle, TrainingSet, spread_for_scoring
+from driftmill.ml.registry import ModelRegistry, Run, new_run_id
 from driftmill.plans.listings.cleaning import clean_listings
 from driftmill.plans.listings.retraining import PRICE_MODEL, price_stages, usable_listings
 from driftmill.plans.serving.requests import sort_requests
@@ -18,7 +18,8 @@ def score_price_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     """Answer each listing request with the production model; a rejected one gets no price."""
     model = ModelRegistry(warehouse).load(PRICE_MODEL)
     accepted, rejected = sort_requests(warehouse, requests, "listing")
-    answers = model.score(accepted).unionByName(rejected, allowMissingColumns=True)
+    scored = model.score(spread_for_scoring(accepted, "request_id"))
+    answers = scored.unionByName(rejected, allowMissingColumns=True)
     return answers.selectExpr(
         "request_id", "accepted", "model_version", "prediction predicted_price"
     )
@@ -30,7 +31,5 @@ def listing_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_listings(read_table(spark, data_dir, "listing_raw"), carry=["status"])
     training = TrainingSet.arrange(materialize(usable_listings(clean)), "listing_id")
     model = Bundle.fit(training, price_stages())
-    ModelRegistry(warehouse).publish(
-        Run(run_id_for(PRICE_MODEL, "all"), PRICE_MODEL, "listing", model)
-    )
+    ModelRegistry(warehouse).publish(Run(new_run_id(), PRICE_MODEL, "listing", model))
     return score_price_requests(warehouse, read_table(spark, data_dir, "score_requests"))

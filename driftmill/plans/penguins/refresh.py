@@ -52,9 +52,8 @@ class RefreshJob:
         best = self.train(refresh_tables(self.warehouse, source))
         if failed := [row.check_name for row in self.audit(source).where("NOT passed").collect()]:
             raise RuntimeError(f"the refresh failed its audit: {', '.join(failed)}")
-        predicted = self.predictions.read(self.learners).withColumnRenamed(
-            "prediction", "predicted"
-        )
+        scored = self.predictions.read(self.learners)
+        predicted = scored.withColumnRenamed("prediction", "predicted")
         return predicted.withColumn("is_best", F.col("model") == best)
 
     def train(self, birds: DataFrame) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftmill.functions.scores import decode_scores, is_decodable
 from driftmill.functions.text import map_values
+from driftmill.ml.bundle import spread_for_scoring
 from driftmill.ml.features import align_features
 from driftmill.ml.networks import read_networks, score_with_all
 from driftmill.ml.scoring import load_models, score_many
@@ -72,7 +73,8 @@ def score_with_saved_models(warehouse: Warehouse, requests: DataFrame) -> DataFr
     models = load_models(warehouse.spark, f"{RefreshJob(warehouse).models.current()}/models")
     accepted, _ = sort_requests(warehouse, requests, "penguin")
     answer = ("classes", "probabilities", "prediction", "array_max(probabilities) AS confidence")
-    scored = score_many(accepted.select("request_id", *MEASUREMENTS), models)
+    asked = spread_for_scoring(accepted.select("request_id", *MEASUREMENTS), "request_id")
+    scored = score_many(asked, models)
     return scored.selectExpr("request_id", "model", *answer)
 
 

@@ -28,7 +28,10 @@ def promote_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = registry.promote_best("accuracy").select("version_id", "metric_value").dropna()
     after = registry.versions.read().join(before, "version_id").join(chosen, "version_id", "left")
     return after.selectExpr(
-        *("version_id", "model_name", "model_version", "old_stage"),
+        "version_id",
+        "model_name",
+        "model_version",
+        "old_stage",
         "stage AS new_stage",
         "metric_value AS primary_metric_value",
     )
@@ -39,11 +42,12 @@ def champion_challenger_decisions(spark: SparkSession, data_dir: str) -> DataFra
     registry = _continued_registry(spark, data_dir)
     candidates = newest_runs(registry.runs.read().where(trained_on("listing")))
     return registry.challenge(candidates, "newest-price-runs").selectExpr(
-        *(
-            "model_name",
-            "candidate_run_id",
-            "candidate_version",
-            "candidate_error AS candidate_rmse",
-        ),
-        *("champion_version", "champion_error AS champion_rmse", "decision", "production_version"),
+        "model_name",
+        "candidate_run_id",
+        "candidate_version",
+        "candidate_error AS candidate_rmse",
+        "champion_version",
+        "champion_error AS champion_rmse",
+        "decision",
+        "production_version",
     )

@@ -40,7 +40,10 @@ def training_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["accuracy", "f1_macro"])
     )
     return latest(trainings, "created_at", HISTORY_LENGTH, "run_id", by=["experiment"]).select(
-        *("experiment", "recency", "run_id", "batch_id"),
+        "experiment",
+        "recency",
+        "run_id",
+        "batch_id",
         *(F.round(name, 4).alias(name) for name in figures),
         format_time("created_at", "yyyy-MM-dd HH:mm").alias("created_text"),
     )

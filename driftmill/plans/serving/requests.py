@@ -66,13 +66,10 @@ def sort_requests(
         table.replace(rows)
         return table.read()
 
-    parts = {
-        "accepted": checked.where("accepted").drop("body"),
-        "rejected": checked.where("NOT accepted").select(
-            "request_id", "accepted", "violations", "body"
-        ),
-    }
-    return tuple(in_parallel(warehouse.spark, [partial(store, *part) for part in parts.items()]))
+    accepted = checked.where("accepted").drop("body")
+    rejected = checked.where("NOT accepted").select("request_id", "accepted", "violations", "body")
+    writes = [partial(store, "accepted", accepted), partial(store, "rejected", rejected)]
+    return tuple(in_parallel(warehouse.spark, writes))
 
 
 def _validation_report(spark: SparkSession, data_dir: str, service: str) -> DataFrame:

@@ -65,7 +65,12 @@ def score_by_registry(
     class_scores = F.when(~is_value & is_decodable("scores"), F.col("scores"))
     decoded = decode_scores("class_scores", F.lit(None).cast("array<string>"))
     return answers.withColumn("class_scores", class_scores).select(
-        *("request_id", "service", "model_name", "route", "model_version", "run_id"),
+        "request_id",
+        "service",
+        "model_name",
+        "route",
+        "model_version",
+        "run_id",
         F.coalesce("refusal", "status").alias("status"),
         F.when(is_value, F.get("scores", 0)).alias("predicted_value"),
         decoded["predicted_class"].alias("predicted_class"),
