@@ -106,7 +106,8 @@ class ModelRegistry:
         """Save the run's model, then store its parameters, metrics and tags."""
         path, params = None, dict(run.params)
         if run.model is not None:
-            path = self.warehouse.path("models", f"{run.run_id}-{uuid.uuid4().hex[:8]}")
+            folder = self.warehouse.files.qualified(self.warehouse.path("models"))
+            path = f"{folder}/{run.run_id}-{uuid.uuid4().hex[:8]}"
             run.model.save(self.spark, path)
             params = {**run.model.metadata.get("params", {}), **params}
         now = datetime.now(UTC)

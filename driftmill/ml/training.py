@@ -31,8 +31,8 @@ class Trial:
 
     @property
     def macro_f1(self) -> float:
-        """Macro F1 for ranking, rounded so that the order of summation cannot break a tie."""
-        return round(self.metrics.get("f1_macro") or 0.0, 12)
+        """Macro F1 for ranking; 0 if there is none."""
+        return self.metrics.get("f1_macro") or 0.0
 
 
 @dataclass(frozen=True)

@@ -76,12 +76,13 @@ def assign_batches(
 def in_next_batch(rows: DataFrame, order_by: Sequence[str], size: int = BATCH_SIZE) -> Column:
     """A condition for the first ``size`` rows with a null ``batch_id``.
 
-    ``order_by`` must identify a row; its nulls sort last. Only the batch's last key is looked up,
-    so tagging needs neither a full sort nor a join.
+    ``order_by`` must identify a row; its nulls sort last. Only these keys are sorted, to find the
+    batch's last one, so the wide rows are tagged without a shuffle.
     """
     backlog = rows.where("batch_id IS NULL").select(*order_by)
-    batch = backlog.orderBy(*map(F.asc_nulls_last, order_by)).limit(size)
-    last = batch.orderBy(*map(F.desc_nulls_first, order_by)).first()
+    numbered = with_row_id(backlog, list(map(F.asc_nulls_last, order_by)), "_position")
+    batch = numbered.where(F.col("_position") <= size)
+    last = batch.agg(F.max_by(F.struct(*order_by), "_position")).first()[0]
     if last is None:
         return F.lit(False)
     within = F.lit(True)

@@ -58,7 +58,10 @@ def confusion_matrix(
 def classification_metrics(
     scored: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``row_count``, ``correct``, ``accuracy``, unweighted ``f1_macro`` and ``f1_class_1``."""
+    """``row_count``, ``correct``, ``accuracy``, unweighted ``f1_macro`` and ``f1_class_1``.
+
+    Macro F1 loses its last digits, so that the order of summation cannot break a tie.
+    """
     return (
         _class_figures(scored, actual, predicted, by)
         .groupBy(*by)
@@ -66,7 +69,7 @@ def classification_metrics(
             F.sum("support").alias("row_count"),
             F.sum("hits").alias("correct"),
             F.expr("sum(hits) / sum(support) AS accuracy"),
-            F.avg("f1").alias("f1_macro"),
+            F.round(F.avg("f1"), 13).alias("f1_macro"),
             F.expr("coalesce(max(f1) FILTER (WHERE string(label) = '1'), 0D) AS f1_class_1"),
         )
     )

@@ -22,6 +22,7 @@ from driftmill.functions.numbers import is_finite, nan_to_null
 from driftmill.operators.cells import PLACES, CellTree, LocalSearch, groups_of
 from driftmill.operators.joins import join_lookup
 from driftmill.operators.lanes import apply_in_lanes, as_matrix
+from driftmill.operators.splits import SEED
 from driftmill.session import materialize
 
 MIN_CELL_ROWS, MAX_CELL_ROWS = 500, 100_000
@@ -125,7 +126,7 @@ def _lay_out_cells(known: DataFrame, k: int) -> dict[str, list]:
     tasks = 2 * known.sparkSession.sparkContext.defaultParallelism
     cell_rows = max(min(size // tasks, MAX_CELL_ROWS), MIN_CELL_ROWS, size // _MAX_CELLS)
     fraction = min(_SAMPLE_PER_CELL / cell_rows, 1.0)
-    sampled = known.select("point").sample(fraction, seed=0).toArrow()
+    sampled = known.select("point").sample(fraction, seed=SEED).toArrow()
     if sampled.num_rows < 2:
         return {"axis": [-1], "cut": [0.0], "child": [0], "expected_reach": [0.0]}
 

@@ -8,25 +8,37 @@ carries than shuffle partitions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmill.functions.columns import ColumnLike
 from driftmill.functions.numbers import whole_quotient
-from driftmill.session import materialize
+from driftmill.session import literal_rows, materialize
 
 RANGE = "_range"
 
-# For each running aggregate: how to compute it, and how to merge two results that may be null.
+
+class _Aggregate(NamedTuple):
+    """A running aggregate, and how two of its partial results combine."""
+
+    compute: Callable[[ColumnLike], Column]
+    merge_columns: Callable[[Column, Column], Column]
+    merge_values: Callable[[Any, Any], Any]
+
+
 _AGGREGATES = {
-    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
+    "sum": _Aggregate(F.sum, lambda a, b: F.coalesce(a + b, a, b), operator.add),
+    "min": _Aggregate(F.min, F.least, min),
+    "max": _Aggregate(F.max, F.greatest, max),
 }
 
+Totals = Mapping[str, tuple[str, ColumnLike]]
+
 
 def with_row_id(
     rows: DataFrame, order_by: Sequence[ColumnLike], name: str = "row_id", start: int = 1
@@ -57,10 +69,7 @@ class OrderedRanges:
         self.rows = materialize(ranged)
 
     def running(
-        self,
-        totals: Mapping[str, tuple[str, ColumnLike]],
-        rows: DataFrame | None = None,
-        inclusive: bool = True,
+        self, totals: Totals, rows: DataFrame | None = None, inclusive: bool = True
     ) -> DataFrame:
         """Add each ``name: (sum | min | max, column)`` over the group's rows up to this one.
 
@@ -68,29 +77,52 @@ class OrderedRanges:
         at the row before, and is null for a group's first row.
         """
         rows = self.rows if rows is None else rows
-        group = F.struct(F.lit(True).alias("_whole"), *self.by)
-        earlier = Window.partitionBy(*self.by).orderBy(RANGE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        partial = [_AGGREGATES[kind].compute(x).alias(name) for name, (kind, x) in totals.items()]
+        per_range = rows.groupBy(RANGE, *self.by).agg(*partial)
+        if self.by:
+            carries = self._group_carries(per_range, totals)
+            carry = F.when(F.col("_group") == F.struct(*self.by), F.col("_carry"))
+        else:
+            carries, carry = self._table_carries(per_range, totals), F.col("_carry")
+
         local = Window.partitionBy(RANGE, *self.by).orderBy(*self.order_by)
         local = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-        per_range, carried, results = [], [], {}
-        carry = F.when(F.col("_group") == group, F.col("_carry"))
+        results = {}
         for name, (kind, column) in totals.items():
-            aggregate, merge = _AGGREGATES[kind]
-            per_range.append(aggregate(column).alias(name))
-            carried.append(aggregate(name).over(earlier).alias(name))
+            aggregate, merge, _ = _AGGREGATES[kind]
             results[name] = merge(carry[name], aggregate(column).over(local))
-        carries = (
-            rows.groupBy(RANGE, *self.by)
-            .agg(*per_range)
-            .withColumns({"_carry": F.struct(*carried), "_earlier": F.count("*").over(earlier)})
-            .where("_earlier > 0")
-            .select(RANGE, group.alias("_group"), "_carry")
-        )
         joined = rows.join(F.broadcast(carries), RANGE, "left")
         return joined.withColumns(results).drop("_group", "_carry")
 
+    def _group_carries(self, per_range: DataFrame, totals: Totals) -> DataFrame:
+        """For each range whose first ``_group`` began earlier, that group's totals so far."""
+        earlier = Window.partitionBy(*self.by).orderBy(RANGE)
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = [
+            _AGGREGATES[kind].compute(name).over(earlier).alias(name)
+            for name, (kind, _) in totals.items()
+        ]
+        continued = per_range.select(
+            RANGE,
+            F.struct(*self.by).alias("_group"),
+            F.struct(*so_far).alias("_carry"),
+            F.count("*").over(earlier).alias("_earlier"),
+        )
+        return continued.where("_earlier > 0").drop("_earlier")
+
+    @staticmethod
+    def _table_carries(per_range: DataFrame, totals: Totals) -> DataFrame:
+        """For each range, the totals of all earlier ones, from one collected row per range."""
+        carries, so_far = [], {}
+        for summary in sorted(per_range.collect()):
+            carries.append({RANGE: summary[RANGE], "_carry": dict(so_far)})
+            for name, (kind, _) in totals.items():
+                if (value := summary[name]) is not None:
+                    merge = _AGGREGATES[kind].merge_values
+                    so_far[name] = merge(so_far[name], value) if name in so_far else value
+        schema = f"{RANGE} int, _carry {per_range.drop(RANGE).schema.simpleString()}"
+        return literal_rows(per_range.sparkSession, carries, schema)
+
 
 def running_sums(
     rows: DataFrame,

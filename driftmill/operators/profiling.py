@@ -13,6 +13,7 @@ from driftmill.functions.columns import ColumnLike, quoted
 from driftmill.functions.numbers import finite, percentage
 from driftmill.operators.cleaning import without_nan
 from driftmill.operators.joins import fits_broadcast, join_lookup
+from driftmill.operators.ordering import running_sums
 from driftmill.session import literal_rows, materialize
 
 
@@ -189,8 +190,8 @@ def rank_by_count(groups: DataFrame, count_column: str, name: str) -> DataFrame:
     Only the distinct counts are sorted and broadcast. ``n`` rows can give no more than
     ``sqrt(2 n)`` different counts.
     """
-    larger = Window.orderBy(F.desc(count_column)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = group_counts(groups, [count_column], "_groups").select(
-        count_column, (F.zeroifnull(F.sum("_groups").over(larger)) + 1).alias(name)
-    )
+    groups = materialize(groups)
+    levels = group_counts(groups, [count_column], "_groups")
+    larger = running_sums(levels, [F.desc(count_column)], {name: "_groups"}, inclusive=False)
+    ranks = larger.select(count_column, (F.col(name) + 1).alias(name))
     return groups.join(F.broadcast(ranks), count_column).select(*groups.columns, name)

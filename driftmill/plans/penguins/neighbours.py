@@ -46,7 +46,8 @@ def penguin_knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "penguin_raw")
     birds = measured(raw)
     found = _with_neighbours(birds, F.isnotnull(LABEL), NEIGHBOURS, exact=False)
-    return found.select(KEY, F.posexplode("neighbours")).selectExpr(
+    by_distance = F.sort_array(F.arrays_zip("neighbours.distance", "neighbours.id"))
+    return found.select(KEY, F.posexplode(by_distance)).selectExpr(
         KEY, "pos + 1 AS neighbour_no", "col.id AS neighbour_id", "col.distance"
     )
 

@@ -61,5 +61,7 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark):
     distinct = found.groupby("penguin_id")["neighbour_id"].nunique()
     assert distinct.to_dict() == dict.fromkeys(fifth.index, 5)
     gaps = points.loc[found["penguin_id"]].to_numpy() - points.loc[found["neighbour_id"]].to_numpy()
+    ordered = found.sort_values("neighbour_no").groupby("penguin_id")["distance"]
+    assert ordered.is_monotonic_increasing.all()
     assert np.allclose(found["distance"], np.linalg.norm(gaps, axis=1))
     assert (found["distance"] <= found["penguin_id"].map(fifth) + 1e-6).mean() > 0.97
