@@ -56,6 +56,7 @@ def apply_in_lanes(
     crowded = sizes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MAX_SPLIT_KEYS).toArrow()
 
     def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        # Fresh aliases keep the two sides apart when they stem from the same table.
         renamed = [f"{name} AS {name}" for name in side.columns]
         if not crowded.num_rows:
             return side.selectExpr(*renamed, "0L AS _lane")

@@ -111,17 +111,22 @@ def listing_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_listing_feed(warehouse, read_table(spark, data_dir, "listing_feed"))
 
 
+def _embedded_database(spark: SparkSession) -> str:
+    """The address of a new in-process database: on disk if the shared folder is, else in memory."""
+    if not is_single_machine(spark):
+        raise ValueError(f"set {DATABASE_URL_SETTING} to a database that all executors reach")
+    place = urlsplit(scratch_path(spark, "database"))
+    medium = "directory" if place.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{medium}:{place.path};create=true"
+
+
 def listing_database_copy(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The raw listings after a bulk load into a relational database and a parallel scan back.
 
     The JDBC address is ``url`` or the session's ``spark.driftmill.databaseUrl``. Without either, a
     single machine uses a new embedded database, which only its own process can see.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    if url is None:
-        if not is_single_machine(spark):
-            raise ValueError(f"set {DATABASE_URL_SETTING} to a database that all executors reach")
-        url = f"jdbc:derby:{urlsplit(scratch_path(spark, 'database')).path};create=true"
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_database(spark)
     listings = read_table(spark, data_dir, "listing_raw")
     table = DatabaseTable(spark, url, "listing_raw", key="listing_id")
     table.ensure(listings.select(*sorted(listings.columns)))

@@ -8,8 +8,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from driftmill.session import WORKSTATION_SETTINGS, build_session
+from driftmill.sources.files import Files
 from driftmill.sources.warehouse import Warehouse
-from tests.support import AT_SCALE, settings
+from tests.awkward_tables import write_awkward_tables
+from tests.small_inputs import create_or_stop
+from tests.support import AT_SCALE, sample_dir, settings
 
 _OUTCOME = pytest.StashKey[Future]()
 
@@ -22,6 +25,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, awkward_dir):
+    return sample_dir("sf0.1") if request.param == "sample" else awkward_dir
+
+
+@pytest.fixture(autouse=True)
+def interruptible_writes(monkeypatch):
+    monkeypatch.setattr(Files, "create", create_or_stop)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -22,7 +22,8 @@ _create_file = Files.create
 _stopped: dict[str, set[str]] = {}
 
 
-def _create_or_stop(files: Files, path: str, content: bytes = b"") -> None:
+def create_or_stop(files: Files, path: str, content: bytes = b"") -> None:
+    """Stands in for ``Files.create``, and only differs inside ``run_with_interruptions``."""
     for root, tables in list(_stopped.items()):
         table = path.removeprefix(root).partition("/")[0]
         if path.startswith(root) and table not in tables:
@@ -32,11 +33,7 @@ def _create_or_stop(files: Files, path: str, content: bytes = b"") -> None:
 
 
 def run_with_interruptions(warehouse: Warehouse, job: Callable[[], T]) -> T:
-    """Stop the job just before its first write to each table takes effect, and start it again.
-
-    The hook stays in place afterwards, as other threads may be using it, but then does nothing.
-    """
-    Files.create = _create_or_stop
+    """Stop the job just before its first write to each table takes effect, and start it again."""
     _stopped[warehouse.path("")] = set()
     try:
         while True:

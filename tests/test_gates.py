@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftmill.operators import drift, gates, metrics
 from driftmill.plans.serving.monitoring import latency_percentiles_approximate
 from driftmill.schemas import MODEL_RUNS
-from tests.support import frame, run_sql, sample_dir, tuples
+from tests.support import frame, run_sql, tuples
 
 
 @pytest.mark.parametrize(("mean", "reason"), [(12.0, "no_drift"), (13.0, "drift")])
@@ -72,8 +72,7 @@ def test_regression_metrics(spark):
     assert tuple(figures) == pytest.approx((3, math.sqrt(4 / 3), 2 / 3, -1))
 
 
-def test_latency_estimates_are_within_their_rank_error(spark):
-    data_dir = sample_dir("sf0.1")
+def test_latency_estimates_are_within_their_rank_error(spark, data_dir):
     durations = run_sql(
         data_dir,
         "SELECT model_name, list(duration_s ORDER BY duration_s) FROM serving_log "

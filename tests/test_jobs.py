@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from driftmill.ml.boosting import BoostedClassifier
-from driftmill.ml.forest import ForestClassifier
-from driftmill.ml.registry import ModelRegistry
+from driftmill.ml.bundle import Bundle, TrainingSet
+from driftmill.ml.forest import ForestClassifier, ForestRegressor
+from driftmill.ml.registry import ModelRegistry, Run
 from driftmill.ml.svm import SupportVectorClassifier
 from driftmill.plans.cover import landing as cover_landing
 from driftmill.plans.cover.retraining import CoverJob
@@ -15,6 +16,8 @@ from driftmill.plans.encounters.batches import raw_table, seed_encounters
 from driftmill.plans.encounters.cleaning import rejects_table
 from driftmill.plans.encounters.retraining import ReadmissionJob
 from driftmill.plans.encounters.scoring import score_risk_requests
+from driftmill.plans.listings.cleaning import clean_listings
+from driftmill.plans.listings.retraining import PRICE_MODEL, price_stages, usable_listings
 from driftmill.plans.listings.scoring import score_price_requests
 from driftmill.plans.penguins.refresh import RefreshJob
 from driftmill.plans.penguins.sweep import run_sweep, sweep_settings
@@ -25,6 +28,7 @@ from driftmill.schemas import (
     ENCOUNTER_FILE,
     ENCOUNTER_RAW,
     LISTING_FEED,
+    LISTING_RAW,
     PENGUIN_RAW,
     SCORE_REQUESTS,
 )
@@ -152,6 +156,29 @@ def test_the_readmission_job_needs_a_validation_split(spark, warehouse):
         ReadmissionJob(Warehouse(spark, warehouse.root, opening)).run()
 
 
+def test_the_price_service_answers_odd_requests_once_each(spark, warehouse):
+    houses = [
+        {**row, "listing_id": n, "batch_id": 1, "city": [None, "Town", "town "][n % 3]}
+        for n, row in enumerate(listings(30, 1000))
+    ]
+    usable = usable_listings(clean_listings(frame(spark, LISTING_RAW, houses)))
+    stages = [*price_stages()[:-1], ForestRegressor("price", trees=2, max_depth=3)]
+    model = Bundle.fit(TrainingSet.arrange(usable, "listing_id"), stages)
+    ModelRegistry(warehouse).publish(Run("only", PRICE_MODEL, "listing", model))
+
+    house = {**houses[1], "state": "", "zip_code": 601}
+    changes = [{}, {"bed": "3e0"}, {"city": "Unseen", "house_size": "1e999"}]
+    changes += [{"city": None}, {"bath": "two"}]
+    asked = [
+        {"request_id": n, "service": "listing", "body": json.dumps(house | change)}
+        for n, change in enumerate(changes)
+    ]
+    answers = tuples(score_price_requests(warehouse, frame(spark, SCORE_REQUESTS, asked * 2)))
+    plain, quoted, huge = (price for *_, price in answers[:3])
+    assert 9000 <= plain == quoted < huge <= 9029
+    assert answers[3:] == [(3, False, None, None), (4, False, None, None)]
+
+
 def test_a_service_without_a_production_model_says_so(spark, warehouse):
     for score in (score_price_requests, score_risk_requests):
         with pytest.raises(LookupError, match="has no Production version"):

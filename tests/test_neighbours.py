@@ -7,7 +7,7 @@ from driftmill.operators import lanes, neighbours
 from driftmill.operators.cells import LocalSearch
 from driftmill.plans.penguins.analysis import penguin_standardize
 from driftmill.plans.penguins.neighbours import penguin_knn_approximate
-from tests.support import frame, sample_dir, tuples
+from tests.support import frame, tuples
 
 SCHEMA = "n bigint, label string, point array<double>"
 
@@ -49,8 +49,7 @@ def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch):
     assert [ids for _, ids in found] == [*brute_force(known, queries, 5).tolist(), None]
 
 
-def test_the_approximate_search_finds_nearly_all_true_neighbours(spark):
-    data_dir = sample_dir("sf0.1")
+def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, data_dir):
     birds = penguin_standardize(spark, data_dir).toPandas().set_index("penguin_id")
     points = birds.drop(columns="is_training")
     known = points[birds["is_training"]].to_numpy()

@@ -3,7 +3,7 @@
 import pytest
 
 from driftmill.plans import duckdb_statements, find_queries
-from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.awkward_tables import write_tables
 from tests.support import AT_SCALE, Results, assert_same_table, run_sql, sample_dir, settings
 
 STATEMENTS = duckdb_statements()
@@ -16,10 +16,9 @@ def on_sample(spark):
 
 
 @pytest.fixture(scope="module")
-def on_awkward(spark, tmp_path_factory):
-    data_dir = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def on_awkward(spark, awkward_dir):
     with settings(spark, {**AT_SCALE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        return Results(spark, QUERIES, data_dir)
+        return Results(spark, QUERIES, awkward_dir)
 
 
 @pytest.fixture(scope="module")

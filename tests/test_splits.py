@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftmill.operators import splits
 from driftmill.plans.cover.analysis import cover_slice_sample, cover_stratified_split
 from driftmill.plans.listings.analysis import listing_holdout_split
-from tests.support import sample_dir, tuples
+from tests.support import tuples
 
 
 @example_settings(database=None, deadline=None)
@@ -60,23 +60,23 @@ def test_too_few_rows_give_no_slices(spark):
     ]
 
 
-def test_listings_are_held_out_evenly(spark):
-    split = listing_holdout_split(spark, sample_dir("sf0.01")).toPandas()
+def test_listings_are_held_out_evenly(spark, data_dir):
+    split = listing_holdout_split(spark, data_dir).toPandas()
     is_test = split["split"] == "test"
     assert set(split["test_rows"]) == {is_test.sum()} == {math.ceil(len(split) / 5)}
     batches = is_test.groupby(split["batch_id"]).agg(["mean", "size"])
     assert batches.query("size >= 5000")["mean"].between(0.17, 0.23).all()
 
 
-def test_every_cover_class_fills_its_quota(spark):
-    split = cover_stratified_split(spark, sample_dir("sf0.01")).toPandas()
+def test_every_cover_class_fills_its_quota(spark, data_dir):
+    split = cover_stratified_split(spark, data_dir).toPandas()
     quotas = splits.proportional_quotas(split["cover_type"].value_counts().to_dict(), 0.2)
     assert split.query("split == 'test'")["cover_type"].value_counts().to_dict() == quotas
     assert (split["class_test_rows"] == split["cover_type"].map(quotas)).all()
 
 
-def test_every_cover_slice_gives_an_exact_tenth(spark):
-    sample = cover_slice_sample(spark, sample_dir("sf0.01")).toPandas().sort_values("raw_id")
+def test_every_cover_slice_gives_an_exact_tenth(spark, data_dir):
+    sample = cover_slice_sample(spark, data_dir).toPandas().sort_values("raw_id")
     size = len(sample) // 10
     assert list(sample["slice_no"]) == [position // size for position in range(len(sample))]
     assert list(sample.groupby("slice_no")["sampled"].sum()) == [size // 10] * 10
