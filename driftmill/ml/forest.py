@@ -31,6 +31,8 @@ MAX_DEPTH = 30
 # are made to hold more rows whenever it could otherwise get more of them than this.
 MAX_LEAVES = 1_000_000
 
+_MAX_GROVES = 8
+
 
 def bounded_leaf_rows(min_leaf: int, trees: int, max_depth: int, rows: int) -> int:
     """The fewest rows per leaf, from ``min_leaf`` up, that keep a forest within ``MAX_LEAVES``."""
@@ -49,7 +51,7 @@ def _grow_groves(
     """
     spark, trees = training.sparkSession, estimator.getNumTrees()
     partitions = training.select(F.spark_partition_id()).distinct().count()
-    groves = min(max(spark.sparkContext.defaultParallelism // partitions, 1), trees, 8)
+    groves = min(math.ceil(spark.sparkContext.defaultParallelism / partitions), trees, _MAX_GROVES)
     shares = [
         {
             estimator.numTrees: (trees + grove) // groves,

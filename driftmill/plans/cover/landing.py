@@ -117,7 +117,9 @@ def land_cover_rows(warehouse: Warehouse, cells: DataFrame) -> None:
     hashed = cells.withColumn("data_hash", row_fingerprint(COVER_FIELDS))
     fresh = insert_new(hashed, stored, "data_hash", ["raw_id"]).where(~_has_long_field())
     shifted = F.col("raw_id") + raw.highest("raw_id", default=0)[0]
-    landed = fresh.withColumns({"raw_id": shifted, "processing_status": F.lit("raw")})
+    landed = fresh.withColumn("raw_id", shifted).selectExpr(
+        "*", "'raw' AS processing_status", "NULL AS poll_id", "NULL AS array_no"
+    )
     raw.append(stamp_batch(landed, batch_id=batch_id), batch_id)
 
     counts = cells.agg(

@@ -215,6 +215,8 @@ class StoredTable:
         return rows.selectExpr(*casts, *extra)
 
     def _write(self, rows: DataFrame, load: str | Column, folder: str) -> None:
+        if missing := sorted(set(self.schema.names) - set(rows.columns)):
+            raise ValueError(f"the rows for {self.path} lack the columns {', '.join(missing)}")
         if isinstance(load, Column):
             labelled = self._conform(rows.withColumn(_LOAD, load), _LOAD)
             labelled.write.partitionBy(_LOAD).parquet(folder)

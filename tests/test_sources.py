@@ -22,6 +22,8 @@ def test_appending_matches_columns_by_name_and_a_repeated_load_replaces_itself(s
     table.append(frame(spark, SCHEMA, [(2, "b")]), "two")
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
     assert len(table.superseded()) == 1
+    with pytest.raises(ValueError, match="lack the columns text"):
+        table.append(spark.range(1).toDF("n"), "three")
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
