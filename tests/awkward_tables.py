@@ -305,3 +305,19 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     """Write one draw of awkward rows for every source table."""
     tables = AwkwardTables(seed)
     return write_tables(folder, {name: getattr(tables, name)() for name in SOURCE_TABLES})
+
+
+def write_first_day_tables(folder: Path) -> str:
+    """Write awkward tables without a past: one batch, and no tags, labels, codes or versions."""
+    changes = {
+        "listing_raw": {"batch_id": 1},
+        "encounter_raw": {"batch_id": None},
+        "penguin_raw": {"species": None, "study_year": None},
+    }
+    awkward = AwkwardTables(seed=1)
+    tables = {
+        name: [row | changes.get(name, {}) for row in getattr(awkward, name)()[:30]]
+        for name in SOURCE_TABLES
+        if name not in ("area_codes", "model_versions")
+    }
+    return write_tables(folder, tables)

@@ -86,6 +86,8 @@ class Results:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect(config={"memory_limit": "6GB"}) as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SOURCE_TABLES:
             if (path := Path(data_dir) / f"{name}.parquet").exists():
                 connection.read_parquet(str(path)).create_view(name)

@@ -49,6 +49,15 @@ def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch):
     assert [ids for _, ids in found] == [*brute_force(known, queries, 5).tolist(), None]
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_fewer_known_points_than_asked_for_are_all_returned(spark, exact):
+    known = frame(spark, SCHEMA, [(1, "a", [5.0]), (2, "b", [0.0])])
+    index = neighbours.NeighbourIndex.build(known, "n", "label", "point", 5)
+    asked = frame(spark, SCHEMA, [(7, None, [1.0]), (8, None, [float("inf")])])
+    found = tuples(index.join(asked, "point", exact), "n", "neighbours.id")
+    assert found == [(7, [2, 1]), (8, [1, 2])]
+
+
 def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, data_dir):
     birds = penguin_standardize(spark, data_dir).toPandas().set_index("penguin_id")
     points = birds.drop(columns="is_training")

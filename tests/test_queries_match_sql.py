@@ -3,7 +3,7 @@
 import pytest
 
 from driftmill.plans import duckdb_statements, find_queries
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import write_first_day_tables, write_tables
 from tests.support import AT_SCALE, Results, assert_same_table, run_sql, sample_dir, settings
 
 STATEMENTS = duckdb_statements()
@@ -26,8 +26,13 @@ def on_empty(spark, tmp_path_factory):
     return Results(spark, QUERIES, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
+@pytest.fixture(scope="module")
+def on_first_day(spark, tmp_path_factory):
+    return Results(spark, QUERIES, write_first_day_tables(tmp_path_factory.mktemp("first_day")))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["on_sample", "on_awkward", "on_empty"])
+@pytest.mark.parametrize("tables", ["on_sample", "on_awkward", "on_empty", "on_first_day"])
 def test_query_matches_its_sql(request, tables, name):
     results = request.getfixturevalue(tables)
     assert_same_table(results[name], run_sql(results.data_dir, STATEMENTS[name]))
