@@ -7,11 +7,48 @@ from pyspark.sql import functions as F
 
 from driftmill.llm.bpe import Vocabulary, encode, tokenizer_file
 from driftmill.llm.extraction import extract_main_text
+from driftmill.llm.jaccard import jaccard_join
+from driftmill.llm.language_model import score_with_word_classes
 from driftmill.llm.licences import find_licences
 from driftmill.llm.packing import decompose, into_buckets
+from driftmill.llm.quality import QualityClassifier
 from driftmill.llm.tables import read_corpus_table
+from driftmill.llm.toxicity import ToxicityClassifier
+from driftmill.llm.vector_dedup import near_duplicate_vectors
+from driftmill.llm.vector_search import GraphIndex
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+# The score from which a classifier's label counts as predicted.
+DECISION_SCORE = 0.3
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in this fold; false for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))
+
+
+def _classified(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: type[QualityClassifier | ToxicityClassifier],
+    held_out: Column,
+) -> DataFrame:
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = classifier.train(docs, labels.where(~held_out)).score(docs, keep=["doc_id"])
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of documents linked by sharing 85% of their four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join(docs, shingle_words=4, threshold=0.85)
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +75,17 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be toxic; the labels of a quarter are held out."""
+    return _classified(spark, data_dir, ToxicityClassifier, _in_fold(2, of=4))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a word-class model learnt from six sevenths of all."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_with_word_classes(docs, held_out=_in_fold(2, of=7))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its tokens and digests of their ids and of their decoding."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -59,8 +107,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return into_buckets(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be of good quality; the labels of a fifth are held out."""
+    return _classified(spark, data_dir, QualityClassifier, _in_fold(0, of=5))
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its article as plain text and the number of its characters."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, keep=["page_id", "url"])
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its group of those with the same label linked by a cosine of 0.98 or more."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, threshold=0.98, within="label")

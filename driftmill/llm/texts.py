@@ -34,6 +34,13 @@ def table_maker(schema: str | StructType) -> Callable[[Columns], pa.Table]:
     return lambda columns: pa.Table.from_arrays(list(columns), schema=fields)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[0]).to_numpy() + ROW_BYTES, dtype=np.int64)
+        cuts = [*np.flatnonzero(changes(ends // slice_bytes)), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -47,15 +54,27 @@ def map_slices(
     as_table = table_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch[0]).to_numpy() + ROW_BYTES, dtype=np.int64)
-            cuts = [*np.flatnonzero(changes(ends // slice_bytes)), batch.num_rows]
-            for start, end in pairwise(cuts):
-                yield from as_table(function(batch.slice(start, end - start))).to_batches()
+        for piece in _slices(batches, slice_bytes):
+            yield from as_table(function(piece)).to_batches()
 
     return rows.mapInArrow(run, schema)
 
 
+def sum_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The ``total`` of each ``cell`` of the integer arrays that a function makes of all slices.
+
+    Each task adds up its own arrays first. Cells that no task has filled are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(map(function, _slices(batches, SLICE_BYTES)), np.zeros(1, np.int64))
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals[cells]})
+
+    partial = rows.mapInArrow(run, "cell long, total long")
+    return partial.groupBy("cell").agg(F.sum("total").alias("total"))
+
+
 def with_text_results(
     rows: DataFrame,
     function: Callable[[pa.Array], Columns],

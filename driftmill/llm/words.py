@@ -15,8 +15,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Where the words of some texts lie in ``data``; ``offsets`` groups the words by text."""
+    """Where the words of some texts lie in their bytes; ``offsets`` groups the words by text."""
 
+    original: np.ndarray
     data: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -38,7 +39,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPA
     joined[bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
-    return Words(np.frombuffer(lowered, np.uint8), starts, lengths, np.searchsorted(starts, bounds))
+    offsets = np.searchsorted(starts, bounds)
+    return Words(data, np.frombuffer(lowered, np.uint8), starts, lengths, offsets)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
