@@ -11,7 +11,7 @@ blank lines. What the markup itself declares to be furniture is stripped along w
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, dropwhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,8 +33,8 @@ class _Passage(NamedTuple):
     box: Element
     peak: int
 
-    def headline(self) -> int | None:
-        return next((n for n, line in enumerate(self.lines) if line.block.tag == "h1"), None)
+    def from_headline(self) -> list[Line]:
+        return list(dropwhile(lambda line: line.block.tag != "h1", self.lines))
 
 
 def _layout_boxes(elements: list[Element]) -> dict[Element, Element]:
@@ -79,10 +79,21 @@ def _passages(html: str, window: int) -> list[_Passage]:
     return passages
 
 
-def _continues(box: Element, main: Element) -> bool:
-    """Whether a box is the main one, or a further part laid out just like it."""
+def _strength(passage: _Passage, before: _Passage | None, surge_chars: int) -> int:
+    """The passage's characters, weighted up if it is marked as the article or has the headline."""
+    follows_headline = bool(before and before.peak < surge_chars and before.from_headline())
+    is_led = follows_headline or bool(passage.from_headline())
+    marks = is_led + (passage.box.tag in ("article", "main"))
+    return sum(line.plain_chars for line in passage.lines) * _MARK_WEIGHT**marks
+
+
+def _continues(passage: _Passage, main: Element, bar: int) -> bool:
+    """Whether a passage is in the article's box, or in a further one laid out just like it."""
+    box = passage.box
+    if box is main:
+        return passage.peak >= bar or box.tag not in ("html", "body")
     is_alike = (box.parent, box.tag, box.style) == (main.parent, main.tag, main.style)
-    return box is main or is_alike and (box.tag == "section" or box.tag == "div" and box.style != "")
+    return is_alike and (box.tag == "section" or (box.tag == "div" and box.style != ""))
 
 
 def main_text(html: str, window: int = 3, surge_chars: int = 120) -> str:
@@ -95,26 +106,17 @@ def main_text(html: str, window: int = 3, surge_chars: int = 120) -> str:
     passages = _passages(html, window)
     if not passages:
         return ""
-    marked = [x for x in passages if x.box.tag == "article"]
+    marked = [passage for passage in passages if passage.box.tag == "article"]
     bar = min(surge_chars, max(passage.peak for passage in marked or passages))
+    surges = (pair for pair in zip(passages, [None, *passages]) if pair[0].peak >= bar)
+    strongest, _ = max(surges, key=lambda pair: _strength(*pair, surge_chars))
 
-    def strength(number: int) -> int:
-        passage = passages[number]
-        is_led = any(x.headline() is not None for x in passages[max(number - 1, 0) : number + 1])
-        if number and passage.headline() is None and passages[number - 1].peak >= surge_chars:
-            is_led = False
-        marks = is_led + (passage.box.tag in ("article", "main"))
-        return sum(line.plain_chars for line in passage.lines) * _MARK_WEIGHT**marks
-
-    strongest = max((n for n, x in enumerate(passages) if x.peak >= bar), key=strength)
-    if not strength(strongest):
-        return ""
-    parts = {n for n, x in enumerate(passages) if _continues(x.box, passages[strongest].box)}
+    parts = {n for n, passage in enumerate(passages) if _continues(passage, strongest.box, bar)}
     first, last = min(parts), max(parts)
     kept = [passages[n] for n in range(first, last + 1) if n in parts or passages[n].peak >= bar]
     lines = [line for passage in kept for line in passage.lines]
-    if first and kept[0].headline() is None and (at := passages[first - 1].headline()) is not None:
-        lines = passages[first - 1].lines[at:] + lines
+    if first and not kept[0].from_headline():
+        lines = passages[first - 1].from_headline() + lines
     return "\n".join(line.text for line in lines)
 
 

@@ -6,16 +6,15 @@ texts, and only those short vectors reach the driver to fit the network. Scoring
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from driftmill.llm.ragged import from_bytes, to_bytes
 from driftmill.llm.random_indexing import WordVectors
-from driftmill.llm.texts import Columns, map_slices, with_text_results
+from driftmill.llm.texts import Columns, map_slices, text_score
 from driftmill.llm.training import Adam, Weights, labelled_sample, sigmoid
 
 _BATCH = 256
@@ -123,9 +122,9 @@ class QualityClassifier:
         pooled = self.vectors.pool(texts)
         return sigmoid(_layers(self.weights, pooled)[1] / self.temperature) * pooled.any(axis=1)
 
-    def score(self, docs: DataFrame, keep: Sequence[str] | None = None, name: str = "score") -> DataFrame:
-        """Add each row's probability, from its whole ``text`` alone, to the columns ``keep``.
+    def score(self, text: str = "text") -> Column:
+        """The probability for each row of a column, from its whole text alone.
 
         A trained network gives 0 to a text that is null or has no words.
         """
-        return with_text_results(docs, lambda x: [self.probabilities(x)], f"{name} double", keep=keep)
+        return text_score(self.probabilities, text)

@@ -34,9 +34,9 @@ def _classified(
     held_out: Column,
 ) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scored = classifier.train(docs, labels.where(~held_out)).score(docs, keep=["doc_id"])
-    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    model = classifier.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

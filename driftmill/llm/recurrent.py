@@ -72,16 +72,22 @@ class AttentionGru:
         return (shares * values).sum(axis=0)
 
     def gradients(
-        self, inputs: np.ndarray, is_word: np.ndarray, labels: np.ndarray
+        self, inputs: np.ndarray, is_word: np.ndarray, labels: np.ndarray, noise: float = 0.0
     ) -> tuple[Weights, np.ndarray]:
-        """The gradients of the mean log loss by the weights and by the inputs."""
+        """The gradients of the mean log loss by the weights and by the inputs.
+
+        With probability ``noise`` a window is taken to have label 1 whatever it holds, so that the
+        network need not learn such windows by heart.
+        """
         weights, size, tape = self.weights, self.hidden, []
         both_ways = np.stack([inputs, inputs[::-1]], 1)
         states = self._states(both_ways, tape)
         shares, values = self._attend(states, is_word)
         logits = (shares * values).sum(axis=0)
 
-        by_value = shares * ((sigmoid(logits) - labels) / len(labels)).astype(inputs.dtype)
+        found = sigmoid(logits.astype(np.float64))
+        targets = labels * found / np.maximum(noise + (1 - noise) * found, 1e-300)
+        by_value = shares * ((found - targets) / len(labels)).astype(inputs.dtype)
         by_score = by_value * (values - logits)
         by_state = weights["output"][:, None] * by_value[:, None]
         by_state += weights["attention"][:, None] * by_score[:, None]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -34,7 +34,7 @@ def table_maker(schema: str | StructType) -> Callable[[Columns], pa.Table]:
     return lambda columns: pa.Table.from_arrays(list(columns), schema=fields)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[0]).to_numpy() + ROW_BYTES, dtype=np.int64)
         cuts = [*np.flatnonzero(changes(ends // slice_bytes)), batch.num_rows]
@@ -95,3 +95,14 @@ def with_text_results(
         slice_bytes,
     )
     return mapped.toDF(*kept.columns, *added.names)
+
+
+def text_score(function: Callable[[pa.Array], np.ndarray], text: str) -> Column:
+    """The number that ``function`` gives each text of a column, computed a slice at a time."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        slices = _slices(pa.table({"text": texts}).to_batches(), SLICE_BYTES)
+        return pa.array(np.concatenate([np.empty(0), *(function(piece[0]) for piece in slices)]))
+
+    return score(whole_text(text))

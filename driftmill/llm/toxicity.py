@@ -12,19 +12,18 @@ sampled text, and the driver fits the network to those windows, the only text th
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmill.llm import ragged
 from driftmill.llm.recurrent import AttentionGru
-from driftmill.llm.texts import Columns, map_slices, with_text_results
+from driftmill.llm.texts import Columns, map_slices, text_score
 from driftmill.llm.training import Adam, labelled_sample, sigmoid
 from driftmill.llm.words import hash_spans, mix, short_spans, split_words
 from driftmill.session import materialize
@@ -37,7 +36,10 @@ _GRAM_SLOTS, _GRAM_VECTORS, _EMBEDDING = 1 << 20, 1 << 15, 8
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Evidence is smoothed as if every feature had also been seen in this many average texts.
 _PRIOR_TEXTS = 4
-_BATCH_PER_CLASS, _WINDOWS_AT_ONCE, _EMBEDDING_RATE = 48, 512, 1.0
+_BATCH_PER_CLASS, _WINDOWS_AT_ONCE = 48, 512
+# Against learning by heart: the share of toxic labels that no window need explain, and the
+# deviation of the noise on the inputs in training.
+_LABEL_NOISE, _INPUT_NOISE = 0.1, 0.3
 _COUNTS = "is_word boolean, feature long, clean long, toxic long"
 _WORST = "label int, key long, words array<binary>"
 
@@ -142,7 +144,7 @@ class ToxicityClassifier:
         vocabulary: int = 50_000,
         hidden: int = 8,
         rounds: int = 3,
-        steps: int = 120,
+        steps: int = 100,
     ) -> ToxicityClassifier:
         """Learn ``labels.toxic`` from at most ``labelled_per_class`` documents of each label.
 
@@ -162,13 +164,15 @@ class ToxicityClassifier:
             offset[:] = 1e4 if sample.class_sizes[1] else -1e4
             return model
         optimiser = Adam(model._network.weights, rate=0.01)
-        clean = []
+        # Every window of a clean text is clean, so those of earlier rounds stay useful.
+        clean_by_round = []
         for _ in range(rounds):
             worst = map_slices(sample.rows, model._worst_windows, _WORST).toArrow().sort_by("key")
-            new_clean, toxic = (worst.filter(pc.field("label") == x)["words"] for x in (0, 1))
-            clean.append(ragged.whole(new_clean))
-            for _ in range(steps if len(new_clean) and len(toxic) else 0):
-                model._learn([clean[model._random.integers(len(clean))], toxic], optimiser)
+            by_label = (worst.filter(pc.equal(worst["label"], label)) for label in (0, 1))
+            clean, toxic = (ragged.whole(rows["words"]) for rows in by_label)
+            clean_by_round.append(clean)
+            for step in range(steps if len(clean) and len(toxic) else 0):
+                model._learn(clean_by_round[step % len(clean_by_round)], toxic, optimiser)
         # The batches were balanced, which the corpus is not.
         offset += math.log(sample.prior / (1 - sample.prior))
         return model
@@ -215,18 +219,19 @@ class ToxicityClassifier:
             found.append((own["label"].take(texts), own["key"].take(texts), words))
         return [pa.chunked_array(column) for column in zip(*found)]
 
-    def _learn(self, windows_by_label: Sequence[pa.Array], optimiser: Adam) -> None:
-        """One step on equally many clean and toxic windows."""
-        picks = [x.take(self._random.integers(len(x), size=_BATCH_PER_CLASS)) for x in windows_by_label]
-        reading = _read(pa.concat_arrays(list(map(ragged.whole, picks))))
+    def _learn(self, clean: pa.ListArray, toxic: pa.ListArray, optimiser: Adam) -> None:
+        """One step on equally many clean and toxic windows; embeddings take plain gradients."""
+        picks = [x.take(self._random.choice(len(x), _BATCH_PER_CLASS)) for x in (clean, toxic)]
+        reading = _read(pa.concat_arrays(picks))
         by_time = overlapping_windows(reading.tokens, reading.offsets)[0].T
         labels = np.repeat([0, 1], _BATCH_PER_CLASS)
         inputs = np.stack([self._inputs(reading, label) for label in (0, 1)])[labels, by_time]
-        gradients, by_input = self._network.gradients(inputs.mT.copy(), by_time >= 0, labels)
+        inputs += _INPUT_NOISE * self._random.standard_normal(inputs.shape, np.float32)
+        gradients, by_input = self._network.gradients(inputs.mT.copy(), by_time >= 0, labels, _LABEL_NOISE)
         optimiser.step(gradients)
 
         by_word = np.zeros((len(reading.hashes) + 1, 2 * _EMBEDDING), np.float32)
-        np.add.at(by_word, by_time, _EMBEDDING_RATE * by_input.mT[..., 2:])
+        np.add.at(by_word, by_time, by_input.mT[..., 2:])
         of_word, of_grams = np.hsplit(by_word[:-1], 2)
         known, counts = self._words.get_indexer(reading.hashes), np.diff(reading.gram_offsets)
         self._word_vectors[known[known >= 0]] -= of_word[known >= 0]
@@ -241,9 +246,9 @@ class ToxicityClassifier:
         np.maximum.at(worst, ragged.owners(offsets), self._logits(reading, windows, None))
         return sigmoid(worst)
 
-    def score(self, docs: DataFrame, keep: Sequence[str] | None = None, name: str = "score") -> DataFrame:
-        """Add each row's probability, from its whole ``text`` alone, to the columns ``keep``.
+    def score(self, text: str = "text") -> Column:
+        """The probability for each row of a column, from its whole text alone.
 
-        A text that is null or has no letter or digit scores 0. There is no shuffle.
+        A text that is null or has no letter or digit scores 0.
         """
-        return with_text_results(docs, lambda x: [self.probabilities(x)], f"{name} double", keep=keep)
+        return text_score(self.probabilities, text)
