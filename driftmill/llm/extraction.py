@@ -79,12 +79,13 @@ def _passages(html: str, window: int) -> list[_Passage]:
     return passages
 
 
-def _strength(passage: _Passage, before: _Passage | None, surge_chars: int) -> int:
-    """The passage's characters, weighted up if it is marked as the article or has the headline."""
-    follows_headline = bool(before and before.peak < surge_chars and before.from_headline())
-    is_led = follows_headline or bool(passage.from_headline())
-    marks = is_led + (passage.box.tag in ("article", "main"))
-    return sum(line.plain_chars for line in passage.lines) * _MARK_WEIGHT**marks
+def _strength(passage: _Passage, is_led: bool, has_article: bool) -> tuple[int, int]:
+    """The passage's characters, weighted up if it is marked as the article or has the headline.
+
+    On a page that marks an article, the number of such signs counts before any length.
+    """
+    signs = is_led + (passage.box.tag in ("article", "main"))
+    return signs * has_article, sum(x.plain_chars for x in passage.lines) * _MARK_WEIGHT**signs
 
 
 def _continues(passage: _Passage, main: Element, bar: int) -> bool:
@@ -108,10 +109,12 @@ def main_text(html: str, window: int = 3, surge_chars: int = 120) -> str:
         return ""
     marked = [passage for passage in passages if passage.box.tag == "article"]
     bar = min(surge_chars, max(passage.peak for passage in marked or passages))
-    surges = (pair for pair in zip(passages, [None, *passages]) if pair[0].peak >= bar)
-    strongest, _ = max(surges, key=lambda pair: _strength(*pair, surge_chars))
+    led = {n for n, passage in enumerate(passages) if passage.from_headline()}
+    led |= {n + 1 for n in led if passages[n].peak < surge_chars}
+    surges = (n for n, passage in enumerate(passages) if passage.peak >= bar)
+    main = passages[max(surges, key=lambda n: _strength(passages[n], n in led, bool(marked)))].box
 
-    parts = {n for n, passage in enumerate(passages) if _continues(passage, strongest.box, bar)}
+    parts = {n for n, passage in enumerate(passages) if _continues(passage, main, bar)}
     first, last = min(parts), max(parts)
     kept = [passages[n] for n in range(first, last + 1) if n in parts or passages[n].peak >= bar]
     lines = [line for passage in kept for line in passage.lines]
