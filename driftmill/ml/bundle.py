@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmill.ml.stages import PREDICTION, PROBABILITIES, Learner, Step
@@ -15,8 +15,7 @@ from driftmill.session import materialize
 from driftmill.sources.files import Files
 
 _DESCRIPTION = "bundle.json"
-# A training partition is worth a task from the first size on, and never grows beyond the second.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 100_000, 500_000
+_TRAINING_PARTITION_ROWS = 200_000
 # Scoring takes a task per the first number of rows; from the second on, a scan has enough of them.
 _MIN_SCORING_ROWS, _MAX_SCORING_ROWS = 5_000, 5_000_000
 
@@ -38,7 +37,7 @@ class TrainingSet:
     """Training rows, checkpointed in an order that depends on their keys alone.
 
     Iterative learners read them many times and draw their random numbers by position, so the fixed
-    layout makes a fit repeatable, also when an executor is lost.
+    layout makes a fit repeatable on any cluster, also when an executor is lost.
     """
 
     rows: DataFrame
@@ -50,9 +49,7 @@ class TrainingSet:
         size = rows.count() if size is None else size
         if size == 0:
             raise ValueError("there are no rows to train on")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(math.ceil(size / _MIN_PARTITION_ROWS), cores)
-        partitions = max(worthwhile, math.ceil(size / _MAX_PARTITION_ROWS), 2)
+        partitions = max(math.ceil(size / _TRAINING_PARTITION_ROWS), 2)
         return cls(materialize(rows.repartition(partitions, key).sortWithinPartitions(key)), size)
 
 
@@ -66,8 +63,14 @@ class Bundle:
     @classmethod
     def fit(cls, training: TrainingSet, stages: Sequence[Learner | Step]) -> Bundle:
         """Fit the stages in order, each on the output of those before it."""
-        steps = Pipeline(stages=list(stages)).fit(training.rows).stages
-        return cls.of(steps, train_rows=training.size, params=stages[-1].settings())
+        *encoders, learner = stages
+        steps, rows = [], training.rows
+        for encoder in encoders:
+            step, rows = encoder.fit_transform(rows)
+            steps.append(step)
+        model = learner.fit(rows)
+        params = learner.settings() | model.fitted_settings()
+        return cls.of([*steps, model], train_rows=training.size, params=params)
 
     @classmethod
     def of(cls, steps: Sequence[Step], **metadata: Any) -> Bundle:

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftmill.functions.columns import quoted
 from driftmill.functions.numbers import finite, nan_to_null
 from driftmill.ml.stages import FEATURES, Learner, Step
 from driftmill.operators.cleaning import float_columns
@@ -18,9 +19,6 @@ from driftmill.operators.joins import fits_broadcast, join_lookup
 from driftmill.operators.ordering import with_row_id
 from driftmill.session import collect_bounded, materialize
 
-# Named indicators are for small domains; ``OneHot`` and ``CategoryMeans`` take any size.
-MAX_INDICATORS = 10_000
-
 
 def _append(rows: DataFrame, numbers: Column) -> DataFrame:
     return rows.withColumn(
@@ -77,14 +75,18 @@ class Standardizer(Step):
 
 @dataclass(eq=False)
 class Indicators(Learner):
-    """Named 0/1 indicators for text columns, by default without each column's lowest value."""
+    """Named 0/1 indicators for text columns, by default without each column's lowest value.
+
+    More than ``max_values`` are an error; ``OneHot`` and ``CategoryMeans`` take any number.
+    """
 
     columns: Sequence[str]
     drop_first: bool = True
+    max_values: int = 10_000
 
     def _fit(self, rows: DataFrame) -> IndicatorEncoder:
         values = rows.unpivot([], list(self.columns), "name", "value").dropna().distinct()
-        found = sorted(collect_bounded(values, MAX_INDICATORS, "values to make indicators of"))
+        found = sorted(collect_bounded(values, self.max_values, "values to make indicators of"))
         by_column = {
             name: [row.value for row in found if row.name == name] for name in self.columns
         }
@@ -124,14 +126,16 @@ def _category_rows(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataF
     return keyed.unpivot(list(keep), list(columns), "column_name", "category")
 
 
-def _look_up_codes(rows: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _look_up_codes(
+    rows: DataFrame, table: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``_codes``: for each column, the ``code`` that ``table`` gives its category, or null."""
     is_small, coded = fits_broadcast(table), rows
     for name, key in _category_keys(rows, columns).items():
         codes = table.where(F.col("column_name") == name)
-        codes = codes.selectExpr("category AS _category", f"code AS _code_{name}")
+        codes = codes.selectExpr("category AS _category", f"code AS _code_{name}", *within)
         keyed = coded.withColumn("_category", key)
-        coded = join_lookup(keyed, codes, ["_category"], is_small=is_small)
+        coded = join_lookup(keyed, codes, ["_category", *within], is_small=is_small)
     return coded.select(*rows.columns, F.array(*(f"_code_{n}" for n in columns)).alias("_codes"))
 
 
@@ -193,6 +197,13 @@ class OneHotEncoder(Step):
         return sparse.withColumn(FEATURES, vector)
 
 
+def _append_means(
+    rows: DataFrame, means: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    codes = [F.zeroifnull(F.get("_codes", position)) for position in range(len(columns))]
+    return _append(_look_up_codes(rows, means, columns, within), F.array(*codes)).drop("_codes")
+
+
 @dataclass(eq=False)
 class CategoryMeans(Learner):
     """One number per category column: how far the label typically lies above its overall level.
@@ -200,28 +211,37 @@ class CategoryMeans(Learner):
     Ordering categories by their label lets a regression tree separate any number of them in one
     split, where a one-hot encoding needs a split and a column for each. Labels are averaged on a
     logarithmic scale against outliers, and ``smoothing`` extra rows at the overall level keep
-    rare categories from memorising theirs.
+    rare categories from memorising theirs. The next stage is trained on means from the other ``folds``,
+    so that no row's feature holds its own label.
     """
 
     columns: Sequence[str]
     label: str
     smoothing: float = 20.0
+    folds: int = 5
 
     def _fit(self, rows: DataFrame) -> CategoryMeanEncoder:
-        levels = rows.withColumn("_level", F.asinh(F.col(self.label).cast("double")))
-        overall = levels.agg(F.avg("_level")).scalar()
-        totals = (
-            _category_rows(levels, self.columns, "_level")
-            .groupBy("column_name", "category")
+        return self.fit_transform(rows)[0]
+
+    def fit_transform(self, rows: DataFrame) -> tuple[CategoryMeanEncoder, DataFrame]:
+        folded = rows.withColumn("_fold", F.pmod(F.xxhash64(*map(quoted, rows.columns)), self.folds))
+        level = F.asinh(F.col(self.label).cast("double"))
+        levels = folded.withColumn("_level", level - rows.agg(F.avg(level)).first()[0])
+        totals = materialize(
+            _category_rows(levels, self.columns, "_level", "_fold")
+            .groupBy("column_name", "category", "_fold")
             .agg(F.sum("_level").alias("total"), F.count("_level").alias("size"))
         )
-        code = F.try_divide(
-            F.col("total") - F.col("size") * overall, F.col("size") + self.smoothing
-        )
-        means = materialize(
-            totals.select("column_name", "category", F.round(code, 9).alias("code"))
-        )
-        return CategoryMeanEncoder(list(self.columns), means)
+
+        def code(total: Column, size: Column) -> Column:
+            return F.round(F.try_divide(total, size + self.smoothing), 9).alias("code")
+
+        category = ["column_name", "category"]
+        means = materialize(totals.groupBy(category).agg(code(F.sum("total"), F.sum("size"))))
+        others = (F.sum(x).over(Window.partitionBy(category)) - F.col(x) for x in ("total", "size"))
+        by_fold = materialize(totals.select(*category, "_fold", code(*others)))
+        encoded = _append_means(folded, by_fold, self.columns, ["_fold"]).drop("_fold")
+        return CategoryMeanEncoder(list(self.columns), means), encoded
 
 
 @dataclass(eq=False)
@@ -235,9 +255,7 @@ class CategoryMeanEncoder(Step):
         return list(self.columns)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        codes = [F.zeroifnull(F.get("_codes", position)) for position in range(len(self.columns))]
-        coded = _look_up_codes(rows, self.means, self.columns)
-        return _append(coded, F.array(*codes)).drop("_codes")
+        return _append_means(rows, self.means, self.columns)
 
 
 def align_features(

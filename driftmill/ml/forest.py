@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 from typing import Any
 
@@ -13,6 +14,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftmill.functions.columns import quoted
+from driftmill.ml.bundle import TrainingSet
 from driftmill.ml.labels import (
     TARGET,
     VECTOR,
@@ -22,23 +25,13 @@ from driftmill.ml.labels import (
     with_vector,
 )
 from driftmill.ml.stages import PREDICTION, PROBABILITIES, Learner, Step
-from driftmill.operators.splits import SEED
+from driftmill.operators.splits import SEED, draw_exact, proportional_quotas
 from driftmill.session import in_parallel
 
 # The deepest tree that MLlib can grow, which stands in for "no limit".
 MAX_DEPTH = 30
-# A forest travels to every scoring task, so its size must not grow with the training rows. Leaves
-# are made to hold more rows whenever it could otherwise get more of them than this.
-MAX_LEAVES = 1_000_000
 
-_MAX_GROVES = 8
-
-
-def bounded_leaf_rows(min_leaf: int, trees: int, max_depth: int, rows: int) -> int:
-    """The fewest rows per leaf, from ``min_leaf`` up, that keep a forest within ``MAX_LEAVES``."""
-    if trees * 2**max_depth <= MAX_LEAVES:
-        return min_leaf
-    return max(min_leaf, math.ceil(trees * rows / MAX_LEAVES))
+_GROVES = 4
 
 
 def _grow_groves(
@@ -47,11 +40,11 @@ def _grow_groves(
     """Grow the estimator's trees as a few independent groves.
 
     MLlib exchanges statistics per node and partition, so cutting small data finer costs more than
-    it gains. Cores that the partitions leave idle work on further groves instead.
+    it gains, and groves keep further cores busy instead. Their number and seeds are fixed, so that
+    the forest is the same on any cluster.
     """
     spark, trees = training.sparkSession, estimator.getNumTrees()
-    partitions = training.select(F.spark_partition_id()).distinct().count()
-    groves = min(math.ceil(spark.sparkContext.defaultParallelism / partitions), trees, _MAX_GROVES)
+    groves = min(trees, _GROVES)
     shares = [
         {
             estimator.numTrees: (trees + grove) // groves,
@@ -67,6 +60,10 @@ class ForestClassifier(ClassLearner):
     """A forest for classes; ``balanced`` weights them inversely to their frequency.
 
     MLlib limits the rows in a leaf and not those in a split, so a leaf gets half of ``min_split``.
+
+    Deep trees grow with their training rows, and a forest travels to every scoring task. So it is
+    fitted on at most ``max_rows`` labelled rows, drawn from each class in proportion by a hash of
+    the seed and the row; None lifts the bound. No other setting depends on the size of the data.
     """
 
     trees: int = 100
@@ -74,10 +71,11 @@ class ForestClassifier(ClassLearner):
     min_split: int = 2
     balanced: bool = False
     seed: int = SEED
+    max_rows: int | None = 500_000
 
     def learn(self, rows: DataFrame, sizes: dict[Any, int]) -> ForestVote:
-        weight = balanced_weight(self.label, sizes) if self.balanced else F.lit(1.0)
-        min_leaf = math.ceil(self.min_split / 2)
+        rows, fitted = self._within_bound(rows, sizes)
+        weight = balanced_weight(self.label, fitted) if self.balanced else F.lit(1.0)
         estimator = RandomForestClassifier(
             featuresCol=VECTOR,
             labelCol=TARGET,
@@ -87,14 +85,23 @@ class ForestClassifier(ClassLearner):
             rawPredictionCol="_votes",
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=bounded_leaf_rows(
-                min_leaf, self.trees, self.max_depth, sum(sizes.values())
-            ),
+            minInstancesPerNode=math.ceil(self.min_split / 2),
             cacheNodeIds=True,
             seed=self.seed,
         )
         training = with_vector(rows).select(VECTOR, TARGET, weight.alias("_weight"))
-        return ForestVote(list(sizes), _grow_groves(estimator, training))
+        return ForestVote(list(sizes), _grow_groves(estimator, training), sum(fitted.values()))
+
+    def _within_bound(self, rows: DataFrame, sizes: dict) -> tuple[DataFrame, dict[Any, int]]:
+        """The rows to fit on, and how many of each class they hold."""
+        total = sum(sizes.values())
+        if self.max_rows is None or total <= self.max_rows:
+            return rows, sizes
+        keyed = rows.withColumn("_key", F.xxhash64(*map(quoted, rows.columns)))
+        quotas = partial(proportional_quotas, share=Fraction(self.max_rows, total))
+        draw = draw_exact(keyed, "_key", quotas, self.label, self.seed, self.max_classes)
+        drawn = TrainingSet.arrange(keyed.where(draw.is_drawn), "_key", draw.drawn_rows)
+        return drawn.rows, {label: size for label, size in draw.quotas.items() if size}
 
 
 @dataclass(eq=False)
@@ -102,6 +109,10 @@ class ForestVote(Classifier):
     """Averages the class shares of the leaves that a row reaches."""
 
     groves: list[RandomForestClassificationModel]
+    fitted_rows: int | None = None
+
+    def fitted_settings(self) -> dict[str, Any]:
+        return {"min_leaf": self.groves[0].getMinInstancesPerNode(), "fitted_rows": self.fitted_rows}
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         voted, names = with_vector(rows), [f"_grove_{n}" for n in range(len(self.groves))]
@@ -129,14 +140,14 @@ class ForestRegressor(Learner):
     def _fit(self, rows: DataFrame) -> ForestAverage:
         target = F.col(self.label).cast("double").alias(TARGET)
         training = with_vector(rows).select(VECTOR, target).dropna(subset=TARGET)
-        size, lowest, highest = training.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
+        lowest, highest = training.agg(F.min(TARGET), F.max(TARGET)).first()
         estimator = RandomForestRegressor(
             featuresCol=VECTOR,
             labelCol=TARGET,
             predictionCol="_mean",
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=bounded_leaf_rows(self.min_leaf, self.trees, self.max_depth, size),
+            minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             seed=self.seed,

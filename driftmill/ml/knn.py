@@ -12,6 +12,8 @@ from driftmill.ml.labels import TARGET, Classifier, ClassLearner
 from driftmill.ml.stages import FEATURES, PROBABILITIES
 from driftmill.operators.neighbours import NeighbourIndex
 
+_NEAREST = "_nearest_labels"
+
 
 def vote_share(votes: Column, label: Column | float) -> Column:
     """The share of an array of votes that goes to ``label``."""
@@ -44,11 +46,16 @@ class NeighbourVote(Classifier):
     """Probabilities are the shares of an unweighted vote."""
 
     points: DataFrame
-    layout: dict[str, list]
+    layout: dict[str, Any]
     k: int
 
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+    def search(self, rows: DataFrame) -> DataFrame:
+        """Add the nearest labels in order. A vote with this or a smaller ``k`` can then use them."""
         joined = NeighbourIndex(self.points, self.layout, self.k).join(rows, FEATURES)
-        votes = F.col("neighbours.label")
+        return joined.withColumn(_NEAREST, F.col("neighbours.label")).drop("neighbours")
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        searched = rows if _NEAREST in rows.columns else self.search(rows)
+        votes = F.slice(_NEAREST, 1, self.k)
         shares = F.array(*(vote_share(votes, float(code)) for code in range(len(self.classes))))
-        return joined.withColumn(PROBABILITIES, F.when(F.isnotnull(votes), shares))
+        return searched.withColumn(PROBABILITIES, F.when(F.isnotnull(votes), shares))

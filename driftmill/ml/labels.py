@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
@@ -23,10 +23,10 @@ MAX_CLASSES = 1000
 TARGET, VECTOR = "_target", "_vector"
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:
+def class_sizes(rows: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> dict[Any, int]:
     """The number of rows of each non-null label, in ascending order of label."""
     counts = rows.where(F.isnotnull(label)).groupBy(label).count()
-    return dict(sorted(collect_bounded(counts, MAX_CLASSES, f"classes in {label}")))
+    return dict(sorted(collect_bounded(counts, max_classes, f"classes in {label}")))
 
 
 def label_code(label: str, classes: Sequence[Any]) -> Column:
@@ -84,16 +84,20 @@ class OnlyClass(Classifier):
 
 @dataclass(eq=False)
 class ClassLearner(Learner):
-    """Learns the text or integer column ``label``; rows without a label are ignored."""
+    """Learns the text or integer column ``label``; rows without a label are ignored.
+
+    More than ``max_classes`` labels are an error, as they suggest that the wrong column was named.
+    """
 
     label: str
+    max_classes: int = field(default=MAX_CLASSES, kw_only=True)
 
     @abstractmethod
     def learn(self, rows: DataFrame, sizes: dict[Any, int]) -> Classifier:
         """Fit on rows whose ``TARGET`` is the position of their label among two or more classes."""
 
     def _fit(self, rows: DataFrame) -> Classifier:
-        sizes = class_sizes(rows, self.label)
+        sizes = class_sizes(rows, self.label, self.max_classes)
         if not sizes:
             raise ValueError(f"no row has a {self.label} to learn from")
         if len(sizes) == 1:

@@ -34,6 +34,11 @@ class Learner(Estimator):
         values = {field.name: getattr(self, field.name) for field in fields(self)}
         return {"model_type": type(self).__name__, **values}
 
+    def fit_transform(self, rows: DataFrame) -> tuple[Step, DataFrame]:
+        """The fitted step, and the training rows as the next stage should see them."""
+        step = self.fit(rows)
+        return step, step.transform(rows)
+
 
 @dataclass(eq=False)
 class Step(Model):
@@ -46,6 +51,14 @@ class Step(Model):
         """The names of the numbers that this step appends to ``features``."""
         return []
 
+    def fitted_settings(self) -> dict[str, Any]:
+        """What the fit really used, to be recorded beside the learner's settings."""
+        return {}
+
+    def fit_transform(self, rows: DataFrame) -> tuple[Step, DataFrame]:
+        """As for a learner; there is nothing left to fit."""
+        return self, self.transform(rows)
+
     def store(self, spark: SparkSession, path: str) -> dict[str, Any]:
         """Write the tables and MLlib models below ``path``, and describe the step as JSON."""
         values, tables, models = {}, {}, {}

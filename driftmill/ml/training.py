@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from driftmill.ml.bundle import Bundle, TrainingSet, spread_for_scoring
+from driftmill.ml.knn import NeighbourClassifier
 from driftmill.ml.stages import PREDICTION, Learner, Step
 from driftmill.operators.metrics import classification_metrics, regression_metrics
 from driftmill.operators.splits import SEED, stratified_split
@@ -98,19 +100,40 @@ class Experiment:
     ) -> list[Trial]:
         """Fit and evaluate all settings side by side; one that fails does not stop the others.
 
-        ``on_trial`` gets each setting's position and outcome as soon as it is known.
+        ``on_trial`` gets each setting's position and outcome as soon as it is known. Neighbour
+        votes that differ in ``k`` alone share one index and one search.
         """
 
-        def attempt(position: int) -> Trial:
+        def attempt(positions: list[int]) -> dict[int, Trial]:
             try:
-                model = self.fit(settings[position])
-                trial = Trial(model, self.evaluate(model))
+                trials = self._try([settings[position] for position in positions])
             except Exception as error:
-                log.warning("setting %d failed: %s", position + 1, error)
-                trial = Trial(None, {}, f"{type(error).__name__}: {error}".partition("\n")[0])
-            if on_trial is not None:
-                on_trial(position, trial)
-            return trial
-
-        attempts = [partial(attempt, position) for position in range(len(settings))]
-        return in_parallel(self.rows.sparkSession, attempts, parallelism)
+                log.warning("setting %d failed: %s", positions[0] + 1, error)
+                reason = f"{type(error).__name__}: {error}".partition("\n")[0]
+                trials = [Trial(None, {}, reason)] * len(positions)
+            for outcome in zip(positions, trials) if on_trial else ():
+                on_trial(*outcome)
+            return dict(zip(positions, trials))
+
+        groups = defaultdict(list)
+        for position, (*encoders, learner) in enumerate(settings):
+            is_vote = isinstance(learner, NeighbourClassifier)
+            groups[repr([*encoders, replace(learner, k=0)]) if is_vote else position].append(position)
+        attempts = [partial(attempt, positions) for positions in groups.values()]
+        trials = ChainMap(*in_parallel(self.rows.sparkSession, attempts, parallelism))
+        return [trials[position] for position in range(len(settings))]
+
+    def _try(self, settings: Sequence[Stages]) -> list[Trial]:
+        """The trial of one setting, or those of several neighbour votes."""
+        if len(settings) == 1:
+            model = self.fit(settings[0])
+            return [Trial(model, self.evaluate(model))]
+        widest = self.fit(max(settings, key=lambda stages: stages[-1].k))
+        *encoders, vote = widest.steps
+        searched = vote.search(replace(widest, steps=encoders).transform(self.rows.where("held_out")))
+        trials = []
+        for *_, learner in settings:
+            own = replace(vote, k=learner.k)
+            model = Bundle([*encoders, own], widest.metadata | {"params": learner.settings()})
+            trials.append(Trial(model, self.evaluate(model, own.transform(searched))))
+        return trials

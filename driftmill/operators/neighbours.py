@@ -1,8 +1,9 @@
 """A nearest-neighbour join that never compares all pairs.
 
 Known points are partitioned into cells of about equal size. A query is shuffled to its own cell,
-which bounds the distance to its k-th neighbour, and then to just the cells within that distance.
-Equal points are collapsed on both sides first, so many copies of one point cost nothing extra.
+which bounds the distance to its k-th neighbour, and then to just those other cells that lie within
+that distance, which for most queries is none. Equal points are collapsed on both sides first, so
+many copies of one point cost nothing extra.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +37,24 @@ _MAX_CELLS, _SAMPLE_PER_CELL = 32_768, 40
 class NeighbourIndex:
     """Rows of ``id``, ``label``, ``point`` and ``cell``, searchable for ``k`` neighbours.
 
-    ``layout`` describes the cells: the lists of a ``CellTree``, and the squared distance within
-    which a point of each cell is expected to find its neighbours.
+    ``layout`` describes the cells: the lists of a ``CellTree``, and the number of ``parts`` into
+    which each is dealt to keep it within ``MAX_CELL_ROWS``. In an approximate index it also has the
+    squared distance within which a point of each cell is expected to find its neighbours.
     """
 
     points: DataFrame
-    layout: dict[str, list]
+    layout: dict[str, Any]
     k: int
 
     @classmethod
-    def build(cls, rows: DataFrame, key: str, label: str, point: str, k: int) -> NeighbourIndex:
-        """Index the rows whose ``point``, an array of doubles, is finite; lower keys win ties."""
+    def build(
+        cls, rows: DataFrame, key: str, label: str, point: str, k: int, exact: bool = True
+    ) -> NeighbourIndex:
+        """Index the rows whose ``point``, an array of doubles, is finite; lower keys win ties.
+
+        Unless ``exact``, a join saves one pass by trusting each cell's expected distance, which can
+        miss a few neighbours of queries near a border.
+        """
         known = rows.where(F.forall(point, is_finite)).selectExpr(
             f"{key} AS id", f"{label} AS label", f"{point} AS point"
         )
@@ -53,44 +62,32 @@ class NeighbourIndex:
         copies = Window.partitionBy(F.xxhash64("point"), "point").orderBy("id")
         copy_no = F.row_number().over(copies)
         known = materialize(known.withColumn("_copy", copy_no).where(f"_copy <= {k}").drop("_copy"))
-        layout = _lay_out_cells(known, k)
+        layout = _lay_out_cells(known, k, exact)
         placed = _send_to_cells(known.withColumn("reach", F.lit(-1.0)), layout).drop("reach")
-        return cls(placed, layout, k)
+        part = F.expr(f"cell * {layout['parts']}L + pmod(xxhash64(id), {layout['parts']})")
+        return cls(materialize(placed.withColumn("cell", part)), layout, k)
 
-    def join(self, rows: DataFrame, point: str, exact: bool = True) -> DataFrame:
+    def join(self, rows: DataFrame, point: str) -> DataFrame:
         """Add ``neighbours``: the ``id``, ``label`` and ``distance`` of the nearest, in order.
 
-        It is null where ``point`` has a gap or nothing is indexed. Unless ``exact``, the first
-        shuffle is saved by trusting each cell's expected distance, which can miss a few neighbours
-        of queries near a border.
+        It is null where ``point`` has a gap or nothing is indexed.
         """
         is_complete = F.forall(point, lambda value: F.isnotnull(nan_to_null(value)))
         queries = rows.where(is_complete).selectExpr(f"{point} AS point").distinct()
-        if exact:
-            at_home = _send_to_cells(queries.withColumn("reach", F.lit(-1.0)), self.layout)
-            visits = _send_to_cells(self._measure_reach(at_home), self.layout)
-        else:
-            guessed = queries.withColumn("reach", F.lit(math.nan))
-            visits = _send_to_cells(guessed, self.layout).withColumn("reach", F.lit(math.inf))
+        is_exact = "expected_reach" not in self.layout
+        queries = queries.withColumn("reach", F.lit(-1.0 if is_exact else math.nan))
+        found = self._search(_send_to_cells(queries, self.layout).withColumn("reach", F.lit(math.inf)))
+        if is_exact:
+            found = materialize(found if self.layout["parts"] == 1 else self._nearest(found))
+            last = F.get("candidates", self.k - 1)["rank"] * (1 + 1e-12) + 2 * 10.0**-PLACES
+            reaching = found.select("point", F.coalesce(last, F.lit(math.inf)).alias("reach"))
+            found = found.union(self._search(_send_to_cells(reaching, self.layout, at_home=False)))
+        neighbours = self._nearest(found).toDF(point, "neighbours")
+        return join_lookup(rows, neighbours, [point]).select(*rows.columns, "neighbours")
+
+    def _nearest(self, found: DataFrame) -> DataFrame:
         candidates = F.sort_array(F.flatten(F.collect_list("candidates")))
-        found = (
-            self._search(visits)
-            .groupBy(F.col("point").alias(point))
-            .agg(F.slice(candidates, 1, self.k).alias("neighbours"))
-        )
-        return join_lookup(rows, found, [point]).select(*rows.columns, "neighbours")
-
-    def _measure_reach(self, visits: DataFrame) -> DataFrame:
-        k = self.k
-
-        def measure(queries: pa.Table, known: pa.Table) -> pa.Table:
-            reach = np.full(queries.num_rows, np.inf)
-            if queries.num_rows and known.num_rows:
-                reach = LocalSearch(as_matrix(known["point"]), k).reach(as_matrix(queries["point"]))
-            return pa.table({"point": queries["point"], "reach": reach})
-
-        schema = "point array<double>, reach double"
-        return apply_in_lanes(visits, self.points, "cell", "point", measure, schema)
+        return found.groupBy("point").agg(F.slice(candidates, 1, self.k).alias("candidates"))
 
     def _search(self, visits: DataFrame) -> DataFrame:
         k, types = self.k, dict(self.points.dtypes)
@@ -114,10 +111,13 @@ class NeighbourIndex:
             candidates = pa.ListArray.from_arrays(offsets, pairs)
             return pa.table({"point": queries["point"], "candidates": candidates})
 
+        parts = self.layout["parts"]
+        each_part = F.expr(f"explode(sequence(cell * {parts}L, cell * {parts}L + {parts - 1}))")
+        visits = visits.withColumn("cell", each_part)
         return apply_in_lanes(visits, self.points, "cell", "point", search, schema)
 
 
-def _lay_out_cells(known: DataFrame, k: int) -> dict[str, list]:
+def _lay_out_cells(known: DataFrame, k: int, exact: bool) -> dict[str, Any]:
     """Choose cell borders from a bounded sample. They affect the cost of a search, not its result.
 
     Every cell holds at least ``k`` sample points, and so at least ``k`` known ones.
@@ -128,23 +128,29 @@ def _lay_out_cells(known: DataFrame, k: int) -> dict[str, list]:
     fraction = min(_SAMPLE_PER_CELL / cell_rows, 1.0)
     sampled = known.select("point").sample(fraction, seed=SEED).toArrow()
     if sampled.num_rows < 2:
-        return {"axis": [-1], "cut": [0.0], "child": [0], "expected_reach": [0.0]}
+        return {"axis": [-1], "cut": [0.0], "child": [0], "parts": 1}
 
     sample = as_matrix(sampled["point"])
     tree = CellTree.grow(sample, _SAMPLE_PER_CELL, k)
+    layout = {name: getattr(tree, name).tolist() for name in ("axis", "cut", "child")}
+    layout["parts"] = math.ceil(cell_rows / MAX_CELL_ROWS)
+    if exact:
+        return layout
     # The gap to the next sample point spans about 1 / fraction known points; scale it to k of them.
     gaps = LocalSearch(sample, 2).reach(sample) * (k * fraction) ** (2 / sample.shape[1])
     expected = np.zeros(len(tree.axis))
     for cell, members in groups_of(tree.locate(sample)):
         expected[cell] = np.quantile(gaps[members], 0.75)
-    arrays = {"axis": tree.axis, "cut": tree.cut, "child": tree.child, "expected_reach": expected}
-    return {name: values.tolist() for name, values in arrays.items()}
+    return layout | {"expected_reach": expected.tolist()}
 
 
-def _send_to_cells(rows: DataFrame, layout: dict[str, list]) -> DataFrame:
-    """Repeat each row for its own ``cell`` and all within its ``reach``; NaN means the expected."""
+def _send_to_cells(rows: DataFrame, layout: dict[str, Any], at_home: bool = True) -> DataFrame:
+    """Repeat each row for every ``cell`` within its ``reach``, where NaN means the expected one.
+
+    ``at_home`` says whether the row's own cell is among them.
+    """
     tree = CellTree(layout["axis"], layout["cut"], layout["child"])
-    expected = np.array(layout["expected_reach"])
+    expected = np.array(layout.get("expected_reach", []))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -152,6 +158,9 @@ def _send_to_cells(rows: DataFrame, layout: dict[str, list]) -> DataFrame:
             if np.isnan(reach).any():
                 reach = np.where(np.isnan(reach), expected[tree.locate(points)], reach)
             positions, cells = tree.within(points, reach)
+            if not at_home:
+                is_away = cells != tree.locate(points)[positions]
+                positions, cells = positions[is_away], cells[is_away]
             yield batch.take(positions).append_column("cell", pa.array(cells, pa.int32()))
 
     return rows.mapInArrow(send, ", ".join([*map(" ".join, rows.dtypes), "cell int"]))

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,9 +89,17 @@ def _per_stratum(stratum: ColumnLike, values: Mapping[Any, Any]) -> Column:
 
 
 def draw_exact(
-    rows: DataFrame, key: str, quotas: Quotas, stratum: str | None = None, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    quotas: Quotas,
+    stratum: str | None = None,
+    seed: int = SEED,
+    max_strata: int = MAX_STRATA,
 ) -> Draw:
-    """Draw exactly ``quotas(sizes)`` rows from each stratum; ``key`` must identify a row."""
+    """Draw exactly ``quotas(sizes)`` rows from each stratum; ``key`` must identify a row.
+
+    More than ``max_strata`` strata are an error.
+    """
     group = F.lit(0) if stratum is None else F.col(stratum)
     ticket = F.xxhash64(F.lit(seed), key)
     tickets = rows.select(group.alias("stratum"), ticket.alias("ticket"), F.col(key).alias("key"))
@@ -99,15 +108,15 @@ def draw_exact(
         counted = candidates.groupBy("stratum", F.shiftright("ticket", shift)).count()
         counts = defaultdict(dict)
         for name, prefix, size in collect_bounded(
-            counted, MAX_STRATA << _DIGIT_BITS, "hash buckets"
+            counted, max_strata << _DIGIT_BITS, "hash buckets"
         ):
             counts[name][prefix] = size
         return counts
 
     shift = 64 - _DIGIT_BITS
     counts = count_prefixes(tickets, shift)
-    if len(counts) > MAX_STRATA:
-        raise ValueError(f"{stratum} has more than {MAX_STRATA} values")
+    if len(counts) > max_strata:
+        raise ValueError(f"{stratum} has more than {max_strata} values")
     sizes = {name: sum(prefixes.values()) for name, prefixes in counts.items()}
     wanted = quotas(sizes)
     searches = {name: _Search(quota, sizes[name]) for name, quota in wanted.items() if quota > 0}
@@ -135,7 +144,7 @@ def draw_exact(
     return Draw(F.coalesce(is_drawn, F.lit(False)), quota, sizes, wanted)
 
 
-def proportional_quotas(sizes: Mapping[Any, int], share: float) -> dict[Any, int]:
+def proportional_quotas(sizes: Mapping[Any, int], share: float | Fraction) -> dict[Any, int]:
     """Spread ``ceil(share * n)`` places by largest remainder, the lower stratum first on a tie."""
     if not 0 <= share <= 1:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")
@@ -154,10 +163,16 @@ def holdout_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int
 
 
 def stratified_split(
-    rows: DataFrame, key: str, label: str | None, test_share: float = 0.2, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    label: str | None,
+    test_share: float = 0.2,
+    seed: int = SEED,
+    max_strata: int = MAX_STRATA,
 ) -> Draw:
     """Draw exactly ``ceil(test_share * n)`` test rows, keeping the proportions of ``label``."""
-    return draw_exact(rows, key, lambda sizes: proportional_quotas(sizes, test_share), label, seed)
+    quotas = partial(proportional_quotas, share=test_share)
+    return draw_exact(rows, key, quotas, label, seed, max_strata)
 
 
 def sample_slices(

@@ -23,9 +23,9 @@ def _with_neighbours(
 ) -> DataFrame:
     """The birds outside the training set, each with its ``k`` nearest training birds."""
     points = standardized(birds.withColumn("is_training", is_training))
-    index = NeighbourIndex.build(points.where("is_training"), KEY, LABEL, FEATURES, k)
+    index = NeighbourIndex.build(points.where("is_training"), KEY, LABEL, FEATURES, k, exact)
     queries = points.where("NOT is_training").select(KEY, LABEL, FEATURES)
-    return index.join(queries, FEATURES, exact).where("size(neighbours) > 0")
+    return index.join(queries, FEATURES).where("size(neighbours) > 0")
 
 
 def penguin_knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftmill.ml import features, forest
+from driftmill.ml import boosting, features, forest
 from driftmill.ml.boosting import BoostedClassifier
 from driftmill.ml.bundle import Bundle, TrainingSet
 from driftmill.ml.knn import NeighbourClassifier
@@ -16,7 +16,7 @@ from driftmill.ml.scoring import load_models, score_many
 from driftmill.ml.svm import SupportVectorClassifier
 from driftmill.ml.training import Experiment
 from driftmill.session import in_parallel
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 PREPARE = [features.Numbers(["x", "y", "flat"]), features.Standardize()]
 LEARNERS = {
@@ -99,10 +99,69 @@ def test_one_class_needs_no_learning(blobs):
         TrainingSet.arrange(blobs.rows.limit(0), "id")
 
 
-def test_a_forest_stops_growing_with_the_data():
-    assert forest.bounded_leaf_rows(1, 200, 30, 5000) == 1
-    assert forest.bounded_leaf_rows(5, 100, 12, 10**12) == 5
-    assert 200 * 10**12 / forest.bounded_leaf_rows(1, 200, 30, 10**12) <= forest.MAX_LEAVES
+def stripes(spark, size=6000):
+    """Four features, of which one decides the class in sixteen stripes."""
+    points = np.random.default_rng(2).random((size, 4))
+    data = list(zip(range(size), (points[:, 2] * 16).astype(int) % 2, points))
+    return frame(spark, "id int, label int, features array<double>", data)
+
+
+def test_a_forest_is_fitted_as_asked_and_records_that(spark):
+    training = TrainingSet.arrange(stripes(spark, 30_000), "id")
+    model = Bundle.fit(training, [forest.ForestClassifier("label", 200, 13, min_split=4)])
+    assert {grove.getMinInstancesPerNode() for grove in model.steps[-1].groves} == {2}
+    recorded = model.metadata["params"]
+    assert (recorded["min_split"], recorded["min_leaf"], recorded["fitted_rows"]) == (4, 2, 30_000)
+
+
+@pytest.mark.parametrize("max_rows", [None, 100])
+def test_a_forest_is_the_same_on_any_cluster(spark, blobs, monkeypatch, max_rows):
+    def fitted(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            training = TrainingSet.arrange(blobs.rows.repartition(cores), "id")
+            learner = forest.ForestClassifier("label", trees=9, max_rows=max_rows)
+            model = Bundle.fit(training, [PREPARE[0], learner])
+            assert model.metadata["params"]["fitted_rows"] == (max_rows or 900)
+            return tuples(model.predict(blobs.rows), "id", "probabilities")
+
+    assert fitted(2) == fitted(13)
+
+
+def test_boosting_learns_narrow_stripes(spark):
+    experiment = Experiment.split(stripes(spark), "id", "label")
+    model = experiment.fit([BoostedClassifier("label", 50, max_depth=3, learning_rate=0.1)])
+    assert experiment.evaluate(model)["accuracy"] >= 0.9
+
+
+def test_boosting_over_many_tasks_gives_the_trees_of_one(blobs, monkeypatch):
+    stages = [PREPARE[0], BoostedClassifier("label", iterations=12, max_depth=2)]
+    in_one_task = blobs.fit(stages).steps[-1].trees
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
+    assert blobs.fit(stages).steps[-1].trees == in_one_task
+
+
+def test_machines_stop_by_tolerance_and_fail_rather_than_stop_early(blobs, trials):
+    for kernel in ("linear", "radial", "cubic"):
+        recorded = trials[kernel].model.metadata["params"]
+        assert 0 < recorded["iterations"] < recorded["max_iterations"]
+    with pytest.raises(RuntimeError, match="did not converge"):
+        blobs.fit([*PREPARE, SupportVectorClassifier("label", max_iterations=2)])
+
+
+def test_votes_that_share_a_search_equal_votes_by_themselves(spark):
+    experiment = Experiment.split(stripes(spark, 800), "id", "label")
+    votes = [[NeighbourClassifier("label", "id", k)] for k in (1, 9)]
+    for stages, shared in zip(votes, experiment.sweep(votes)):
+        assert shared.model.metadata["params"]["k"] == stages[0].k
+        assert shared.metrics["f1"] == experiment.evaluate(experiment.fit(stages))["f1"]
+
+
+def test_no_training_row_sees_its_own_label_in_a_category_mean(spark):
+    rows = spark.range(200).selectExpr("id", "string(id) AS own", "id % 2 side", "side * 99 AS price")
+    encoder, encoded = features.CategoryMeans(["own", "side"], "price").fit_transform(rows)
+    assert all(own == 0 and (mean > 0) == side for side, (own, mean) in tuples(encoded, "side", "features"))
+    assert all(own != 0 for ((own, _),) in tuples(encoder.transform(rows), "features"))
 
 
 def test_regression_uses_categories_and_accepts_unseen_ones(spark, tmp_path):

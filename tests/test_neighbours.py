@@ -34,13 +34,17 @@ def test_the_search_inside_a_task_is_exact(size, width, k):
     assert (found.reshape(len(queries), -1) == brute_force(known, queries, k)).all()
 
 
-def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch):
+@pytest.mark.parametrize("max_cells", [1000, 4], ids=["whole cells", "cells in parts"])
+def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch, max_cells):
+    monkeypatch.setattr(neighbours, "_MAX_CELLS", max_cells)
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 100)
     monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 50)
     monkeypatch.setattr(lanes, "LANE_ROWS", 20)
     known, queries = lumpy_points(3000, 3, 3), lumpy_points(600, 3, 4)
     rows = frame(spark, SCHEMA, [(n, "a", point) for n, point in enumerate(known.tolist())])
     index = neighbours.NeighbourIndex.build(rows, "n", "label", "point", 5)
     assert index.points.select("cell").distinct().count() > 8
+    assert max(size for _, size in index.points.groupBy("cell").count().collect()) < 200
 
     asked = frame(
         spark, SCHEMA, [(n, None, p) for n, p in enumerate([*queries.tolist(), [1, None, 1]])]
@@ -52,9 +56,9 @@ def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch):
 @pytest.mark.parametrize("exact", [True, False])
 def test_fewer_known_points_than_asked_for_are_all_returned(spark, exact):
     known = frame(spark, SCHEMA, [(1, "a", [5.0]), (2, "b", [0.0])])
-    index = neighbours.NeighbourIndex.build(known, "n", "label", "point", 5)
+    index = neighbours.NeighbourIndex.build(known, "n", "label", "point", 5, exact)
     asked = frame(spark, SCHEMA, [(7, None, [1.0]), (8, None, [float("inf")])])
-    found = tuples(index.join(asked, "point", exact), "n", "neighbours.id")
+    found = tuples(index.join(asked, "point"), "n", "neighbours.id")
     assert found == [(7, [2, 1]), (8, [1, 2])]
 
 
