@@ -19,17 +19,19 @@ _STRICT_JSON = {
 def parse_body(body: ColumnLike, schema: str) -> Column:
     """Parse a JSON body with a declared schema; pass the result on to ``sound_object``.
 
-    The body is read as a member of an outer object. Spark's parser stops at the end of the first
-    value, so that is the way to make it notice text that trails the body.
+    Spark's parser stops at the end of the first value, so it would miss text that trails the body.
+    The body is therefore read as the member of an object and as the element of an array. No text
+    can follow a value in both: it would have to close, or to continue, one of them only.
     """
-    wrapped = F.concat(F.lit('{"content":'), body, F.lit(',"closed":true}'))
-    outer = f"content struct<{schema}>, closed boolean, unreadable string"
-    return F.from_json(wrapped, outer, _STRICT_JSON)
+    in_array = F.concat(F.lit("["), body, F.lit("]"))
+    in_object = F.concat(F.lit('{"content":'), body, F.lit("}"))
+    parsed = F.from_json(in_object, f"content struct<{schema}>, unreadable string", _STRICT_JSON)
+    return F.when(F.json_array_length(in_array) == 1, parsed)
 
 
 def sound_object(parsed: Column) -> Column:
     """The parsed fields if the body was exactly one JSON object that fits the schema, else null."""
-    return F.when(parsed["closed"] & F.isnull(parsed["unreadable"]), parsed["content"])
+    return F.when(F.isnull(parsed["unreadable"]), parsed["content"])
 
 
 def entry(mapping: ColumnLike, key: str) -> Column:

@@ -20,7 +20,10 @@ MALFORMED_BODY = "body:malformed"
 
 @dataclass(frozen=True)
 class Field:
-    """What one field must look like. Bounds are inclusive; ``warn_only`` rules never reject."""
+    """What one field must look like. Bounds are inclusive; ``warn_only`` rules never reject.
+
+    ``only_if`` is an SQL condition for the rows to which the rules apply.
+    """
 
     name: str
     kind: Literal["text", "number", "whole", "flag"] = "text"
@@ -30,6 +33,7 @@ class Field:
     max_length: int | None = None
     allowed: tuple[str, ...] | None = None
     warn_only: bool = False
+    only_if: str | None = None
 
     def typed(self) -> Column:
         """The field's text as a double or boolean; null when it is of another kind."""
@@ -55,7 +59,8 @@ class Field:
             rules["length"] = F.length(self.name) > self.max_length
         if self.allowed is not None:
             rules["value"] = ~F.col(self.name).isin(*self.allowed)
-        return first_that_applies({f"{self.name}:{rule}": test for rule, test in rules.items()})
+        broken = first_that_applies({f"{self.name}:{rule}": test for rule, test in rules.items()})
+        return broken if self.only_if is None else F.when(F.expr(self.only_if), broken)
 
 
 def validate_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -73,13 +78,21 @@ def validate_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def _field_text(field: Field) -> str:
+    """Spark respells a bare number that overflows as a quoted word, which is undone here."""
+    text = f"content.{field.name}"
+    if field.kind not in ("number", "whole"):
+        return text
+    respelled = """WHEN '"Infinity"' THEN '1e999' WHEN '"-Infinity"' THEN '-1e999'"""
+    return f"CASE {text} {respelled} ELSE {text} END AS {field.name}"
+
+
 def validate_bodies(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the validated fields of the JSON in ``body``; numbers and flags may be quoted or not."""
     kept, names = requests.columns, [field.name for field in fields]
     parsed = parse_bodies(requests, columns_of(names, "string"))
-    checked = validate_rows(
-        parsed.selectExpr(*kept, "content IS NULL AS _bad", "content.*"), fields
-    )
+    texts = parsed.selectExpr(*kept, "content IS NULL AS _bad", *map(_field_text, fields))
+    checked = validate_rows(texts, fields)
     return checked.selectExpr(
         *kept,
         *names,

@@ -60,6 +60,7 @@ def test_rules_reject_or_only_warn(spark):
 def test_a_body_must_be_exactly_one_json_object(spark):
     # Made-up bodies, all but the first damaged on purpose.
     bodies = [' {"x": "3.0"} ', '{"x": 3} 4', '{"x": 3', '[{"x": 3}]', "{'x': 3}", "null", "", None]
+    bodies += ['{"x": 3}' + tail for tail in (',"y":1', "}", "]", ',"closed":true} junk', ",{}")]
     checked = validate_bodies(
         frame(spark, "n int, body string", list(enumerate(bodies))), [Field("x", "whole")]
     )
@@ -67,6 +68,11 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     assert tuples(checked, "n", "x", "violations") == [(0, 3.0, []), *malformed]
 
 
+def test_a_huge_number_is_read_alike_quoted_or_not(spark):
+    bodies = frame(spark, "body string", [('{"x": -1e999}',), ('{"x": "-1e999"}',)])
+    assert tuples(validate_bodies(bodies, [Field("x", "number")]), "x") == [(float("-inf"),)] * 2
+
+
 def test_a_stamp_continues_the_batch_numbers(spark):
     existing = frame(spark, "batch_id bigint", [(4,), (None,)])
     assert batching.stamp_batch(spark.range(1), existing).first().batch_id == 5
