@@ -1,15 +1,18 @@
 """The stored model registry: a table of runs, a table of versions and a folder of bundles.
 
-Every method can be repeated after a stop without recording a run or a version twice.
+Every method can be repeated after a stop without recording a run or a version twice, and
+writes only the rows that it changes.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -29,7 +32,7 @@ from driftmill.operators.versions import (
     resolve_versions,
 )
 from driftmill.schemas import MODEL_RUNS, MODEL_VERSIONS
-from driftmill.session import literal_rows, materialize
+from driftmill.session import collect_bounded, in_parallel, literal_rows, materialize
 from driftmill.sources.warehouse import Warehouse
 
 _CHALLENGES = (
@@ -38,8 +41,11 @@ _CHALLENGES = (
     "candidate_error double, champion_run_id string, champion_version bigint, "
     "champion_version_id bigint, champion_error double"
 )
+_LOAD_FAILURES = "model_name string, model_version bigint, reason string, failed_at timestamp"
 _UNREGISTERED_BEST = "model_name string, run_id string, metric_value double"
 
+log = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     """A random id of 32 hex digits."""
@@ -93,10 +99,11 @@ class ModelRegistry:
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.runs = warehouse.table("model_runs", MODEL_RUNS)
-        self.versions = warehouse.table("model_versions", MODEL_VERSIONS)
+        self.runs = warehouse.keyed_table("model_runs", MODEL_RUNS, "run_id")
+        self.versions = warehouse.keyed_table("model_versions", MODEL_VERSIONS, "version_id")
         self.challenges = warehouse.table("model_challenges", _CHALLENGES)
         self.unregistered_best = warehouse.table("unregistered_best_runs", _UNREGISTERED_BEST)
+        self.load_failures = warehouse.table("model_load_failures", _LOAD_FAILURES)
 
     def find_run(self, run_id: str) -> Row | None:
         """The recorded run with that id."""
@@ -126,8 +133,8 @@ class ModelRegistry:
         }
         self.runs.append(literal_rows(self.spark, [row], MODEL_RUNS), f"run-{run.run_id}")
 
-    def register(self, model_name: str, run_id: str) -> int:
-        """The number of the run's version, which becomes the model's next if it has none yet."""
+    def register(self, model_name: str, run_id: str, stage: str = UNSTAGED) -> int:
+        """The number of the run's version; if it has none, the model's next is made in ``stage``."""
         number = F.when(F.col("model_name") == model_name, F.col("model_version"))
         own, highest, last_id = (
             self.versions.read()
@@ -143,10 +150,10 @@ class ModelRegistry:
             "model_name": model_name,
             "model_version": (highest or 0) + 1,
             "run_id": run_id,
-            "stage": UNSTAGED,
+            "stage": stage,
             "created_at": datetime.now(UTC),
         }
-        self.versions.append(literal_rows(self.spark, [row], MODEL_VERSIONS), f"run-{run_id}")
+        self.versions.upsert(literal_rows(self.spark, [row], MODEL_VERSIONS))
         return row["model_version"]
 
     def register_all(self) -> DataFrame:
@@ -163,7 +170,12 @@ class ModelRegistry:
         of_model = F.col("model_name") == model_name
         numbered = self.versions.read().where(of_model & (F.col("model_version") == version))
         chosen = numbered.groupBy("model_name").agg(F.max("version_id").alias("version_id"))
-        self.versions.update(of_model, lambda versions: promote(versions, chosen, stage))
+        self._move(lambda versions: promote(versions.where(of_model), chosen, stage))
+
+    def _move(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the versions to which ``change`` gives another stage."""
+        changed = change(self.versions.read().withColumn("_before", F.col("stage")))
+        self.versions.upsert(changed.where("NOT stage <=> _before"))
 
     def publish(self, run: Run, stage: str = PRODUCTION) -> int:
         """Record a run, register it and move the new version to ``stage``."""
@@ -182,7 +194,7 @@ class ModelRegistry:
         runs = self.runs.read() if among is None else self.runs.read().where(among)
         best = materialize(best_versions(runs, self.versions.read(), metric_name))
         self.unregistered_best.replace(best.where("version_id IS NULL"))
-        self.versions.replace(promote(self.versions.read(), best))
+        self._move(lambda versions: promote(versions, best))
         return best
 
     def challenge(self, candidates: DataFrame, name: str) -> DataFrame:
@@ -197,8 +209,8 @@ class ModelRegistry:
         decisions = self.challenges.read([name])
         applied = self.warehouse.path("applied_challenges", name)
         if not self.warehouse.files.exists(applied):
-            self.runs.replace(tag_outcomes(self.runs.read(), decisions))
-            self.versions.replace(restage(self.versions.read(), decisions))
+            self.runs.upsert(tag_outcomes(self.runs.read(), decisions))
+            self._move(lambda versions: restage(versions, decisions))
             self.warehouse.files.create(applied)
         return decisions
 
@@ -218,6 +230,30 @@ class ModelRegistry:
         bundle = self.load_run(found.run_id)
         return ServedModel(bundle, model_name, found.run_id, found.model_version, found.stage)
 
+    def load_each(self, versions: DataFrame, max_models: int = 200) -> list[ServedModel]:
+        """Load those of the versions that load, and enter the others in ``load_failures``.
+
+        A loaded model becomes part of a query plan, so more than ``max_models`` are an error.
+        """
+        failures = []
+
+        def attempt(version: Row) -> ServedModel | None:
+            identity = version.model_name, version.run_id, version.model_version, version.stage
+            try:
+                return ServedModel(self.load_run(version.run_id), *identity)
+            except Exception as error:
+                reason = f"{type(error).__name__}: {error}".partition("\n")[0]
+                log.warning("skipping %s %s: %s", version.model_name, version.model_version, reason)
+                failures.append({**version.asDict(), "reason": reason})
+                return None
+
+        wanted = collect_bounded(versions, max_models, "versions to load")
+        models = in_parallel(self.spark, [partial(attempt, version) for version in wanted])
+        if failures:
+            rows = literal_rows(self.spark, failures, _LOAD_FAILURES)
+            self.load_failures.append(rows.withColumn("failed_at", F.now()), new_run_id())
+        return list(filter(None, models))
+
     def load_newest(self, model_name: str) -> ServedModel:
         """Load the model of the newest finished run, registered or not."""
         found = newest_runs(self.runs.read().where(F.col("model_name") == model_name)).first()

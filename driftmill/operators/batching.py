@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmill.functions.columns import ColumnLike
+from driftmill.functions.columns import ColumnLike, nulls_last
 from driftmill.functions.numbers import whole_quotient
 from driftmill.operators.ordering import with_row_id
 from driftmill.sources.warehouse import StoredTable
@@ -24,6 +24,12 @@ def high_water_mark(rows: DataFrame, column: str = "batch_id", default: Any = No
     return default if highest is None else highest
 
 
+def older_half(rows: DataFrame, column: str) -> DataFrame:
+    """About half of the rows: those up to a middle value of a column that grows with time."""
+    middle = rows.agg(F.percentile_approx(column, 0.5, 100)).first()[0]
+    return rows.where(F.col(column) <= middle)
+
+
 def new_batch_name(now: datetime | None = None) -> str:
     """A name for a load: its date, an underscore and eight random hex digits."""
     return f"{now or datetime.now(UTC):%Y-%m-%d}_{uuid.uuid4().hex[:8]}"
@@ -58,6 +64,13 @@ def append_increment(table: StoredTable, source: DataFrame, column: str = "batch
     """Append the source rows above the table's high-water mark; repeating it adds nothing."""
     increment, mark = read_increment(source, table, column)
     table.append(increment, "first" if mark is None else f"after-{mark}")
+    table.compact()
+
+
+def is_late(batch_id: int, handled: StoredTable) -> bool:
+    """Whether a batch is new to a table that has taken a higher one, and so will never take it."""
+    (mark,) = handled.highest("batch_id", default=batch_id)
+    return batch_id < mark and handled.read().where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def assign_batches(
@@ -76,13 +89,12 @@ def assign_batches(
 def in_next_batch(rows: DataFrame, order_by: Sequence[str], size: int = BATCH_SIZE) -> Column:
     """A condition for the first ``size`` rows with a null ``batch_id``.
 
-    ``order_by`` must identify a row; its nulls sort last. Only these keys are sorted, to find the
-    batch's last one, so the wide rows are tagged without a shuffle.
+    ``order_by`` must identify a row; its nulls sort last. A top-k over these keys finds the
+    batch's last one, so neither the backlog nor the wide rows are shuffled.
     """
     backlog = rows.where("batch_id IS NULL").select(*order_by)
-    numbered = with_row_id(backlog, list(map(F.asc_nulls_last, order_by)), "_position")
-    batch = numbered.where(F.col("_position") <= size)
-    last = batch.agg(F.max_by(F.struct(*order_by), "_position")).first()[0]
+    batch = backlog.orderBy(*map(F.asc_nulls_last, order_by)).limit(size)
+    last = batch.agg(F.max_by(F.struct(*order_by), F.struct(*map(nulls_last, order_by)))).first()[0]
     if last is None:
         return F.lit(False)
     within = F.lit(True)

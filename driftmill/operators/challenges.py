@@ -111,10 +111,10 @@ def restage(versions: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def tag_outcomes(runs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The runs with ``status`` and ``rejection_reason`` tags on both sides of each duel."""
+    """The runs on both sides of each duel, with new ``status`` and ``rejection_reason`` tags."""
     outcomes = dedup_by_key(_consequences(decisions), ["run_id"], ["version_id"], "last")
     tags = outcomes.selectExpr("run_id", "map('status', status, 'rejection_reason', reason) _tags")
-    tagged = runs.join(tags, "run_id", "left")
+    tagged = runs.join(tags, "run_id")
     return tagged.withColumn("tags", with_entries("tags", "_tags")).drop("_tags")
 
 

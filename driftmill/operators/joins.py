@@ -86,8 +86,10 @@ def _salted_join(
     return salted.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 
-def not_seen_before(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The batch's rows whose key is not in ``history``; neither may repeat a key.
+def not_seen_before(
+    batch: DataFrame, history: DataFrame, key: str, repeats: bool = False
+) -> DataFrame:
+    """The batch's rows whose key is not in ``history``, which alone may have ``repeats``.
 
     A plain anti join would shuffle all of history for every batch. When the batch's keys fit in a
     broadcast, they first pick out their few matches, so history is only scanned.
@@ -96,8 +98,9 @@ def not_seen_before(batch: DataFrame, history: DataFrame, key: str) -> DataFrame
     if history.inputFiles():
         batch = materialize(batch)
         if fits_broadcast(batch.select(key)):
-            seen = F.broadcast(seen.join(F.broadcast(batch.select(key)), key, "left_semi"))
-    return batch.join(seen, key, "left_anti")
+            matches = seen.join(F.broadcast(batch.select(key)), key, "left_semi")
+            return batch.join(F.broadcast(matches.distinct() if repeats else matches), key, "anti")
+    return batch.join(seen.distinct() if repeats else seen, key, "anti")
 
 
 def insert_new(

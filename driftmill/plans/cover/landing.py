@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftmill.functions.columns import first_that_applies
 from driftmill.functions.hashing import row_fingerprint
-from driftmill.operators.batching import new_batch_name, stamp_batch
-from driftmill.operators.cleaning import conform, normal_name
+from driftmill.operators.batching import new_batch_name, older_half, stamp_batch
+from driftmill.operators.cleaning import conform, dedup_by_key, normal_name
 from driftmill.operators.gates import replay_growth_gate
-from driftmill.operators.joins import insert_new
+from driftmill.operators.joins import not_seen_before
 from driftmill.operators.ordering import with_row_id
 from driftmill.operators.profiling import group_counts
 from driftmill.schemas import COVER_FIELDS, COVER_RAW
@@ -20,14 +22,17 @@ from driftmill.session import in_parallel, literal_rows, materialize
 from driftmill.sources.delimited import read_csv
 from driftmill.sources.feeds import POLL_LEDGER, explode_rows, parse_bodies, unseen_polls
 from driftmill.sources.tables import read_table
-from driftmill.sources.warehouse import StoredTable, Warehouse
+from driftmill.sources.warehouse import OPENING, StoredTable, Warehouse
 
 # What the raw table allows: the lengths of its text columns, and the states of a row.
 MAX_FIELD_LENGTH, MAX_BATCH_ID_LENGTH = 90, 50
 RAW_STATES = ("raw", "processed", "failed")
 
 _FAILED_ARRAYS = "poll_id bigint, array_no int, sent array<string>, failure string"
-_LOAD_COUNTS = "batch_id string, received bigint, inserted bigint, duplicates bigint, failed bigint"
+LOAD_COUNTS = (
+    "poll_id bigint, batch_id string, usable boolean, received bigint, inserted bigint, "
+    "duplicates bigint, failed bigint"
+)
 
 
 def raw_table(warehouse: Warehouse) -> StoredTable:
@@ -37,6 +42,21 @@ def raw_table(warehouse: Warehouse) -> StoredTable:
     )
 
 
+def counts_table(warehouse: Warehouse) -> StoredTable:
+    """What became of the rows of each poll or file, under the name of the load that they went to."""
+    return warehouse.table("cover_loads", LOAD_COUNTS)
+
+
+def _new_cells(cells: DataFrame, raw: StoredTable, arrival: Sequence[str]) -> DataFrame:
+    """The first arrival of each unseen fingerprint. Opening rows have none yet, and may repeat."""
+    loads = set(raw.loads())
+    seen = raw.read(loads - {OPENING}).select("data_hash")
+    if OPENING in loads:
+        seen = seen.union(raw.read([OPENING]).select(row_fingerprint(COVER_FIELDS)))
+    firsts = dedup_by_key(cells, ["data_hash"], arrival)
+    return not_seen_before(firsts, seen, "data_hash", repeats=OPENING in loads)
+
+
 def _has_long_field() -> Column:
     return F.greatest(*map(F.length, COVER_FIELDS), F.lit(0)) > MAX_FIELD_LENGTH
 
@@ -67,7 +87,10 @@ def unpack_cells(polls: DataFrame) -> DataFrame:
 
 
 def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Append the unseen cells of all new polls; bad polls and arrays go to quarantine tables."""
+    """Append the unseen cells of all new polls; bad polls and arrays go to quarantine tables.
+
+    Each poll's counts are stored too. The raw table is written last, which completes the load.
+    """
     raw, ledger = raw_table(warehouse), warehouse.table("cover_polls", POLL_LEDGER)
     failed_arrays = warehouse.table("cover_failed_arrays", _FAILED_ARRAYS)
     unseen, load = unseen_polls(responses, ledger, raw)
@@ -75,14 +98,12 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     if polls.isEmpty():
         return
     outcomes = polls.withColumn("outcome", F.expr("if(usable, 'landed', 'unusable')"))
-    cells, stored, arrival = unpack_cells(polls), raw.read(), ["poll_id", "array_no"]
+    cells, arrival = unpack_cells(polls), ["poll_id", "array_no"]
 
     def number_new_cells() -> DataFrame:
         sound = cells.where("failure IS NULL").drop("sent", "failure")
         first_id = raw.highest("raw_id", default=0)[0] + 1
-        return with_row_id(
-            insert_new(sound, stored, "data_hash", arrival), arrival, "raw_id", first_id
-        )
+        return with_row_id(_new_cells(sound, raw, arrival), arrival, "raw_id", first_id)
 
     numbered, *_ = in_parallel(
         warehouse.spark,
@@ -92,17 +113,39 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
             lambda: failed_arrays.append(cells.where("failure IS NOT NULL"), load),
         ],
     )
+    counts = counts_table(warehouse)
+    counts.append(_count_polls(polls, failed_arrays.read([load]), numbered), load)
     raw.append(numbered.withColumn("processing_status", F.lit("raw")), load)
+    for table in (ledger, failed_arrays, counts, raw):
+        table.compact()
+
+
+def _count_polls(polls: DataFrame, failed: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Each poll's counts, given a row for each of its arrays that failed or was inserted."""
+    entries = [
+        polls.selectExpr("poll_id", "batch_id", "usable", "size(data) AS received"),
+        failed.selectExpr("poll_id", "1 AS failed"),
+        inserted.selectExpr("poll_id", "1 AS inserted"),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    counted = stacked.groupBy("poll_id").agg(
+        *(F.max(name).alias(name) for name in ("batch_id", "usable")),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("received", "inserted", "failed")),
+    )
+    counted = counted.withColumn("duplicates", F.expr("received - inserted - failed"))
+    return counted.select(StructType.fromDDL(LOAD_COUNTS).names)
 
 
-def read_cover_csv(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
+def read_cover_csv(
+    spark: SparkSession, candidates: Sequence[str], line_breaks: bool = True
+) -> DataFrame:
     """``raw_id`` and the cover fields of the first CSV that exists, whatever its header's spelling.
 
     Rows of a file without a ``raw_id`` column get increasing numbers, with gaps between files.
     """
-    rows = read_csv(spark, candidates)
+    rows = read_csv(spark, candidates, line_breaks=line_breaks, position="_position")
     if "raw_id" not in map(normal_name, rows.columns):
-        rows = rows.withColumn("raw_id", F.monotonically_increasing_id() + 1)
+        rows = rows.withColumnRenamed("_position", "raw_id")
     cells = conform(rows, ["raw_id", *COVER_FIELDS])
     return cells.withColumn("raw_id", F.col("raw_id").cast("bigint"))
 
@@ -113,64 +156,38 @@ def land_cover_rows(warehouse: Warehouse, cells: DataFrame) -> None:
     Their ``raw_id`` values are shifted past the highest that is stored.
     """
     raw, batch_id = raw_table(warehouse), new_batch_name()
-    stored = raw.read()
     hashed = cells.withColumn("data_hash", row_fingerprint(COVER_FIELDS))
-    fresh = insert_new(hashed, stored, "data_hash", ["raw_id"]).where(~_has_long_field())
+    fresh = materialize(_new_cells(hashed, raw, ["raw_id"]).where(~_has_long_field()))
+    received, failed = cells.agg(F.count("*"), F.count_if(_has_long_field())).first()
+    counts = {"received": received, "failed": failed, "inserted": fresh.count(), "usable": True}
+    counts |= {"batch_id": batch_id, "duplicates": received - failed - counts["inserted"]}
+    counts_table(warehouse).append(literal_rows(warehouse.spark, [counts], LOAD_COUNTS), batch_id)
+
     shifted = F.col("raw_id") + raw.highest("raw_id", default=0)[0]
     landed = fresh.withColumn("raw_id", shifted).selectExpr(
         "*", "'raw' AS processing_status", "NULL AS poll_id", "NULL AS array_no"
     )
     raw.append(stamp_batch(landed, batch_id=batch_id), batch_id)
 
-    counts = cells.agg(
-        F.count("*").alias("received"), F.count_if(_has_long_field()).alias("failed")
-    )
-    audit = {
-        **counts.first().asDict(),
-        "batch_id": batch_id,
-        "inserted": raw.read([batch_id]).count(),
-    }
-    audit["duplicates"] = audit["received"] - audit["failed"] - audit["inserted"]
-    loads = warehouse.table("cover_loads", _LOAD_COUNTS)
-    loads.append(literal_rows(warehouse.spark, [audit], _LOAD_COUNTS), batch_id)
-
 
-def _inserted_per_poll(polls: DataFrame) -> DataFrame:
-    """How many fingerprints each poll is the first to deliver; only those are shuffled."""
+def _first_deliveries(polls: DataFrame) -> DataFrame:
+    """For each fingerprint, the first poll to deliver it; only those two are shuffled."""
     sound = unpack_cells(polls).where("failure IS NULL")
-    firsts = sound.groupBy(F.unhex("data_hash")).agg(F.min("poll_id").alias("poll_id"))
-    return group_counts(firsts, ["poll_id"], "inserted")
+    return sound.groupBy(F.unhex("data_hash")).agg(F.min("poll_id").alias("poll_id"))
 
 
 def audit_polls(responses: DataFrame) -> DataFrame:
     """How each poll's rows fare when the whole feed is landed in an empty table."""
-    polls = materialize(read_polls(responses.distinct()).drop("body"))
-    arrays = unpack_cells(polls).groupBy("poll_id")
-    counts = arrays.agg(F.count("*").alias("received"), F.count("failure").alias("failed"))
-    figures = ["received", "inserted", "failed"]
-    return (
-        polls.select("poll_id", "batch_id", "usable")
-        .join(counts, "poll_id", "left")
-        .join(_inserted_per_poll(polls), "poll_id", "left")
-        .fillna(0, figures)
-        .selectExpr(
-            "poll_id",
-            "batch_id",
-            "usable",
-            "received",
-            "inserted",
-            "received - inserted - failed AS duplicates",
-            "failed",
-        )
-    )
+    polls = materialize(read_polls(responses.dropDuplicates(["poll_id"])).drop("body"))
+    failed = unpack_cells(polls).where("failure IS NOT NULL")
+    return _count_polls(polls, failed, _first_deliveries(polls))
 
 
 def cover_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after landing the older half of the forest feed, and then all of it."""
     warehouse = Warehouse.scratch(spark)
     responses = read_table(spark, data_dir, "cover_feed")
-    middle = responses.agg(F.percentile_approx("poll_id", 0.5, 100)).first()[0]
-    land_cover_feed(warehouse, responses.where(F.col("poll_id") <= middle))
+    land_cover_feed(warehouse, older_half(responses, "poll_id"))
     land_cover_feed(warehouse, responses)
     cells = raw_table(warehouse).read()
     return cells.select("raw_id", "poll_id", "batch_id", "data_hash", *COVER_FIELDS)
@@ -184,7 +201,6 @@ def cover_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cover_growth_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls after which enough new cells had arrived to start a training."""
     responses = read_table(spark, data_dir, "cover_feed")
-    growth = _inserted_per_poll(read_polls(responses.distinct()))
+    growth = group_counts(_first_deliveries(read_polls(responses)), ["poll_id"], "row_count")
     names = responses.select("poll_id", "batch_id").distinct()
-    loads = names.join(growth.withColumnRenamed("inserted", "row_count"), "poll_id")
-    return replay_growth_gate(loads, "poll_id")
+    return replay_growth_gate(names.join(growth, "poll_id"), "poll_id")

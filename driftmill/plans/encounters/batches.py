@@ -11,21 +11,24 @@ from driftmill.operators.batching import BATCH_SIZE, assign_batches, high_water_
 from driftmill.schemas import ENCOUNTER_FILE, ENCOUNTER_RAW
 from driftmill.sources.delimited import read_csv
 from driftmill.sources.tables import read_table
-from driftmill.sources.warehouse import StoredTable, Warehouse
+from driftmill.sources.warehouse import KeyedTable, Warehouse
 
 # The backlog is worked off by the id as text, so "10" comes before "9".
 _BACKLOG_ORDER = ("encounter_id", "line_no")
 
 
-def raw_table(warehouse: Warehouse) -> StoredTable:
+def raw_table(warehouse: Warehouse) -> KeyedTable:
     """The stored raw stays; ``batch_id`` is null in those that were seeded and not tagged yet."""
-    return warehouse.table("encounter_raw", ENCOUNTER_RAW).ensure()
+    return warehouse.keyed_table("encounter_raw", ENCOUNTER_RAW, "line_no").ensure()
 
 
-def seed_encounters(warehouse: Warehouse, csv_paths: Sequence[str]) -> bool:
+def seed_encounters(
+    warehouse: Warehouse, csv_paths: Sequence[str], line_breaks: bool = True
+) -> bool:
     """Load the first CSV that exists unless the raw table has rows; says whether it did."""
     table = warehouse.table("encounter_raw", ENCOUNTER_FILE).ensure()
-    return table.seed_if_empty(read_csv(warehouse.spark, csv_paths, ENCOUNTER_FILE))
+    stays = read_csv(warehouse.spark, csv_paths, ENCOUNTER_FILE, line_breaks=line_breaks)
+    return table.seed_if_empty(stays)
 
 
 def ensure_batch_column(warehouse: Warehouse) -> bool:
@@ -36,13 +39,15 @@ def ensure_batch_column(warehouse: Warehouse) -> bool:
 def tag_next_batch(warehouse: Warehouse, batch_id: int, size: int = BATCH_SIZE) -> bool:
     """Give the first untagged stays ``batch_id``, all or none; says whether there were any.
 
-    Tagged stays move to a load of their own, so later calls rewrite only the backlog.
+    Only those stays are written, however long the backlog is.
     """
     raw = raw_table(warehouse)
-    is_next = in_next_batch(raw.read(), _BACKLOG_ORDER, size)
-    tag = F.when(is_next, batch_id).otherwise(F.col("batch_id"))
-    load = F.when(F.isnull("batch_id"), "backlog").otherwise(f"through-{batch_id}")
-    return raw.update(is_next, lambda rows: rows.withColumn("batch_id", tag), regroup=load)
+    stays = raw.read()
+    if stays.where("batch_id IS NULL").isEmpty():
+        return False
+    batch = stays.where(in_next_batch(stays, _BACKLOG_ORDER, size))
+    raw.upsert(batch.withColumn("batch_id", F.lit(batch_id)))
+    return True
 
 
 def encounter_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,16 @@ from pyspark.sql.types import StructType
 from driftmill.functions.columns import first_that_applies
 from driftmill.functions.numbers import strict_integer
 from driftmill.functions.text import TRUE_WORDS, map_values, normalize_missing, strip_chars, to_flag
-from driftmill.operators.batching import append_increment, read_increment
+from driftmill.operators.batching import append_increment, is_late, read_increment
 from driftmill.operators.cleaning import dedup_by_key, numeric_features, with_columns_once
-from driftmill.operators.joins import fits_broadcast, join_lookup, upsert
+from driftmill.operators.joins import fits_broadcast, join_lookup
 from driftmill.operators.ordering import running_sums
 from driftmill.operators.profiling import group_counts
 from driftmill.operators.splits import hash_split
 from driftmill.schemas import ENCOUNTER_RAW, STAY_NUMBERS
 from driftmill.session import in_parallel, materialize
 from driftmill.sources.tables import read_table
-from driftmill.sources.warehouse import StoredTable, Warehouse
+from driftmill.sources.warehouse import KeyedTable, StoredTable, Warehouse
 
 ENCOUNTER_CLEAN = (
     "encounter_id bigint, line_no bigint, patient_nbr bigint, race string, gender string, "
@@ -49,9 +49,9 @@ _BATCHES = (
 log = logging.getLogger(__name__)
 
 
-def clean_table(warehouse: Warehouse) -> StoredTable:
+def clean_table(warehouse: Warehouse) -> KeyedTable:
     """The stored clean stays, one per ``encounter_id``."""
-    return warehouse.table("encounter_clean", ENCOUNTER_CLEAN).ensure()
+    return warehouse.keyed_table("encounter_clean", ENCOUNTER_CLEAN, "encounter_id").ensure()
 
 
 def rejects_table(warehouse: Warehouse) -> StoredTable:
@@ -59,6 +59,11 @@ def rejects_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("encounter_rejects", f"{ENCOUNTER_RAW}, reason string")
 
 
+def late_table(warehouse: Warehouse) -> StoredTable:
+    """The quarantine for batches that were delivered after a higher one."""
+    return warehouse.table("encounter_late", f"{ENCOUNTER_RAW}, reason string")
+
+
 def _with_reason(raw: DataFrame) -> DataFrame:
     """Add the ``reason`` why a stay cannot be typed, which is null for most."""
     reasons = {"encounter_id:missing": F.isnull("encounter_id")}
@@ -107,8 +112,8 @@ def _check_batches(key_counts: DataFrame) -> DataFrame:
 def upsert_new_batches(warehouse: Warehouse, raw: DataFrame) -> None:
     """Merge the tagged batches that have not been handled yet into the clean table.
 
-    The result is that of merging them one by one in ascending order, but the table is rewritten
-    once, all or nothing. Every batch is then entered in ``encounter_batches``, refused or not.
+    The result is that of merging them one by one in ascending order, but only their own stays are
+    written, once and all or nothing. Each is then entered in ``encounter_batches``, refused or not.
     """
     clean, batches = clean_table(warehouse), warehouse.table("encounter_batches", _BATCHES)
     pending, _ = read_increment(raw.where("batch_id IS NOT NULL"), batches)
@@ -129,11 +134,20 @@ def upsert_new_batches(warehouse: Warehouse, raw: DataFrame) -> None:
     )
     writes = [lambda: append_increment(rejects_table(warehouse), refused)]
     if applied:
-        writes.append(lambda: clean.replace(upsert(clean.read(), newest, ["encounter_id"])))
+        writes.append(lambda: clean.upsert(newest))
     in_parallel(warehouse.spark, writes)
     append_increment(batches, checked)
 
 
+def upsert_delivered_batch(warehouse: Warehouse, stays: DataFrame, batch_id: int) -> None:
+    """Merge one batch. If it comes after a higher one it could undo corrections: it is set aside."""
+    if is_late(batch_id, warehouse.table("encounter_batches", _BATCHES)):
+        log.warning("batch %d of stays came too late", batch_id)
+        late_table(warehouse).append(stays.withColumn("reason", F.lit("batch:late")), str(batch_id))
+    else:
+        upsert_new_batches(warehouse, stays)
+
+
 def encounter_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable stays as typed rows; the others are quarantined with a reason."""
     raw = read_table(spark, data_dir, "encounter_raw")

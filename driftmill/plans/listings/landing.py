@@ -102,6 +102,8 @@ def land_listing_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     )
     ledger.append(polls, load)
     raw.append(listings, load)
+    for table in (ledger, raw):
+        table.compact()
     return raw.read([load])
 
 

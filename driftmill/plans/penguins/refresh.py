@@ -43,9 +43,9 @@ class RefreshJob:
         self.models = warehouse.editions("penguin_models")
         self.predictions = warehouse.table("penguin_predictions", PREDICTIONS)
 
-    def run_from_csv(self, csv_paths: Sequence[str]) -> DataFrame:
+    def run_from_csv(self, csv_paths: Sequence[str], line_breaks: bool = True) -> DataFrame:
         """Refresh from the first header CSV that exists."""
-        return self.run(read_csv(self.spark, csv_paths, PENGUIN_RAW))
+        return self.run(read_csv(self.spark, csv_paths, PENGUIN_RAW, line_breaks=line_breaks))
 
     def run(self, source: DataFrame) -> DataFrame:
         """Reload, clean, train and audit; returns each model's prediction for every clean bird."""

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftmill.ml.registry import ModelRegistry
 from driftmill.operators.batching import apply_retention
 from driftmill.operators.joins import cascade, orphans
 from driftmill.operators.runs import FAILED, KILLED, trained_on
@@ -17,6 +18,8 @@ from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import StoredTable, Warehouse
 
 DAYS_TO_KEEP = 30
+# The time at which the named queries clean up, so that their results do not change from day to day.
+CLEANUP_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 _KEYS = {
     "model_runs": "run_id",
@@ -30,7 +33,9 @@ _RETENTION = {"serving_log": ("logged_at", 1), "model_runs": ("created_at", 2)}
 
 
 def _stored(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table(name, SOURCE_TABLES[name])
+    registry = ModelRegistry(warehouse)
+    keyed = {"model_runs": registry.runs, "model_versions": registry.versions}
+    return keyed.get(name) or warehouse.table(name, SOURCE_TABLES[name])
 
 
 def _inventory(warehouse: Warehouse, details: dict[str, str]) -> DataFrame:
@@ -100,7 +105,7 @@ def delete_expired(warehouse: Warehouse, now: datetime, days_to_keep: int = DAYS
 def retention_cleanup(
     spark: SparkSession,
     data_dir: str,
-    now: datetime = datetime(2025, 7, 1, tzinfo=UTC),
+    now: datetime = CLEANUP_TIME,
     days_to_keep: int = DAYS_TO_KEEP,
 ) -> DataFrame:
     """The serving records and runs that survive a cleanup at the time ``now``."""

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftmill.sources.files import Files
 
@@ -33,12 +34,14 @@ def read_csv(
     schema: str | None = None,
     infer_types: bool = False,
     line_breaks: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Read the first candidate file or folder that exists; no rows at all is an error.
 
     Columns are text unless ``schema`` or ``infer_types`` says otherwise. Every file's header is
-    checked. Files whose values may hold ``line_breaks`` are read one per task, so deliver large
-    inputs as many files, or turn the option off to let Spark split them.
+    checked. Files whose values may hold ``line_breaks`` are read one per task and then spread
+    out, so deliver large inputs as many files, or turn the option off to let Spark split them.
+    ``position`` names a column of numbers that increase, with gaps, in the order of the rows.
     """
     path = first_existing(spark, candidates)
     if path is None:
@@ -60,7 +63,9 @@ def read_csv(
         raise
     if not rows.columns or not rows.take(1):
         raise ValueError(f"{path} is empty")
-    return rows
+    if position:
+        rows = rows.withColumn(position, F.monotonically_increasing_id() + 1)
+    return rows.hint("rebalance") if line_breaks else rows
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

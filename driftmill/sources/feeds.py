@@ -49,10 +49,12 @@ def unseen_polls(
 
     A landing records its polls in ``ledger`` and then stores its rows in ``raw`` under the same
     load name. Ledger entries count only once that second write has finished, so a stop between the
-    two neither loses nor repeats a poll.
+    two neither loses nor repeats a poll. Responses with the same ``poll_id`` are copies, and are
+    dropped in the partitioning of the join, so that no body is shuffled twice.
     """
     landed = ledger.loads()
     if landed and not raw.has_held(landed[-1]):
         landed.pop()
     seen = ledger.read(landed).select("poll_id")
-    return responses.distinct().join(seen, "poll_id", "left_anti"), f"feed-{len(landed) + 1}"
+    unseen = responses.join(seen, "poll_id", "left_anti").dropDuplicates(["poll_id"])
+    return unseen, f"feed-{len(landed) + 1}"

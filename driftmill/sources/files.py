@@ -13,6 +13,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _resolve(self, path: str) -> tuple[Any, Any]:
@@ -32,9 +33,18 @@ class Files:
     def children(self, path: str) -> list[str]:
         """The sorted names inside a folder; none if it is absent."""
         system, location = self._resolve(path)
-        if not system.exists(location):
+        if not system.exists(location) or not (found := system.listStatus(location)):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        # All paths are fetched as one text, since every call into the JVM is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listed[1:-1]}".split(f",{folder}/")[1:])
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
 
     def make_folder(self, path: str) -> None:
         """Create a folder with its parents, unless it is there."""

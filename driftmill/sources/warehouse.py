@@ -5,16 +5,21 @@ write goes to a new numbered folder, which counts only once its marker file is t
 are grouped into named *loads*, and readers take the newest copy of each load. Writing a load again
 therefore replaces it, which is what makes a repeated job step harmless.
 
+Jobs that write often ``compact`` their tables: many small folders become one, in which the loads keep
+their names. So the cost of a step does not grow with the number of steps before it.
+
 A load has one writer at a time. Nothing is ever deleted: ``StoredTable.superseded`` lists the
 folders that the storage's own expiry rules may remove.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +27,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftmill.functions.columns import quoted
-from driftmill.session import scratch_path
+from driftmill.session import collect_bounded, scratch_path
 from driftmill.sources.files import Files
 from driftmill.sources.tables import read_table
 
-_EDITION, _LOAD = "_edition", "_load"
-_MARKER = "_COMPLETE"
-_OPENING, _WHOLE, _PART = "opening", "whole", "part"
+# The name of the load that holds a table's opening rows.
+OPENING = "opening"
+# A table is compacted once this many of its newest folders are each smaller than this.
+COMPACT_FOLDERS, SMALL_BYTES = 16, 64 * 1024 * 1024
+
+_EDITION, _LOAD, _ORIGIN = "_edition", "_load", "_origin"
+_MARKER, _CONTENTS = "_COMPLETE", "_LOADS.json"
+_WHOLE, _PART, _MERGED = "whole", "part", "merged"
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition(f"{_EDITION}=")[2].partition("-")[0])
 
 
 class Editions:
@@ -41,15 +55,19 @@ class Editions:
     def new(self, tag: str = _WHOLE) -> Iterator[str]:
         """A fresh folder to fill, published if the block ends without an error."""
         started = self._started()
-        number = int(re.search(r"\d+", started[-1])[0]) + 1 if started else 1
+        number = _number(started[-1]) + 1 if started else 1
         folder = f"{self._path}/{_EDITION}={number:09d}-{uuid.uuid4().hex[:8]}-{tag}"
         yield folder
         self._files.create(f"{folder}/{_MARKER}")
 
     def published(self) -> Iterator[str]:
-        """The complete folders, newest first."""
-        folders = (f"{self._path}/{name}" for name in reversed(self._started()))
-        return (folder for folder in folders if self._files.exists(f"{folder}/{_MARKER}"))
+        """The complete folders, newest first, without those that were merged into a later one."""
+        merged_from = math.inf
+        for folder in (f"{self._path}/{name}" for name in reversed(self._started())):
+            if _number(folder) < merged_from and self._files.exists(f"{folder}/{_MARKER}"):
+                yield folder
+                if folder.endswith(_MERGED):
+                    merged_from = int(folder.split("-")[-2])
 
     def current(self) -> str:
         """The newest complete folder."""
@@ -121,7 +139,7 @@ class StoredTable:
 
     def read(self, loads: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its loads. Later writes do not change the result."""
-        return self._read_labelled(loads).drop(_LOAD)
+        return self._read_labelled(loads).drop(_LOAD, _EDITION)
 
     def append(self, rows: DataFrame, load: str | Column) -> None:
         """Store rows, matched by column name, as a load that replaces an earlier one of its name.
@@ -154,56 +172,101 @@ class StoredTable:
         Other loads are not rewritten. ``regroup`` moves the rewritten rows to new loads.
         """
         found = self._read_labelled(None).where(touched).select(_LOAD).distinct()
-        loads = {row[_LOAD] for row in found.collect()}
+        known = set(self.loads())
+        loads = {row[_LOAD] for row in collect_bounded(found, len(known), "touched loads")}
         if not loads:
             return False
         changed = change(self._read_labelled(loads))
         with self._editions.new(_PART) as folder:
             self._write(changed, F.col(_LOAD) if regroup is None else regroup, folder)
             written = set(self._loads_in(folder))
-            if hidden := (written - loads) & set(self.loads()):
+            if hidden := (written - loads) & known:
                 raise ValueError(f"the update would replace untouched loads: {sorted(hidden)}")
             for emptied in loads - written:
                 self._files.make_folder(f"{folder}/{_LOAD}={emptied}")
         return True
 
+    def compact(self) -> bool:
+        """Merge the newest folders if they are many and small, and say whether that happened.
+
+        Rows and loads stay as they are. No other write may be under way.
+        """
+        partial = [folder for folder in self._in_force() if not folder.endswith(_WHOLE)]
+        if len(partial) < COMPACT_FOLDERS:
+            return False
+        small = list(takewhile(lambda folder: self._files.size(folder) < SMALL_BYTES, partial))
+        if len(small) < COMPACT_FOLDERS:
+            return False
+        loads = list({load: None for folder in reversed(small) for load in self._loads_in(folder)})
+        rows = self._read_labelled(loads).withColumnRenamed(_LOAD, _ORIGIN).drop(_EDITION)
+        with self._editions.new(f"{_number(small[-1])}-{_MERGED}") as folder:
+            rows.hint("rebalance").write.parquet(f"{folder}/{_LOAD}={_MERGED}")
+            self._files.write_json(f"{folder}/{_CONTENTS}", loads)
+        return True
+
     def superseded(self) -> list[str]:
-        """The folders of loads that no new reader will open."""
+        """The folders of loads that no new reader will open. No write may be under way."""
         live = set(self._live_loads().values())
-        stored = (self._loads_in(folder).values() for folder in self._editions.published())
-        return [path for paths in stored for path in paths if path not in live]
+        folders = (f"{self.path}/{name}" for name in self._files.children(self.path))
+        stored = (f"{folder}/{name}" for folder in folders for name in self._files.children(folder))
+        return [path for path in stored if f"/{_LOAD}=" in path and path not in live]
 
     def _loads_in(self, folder: str) -> dict[str, str]:
+        if folder.endswith(_MERGED):
+            loads = self._files.read_json(f"{folder}/{_CONTENTS}")
+            return dict.fromkeys(loads, f"{folder}/{_LOAD}={_MERGED}")
         names = (name for name in self._files.children(folder) if name.startswith(f"{_LOAD}="))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
+    def _in_force(self) -> Iterator[str]:
+        """The folders back to the last one that replaced the whole table, newest first."""
+        for folder in self._editions.published():
+            yield folder
+            if folder.endswith(_WHOLE):
+                return
+
     def _live_loads(self) -> dict[str, str | None]:
         """The folder of each load's newest copy; the opening rows have none."""
-        live: dict[str, str | None] = {} if self._opening is None else {_OPENING: None}
-        in_force = []
-        for folder in self._editions.published():
-            in_force.append(folder)
+        live: dict[str, str | None] = {} if self._opening is None else {OPENING: None}
+        for folder in reversed(list(self._in_force())):
             if folder.endswith(_WHOLE):
                 live.clear()
-                break
-        for folder in reversed(in_force):
             live.update(self._loads_in(folder))
         return live
 
     def _read_labelled(self, loads: Collection[str] | None) -> DataFrame:
+        return self._scan(loads)
+
+    def _scan(self, loads: Collection[str] | None) -> DataFrame:
+        """All stored rows of the loads, each with the name of its load and edition."""
         live = self._live_loads()
-        paths = [path for load, path in live.items() if loads is None or load in loads]
+        wanted = live if loads is None else {load: live[load] for load in loads if load in live}
         parts = []
-        if any(paths):
-            reader = self.spark.read.schema(StructType(list(self.schema)).add(_LOAD, "string"))
-            stored = reader.option("basePath", self.path).parquet(*filter(None, paths))
-            parts.append(stored.drop(_EDITION))
-        if None in paths:
-            parts.append(self._conform(self._opening, f"'{_OPENING}' AS {_LOAD}"))
+        if paths := sorted(set(filter(None, wanted.values()))):
+            schema = StructType(list(self.schema))
+            for label in (_ORIGIN, _EDITION, _LOAD):
+                schema.add(label, "string")
+            stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            for folder in {path.rpartition("/")[0] for path in paths}:
+                if folder.endswith(_MERGED):
+                    stored = stored.where(self._is_wanted(folder, wanted))
+            parts.append(self._conform(stored, f"coalesce({_ORIGIN}, {_LOAD}) {_LOAD}", _EDITION))
+        labels = f"'{OPENING}' AS {_LOAD}", f"'' AS {_EDITION}"
+        if None in wanted.values():
+            parts.append(self._conform(self._opening, *labels))
         if not parts:
-            return self._conform(self.spark.range(0).limit(0).select(), f"'' AS {_LOAD}")
+            return self._conform(self.spark.range(0).limit(0).select(), *labels)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    def _is_wanted(self, merged: str, wanted: Mapping[str, str | None]) -> Column:
+        """Rules out the rows of a merged folder whose load was replaced or is not asked for."""
+        held = self._loads_in(merged)
+        kept = {load for load, path in held.items() if wanted.get(load) == path}
+        is_elsewhere = F.col(_EDITION) != merged.rpartition("=")[2]
+        if 2 * len(kept) < len(held):
+            return is_elsewhere | F.col(_ORIGIN).isin(kept)
+        return is_elsewhere | ~F.col(_ORIGIN).isin(held.keys() - kept)
+
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns in its own order and types, null where ``rows`` lacks one."""
         present = {name: quoted(name) for name in rows.columns}
@@ -226,6 +289,49 @@ class StoredTable:
             raise ValueError(f"{load!r} cannot be used as the name of a load")
 
 
+class KeyedTable(StoredTable):
+    """A table in which a row replaces the rows with its key in all earlier writes.
+
+    A change therefore costs what it changes, however large the table is. No write may repeat a key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        opening: DataFrame | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, opening)
+        self.key = key
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add or replace whole rows, all or nothing. Repeating it leaves the same table.
+
+        The table is rewritten once its changes are many and hold more rows than its first load, so
+        that on average a row is written a constant number of times.
+        """
+        if len(self.loads()) < 2 and self.seed_if_empty(rows):
+            return
+        self.append(rows, f"changes-{uuid.uuid4().hex}")
+        first, *later = self.loads()
+        if later and len(later) % COMPACT_FOLDERS == 0:
+            if self._scan(later).count() >= self._scan([first]).count():
+                self.replace(self.read())
+            self.compact()
+
+    def _read_labelled(self, loads: Collection[str] | None) -> DataFrame:
+        rows, live = self._scan(loads), self._live_loads()
+        editions = {load: _number(path) if path else 0 for load, path in live.items()}
+        oldest = min(editions.values(), default=0)
+        if later := [load for load, edition in editions.items() if edition > oldest]:
+            newer = self._scan(later).selectExpr(f"{self.key} AS _key", f"{_EDITION} AS _newer")
+            is_replaced = F.expr(f"{self.key} = _key AND {_EDITION} < _newer")
+            return rows.join(newer, is_replaced, "left_anti")
+        return rows
+
+
 class Warehouse:
     """The folder that holds one job's tables and models.
 
@@ -255,6 +361,10 @@ class Warehouse:
         """The table of that name; it reads as empty until something is stored."""
         return StoredTable(self.spark, self.path(name), schema, self._opening.get(name))
 
+    def keyed_table(self, name: str, schema: str, key: str) -> KeyedTable:
+        """The table of that name, whose rows are replaced by their unique, non-null ``key``."""
+        return KeyedTable(self.spark, self.path(name), schema, key, self._opening.get(name))
+
     def editions(self, name: str) -> Editions:
         """A folder of files, such as saved models, that are replaced together."""
         return Editions(self.files, self.path(name))

@@ -11,12 +11,14 @@ from driftmill.ml.forest import ForestClassifier, ForestRegressor
 from driftmill.ml.registry import ModelRegistry, Run
 from driftmill.ml.svm import SupportVectorClassifier
 from driftmill.plans.cover import landing as cover_landing
+from driftmill.plans.cover.loading import load_cover_feed, reports_table
 from driftmill.plans.cover.retraining import CoverJob
 from driftmill.plans.encounters.batches import raw_table, seed_encounters
 from driftmill.plans.encounters.cleaning import rejects_table
 from driftmill.plans.encounters.retraining import ReadmissionJob
 from driftmill.plans.encounters.scoring import score_risk_requests
 from driftmill.plans.listings.cleaning import clean_listings
+from driftmill.plans.listings.landing import land_listing_feed
 from driftmill.plans.listings.retraining import PRICE_MODEL, price_stages, usable_listings
 from driftmill.plans.listings.scoring import score_price_requests
 from driftmill.plans.penguins.refresh import RefreshJob
@@ -25,6 +27,7 @@ from driftmill.schemas import (
     AREA_CODES,
     COVER_FEED,
     COVER_FIELDS,
+    COVER_RAW,
     ENCOUNTER_FILE,
     ENCOUNTER_RAW,
     LISTING_FEED,
@@ -119,14 +122,49 @@ def test_the_stand_alone_cover_job_converts_strictly_and_publishes(spark, wareho
     for size in (12, 14):
         rows = [header, *map(cell, range(size)), ["12 m", *cell(0)[1:]], ["1" * 91, *cell(0)[1:]]]
         source.write_text("\n".join(map(",".join, rows)))
-        outcome = job.train_and_publish([str(source)])
+        outcome = job.train_and_publish([str(source)], line_breaks=size == 12)
         assert tuples(outcome.groupBy("held_out").count()) == [(False, size / 2), (True, size / 2)]
-    counts = "received bigint, inserted bigint, duplicates bigint, failed bigint"
-    assert tuples(warehouse.table("cover_loads", counts).read()) == [(14, 4, 9, 1), (16, 2, 13, 1)]
+    counts = ("received", "inserted", "duplicates", "failed", "unconverted", "table_rows")
+    assert tuples(reports_table(warehouse).read(), *counts) == [
+        (9, 9, 0, 0, 0, 9),
+        (14, 4, 9, 1, 1, 13),
+        (16, 2, 13, 1, 0, 15),
+    ]
     stages = tuples(job.registry.versions.read(), "model_version", "stage")
     assert stages == [(1, "Archived"), (2, "Production")]
 
 
+def test_a_load_on_top_of_history_counts_every_poll_once(spark, warehouse):
+    history = frame(spark, COVER_RAW, [(raw_id, *cell(1), None, "old", "raw") for raw_id in (5, 9)])
+    continued = Warehouse(spark, warehouse.root, {"cover_raw": history})
+    polls = [cover_poll(1, [1, 2, 2], None, ["9e99"]), {"poll_id": 2, "batch_id": "", "body": "{"}]
+    run_with_interruptions(continued, lambda: load_cover_feed(continued, frame(spark, COVER_FEED, polls * 2)))
+    for _ in range(2):
+        load_cover_feed(continued, frame(spark, COVER_FEED, [*polls, cover_poll(3, [2, 3])]))
+    assert tuples(reports_table(continued).read().drop("batch_id")) == [
+        (1, True, 5, 2, 2, 1, 1, 1, 4),
+        (2, False, 0, 0, 0, 0, 0, 0, 4),
+        (3, True, 2, 1, 1, 0, 1, 0, 5),
+    ]
+    states = tuples(cover_landing.raw_table(continued).read(), "raw_id", "processing_status")
+    assert states == [(5, "raw"), (9, "raw"), (10, "processed"), (11, "failed"), (12, "processed")]
+
+
+def test_a_body_that_goes_on_after_its_object_is_quarantined_by_both_feeds(spark, warehouse):
+    # Made-up polls with text after a sound object.
+    def damaged(poll):
+        tails = enumerate([',"batch_number":2', "}", ',"closed":true} junk'])
+        return [poll | {"poll_id": n, "body": poll["body"] + tail} for n, tail in tails]
+
+    cover_landing.land_cover_feed(warehouse, frame(spark, COVER_FEED, damaged(cover_poll(0, [1]))))
+    houses = frame(spark, LISTING_FEED, damaged(listing_poll(0, listings(1, 1000))))
+    assert land_listing_feed(warehouse, houses).isEmpty()
+    assert cover_landing.raw_table(warehouse).read().isEmpty()
+    for ledger, outcome in (("cover_polls", "unusable"), ("listing_polls", "malformed")):
+        quarantined = warehouse.table(ledger, POLL_LEDGER).read().where("body IS NOT NULL")
+        assert tuples(quarantined, "poll_id", "outcome") == [(n, outcome) for n in range(3)]
+
+
 def test_the_readmission_job_finishes_one_batch_before_the_next(spark, warehouse):
     stays = [*(stay(n, 1000 + n) for n in range(149)), stay(149, "0x")]
     write_csv(frame(spark, ENCOUNTER_FILE, stays), warehouse.path("stays"))

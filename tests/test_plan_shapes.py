@@ -10,8 +10,9 @@ from driftmill.plans.listings.analysis import listing_holdout_split
 from driftmill.plans.listings.cleaning import clean_listings
 from driftmill.plans.registry.reports import training_history_latest
 from driftmill.plans.serving.monitoring import latency_histogram
+from driftmill.sources.feeds import POLL_LEDGER, unseen_polls
 from driftmill.sources.tables import read_table
-from tests.support import sample_dir, settings
+from tests.support import frame, sample_dir, settings
 
 
 @pytest.fixture
@@ -58,3 +59,11 @@ def test_a_small_batch_never_shuffles_the_history(spark, plan):
     batch = spark.range(5).toDF("raw_id")
     assert shuffles(plan(not_seen_before(batch, history, "raw_id"))) == 0
     assert shuffles(plan(upsert(history, batch, ["raw_id"]))) == 0
+
+
+def test_new_polls_are_found_with_one_shuffle_of_their_bodies(spark, warehouse, plan):
+    ledger = warehouse.table("ledger", POLL_LEDGER)
+    ledger.append(frame(spark, POLL_LEDGER, [(1, "landed", None)]), "feed-1")
+    unseen, _ = unseen_polls(read_table(spark, sample_dir("sf0.001"), "cover_feed"), ledger, ledger)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan(unseen), re.MULTILINE)
+    assert sorted(shuffled) == ["1", "4"]

@@ -9,7 +9,7 @@ from driftmill import session
 from driftmill.sources.database import DatabaseTable
 from driftmill.sources.delimited import read_csv, write_csv
 from driftmill.sources.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 SCHEMA = "n int, text string"
 
@@ -87,6 +87,14 @@ def test_csv_types_can_be_inferred_and_windows_line_ends_are_read(spark, tmp_pat
     ]
 
 
+def test_a_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_csv(spark, [str(tmp_path / "a.csv")], "n int", line_breaks=False, position="at")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        assert [n for _, n in tuples(rows, "at", "n")] == list(range(5000))
+
+
 @pytest.mark.parametrize("content", ["", "n,text\n"])
 def test_missing_and_empty_csv_input_fails(spark, tmp_path, content):
     with pytest.raises(FileNotFoundError):
@@ -104,6 +112,7 @@ def test_loading_a_database_twice_doubles_nothing(spark, tmp_path):
         table.ensure(rows.select("x", "text", "id"))
         table.append(part)
     assert spark.read.jdbc(table.url, "t").count() == 3
+    assert table.key_range() == (-(2**62), 2**62)
     assert tuples(table.read(), *rows.columns) == [(-(2**62), "a ", None), *data[1:]]
 
 
