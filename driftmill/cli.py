@@ -11,12 +11,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftmill.ml.networks import read_networks
+from driftmill.ml.networks import current_files, read_networks
 from driftmill.ml.registry import ModelRegistry
 from driftmill.operators.batching import BATCH_SIZE
 from driftmill.operators.splits import SEED
 from driftmill.operators.versions import PRODUCTION, SERVABLE
 from driftmill.plans import find_queries
+from driftmill.plans.cover.loading import load_cover_feed, reports_table
 from driftmill.plans.cover.retraining import CoverJob
 from driftmill.plans.cover.scoring import score_cover_requests
 from driftmill.plans.encounters.batches import ensure_batch_column, seed_encounters
@@ -25,9 +26,16 @@ from driftmill.plans.encounters.scoring import score_risk_requests
 from driftmill.plans.listings.retraining import PriceJob
 from driftmill.plans.listings.scoring import score_price_requests
 from driftmill.plans.penguins.refresh import RefreshJob
-from driftmill.plans.penguins.scoring import score_with_networks, score_with_saved_models
-from driftmill.plans.penguins.sweep import run_sweep
+from driftmill.plans.penguins.scoring import (
+    ORDINAL_INPUTS,
+    score_with_networks,
+    score_with_saved_models,
+)
+from driftmill.plans.penguins.serving import score_with_production_models, serve_registered_model
+from driftmill.plans.penguins.sweep import PENGUIN_MODEL, run_sweep
+from driftmill.plans.registry.audit import audit_models
 from driftmill.plans.registry.upkeep import DAYS_TO_KEEP, delete_expired, delete_failed_runs
+from driftmill.plans.serving.logging_job import MonitoringJob
 from driftmill.plans.serving.monitoring import write_load_test_report
 from driftmill.plans.serving.routing import score_by_registry
 from driftmill.session import WORKSTATION_SETTINGS, build_session
@@ -52,6 +60,7 @@ _SERVICES = {
     "cover": score_cover_requests,
     "readmission": score_risk_requests,
     "penguin": score_with_saved_models,
+    "penguin-production": score_with_production_models,
 }
 _STREAMS = {
     "listing": lambda warehouse, inbox: ingest.start_listing_retraining(PriceJob(warehouse), inbox),
@@ -72,9 +81,12 @@ class Commands:
     @cached_property
     def warehouse(self) -> Warehouse:
         """The given warehouse, which continues the source tables."""
+        return self._continuing(_CONTINUED)
+
+    def _continuing(self, tables: Sequence[str]) -> Warehouse:
         if self.args.warehouse is None:
             raise SystemExit("this command needs --warehouse")
-        opening = {name: self._table(name) for name in _CONTINUED if self._has_table(name)}
+        opening = {name: self._table(name) for name in tables if self._has_table(name)}
         return Warehouse(self.spark, self.args.warehouse, opening)
 
     def _has_table(self, name: str) -> bool:
@@ -86,6 +98,11 @@ class Commands:
             raise SystemExit(f"this command needs --tables, with {name}.parquet in it")
         return read_table(self.spark, self.args.tables, name)
 
+    def _networks(self, table: str, inputs: Sequence[str] = ()) -> DataFrame:
+        if self.args.folder is None:
+            return current_files(self._table(table))
+        return read_networks(self.spark, self.args.folder, inputs)
+
     def query(self) -> DataFrame:
         """run one named query over the source tables"""
         if self.args.tables is None:
@@ -100,15 +117,22 @@ class Commands:
         """collect the forest feed, and retrain the cover model if it has grown enough"""
         return CoverJob(self.warehouse).run(self._table("cover_feed"))
 
+    def cover_load(self) -> DataFrame:
+        """load the forest feed on top of the raw cells so far, and show each poll's counts"""
+        warehouse = self._continuing(["cover_raw", "area_codes"])
+        load_cover_feed(warehouse, self._table("cover_feed"))
+        return reports_table(warehouse).read()
+
     def cover_train(self) -> DataFrame:
         """train and publish a cover model from a CSV, or from the feed if there is none"""
         job = CoverJob(self.warehouse, test_share=self.args.test_share, seed=self.args.seed)
         feed = self._table("cover_feed") if self._has_table("cover_feed") else None
-        return job.train_and_publish(self.args.source, feed, self.args.stage)
+        return job.train_and_publish(self.args.source, feed, self.args.stage, self.args.line_breaks)
 
     def encounter_seed(self) -> None:
         """load the raw stays from a CSV, unless there are some already"""
-        print("loaded" if seed_encounters(self.warehouse, self.args.source) else "skipped")
+        was_loaded = seed_encounters(self.warehouse, self.args.source, self.args.line_breaks)
+        print("loaded" if was_loaded else "skipped")
         ensure_batch_column(self.warehouse)
 
     def readmission_job(self) -> DataFrame:
@@ -117,8 +141,10 @@ class Commands:
 
     def penguin_refresh(self) -> DataFrame:
         """reload the birds from a CSV or the source table, train three models and audit them"""
-        job, source = RefreshJob(self.warehouse), self.args.source
-        return job.run_from_csv(source) if source else job.run(self._table("penguin_raw"))
+        job = RefreshJob(self.warehouse)
+        if self.args.source:
+            return job.run_from_csv(self.args.source, self.args.line_breaks)
+        return job.run(self._table("penguin_raw"))
 
     def penguin_sweep(self) -> DataFrame:
         """try 25 model settings on the birds and promote the best"""
@@ -128,16 +154,32 @@ class Commands:
         """answer one service's requests with its stored model"""
         return _SERVICES[self.args.service](self.warehouse, self._table("score_requests"))
 
+    def serve(self) -> DataFrame:
+        """answer the penguin requests with the versions of one registered model, and log them"""
+        requests = self._table("score_requests")
+        return serve_registered_model(self.warehouse, requests, self.args.model, self.args.occasion)
+
     def score_networks(self) -> DataFrame:
-        """answer the penguin requests with every ONNX network in a folder"""
-        return score_with_networks(self.warehouse, self._table("score_requests"), self.args.folder)
+        """answer the penguin requests with every ONNX network that loads"""
+        networks = self._networks("network_files", ORDINAL_INPUTS)
+        return score_with_networks(self.warehouse, self._table("score_requests"), networks)
 
     def score_routed(self) -> DataFrame:
-        """answer every request with the ONNX export, in a folder, of its own registry version"""
+        """answer every request with the ONNX file of its own registry version"""
         registry, requests = ModelRegistry(self.warehouse), self._table("score_requests")
-        networks = read_networks(self.spark, self.args.folder)
+        networks = self._networks("model_files")
         return score_by_registry(requests, registry.versions.read(), registry.runs.read(), networks)
 
+    def monitor(self) -> DataFrame:
+        """answer new requests by their versions, log and count them, and expire old records"""
+        job, now = MonitoringJob(self.warehouse, self._networks("model_files")), self.args.now
+        requests = self._table("score_requests")
+        return job.run(requests, now or datetime.now(UTC), self.args.days_to_keep)
+
+    def audit_models(self) -> DataFrame:
+        """load and probe the saved model of every registered version"""
+        return audit_models(self.warehouse, self._table("model_files"))
+
     def load_test_report(self) -> DataFrame:
         """summarise the load tests in the serving log"""
         return write_load_test_report(self.warehouse, self._table("serving_log"))
@@ -172,26 +214,37 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    source = {"nargs": "+", "default": [], "help": "CSV paths; the first that exists is read"}
+    def with_csv(subparser: argparse.ArgumentParser, required: bool = False) -> None:
+        paths = "CSV paths; the first that exists is read"
+        subparser.add_argument("--source", nargs="+", default=[], required=required, help=paths)
+        promise = "no value holds a line break, so that many tasks can share one file"
+        subparser.add_argument("--splittable", dest="line_breaks", action="store_false", help=promise)
+
     add(Commands.query).add_argument("name", choices=sorted(find_queries()), metavar="name")
     add(Commands.listing_job)
     add(Commands.cover_job)
+    add(Commands.cover_load)
     train = add(Commands.cover_train)
-    train.add_argument("--source", **source)
+    with_csv(train)
     train.add_argument("--test-share", type=float, default=0.2)
     train.add_argument("--seed", type=int, default=SEED)
     train.add_argument("--stage", choices=SERVABLE, default=PRODUCTION)
-    add(Commands.encounter_seed).add_argument("--source", required=True, **source)
+    with_csv(add(Commands.encounter_seed), required=True)
     add(Commands.readmission_job).add_argument("--batch-size", type=int, default=BATCH_SIZE)
-    add(Commands.penguin_refresh).add_argument("--source", **source)
+    with_csv(add(Commands.penguin_refresh))
     add(Commands.penguin_sweep)
     add(Commands.score).add_argument("service", choices=_SERVICES)
-    add(Commands.score_networks).add_argument("folder")
-    add(Commands.score_routed).add_argument("folder")
+    serve = add(Commands.serve)
+    serve.add_argument("occasion", help="a name for this run; repeating it logs nothing twice")
+    serve.add_argument("--model", default=PENGUIN_MODEL)
+    scorers = [add(x) for x in (Commands.score_networks, Commands.score_routed, Commands.monitor)]
+    for scorer in scorers:
+        scorer.add_argument("folder", nargs="?", help="ONNX files to use instead of the table's")
+    add(Commands.audit_models)
     add(Commands.load_test_report)
-    cleanup = add(Commands.cleanup)
-    cleanup.add_argument("--now", type=datetime.fromisoformat, help="UTC unless it names a zone")
-    cleanup.add_argument("--days-to-keep", type=int, default=DAYS_TO_KEEP)
+    for cleanup in (scorers[-1], add(Commands.cleanup)):
+        cleanup.add_argument("--now", type=datetime.fromisoformat, help="UTC unless it has a zone")
+        cleanup.add_argument("--days-to-keep", type=int, default=DAYS_TO_KEEP)
     add(Commands.delete_failed_runs)
     stream = add(Commands.stream)
     stream.add_argument("kind", choices=_STREAMS)

@@ -1,124 +1,197 @@
 """Scoring with models that were trained elsewhere and exported as ONNX files.
 
-The files are data: a table of ``model_path`` and ``content``. They are loaded inside the tasks that
-need them, so there can be thousands. A model takes one matrix of features, and its first
-floating-point output is taken as the scores.
+The files are data: a table of ``model_path``, ``content``, ``input_names`` and ``class_names``. They
+are loaded inside the tasks that need them, so there can be thousands. A request brings ``inputs``,
+a list of ``name`` and ``value``, from which each model picks its own; any other input is 0.
+
+Every request gets a ``status``. Only ``scored`` comes with ``scores``, and those are all finite.
+The other statuses come with a ``reason``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from driftmill.ml.stages import FEATURES
-from driftmill.operators.joins import fits_broadcast
-from driftmill.operators.lanes import apply_in_lanes, as_lists, as_matrix, ship_with_tasks
-from driftmill.session import collect_bounded
+from driftmill.operators.cleaning import dedup_by_key
+from driftmill.operators.joins import fits_broadcast, join_lookup
+from driftmill.operators.lanes import apply_in_lanes, as_lists, ship_with_tasks
+from driftmill.operators.ordering import with_row_id
 from driftmill.sources.files import Files
 
-SCORED, NO_FILE, LOAD_FAILED, SCORING_FAILED = "scored", "no_file", "load_failed", "scoring_failed"
-MAX_NETWORKS_PER_REQUEST = 1000
+SCORED, FAILED, NOT_LOADED, NO_FILE = "scored", "failed", "not_loaded", "no_file"
+INPUTS = "inputs"
 
-_RESULT = "request_id bigint, model_path string, status string, scores array<double>"
+_FILE = ("model_path", "content", "input_names", "class_names")
+_OUTCOME = "status string, reason string, scores array<double>, class_names array<string>"
 
 
 class _Network:
-    """One model inside a task. It answers every request, with a status if it has no scores."""
+    """One model inside a task. It is sound if it maps a matrix of its inputs to a row for each."""
+
+    def __init__(self, file: Mapping[str, Any] | None) -> None:
+        self.file = file or dict.fromkeys(_FILE)
+        self.status, self.reason = (SCORED, None) if file else (NO_FILE, "no file was saved")
+        if file:
+            try:
+                self._load()
+            except ImportError:
+                raise
+            except Exception as error:
+                self.status, self.reason = NOT_LOADED, " ".join(str(error).split())
 
-    def __init__(self, path: str, content: bytes | None) -> None:
+    def _load(self) -> None:
         import onnxruntime
 
-        self.path, self.session = path, None
-        self.failure = NO_FILE if content is None else None
+        if missing := [name for name in ("content", "input_names") if not self.file[name]]:
+            raise ValueError(f"the file has no {missing[0]}")
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads, options.log_severity_level = 1, 4
-        if content is not None:
-            try:
-                self.session = onnxruntime.InferenceSession(
-                    content, options, ["CPUExecutionProvider"]
-                )
-            except Exception:
-                self.failure = LOAD_FAILED
-
-    def _scores(self, features: np.ndarray) -> np.ndarray:
-        (entry,) = self.session.get_inputs()
-        precision = np.float64 if entry.type == "tensor(double)" else np.float32
-        outputs = self.session.run(None, {entry.name: features.astype(precision)})
-        scores = next(output for output in map(np.asarray, outputs) if output.dtype.kind == "f")
-        return scores.reshape(len(features), -1)
-
-    def answer(self, requests: pa.Table | pa.RecordBatch) -> pa.Table:
-        size, status = requests.num_rows, self.failure or SCORED
-        scores = pa.nulls(size, pa.list_(pa.float64()))
-        if size and status == SCORED:
-            try:
-                scores = as_lists(self._scores(as_matrix(requests[FEATURES])))
-            except Exception:
-                status = SCORING_FAILED
-        texts = (pa.repeat(pa.scalar(text, pa.string()), size) for text in (self.path, status))
-        names = ["request_id", "model_path", "status", "scores"]
-        return pa.table([requests["request_id"], *texts, scores], names)
-
-
-def read_networks(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``.onnx`` files below a folder; ``model_path`` is relative to it and has no extension."""
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.onnx", recursiveFileLookup=True
-    )
-    root = Files(spark).qualified(folder)
-    relative = F.substr("path", F.lit(len(root) + 2))
-    return reader.load(folder).select(
-        F.regexp_replace(relative, r"\.onnx$", "").alias("model_path"), "content"
-    )
+        content, providers = bytes(self.file["content"]), ["CPUExecutionProvider"]
+        self._session = onnxruntime.InferenceSession(content, options, providers)
+        if len(self._session.get_inputs()) != 1 or len(self._session.get_outputs()) != 1:
+            raise ValueError("the model does not have one input and one output")
+        self._width = self._run(np.ones((3, len(self.file["input_names"])))).shape[1]
+
+    def _run(self, inputs: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            given = {self._session.get_inputs()[0].name: inputs.astype(np.float32)}
+        outputs = np.asarray(self._session.run(None, given)[0], np.float64)
+        if outputs.ndim != 2 or len(outputs) != len(inputs) or not outputs.size:
+            raise ValueError("the output is not a matrix with a row per request")
+        return outputs
+
+    def _outputs(self, inputs: np.ndarray) -> np.ndarray:
+        """A batch that raises an error is halved, so that only the rows that cause it fail."""
+        try:
+            return self._run(inputs)
+        except Exception:
+            if len(inputs) <= 1:
+                return np.full((len(inputs), self._width), np.nan)
+            return np.vstack([self._outputs(half) for half in np.array_split(inputs, 2)])
+
+    def _matrix(self, inputs: pa.ListArray, default: float) -> np.ndarray:
+        names = pa.array(self.file["input_names"], pa.string()).dictionary_encode()
+        given, row = pc.list_flatten(inputs), pc.list_parent_indices(inputs)
+        unused = len(names.dictionary)
+        column = pc.index_in(pc.struct_field(given, "name"), names.dictionary).fill_null(unused)
+        matrix = np.full((len(inputs), unused + 2), default)
+        matrix[np.asarray(row), np.asarray(column)] = np.asarray(pc.struct_field(given, "value"))
+        return matrix[:, np.asarray(names.indices.fill_null(unused + 1))]
+
+    def answer(self, requests: pa.Table, default: float = 0.0) -> pa.Table:
+        """The requests with the columns of ``_OUTCOME`` in place of their inputs."""
+        size, inputs = requests.num_rows, requests[INPUTS].combine_chunks()
+        status, reason = (pa.scalar(text, pa.string()) for text in (self.status, self.reason))
+        scores, is_broken = pa.nulls(size, pa.list_(pa.float64())), np.zeros(size, bool)
+        if self.status == SCORED:
+            outputs = self._outputs(self._matrix(inputs, default))
+            is_broken = ~np.isfinite(outputs).all(axis=1)
+            scores = pc.if_else(is_broken, scores, as_lists(outputs))
+        outcome = {
+            "status": pc.if_else(is_broken, FAILED, status),
+            "reason": pc.if_else(is_broken, "an output is not finite", reason),
+            "scores": scores,
+            "class_names": pa.repeat(pa.scalar(self.file["class_names"], pa.list_(pa.utf8())), size),
+        }
+        kept = {name: requests[name] for name in requests.column_names if name != INPUTS}
+        return pa.table(kept | outcome)
+
+
+def _with_outcome(requests: DataFrame) -> StructType:
+    return StructType([*requests.drop(INPUTS).schema, *StructType.fromDDL(_OUTCOME)])
+
+
+def current_files(files: DataFrame) -> DataFrame:
+    """For each path the file that was saved last, which has overwritten the others."""
+    return dedup_by_key(files.select("file_id", *_FILE), ["model_path"], ["file_id"], "last")
+
+
+def read_networks(spark: SparkSession, folder: str, inputs: Sequence[str] = ()) -> DataFrame:
+    """All ``.onnx`` files below a folder; ``model_path`` is relative to it and has no extension.
+
+    A ``.json`` file of the same name may list ``input_names``, by default ``inputs``, and
+    ``class_names``.
+    """
+    relative = F.substr("path", F.lit(len(Files(spark).qualified(folder)) + 2))
 
+    def read(extension: str) -> DataFrame:
+        options = {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": True}
+        path = F.regexp_replace(relative, rf"\.{extension}$", "").alias("model_path")
+        return spark.read.load(folder, "binaryFile", **options).select(path, "content")
 
-def score_routed(requests: DataFrame, networks: DataFrame) -> DataFrame:
-    """Score each request's ``features`` with the network at its own ``model_path``.
+    lists = "input_names array<string>, class_names array<string>"
+    notes = read("json").select("model_path", F.from_json(F.expr("string(content)"), lists).alias("x"))
+    input_names = F.coalesce("x.input_names", F.lit(list(inputs))).alias("input_names")
+    described = read("onnx").join(notes, "model_path", "left")
+    return described.select("model_path", "content", input_names, "x.class_names")
 
-    Requests are shuffled to their model, and those of a busy model are shared among several tasks.
-    The result has ``request_id``, ``model_path``, ``status`` and ``scores``.
-    """
+
+def _score_by(requests: DataFrame, networks: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Shuffle requests to their model; those of a busy one are shared among several tasks."""
 
     def score(asked: pa.Table, files: pa.Table) -> pa.Table:
-        if not asked.num_rows:
-            return _Network("", None).answer(asked)
-        content = files["content"][0].as_py() if files.num_rows else None
-        return _Network(asked["model_path"][0].as_py(), content).answer(asked)
+        network = _Network(files.to_pylist()[0] if asked.num_rows and files.num_rows else None)
+        return network.answer(asked.drop_columns("_lane"))
 
-    narrow = requests.select("request_id", "model_path", FEATURES)
-    files = networks.select("model_path", "content")
-    return apply_in_lanes(
-        narrow, files, "model_path", "request_id", score, _RESULT, prune_shared=True
-    )
+    files, schema = networks.select(*dict.fromkeys([key, *_FILE])), _with_outcome(requests)
+    return apply_in_lanes(requests, files, key, spread_by, score, schema, prune_shared=True)
+
+
+def score_routed(requests: DataFrame, networks: DataFrame) -> DataFrame:
+    """Score each request with the network at its own ``model_path``, keeping its other columns."""
+    route = F.coalesce(F.concat(F.lit("="), "model_path"), F.lit(""))
+    sides = (rows.withColumn("_route", route) for rows in (requests, networks))
+    return _score_by(*sides, "_route", "request_id").drop("_route")
 
 
 def score_with_all(requests: DataFrame, networks: DataFrame) -> DataFrame:
-    """Score every request with every network; the result is that of ``score_routed``.
+    """Score every request with every network, whose ``model_path`` is added.
 
     Networks that fit in a broadcast go to the requests, which are then not shuffled.
     """
-    requests, networks = requests.select("request_id", FEATURES), networks.select(
-        "model_path", "content"
-    )
     if not fits_broadcast(networks):
-        paths = collect_bounded(networks.select("model_path"), MAX_NETWORKS_PER_REQUEST, "networks")
-        each_path = F.explode(F.lit([row.model_path for row in paths]))
-        return score_routed(requests.withColumn("model_path", each_path), networks)
-    shipped = requests.sparkSession.sparkContext.broadcast(
-        [(row.model_path, row.content) for row in networks.collect()]
-    )
+        numbered = with_row_id(networks, ["model_path"], "_network")
+        numbers = F.expr(f"explode(slice(sequence(0L, {numbered.count()}), 2, {2**31 - 2}))")
+        scored = _score_by(requests.withColumn("_network", numbers), numbered, "_network", "request_id")
+        paths = numbered.select("_network", "model_path")
+        return join_lookup(scored, paths, ["_network"], spread_by=["request_id"]).drop("_network")
+    shipped = requests.sparkSession.sparkContext.broadcast(networks.select(*_FILE).toArrow().to_pylist())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = [_Network(path, content) for path, content in shipped.value]
+        loaded = list(map(_Network, shipped.value))
         for batch in batches:
             for network in loaded:
-                yield from network.answer(batch).to_batches()
+                answers = network.answer(pa.table(batch))
+                path = pa.repeat(network.file["model_path"], batch.num_rows)
+                yield from answers.append_column("model_path", path).to_batches()
+
+    return requests.mapInArrow(score, _with_outcome(requests).add("model_path", "string"))
+
+
+def probe(networks: DataFrame, values: Mapping[str, float], default: float) -> DataFrame:
+    """Load each file and score one row, whose inputs are ``values`` by name or else ``default``.
+
+    The result has the ``model_path`` and the outcome.
+    """
+    inputs = [[{"name": name, "value": float(value)} for name, value in values.items()]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            answers = []
+            for file in batch.to_pylist():
+                asked = pa.table({"model_path": [file["model_path"]], INPUTS: inputs})
+                answers.append(_Network(file).answer(asked, default))
+            yield from pa.concat_tables(answers).combine_chunks().to_batches()
 
-    return requests.mapInArrow(score, _RESULT)
+    return networks.select(*_FILE).mapInArrow(run, _with_outcome(networks.select("model_path")))
 
 
 ship_with_tasks(__name__)

@@ -80,14 +80,17 @@ def servable_versions(versions: DataFrame) -> DataFrame:
     return resolve_versions(versions).join(numbers, "model_name")
 
 
-def route_requests(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def route_requests(
+    requests: DataFrame, versions: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``route``, ``model_version`` and ``run_id`` that must answer each request.
 
-    A pinned version is taken whatever its stage, and never falls back to another.
+    A pinned version is taken whatever its stage, and never falls back to another. ``carry`` names
+    further columns of the versions to add.
     """
-    versions = versions.select("model_name", "stage", "run_id", *VERSION_ORDER)
+    versions = versions.select("model_name", "stage", "run_id", *VERSION_ORDER, *carry)
     numbered = dedup_by_key(versions, ["model_name", "model_version"], ["version_id"], "last")
-    answer = ("model_name", "model_version", "run_id")
+    answer = ("model_name", "model_version", "run_id", *carry)
     targets = numbered.selectExpr(*answer, "array(model_version) _pin", "'pinned' route").union(
         resolve_versions(versions).selectExpr(*answer, "array() _pin", "lower(stage) route")
     )

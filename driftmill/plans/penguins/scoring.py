@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmill.functions.scores import decode_scores, is_decodable
+from driftmill.functions.scores import decode_scores
 from driftmill.functions.text import map_values
 from driftmill.ml.bundle import spread_for_scoring
 from driftmill.ml.features import align_features
-from driftmill.ml.networks import read_networks, score_with_all
+from driftmill.ml.networks import INPUTS, NOT_LOADED, current_files, probe, score_with_all
 from driftmill.ml.scoring import load_models, score_many
-from driftmill.operators.validation import Field, validate_bodies
+from driftmill.operators.validation import validate_bodies
 from driftmill.plans.penguins.cleaning import labelled
 from driftmill.plans.penguins.refresh import RefreshJob
-from driftmill.plans.serving.requests import REQUEST_FIELDS, service_requests, sort_requests
+from driftmill.plans.registry.audit import PROBE_VALUES
+from driftmill.plans.serving.requests import (
+    PENGUIN_CODES,
+    PENGUIN_DETAILS,
+    REQUEST_FIELDS,
+    service_requests,
+    sort_requests,
+    with_model_inputs,
+    with_penguin_defaults,
+)
 from driftmill.schemas import MEASUREMENTS
+from driftmill.session import in_parallel, materialize
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import Warehouse
 
-# What a request means when it leaves a field out.
-DEFAULTS = {"year": 2008, "island": "Brevoke", "sex": "male"}
 # The inputs of a model that takes indicator columns; requests cannot supply the last.
 INDICATOR_INPUTS = (
     *MEASUREMENTS,
@@ -32,34 +38,20 @@ INDICATOR_INPUTS = (
     "sex_male",
     "nest_count",
 )
-# The codes that networks take for island and sex; any other value is 0.
-ISLAND_CODES = {"Kelmarsk": 1, "Tolvane": 2}
-SEX_CODES = {"female": 1}
-# The species in the order of a network's outputs.
-NETWORK_CLASSES = ("Ashcap", "Duskbill", "Rimecrest")
-
-_OPTIONAL_FIELDS = (
-    Field("year", "whole", required=False),
-    Field("island", required=False),
-    Field("sex", required=False),
-)
-_NETWORK_ANSWERS = (
-    "request_id bigint, model string, predicted_label string, confidence double, "
-    "labels array<string>, probabilities array<double>"
-)
+# The inputs of a model that takes codes, as a network does unless it says otherwise.
+ORDINAL_INPUTS = (*MEASUREMENTS, "year", "island_code", "sex_code")
 
 
 def aligned_requests(requests: DataFrame) -> DataFrame:
     """The valid penguin requests as indicator ``features`` and as ``ordinal_features``."""
-    fields = [*REQUEST_FIELDS["penguin"], *_OPTIONAL_FIELDS]
+    fields = [*REQUEST_FIELDS["penguin"], *PENGUIN_DETAILS]
     checked = validate_bodies(service_requests(requests, "penguin"), fields)
-    valid = checked.where("accepted").select("request_id", *MEASUREMENTS, *DEFAULTS)
-    filled = valid.fillna(DEFAULTS)
-    codes = map_values("island", ISLAND_CODES, 0), map_values("sex", SEX_CODES, 0, ignore_case=True)
-    return filled.select(
+    codes = {f"{name}_code": map_values(name, own, 0) for name, own in PENGUIN_CODES.items()}
+    birds = with_penguin_defaults(checked.where("accepted")).withColumns(codes)
+    return birds.select(
         "request_id",
-        align_features(filled, INDICATOR_INPUTS, ignore_case=["sex"]).alias("features"),
-        F.array(*MEASUREMENTS, "year", *codes).alias("ordinal_features"),
+        align_features(birds, INDICATOR_INPUTS).alias("features"),
+        align_features(birds, ORDINAL_INPUTS).alias("ordinal_features"),
     )
 
 
@@ -86,20 +78,44 @@ def penguin_multi_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame
     return score_with_saved_models(warehouse, read_table(spark, data_dir, "score_requests"))
 
 
-def score_with_networks(
-    warehouse: Warehouse, requests: DataFrame, folder: str, classes: Sequence[str] = NETWORK_CLASSES
-) -> DataFrame:
-    """Answer each valid penguin request with every ONNX network in a folder, and store the answers.
+def score_with_networks(warehouse: Warehouse, requests: DataFrame, networks: DataFrame) -> DataFrame:
+    """One row for each valid penguin request and each network that loads.
 
-    A network that does not load or run is skipped. It is an error if that happens to all of them.
+    ``status`` is scored, or failed where a network has no finite answer to that request. Invalid
+    requests go to ``penguin_network_rejects``, and networks that do not load to
+    ``penguin_networks_skipped``. It is an error if none loads.
     """
-    asked = aligned_requests(requests).selectExpr("request_id", "ordinal_features AS features")
-    scored = score_with_all(asked, read_networks(warehouse.spark, folder))
-    decoded = scored.where(is_decodable("scores")).withColumns(
-        {"model": F.col("model_path"), **decode_scores("scores", F.lit(list(classes)))}
+    skipped = warehouse.table("penguin_networks_skipped", "model_path string, reason string")
+    rejects = warehouse.table(
+        "penguin_network_rejects", "request_id bigint, violations array<string>, body string"
     )
-    answers = warehouse.table("penguin_network_answers", _NETWORK_ANSWERS)
-    answers.replace(decoded)
-    if answers.read().isEmpty() and not asked.isEmpty():
-        raise RuntimeError(f"no network in {folder} could score the requests")
-    return answers.read().withColumnRenamed("predicted_label", "prediction")
+
+    def sound_networks() -> DataFrame:
+        files = materialize(networks)
+        skipped.replace(probe(files, PROBE_VALUES, 1.0).where(F.col("status") == NOT_LOADED))
+        return materialize(files.join(skipped.read(), "model_path", "left_anti"))
+
+    def valid_requests() -> DataFrame:
+        asked = service_requests(requests, "penguin", carry=["service"])
+        checked = materialize(with_model_inputs(asked, ["penguin"]))
+        rejects.replace(checked.where(F.isnull(INPUTS)))
+        return checked.where(F.isnotnull(INPUTS)).select("request_id", INPUTS)
+
+    sound, valid = in_parallel(warehouse.spark, [sound_networks, valid_requests])
+    if sound.isEmpty():
+        raise RuntimeError("no network could be loaded")
+    decoded = decode_scores("scores", "class_names")
+    return score_with_all(valid, sound).select(
+        "request_id",
+        F.col("model_path").alias("model"),
+        "status",
+        decoded["predicted_label"].alias("prediction"),
+        *(decoded[name].alias(name) for name in ("confidence", "labels", "probabilities")),
+    )
+
+
+def penguin_neural_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid penguin request answered by each externally trained network that loads."""
+    networks = current_files(read_table(spark, data_dir, "network_files"))
+    requests = read_table(spark, data_dir, "score_requests")
+    return score_with_networks(Warehouse.scratch(spark), requests, networks)

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftmill.functions.text import map_values
+from driftmill.ml.networks import INPUTS
 from driftmill.operators.validation import Field, validate_bodies
 from driftmill.schemas import COVER_FEATURES, MEASUREMENTS, STAY_NUMBERS
 from driftmill.session import in_parallel, materialize
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import Warehouse
 
+# The statuses of requests that never reach a model.
+INVALID, NOT_FOUND = "invalid", "not_found"
+
 # Inclusive bounds of request fields: degrees, shade levels, days in hospital and counts.
 _BOUNDS = {
     "aspect": (0, 360),
@@ -44,21 +51,74 @@ REQUEST_FIELDS = {
     ],
     "penguin": [Field(name, "number") for name in MEASUREMENTS],
 }
+# What a penguin request may say besides, and what it means if it does not.
+PENGUIN_DETAILS = (
+    Field("year", "whole", required=False),
+    Field("island", required=False),
+    Field("sex", required=False),
+)
+PENGUIN_DEFAULTS = {"year": 2008, "island": "Brevoke", "sex": "male"}
+# The codes that networks take for island and sex; any other value is 0.
+PENGUIN_CODES = {"island": {"Kelmarsk": 1, "Tolvane": 2}, "sex": {"female": 1}}
+# The text fields that models take as indicators.
+_CATEGORIES = ("status", "city", "state", "zip_code", "island", "sex")
+
+
+def service_requests(requests: DataFrame, service: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The ``request_id``, ``body`` and ``carry`` columns of one service's requests, each once."""
+    own = requests.where(F.col("service") == service)
+    return own.select("request_id", *carry, "body").distinct()
+
+
+def with_penguin_defaults(requests: DataFrame) -> DataFrame:
+    """Validated requests with the optional fields of a bird filled in, and its sex in lower case."""
+    return requests.fillna(PENGUIN_DEFAULTS).withColumn("sex", F.lower("sex"))
 
 
-def service_requests(requests: DataFrame, service: str) -> DataFrame:
-    """The ``request_id`` and ``body`` of one service's requests, each once."""
-    return requests.where(F.col("service") == service).select("request_id", "body").distinct()
+def _model_inputs(fields: Sequence[Field]) -> Column:
+    """Each number under its field's name, a 1 under ``<field>_<category>``, and any codes."""
+    named = [(F.lit(x.name), F.col(x.name)) for x in fields if x.kind in ("number", "whole")]
+    for name in (field.name for field in fields if field.name in _CATEGORIES):
+        named.append((F.concat(F.lit(f"{name}_"), name), F.lit(1)))
+        if name in PENGUIN_CODES:
+            named.append((F.lit(f"{name}_code"), map_values(name, PENGUIN_CODES[name], 0)))
+    return F.array(*(F.struct(n.alias("name"), x.cast("double").alias("value")) for n, x in named))
+
+
+def with_model_inputs(requests: DataFrame, known: Collection[str] = REQUEST_FIELDS) -> DataFrame:
+    """Validate requests of the ``known`` services in one pass; add ``violations`` and ``inputs``.
+
+    A valid request loses its ``body``; an invalid one keeps it and has no inputs.
+    """
+    optional = {"penguin": PENGUIN_DETAILS}
+    services = {name: [*REQUEST_FIELDS[name], *optional.get(name, ())] for name in known}
+    rules = [replace(x, only_if=f"service = '{name}'") for name in services for x in services[name]]
+    checked = with_penguin_defaults(validate_bodies(requests, rules))
+    service = F.col("service")
+    inputs = (F.when(service == name, _model_inputs(fields)) for name, fields in services.items())
+    is_known = service.isin(*services)
+    return checked.select(
+        *requests.drop("body").columns,
+        F.when(is_known, F.col("violations")).otherwise(F.lit(["service:value"])).alias("violations"),
+        F.when(~(is_known & F.col("accepted")), F.col("body")).alias("body"),
+        F.when(F.col("accepted"), F.coalesce(*inputs)).alias(INPUTS),
+    )
 
 
 def sort_requests(
-    warehouse: Warehouse, requests: DataFrame, service: str
+    warehouse: Warehouse,
+    requests: DataFrame,
+    service: str,
+    further: Sequence[Field] = (),
+    carry: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Validate one service's requests, store the accepted and the rejected apart, and return both.
 
     Accepted requests are stored with their typed fields, rejected ones with body and violations.
+    ``further`` fields are checked too, and both kinds keep the columns in ``carry``.
     """
-    validated = validate_bodies(service_requests(requests, service), REQUEST_FIELDS[service])
+    fields = [*REQUEST_FIELDS[service], *further]
+    validated = validate_bodies(service_requests(requests, service, carry), fields)
     checked = materialize(validated.withColumn("body", F.expr("if(accepted, NULL, body)")))
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -67,7 +127,7 @@ def sort_requests(
         return table.read()
 
     accepted = checked.where("accepted").drop("body")
-    rejected = checked.where("NOT accepted").select("request_id", "accepted", "violations", "body")
+    rejected = checked.where("NOT accepted").drop(*(field.name for field in fields))
     writes = [partial(store, "accepted", accepted), partial(store, "rejected", rejected)]
     return tuple(in_parallel(warehouse.spark, writes))
 

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmill.functions.columns import first_that_applies
-from driftmill.functions.scores import decode_scores, is_decodable
-from driftmill.ml.networks import NO_FILE, score_routed
-from driftmill.ml.stages import FEATURES
+from driftmill.functions.scores import decode_scores
+from driftmill.ml.networks import INPUTS, current_files, score_routed
 from driftmill.operators.joins import join_lookup
-from driftmill.operators.validation import validate_bodies
 from driftmill.operators.versions import route_requests
-from driftmill.plans.serving.requests import REQUEST_FIELDS
-from driftmill.session import materialize
+from driftmill.plans.serving.requests import INVALID, NOT_FOUND, with_model_inputs
 from driftmill.sources.tables import read_table
 
 # The services whose models return a value rather than class scores.
@@ -30,49 +25,48 @@ def request_version_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("request_id", "model_name", "route", "model_version", "run_id")
 
 
-def _with_features(requests: DataFrame) -> DataFrame:
-    """Swap ``body`` for ``features``: the service's numeric fields, or null if it is invalid."""
-    kept = [name for name in requests.columns if name != "body"]
-    parts = [requests.where(~F.col("service").isin(*REQUEST_FIELDS)).select(*kept, F.lit(None))]
-    for service, fields in REQUEST_FIELDS.items():
-        checked = validate_bodies(requests.where(F.col("service") == service), fields)
-        numbers = F.array(*(field.name for field in fields if field.kind in ("number", "whole")))
-        parts.append(checked.select(*kept, F.when(F.col("accepted"), numbers)))
-    return reduce(DataFrame.union, parts).toDF(*kept, FEATURES)
-
-
 def score_by_registry(
     requests: DataFrame, versions: DataFrame, runs: DataFrame, networks: DataFrame
 ) -> DataFrame:
-    """Answer each distinct request with the ONNX export of its own routed version.
+    """Answer each distinct request with the saved network of its own routed version.
 
-    ``networks`` holds the ``content`` at each run's ``model_path``. A request that cannot be
-    answered stays in the result with a ``status`` that says why, and never fails the others.
+    ``networks`` holds one file per ``model_path`` of the runs. A request that cannot be answered
+    never fails the others. Its ``status`` is the first that applies of invalid (with its ``body``
+    and ``violations``), not_found, no_file, not_loaded and failed. Only a scored request has a
+    ``predicted_value``, or a ``prediction`` and its ``confidence``. A class without a name, such as
+    either class of a model with one output, goes by its number.
     """
-    asked = _with_features(requests.drop("received_at").distinct())
+    asked = with_model_inputs(requests.dropDuplicates(["request_id"]))
     paths = runs.select("run_id", "model_path")
-    routed = join_lookup(route_requests(asked, versions), paths, ["run_id"], "left", ["request_id"])
-    refusal = {
-        "not_found": F.isnull("model_version"),
-        "invalid_request": F.isnull(FEATURES),
-        NO_FILE: F.isnull("model_path"),
-    }
-    routed = materialize(routed.withColumn("refusal", first_that_applies(refusal)))
-    answers = routed.drop("model_path").join(
-        score_routed(routed.where("refusal IS NULL"), networks), "request_id", "left"
-    )
+    saved = join_lookup(versions, paths, ["run_id"], "left", ["version_id"])
+    routed = route_requests(asked, saved, carry=["model_path"])
+    path = F.when(F.isnotnull(INPUTS), F.col("model_path"))
+    answers = score_routed(routed.withColumn("model_path", path), networks)
+
+    refusal = {INVALID: F.size("violations") > 0, NOT_FOUND: F.col("route") == NOT_FOUND}
     is_value = F.col("service").isin(*REGRESSION_SERVICES)
-    class_scores = F.when(~is_value & is_decodable("scores"), F.col("scores"))
-    decoded = decode_scores("class_scores", F.lit(None).cast("array<string>"))
-    return answers.withColumn("class_scores", class_scores).select(
+    decoded = decode_scores("class_scores", "class_names")
+    number = decoded["predicted_class"].cast("string")
+    prediction = F.when(F.size("scores") == 1, number).otherwise(decoded["predicted_label"])
+    return answers.withColumn("class_scores", F.when(~is_value, F.col("scores"))).select(
         "request_id",
         "service",
+        "received_at",
         "model_name",
         "route",
         "model_version",
         "run_id",
-        F.coalesce("refusal", "status").alias("status"),
+        F.coalesce(first_that_applies(refusal), "status").alias("status"),
         F.when(is_value, F.get("scores", 0)).alias("predicted_value"),
-        decoded["predicted_class"].alias("predicted_class"),
+        prediction.alias("prediction"),
         decoded["confidence"].alias("confidence"),
+        "violations",
+        "body",
     )
+
+
+def registry_routed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request answered by the saved network of its own version, or the reason why not."""
+    names = ("score_requests", "model_versions", "model_runs", "model_files")
+    *tables, files = (read_table(spark, data_dir, name) for name in names)
+    return score_by_registry(*tables, current_files(files)).drop("received_at", "body")

@@ -117,6 +117,10 @@ SERVING_LOG = (
     "confidence double, duration_s double, error_type string, logged_at timestamp, "
     "load_test_id bigint, scenario string"
 )
+MODEL_FILES = (
+    "file_id bigint, model_path string, content binary, input_names array<string>, "
+    "class_names array<string>, saved_at timestamp"
+)
 
 SOURCE_TABLES = {
     "listing_raw": LISTING_RAW,
@@ -131,4 +135,6 @@ SOURCE_TABLES = {
     "holdout_scores": HOLDOUT_SCORES,
     "score_requests": SCORE_REQUESTS,
     "serving_log": SERVING_LOG,
+    "model_files": MODEL_FILES,
+    "network_files": MODEL_FILES,
 }

@@ -291,6 +291,12 @@ class AwkwardTables:
             for key in self.ids(900)
         ]
 
+    def model_files(self) -> list[dict]:
+        contents = (None, b"", b"made up to be unreadable")
+        return [{"file_id": n, "model_path": "", "content": x} for n, x in enumerate(contents)]
+
+    network_files = model_files
+
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all source tables into a folder; those that are not given are empty."""

@@ -1,20 +1,35 @@
 """Scoring with ONNX files."""
 
 import json
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
 
-from driftmill.ml.networks import read_networks
+from driftmill.ml.networks import current_files, read_networks
 from driftmill.operators import lanes
-from driftmill.plans.penguins.scoring import score_with_networks
-from driftmill.plans.serving.routing import score_by_registry
-from driftmill.schemas import MEASUREMENTS, MODEL_RUNS, MODEL_VERSIONS, SCORE_REQUESTS
-from tests.support import AT_SCALE, frame, settings, tuples
+from driftmill.plans import duckdb_statements
+from driftmill.plans.penguins.scoring import ORDINAL_INPUTS, score_with_networks
+from driftmill.plans.registry.audit import audit_models
+from driftmill.plans.serving.logging_job import MonitoringJob
+from driftmill.plans.serving.routing import registry_routed_scoring, score_by_registry
+from driftmill.schemas import (
+    MEASUREMENTS,
+    MODEL_FILES,
+    MODEL_RUNS,
+    MODEL_VERSIONS,
+    SCORE_REQUESTS,
+    SERVING_LOG,
+)
+from driftmill.sources.warehouse import Warehouse
+from tests.small_inputs import run_with_interruptions
+from tests.support import AT_SCALE, assert_same_table, frame, run_sql, sample_dir, settings, tuples
 
-pytest.importorskip("onnxruntime")
+onnxruntime = pytest.importorskip("onnxruntime")
 
 BIRD = json.dumps({**dict(zip(MEASUREMENTS, (1, 2, 4, 3))), "island": "Tolvane"})
+# Valid, but beyond the range of the 32-bit numbers that networks take.
+HUGE_BIRD = json.dumps(dict.fromkeys(MEASUREMENTS, 1e39))
 
 
 def linear_network(weights):
@@ -35,57 +50,134 @@ def linear_network(weights):
 
 
 @pytest.mark.parametrize("session_settings", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
-def test_every_network_that_works_answers_every_valid_request(
+def test_every_network_that_loads_has_a_row_for_every_valid_request(
     spark, warehouse, tmp_path, session_settings
 ):
     folder = tmp_path / "the networks"
     folder.mkdir()
     (folder / "corrupt.onnx").write_bytes(b"made up to be unreadable")
     (folder / "narrow.onnx").write_bytes(linear_network(np.eye(2)))
-    asked = [
-        {"request_id": n, "service": "penguin", "body": b}
-        for n, b in [(1, BIRD), (1, BIRD), (2, "{}")]
-    ]
-    requests = frame(spark, SCORE_REQUESTS, asked)
+    bodies = [(1, BIRD), (1, BIRD), (2, "{}"), (3, HUGE_BIRD)]
+    asked = [{"request_id": n, "service": "penguin", "body": body} for n, body in bodies]
+
+    def score():
+        networks = read_networks(spark, str(folder), ORDINAL_INPUTS)
+        return score_with_networks(warehouse, frame(spark, SCORE_REQUESTS, asked), networks)
+
     with settings(spark, session_settings):
         with pytest.raises(RuntimeError, match="no network"):
-            score_with_networks(warehouse, requests, str(folder))
-        (folder / "sizes.onnx").write_bytes(linear_network(np.eye(7)[:, :3] / 8))
+            score()
         (folder / "island.onnx").write_bytes(linear_network(np.eye(7)[:, [5]] / 8))
-        answers = score_with_networks(warehouse, requests, str(folder))
-    assert tuples(answers, "request_id", "model", "prediction", "probabilities") == [
-        (1, "island", "Negative", [0.75, 0.25]),
-        (1, "sizes", "Rimecrest", [0.125, 0.25, 0.5]),
+        (folder / "sizes.onnx").write_bytes(linear_network(np.eye(3) / 8))
+        names = {"input_names": MEASUREMENTS[2::-1], "class_names": ["c", "b", "a"]}
+        (folder / "sizes.json").write_text(json.dumps(names))
+        assert tuples(score(), "request_id", "model", "status", "prediction", "probabilities") == [
+            (1, "island", "scored", "Negative", [0.75, 0.25]),
+            (1, "sizes", "scored", "c", [0.5, 0.25, 0.125]),
+            (3, "island", "failed", None, None),
+            (3, "sizes", "failed", None, None),
+        ]
+    skipped = warehouse.table("penguin_networks_skipped", "model_path string, reason string")
+    assert tuples(skipped.read().where("reason > ''"), "model_path") == [("corrupt",), ("narrow",)]
+    assert tuples(warehouse.table("penguin_network_rejects", "request_id long").read()) == [(2,)]
+
+
+@pytest.fixture
+def saved(spark):
+    """The versions, runs and files of a model. Version 6 has lost its run, and 4 its file."""
+    house_inputs = ["city_Town", "city_town", None, "house_size", "zip_code_601", "unknown"]
+    files = [
+        (0, "1", b"made up, and overwritten later", MEASUREMENTS),
+        (1, "1", linear_network(np.eye(4)), MEASUREMENTS, list("abcd")),
+        (2, "2", linear_network(-np.eye(4)), MEASUREMENTS),
+        (3, "3", b"made up to be unreadable", MEASUREMENTS),
+        (5, "5", linear_network(np.array([[1], [2], [4], [8], [16], [32]])), house_inputs),
+        (7, "7", linear_network(np.full((4, 2), np.nan)), MEASUREMENTS),
     ]
+    stages = dict.fromkeys(range(1, 8), "None") | {1: "Production", 2: "Staging"}
+    return (
+        frame(spark, MODEL_VERSIONS, [(n, "m", n, f"r{n}", stage) for n, stage in stages.items()]),
+        frame(spark, MODEL_RUNS, [{"run_id": f"r{n}", "model_path": n} for n in "123457"]),
+        frame(spark, MODEL_FILES, files),
+    )
 
 
-def test_each_request_is_scored_by_its_own_version(spark, tmp_path, at_scale, monkeypatch):
+def test_each_request_is_scored_by_its_own_version(spark, saved, at_scale, monkeypatch):
     monkeypatch.setattr(lanes, "LANE_ROWS", 5)
-    (tmp_path / "models").mkdir()
-    files = {
-        1: linear_network(np.eye(4)),
-        2: linear_network(-np.eye(4)),
-        3: b"made up to be unreadable",
-    }
-    for number, content in files.items():
-        (tmp_path / "models" / f"{number}.onnx").write_bytes(content)
-    stages = {1: "Production", 2: "Staging", 3: "None", 4: "None"}
-    versions = frame(
-        spark, MODEL_VERSIONS, [(n, "m", n, f"r{n}", stage) for n, stage in stages.items()]
-    )
-    runs = frame(
-        spark, MODEL_RUNS, [{"run_id": f"r{n}", "model_path": f"models/{n}"} for n in stages]
-    )
+    house = {"bed": 1, "bath": 1, "acre_lot": 1, "house_size": "100", "zip_code": 601}
+    house = json.dumps(house | dict.fromkeys(("status", "city", "state"), "Town"))
     cases = [
-        *[(None, BIRD, "scored", 2)] * 30,
-        (2, BIRD, "scored", 0),
-        (3, BIRD, "load_failed", None),
-        (4, BIRD, "no_file", None),
-        (5, BIRD, "not_found", None),
-        (None, "[]", "invalid_request", None),
+        *[("penguin", None, BIRD, "scored", "c", None)] * 30,
+        ("penguin", 2, BIRD, "scored", "0", None),
+        ("listing", 5, house, "scored", None, 817),
+        ("penguin", None, HUGE_BIRD, "failed", None, None),
+        ("penguin", 3, BIRD, "not_loaded", None, None),
+        ("penguin", 4, BIRD, "no_file", None, None),
+        ("penguin", 6, BIRD, "no_file", None, None),
+        ("penguin", 9, BIRD, "not_found", None, None),
+        ("penguin", None, "[]", "invalid", None, None),
+        ("listing", 9, BIRD, "invalid", None, None),
+        ("other", None, BIRD, "invalid", None, None),
     ]
-    asked = [(n, "penguin", "m", pin, None, body) for n, (pin, body, *_) in enumerate(cases)]
-    networks = read_networks(spark, str(tmp_path))
-    answers = score_by_registry(frame(spark, SCORE_REQUESTS, asked * 2), versions, runs, networks)
-    expected = [(n, status, winner) for n, (*_, status, winner) in enumerate(cases)]
-    assert tuples(answers, "request_id", "status", "predicted_class") == expected
+    asked = [(n, service, "m", pin, None, body) for n, (service, pin, body, *_) in enumerate(cases)]
+    versions, runs, files = saved
+    requests = frame(spark, SCORE_REQUESTS, asked * 2)
+    answers = score_by_registry(requests, versions, runs, current_files(files))
+    expected = [(n, *case[3:]) for n, case in enumerate(cases)]
+    assert tuples(answers, "request_id", "status", "prediction", "predicted_value") == expected
+
+
+def test_the_sample_requests_are_routed_as_in_sql_and_scored_as_by_their_own_files(spark):
+    data_dir = sample_dir("sf0.01")
+    answers = registry_routed_scoring(spark, data_dir).toArrow()
+    routing = run_sql(data_dir, duckdb_statements()["request_version_routing"])
+    assert_same_table(answers.select(routing.column_names), routing)
+
+    files = """SELECT run_id, arg_max(content, file_id) AS content, arg_max(input_names, file_id) AS inputs
+        FROM model_runs JOIN model_files USING (model_path) GROUP BY run_id"""
+    prices = answers.to_pandas().query("service == 'listing' and status == 'scored'")
+    for statement in (files, "SELECT DISTINCT request_id, body FROM score_requests"):
+        prices = prices.merge(run_sql(data_dir, statement).to_pandas())
+    assert prices["run_id"].nunique() > 10
+    for row in prices.itertuples():
+        house = json.loads(row.body)
+        values = house | {f"{field}_{value}": 1 for field, value in house.items()}
+        session = onnxruntime.InferenceSession(bytes(row.content))
+        inputs = np.array([[values.get(name, 0) for name in row.inputs]], np.float32)
+        (price,) = session.run(None, {session.get_inputs()[0].name: inputs})[0].ravel()
+        assert row.predicted_value == pytest.approx(price, rel=1e-4)
+
+
+def test_the_audit_tells_missing_from_broken_models(spark, warehouse, saved):
+    versions, runs, files = saved
+    continued = Warehouse(spark, warehouse.root, {"model_versions": versions, "model_runs": runs})
+    report = audit_models(continued, files)
+    assert tuples(report, "version_id", "serving", "file_id", "status", "probe_outputs") == [
+        (1, True, 1, "ok", pytest.approx([44.5, 17.1, 200, 4200])),
+        (2, False, 2, "ok", pytest.approx([-44.5, -17.1, -200, -4200])),
+        (3, False, 3, "not_loaded", None),
+        (4, False, None, "no_file", None),
+        (5, False, 5, "ok", [63]),
+        (6, False, None, "no_run", None),
+        (7, False, 7, "failed", None),
+    ]
+    assert tuples(report.where("reason > ''"), "version_id") == [(3,), (7,)]
+
+
+def test_every_request_is_logged_once_across_stops_and_cleanups(spark, warehouse, saved):
+    versions, runs, files = saved
+    old, now = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC)
+    earlier = frame(spark, SERVING_LOG, [{"log_id": 40, "model_name": "m", "error_type": "timeout"}])
+    opening = {"model_versions": versions, "model_runs": runs, "serving_log": earlier}
+    job = MonitoringJob(Warehouse(spark, warehouse.root, opening), current_files(files))
+    cases = [("m", None, old, BIRD), ("m", 3, now, BIRD), ("m", 7, now, BIRD), ("m", 1, now, "{")]
+    cases += [(None, None, now, BIRD), ("m", None, now, BIRD)]
+    requests = frame(spark, SCORE_REQUESTS, [(n, "penguin", *x) for n, x in enumerate(cases)] * 2)
+
+    first = run_with_interruptions(warehouse, lambda: job.run(requests.where("request_id < 5"), now))
+    errors = [("model_not_loaded", 1), ("prediction_error", 1), ("timeout", 1)]
+    assert tuples(first, "label", "total") == [("c", 1), *errors]
+    assert tuples(job.log.read(), "log_id") == [(40,), (42,), (43,)]
+    assert tuples(job.run(requests, now), "label", "total") == [("c", 1), *errors]
+    assert tuples(job.log.read(), "log_id") == [(40,), (42,), (43,), (44,)]
+    assert tuples(job.invalid.read()) == [(3, "penguin", ["body:malformed"], "{")]

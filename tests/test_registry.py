@@ -1,10 +1,19 @@
 """Recording, registering, promoting and loading models."""
 
+import json
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
-from driftmill.ml.bundle import Bundle
+from driftmill.ml.boosting import BoostedClassifier
+from driftmill.ml.bundle import Bundle, TrainingSet
+from driftmill.ml.features import Indicators, Numbers
 from driftmill.ml.labels import OnlyClass
 from driftmill.ml.registry import ModelRegistry, Run
+from driftmill.plans.penguins.serving import score_with_production_models, serve_registered_model
+from driftmill.plans.serving.log import serving_log
+from driftmill.schemas import MEASUREMENTS, SCORE_REQUESTS
 from tests.support import frame, tuples
 
 
@@ -68,3 +77,64 @@ def test_bulk_registration_and_promotion_can_be_repeated(registry):
     for _ in range(2):
         registry.promote_best("accuracy")
         assert stages(registry) == {"a": "Archived", "b": "Production"}
+
+
+def bird_requests(spark, *cases):
+    """A request for each pinned version and further fields."""
+    bodies = ((pin, json.dumps(dict.fromkeys(MEASUREMENTS, 1) | fields)) for pin, fields in cases)
+    rows = [(n, "penguin", "ignored", pin, None, body) for n, (pin, body) in enumerate(bodies)]
+    return frame(spark, SCORE_REQUESTS, rows * 2)
+
+
+def test_requests_get_their_own_versions_answers_and_staging_covers_an_outage(spark, registry):
+    birds = spark.range(40).selectExpr("id", "id AS body_mass_g", "string(id div 20) AS species")
+    training, own_answers = TrainingSet.arrange(birds, "id"), {}
+    for rounds, stage in enumerate(["Staging", "Production", "Archived"], 1):
+        model = Bundle.fit(training, [Numbers(["body_mass_g"]), BoostedClassifier("species", rounds)])
+        registry.publish(Run(stage, "m", "test", model), stage)
+        answer = model.predict(birds.where("id = 1")).first()
+        own_answers[rounds] = (rounds, "scored", answer.prediction, max(answer.probabilities))
+    requests = bird_requests(spark, (None, {}), (2, {}), (3, {}), (9, {}), (None, {"year": 0.5}))
+
+    def serve(occasion):
+        answers = serve_registered_model(registry.warehouse, requests, "m", occasion)
+        return [answer[1:] for answer in tuples(answers)]
+
+    unchanged = [("pinned", *own_answers[3]), ("pinned", None, "not_found", None, None)]
+    assert serve("normal") == [
+        ("production", *own_answers[2]),
+        ("pinned", *own_answers[2]),
+        *unchanged,
+        ("production", 2, "invalid", None, None),
+    ]
+    Path(urlsplit(registry.find_run("Production").model_path).path, "bundle.json").write_text("")
+    for _ in range(2):
+        assert serve("outage") == [
+            ("staging", *own_answers[1]),
+            ("pinned", 2, "not_loaded", None, None),
+            *unchanged,
+            ("staging", 1, "invalid", None, None),
+        ]
+    assert set(tuples(registry.load_failures.read(), "model_version")) == {(2,)}
+    log = tuples(serving_log(registry.warehouse).read(), "log_id", "error_type")
+    assert log == [(n, "model_not_loaded" if n in (4, 6, 8) else None) for n in range(1, 9)]
+
+
+def test_every_production_model_answers_on_its_own_features(spark, registry):
+    requests = bird_requests(spark, (7, {"sex": "FEMALE"}), (None, {}), (None, {"year": "x"}))
+    registry.register("lost", "no such run", "Production")
+    registry.publish(run("trial"), "Staging")
+    with pytest.raises(RuntimeError, match="no Production model"):
+        score_with_production_models(registry.warehouse, requests)
+
+    birds = spark.range(40).selectExpr("id", "if(id < 20, 'female', 'male') sex", "sex AS species")
+    stages = [Indicators(["sex"]), BoostedClassifier("species", 3)]
+    registry.publish(Run("own", "sexes", "test", Bundle.fit(TrainingSet.arrange(birds, "id"), stages)))
+    registry.publish(run("constant"))
+    answers = score_with_production_models(registry.warehouse, requests)
+    assert tuples(answers, "model_name", "model_version", "request_id", "prediction") == [
+        ("m", 2, 0, "constant"),
+        ("m", 2, 1, "constant"),
+        ("sexes", 1, 0, "female"),
+        ("sexes", 1, 1, "male"),
+    ]
