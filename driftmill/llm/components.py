@@ -35,29 +35,33 @@ class LocalGroups:
         return smallest[self._groups]
 
 
-def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("lowest"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     ends = edges.selectExpr("inline(array((node AS end, 1 AS up), (root AS end, 0 AS up)))")
     degrees = ends.groupBy("end").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
-    return degrees.where("up > 0 AND all > 1").count() == 0
+    return degrees.coalesce(tasks).where("up > 0 AND all > 1").count() == 0
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """Each ``node`` with the smallest one that it can reach as ``root``; roots are left out.
 
     An edge goes from a ``node`` to a ``root`` that is no larger. Large-star and small-star steps
-    alternate (Kiveris et al., 2014), which never adds edges and needs few rounds for long chains.
+    alternate (Kiveris et al., 2014), which needs few rounds for long chains. They never add edges,
+    so the first count of edges tells how many tasks all rounds are worth.
     """
     edges = materialize(edges.where("node > root").select("node", "root").distinct())
-    while not _are_stars(edges):
-        large = join_lookup(edges, _lowest_neighbours(edges, "root"), ["root"])
+    tasks = edges.count() // task_edges + 1
+    edges = edges.coalesce(tasks)
+
+    def with_lowest_neighbour(rows: DataFrame, of: str) -> DataFrame:
+        lowest = rows.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("lowest"))
+        return join_lookup(rows, lowest.coalesce(tasks), [of])
+
+    while not _are_stars(edges, tasks):
+        large = with_lowest_neighbour(edges, "root")
         large = large.select("node", F.coalesce("lowest", "root").alias("root"))
-        small = join_lookup(large, _lowest_neighbours(large, "node"), ["node"])
+        small = with_lowest_neighbour(large, "node")
         small = small.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-        edges = materialize(small.distinct())
+        edges = materialize(small.distinct().coalesce(tasks))
     return edges
 
 

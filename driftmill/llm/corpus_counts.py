@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmill.llm.ragged import changes, from_bytes, to_bytes
-from driftmill.llm.texts import ROW_BYTES, Columns, table_maker
+from driftmill.llm.texts import ROW_BYTES, Columns, dealt_evenly, table_maker
 
 CHUNK_BYTES = 6 << 20
 
 _MIN_CHUNK_BYTES = 256 << 10
-_REPORTS = "bucket long, sender long, keys binary, counts binary"
-_ANSWERS = "receiver long, bucket long, totals binary"
+_REPORTS = "bucket int, sender int, keys binary, counts binary"
+_ANSWERS = "receiver int, bucket int, totals binary"
 _HALF = np.uint64(32)
 
 
@@ -96,7 +96,8 @@ def map_with_corpus_counts(
         places = np.unique(addresses(parsed.keys), return_inverse=True)[1]
         return as_result(finish(chunk, parsed, totals[places]))
 
-    by_chunk = docs.withColumn("chunk", F.pmod(F.xxhash64(*docs.columns), chunks)).groupBy("chunk")
-    reports = by_chunk.applyInArrow(report, _REPORTS)
-    answers = reports.groupBy("bucket").applyInArrow(answer, _ANSWERS)
-    return by_chunk.cogroup(answers.groupBy("receiver")).applyInArrow(conclude, schema)
+    chunk = F.pmod(F.xxhash64(*docs.columns), chunks).cast("int")
+    by_chunk = dealt_evenly(docs.withColumn("chunk", chunk), "chunk", chunks)
+    by_bucket = dealt_evenly(by_chunk.applyInArrow(report, _REPORTS), "bucket", chunks)
+    by_receiver = dealt_evenly(by_bucket.applyInArrow(answer, _ANSWERS), "receiver", chunks)
+    return by_chunk.cogroup(by_receiver).applyInArrow(conclude, schema)

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,15 @@ def table_maker(schema: str | StructType) -> Callable[[Columns], pa.Table]:
     return lambda columns: pa.Table.from_arrays(list(columns), schema=fields)
 
 
+def dealt_evenly(rows: DataFrame, number: str, count: int, *further: str) -> GroupedData:
+    """Rows grouped by an integer below ``count``, with equally many groups in each task.
+
+    Hashing would give some tasks several of these few, large groups and others none.
+    """
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number, *further)
+
+
 def _slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[0]).to_numpy() + ROW_BYTES, dtype=np.int64)

@@ -98,12 +98,12 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(spelled)) == len(set(hashes)) == len(set(zip(spelled, hashes)))
 
 
-def test_components_follow_a_long_chain_and_a_large_star(spark):
+def test_components_follow_a_long_chain_and_a_large_star(spark, at_scale):
     chain = random.Random(0).sample(range(64), 64)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (500, 500)]
     oriented = frame(spark, "node long, root long", [sorted(x, reverse=True) for x in edges * 2])
     expected = [(node, 0) for node in range(1, 64)] + [(n, 100) for n in [*range(101, 400), 999]]
-    assert tuples(connected_components(oriented)) == expected
+    assert tuples(connected_components(oriented, task_edges=100)) == expected
 
 
 def test_in_bounded_cells_every_node_meets_every_resident_once(spark):
