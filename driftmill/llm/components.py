@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmill.operators.joins import join_lookup
-from driftmill.session import materialize
+from driftmill.session import materialize, scratch_path
 
 
 class LocalGroups:
@@ -35,6 +35,17 @@ class LocalGroups:
         return smallest[self._groups]
 
 
+def _as_table(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read back.
+
+    A checkpoint would inherit its plan's estimated size. Every join multiplies such estimates, and
+    after a few rounds Spark would spend minutes on their digits.
+    """
+    path = scratch_path(rows.sparkSession, "edges")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _are_stars(edges: DataFrame, tasks: int) -> bool:
     ends = edges.selectExpr("inline(array((node AS end, 1 AS up), (root AS end, 0 AS up)))")
     degrees = ends.groupBy("end").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
@@ -61,7 +72,7 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFra
         large = large.select("node", F.coalesce("lowest", "root").alias("root"))
         small = with_lowest_neighbour(large, "node")
         small = small.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-        edges = materialize(small.distinct().coalesce(tasks))
+        edges = _as_table(small.distinct().coalesce(tasks))
     return edges
 
 

@@ -131,7 +131,7 @@ def test_the_join_is_exact_when_groups_outgrow_their_tasks(spark, at_scale):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, prose(1)), (2, prose(1).upper()), (1, prose(1) + " more"), (4, prose(2))]
+    rows = [(3, prose(1)), (2, prose(1).title()), (1, prose(1) + " more"), (4, prose(2))]
     rows += [(4, prose(2)), (5, None), (6, ""), (7, ""), (None, prose(3))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
