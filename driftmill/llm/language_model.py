@@ -120,10 +120,10 @@ def _train(docs: DataFrame, classes: int, free_words: int, min_count: int, sweep
     bigrams = bigrams.groupBy("first", "second").agg(F.sum("count").alias("count"))
     assigned, class_bigrams = exchange_classes(bigrams, tokens, classes, sweeps)
 
-    # Every word counts one more than it was seen, and each group of endings has one unseen word.
-    outcomes = distinct.copy()
-    outcomes[_END], outcomes[1:_FIRST_FREE] = 1, distinct[1:_FIRST_FREE] + 1
-    masses = np.bincount(assigned, tokens + outcomes, classes)
+    # Every word counts one more than it was seen, and a class with endings has one unseen word.
+    masses = np.bincount(assigned, tokens + distinct, classes)
+    masses[np.unique(assigned[1:_FIRST_FREE])] += 1
+    masses[_END] = tokens[_END] + 1
     steps = _transitions(class_bigrams, masses > 0) / np.maximum(masses, 1)
     steps = np.log10(steps, out=np.zeros_like(steps), where=steps > 0)
     return _Model(index, assigned, steps, int(tokens.sum()), int(distinct.sum()))
