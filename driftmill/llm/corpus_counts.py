@@ -58,7 +58,8 @@ def map_with_corpus_counts(
 
     Unless ``exact``, half as much is shuffled: a count may include a key that collides with this
     one, and is given as a grade that grows with its logarithm. Equal keys still get equal grades,
-    and grade 0 proves that the key occurs once.
+    and grade 0 proves that the key occurs once. A chunk is parsed twice, so ``docs`` must not
+    depend on chance.
     """
     chunks = _chunk_count(docs, chunk_bytes)
     key_type, total_type = (np.uint64, np.int64) if exact else (np.uint32, np.uint8)

@@ -88,13 +88,18 @@ def _strength(passage: _Passage, is_led: bool, has_article: bool) -> tuple[int,
     return signs * has_article, sum(x.plain_chars for x in passage.lines) * _MARK_WEIGHT**signs
 
 
-def _continues(passage: _Passage, main: Element, bar: int) -> bool:
-    """Whether a passage is in the article's box, or in a further one laid out just like it."""
-    box = passage.box
-    if box is main:
+def _continues(passage: _Passage, main: _Passage, bar: int) -> bool:
+    """Whether a passage is in the article's box, or in a further one laid out just like it.
+
+    Boxes without a class all look alike, so such a one must also surge much as the article does.
+    """
+    box, own = passage.box, main.box
+    if box is own:
         return passage.peak >= bar or box.tag not in ("html", "body")
-    is_alike = (box.parent, box.tag, box.style) == (main.parent, main.tag, main.style)
-    return is_alike and (box.tag == "section" or (box.tag == "div" and box.style != ""))
+    if (box.parent, box.tag, box.style) != (own.parent, own.tag, own.style):
+        return False
+    is_strong = passage.peak >= max(2 * bar, main.peak / 2)
+    return box.tag == "section" or (box.tag == "div" and (box.style != "" or is_strong))
 
 
 def main_text(html: str, window: int = 3, surge_chars: int = 120) -> str:
@@ -112,7 +117,7 @@ def main_text(html: str, window: int = 3, surge_chars: int = 120) -> str:
     led = {n for n, passage in enumerate(passages) if passage.from_headline()}
     led |= {n + 1 for n in led if passages[n].peak < surge_chars}
     surges = (n for n, passage in enumerate(passages) if passage.peak >= bar)
-    main = passages[max(surges, key=lambda n: _strength(passages[n], n in led, bool(marked)))].box
+    main = passages[max(surges, key=lambda n: _strength(passages[n], n in led, bool(marked)))]
 
     parts = {n for n, passage in enumerate(passages) if _continues(passage, main, bar)}
     first, last = min(parts), max(parts)

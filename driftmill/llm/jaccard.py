@@ -210,11 +210,11 @@ def drop_near_duplicates(
         F.count("*").alias("rows"),
     )
     special = materialize(by_id.where("NOT is_first OR rows > 1"))
-    named = docs.where(F.isnotnull("doc_id"))
-    kept = join_lookup(named, special.select("doc_id"), ["doc_id"], "left_anti", ["text"])
+    named = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    kept = join_lookup(named, special.select("doc_id"), ["doc_id"], "left_anti", ["row.text"])
     repeated_ids = special.where("is_first").select("doc_id")
-    if not repeated_ids.isEmpty():
-        repeated = join_lookup(named, repeated_ids, ["doc_id"], "left_semi", ["text"])
-        first = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("row")
-        kept = kept.unionByName(repeated.groupBy("doc_id").agg(first).select("row.*"))
-    return kept.to(docs.schema.toNullable())
+    if repeated_ids.count():
+        repeated = join_lookup(named, repeated_ids, ["doc_id"], "left_semi", ["row.text"])
+        first = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+        kept = kept.unionByName(repeated.groupBy("doc_id").agg(first))
+    return kept.select("row.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ PACKING_VOCABULARY = "byte_bpe_50k.json"
 DECISION_SCORE = 0.3
 
 
+def duckdb_statement(name: str) -> str:
+    """One of the statements in the ``sql`` folder, which restate what SQL can say of the queries."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in this fold; false for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))

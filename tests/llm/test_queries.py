@@ -3,7 +3,6 @@
 import zlib
 from functools import partial
 from hashlib import sha256
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -73,7 +72,7 @@ def test_empty_tables_give_empty_results(on_sample, on_empty, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_a_query_matches_its_sql(on_sample, name):
-    statement = (files("driftmill.llm") / "sql" / f"{STATEMENTS[name]}.sql").read_text()
+    statement = queries.duckdb_statement(STATEMENTS[name])
     with duckdb.connect() as connection:
         connection.register("documents", sample("documents"))
         expected = pa.table(connection.sql(statement).arrow())
