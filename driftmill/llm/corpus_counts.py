@@ -42,7 +42,8 @@ K = TypeVar("K", bound=Keyed)
 
 def _chunk_count(docs: DataFrame, chunk_bytes: int) -> int:
     size = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    for_idle_cores = min(docs.sparkSession.sparkContext.defaultParallelism, size // _MIN_CHUNK_BYTES)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    for_idle_cores = min(cores, size // _MIN_CHUNK_BYTES)
     return max(math.ceil(size / chunk_bytes), 4 * for_idle_cores)
 
 

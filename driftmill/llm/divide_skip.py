@@ -44,7 +44,7 @@ class InvertedLists:
     def occurring(
         self, query: np.ndarray, needed: int, low: int, high: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The sets from ``low`` to below ``high`` with ``needed`` query tokens, and their counts."""
+        """The sets from ``low`` to below ``high`` with ``needed`` query tokens, and how many."""
         places = np.minimum(np.searchsorted(self._tokens, query), len(self._tokens) - 1)
         lists = places[self._tokens[places] == query]
         if len(lists) < needed:

@@ -71,7 +71,8 @@ def _shingle(docs: pa.Table, width: int) -> _Shingles:
 def _profile(docs: pa.Table, sets: _Shingles, grades: np.ndarray, threshold: Fraction) -> Columns:
     """Each document's size; if it may have a link also a digest, and once per digest the set."""
     sizes = np.diff(sets.offsets)
-    prefix_sizes = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+    spare = 1 - threshold
+    prefix_sizes = sizes * spare.numerator // spare.denominator + 1
     unique = item_sums((grades == 0).astype(np.int32), sets.offsets)
     digests, packed, prefixes = ([None] * docs.num_rows for _ in range(3))
     seen = set()
@@ -127,7 +128,8 @@ def _search(cell: pa.Table, threshold: Fraction) -> Columns:
         needed = math.ceil(share * (size + int(known[low])))
         own = shingles[offsets[query] : offsets[query + 1]]
         sets, overlaps = index.occurring(own, needed, low, high)
-        found = indexed[sets[overlaps * share.denominator >= (size + known[sets]) * share.numerator]]
+        is_similar = overlaps * share.denominator >= (size + known[sets]) * share.numerator
+        found = indexed[sets[is_similar]]
         links[query] += copies[found].sum()
         links[found] += copies[query]
         groups.link(found, np.full(len(found), query))

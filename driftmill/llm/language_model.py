@@ -154,5 +154,6 @@ def score_with_word_classes(
         raise ValueError("there must be a class for the end of a text and one for words")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(whole_text(), is_held_out.alias("held_out"), "doc_id")
-    model = _train(rows.where("NOT held_out").drop("doc_id"), classes, free_words, min_count, sweeps)
+    training = rows.where("NOT held_out").drop("doc_id")
+    model = _train(training, classes, free_words, min_count, sweeps)
     return map_with_corpus_counts(rows, _tokens, model.score, _SCORES, chunk_bytes=chunk_bytes)

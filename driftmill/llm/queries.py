@@ -25,7 +25,7 @@ DECISION_SCORE = 0.3
 
 
 def duckdb_statement(name: str) -> str:
-    """One of the statements in the ``sql`` folder, which restate what SQL can say of the queries."""
+    """A statement from the ``sql`` folder, which restates what SQL can say of a query."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 

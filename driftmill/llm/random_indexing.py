@@ -27,9 +27,11 @@ from driftmill.llm.words import split_words
 FEATURES = 3
 
 _NONZEROS = 4
+# The sixth kind is any other ASCII character. Those beyond ASCII count as lower-case letters.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?")
 _KIND_OF_BYTE = np.array(
-    [next((n for n, x in enumerate(_KINDS) if chr(b) in x), 0 if b > 127 else 5) for b in range(256)]
+    [next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), 5) for byte in range(128)]
+    + [0] * 128
 )
 _LENGTH_BANDS = (2, 5, 16)
 _FORMS = 6**3 * (len(_LENGTH_BANDS) + 1)

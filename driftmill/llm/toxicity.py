@@ -227,7 +227,9 @@ class ToxicityClassifier:
         labels = np.repeat([0, 1], _BATCH_PER_CLASS)
         inputs = np.stack([self._inputs(reading, label) for label in (0, 1)])[labels, by_time]
         inputs += _INPUT_NOISE * self._random.standard_normal(inputs.shape, np.float32)
-        gradients, by_input = self._network.gradients(inputs.mT.copy(), by_time >= 0, labels, _LABEL_NOISE)
+        gradients, by_input = self._network.gradients(
+            inputs.mT.copy(), by_time >= 0, labels, _LABEL_NOISE
+        )
         optimiser.step(gradients)
 
         by_word = np.zeros((len(reading.hashes) + 1, 2 * _EMBEDDING), np.float32)

@@ -113,7 +113,8 @@ def _window_edges(
     """Number all passes in one sort, and cut that into blocks that overlap by a window."""
     keyed = _hashed(nodes, passes, seed).selectExpr("*", "posexplode(keys) AS (pass, key)")
     ordered = with_row_id(keyed.drop("keys"), ["pass", "space", "key", "tie"], "position", 0)
-    blocks = f"sequence(greatest(position - {window}, 0) div {block_rows}, position div {block_rows})"
+    window_start = f"greatest(position - {window}, 0)"
+    blocks = f"sequence({window_start} div {block_rows}, position div {block_rows})"
     as_suspects, as_edges = table_maker(_SUSPECTS), table_maker(_EDGES)
     return (
         ordered.selectExpr(f"explode({blocks}) AS block", "position", "node", "sketch")

@@ -24,7 +24,8 @@ def made_up(number):
 def corpus(spark):
     docs = documents(spark, [*((n, made_up(n)) for n in range(500)), *ODD_ROWS])
     labels = [(n, int(n % 5 != 0), int(n % 5 == 1)) for n in range(500)]
-    odd = [(1000, 0, 0), (1007, 0, 0), (2000, 1, 0), (2, 1, 0), (3, None, 7), (None, 1, 1), (-9, 0, 1)]
+    odd = [(1000, 0, 0), (1007, 0, 0), (2000, 1, 0), (2, 1, 0)]
+    odd += [(3, None, 7), (None, 1, 1), (-9, 0, 1)]
     return docs, frame(spark, LABELS, labels + odd)
 
 
@@ -100,7 +101,8 @@ def test_the_recurrent_gradients_match_finite_differences():
         return -np.log(np.where(labels, toxic, 1 - toxic)).mean()
 
     by_weight, by_input = network.gradients(inputs, is_word, labels, noise=0.1)
-    for values, gradient in [*zip(network.weights.values(), by_weight.values()), (inputs, by_input)]:
+    checked = [(network.weights[name], gradient) for name, gradient in by_weight.items()]
+    for values, gradient in [*checked, (inputs, by_input)]:
         for place in np.ndindex(values.shape):
             before = loss()
             values[place] += 1e-7

@@ -44,7 +44,7 @@ PAGES = {
         ["Title", "A", ONE, "B", TWO],
     ),
     "two bare parts": (
-        f"<div><p>{ONE}<p>Short.</div><div>Advert</div><div><p>{TWO}<p>End.</div><div><p>A<p>B</div>",
+        f"<div><p>{ONE}<p>Short.</div><div>Buy</div><div><p>{TWO}<p>End.</div><div><p>A<p>B</div>",
         [ONE, "Short.", TWO, "End."],
     ),
     "links in the middle": (f"<div><p>{ONE}</p>{MENU}<p>Last.</p></div>", [ONE, "Last."]),

@@ -45,7 +45,8 @@ def test_clustering_recovers_the_kinds_of_words(spark):
     kinds = np.tile(np.arange(4), 3000)
     text = np.where(kinds, 12 * kinds - np.random.default_rng(0).integers(12, size=len(kinds)), 0)
     counts = Counter(zip(np.roll(text, 1), text))
-    bigrams = frame(spark, "first int, second int, count long", [(*x, n) for x, n in counts.items()])
+    rows = [(*pair, count) for pair, count in counts.items()]
+    bigrams = frame(spark, "first int, second int, count long", rows)
     classes, totals = exchange_classes(bigrams, np.bincount(text), 8, sweeps=3)
     kind_of_word = (np.arange(37) + 11) // 12
     assert all(len(set(kind_of_word[classes == number])) == 1 for number in set(classes))

@@ -98,13 +98,17 @@ def test_digests_are_those_of_the_library_tokens(on_sample):
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "folds", "floor"),
-    [(queries.quality_scores, "quality", 0, 5, 0.99), (queries.toxicity_scores, "toxic", 2, 4, 0.96)],
+    [
+        (queries.quality_scores, "quality", 0, 5, 0.99),
+        (queries.toxicity_scores, "toxic", 2, 4, 0.96),
+    ],
 )
 def test_held_out_labels_are_predicted(spark, query, label, fold, folds, floor):
     scored = query(spark, sample_dir("sf0.1")).toPandas()
     remainders = scored["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % folds)
     assert (scored["held_out"] == (remainders == fold)).all()
-    tested = scored.query("held_out").merge(pd.read_parquet(f"{sample_dir('sf0.1')}/labels.parquet"))
+    labels = pd.read_parquet(f"{sample_dir('sf0.1')}/labels.parquet")
+    tested = scored.query("held_out").merge(labels)
     assert (tested["predicted"] == tested[label]).mean() >= floor
 
 
