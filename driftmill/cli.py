@@ -218,7 +218,9 @@ def build_parser() -> argparse.ArgumentParser:
         paths = "CSV paths; the first that exists is read"
         subparser.add_argument("--source", nargs="+", default=[], required=required, help=paths)
         promise = "no value holds a line break, so that many tasks can share one file"
-        subparser.add_argument("--splittable", dest="line_breaks", action="store_false", help=promise)
+        subparser.add_argument(
+            "--splittable", dest="line_breaks", action="store_false", help=promise
+        )
 
     add(Commands.query).add_argument("name", choices=sorted(find_queries()), metavar="name")
     add(Commands.listing_job)

@@ -211,8 +211,8 @@ class CategoryMeans(Learner):
     Ordering categories by their label lets a regression tree separate any number of them in one
     split, where a one-hot encoding needs a split and a column for each. Labels are averaged on a
     logarithmic scale against outliers, and ``smoothing`` extra rows at the overall level keep
-    rare categories from memorising theirs. The next stage is trained on means from the other ``folds``,
-    so that no row's feature holds its own label.
+    rare categories from memorising theirs. The next stage is trained on means from the other
+    ``folds``, so that no row's feature holds its own label.
     """
 
     columns: Sequence[str]
@@ -224,7 +224,8 @@ class CategoryMeans(Learner):
         return self.fit_transform(rows)[0]
 
     def fit_transform(self, rows: DataFrame) -> tuple[CategoryMeanEncoder, DataFrame]:
-        folded = rows.withColumn("_fold", F.pmod(F.xxhash64(*map(quoted, rows.columns)), self.folds))
+        fold = F.pmod(F.xxhash64(*map(quoted, rows.columns)), self.folds)
+        folded = rows.withColumn("_fold", fold)
         level = F.asinh(F.col(self.label).cast("double"))
         levels = folded.withColumn("_level", level - rows.agg(F.avg(level)).first()[0])
         totals = materialize(

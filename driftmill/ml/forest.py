@@ -112,7 +112,8 @@ class ForestVote(Classifier):
     fitted_rows: int | None = None
 
     def fitted_settings(self) -> dict[str, Any]:
-        return {"min_leaf": self.groves[0].getMinInstancesPerNode(), "fitted_rows": self.fitted_rows}
+        min_leaf = self.groves[0].getMinInstancesPerNode()
+        return {"min_leaf": min_leaf, "fitted_rows": self.fitted_rows}
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         voted, names = with_vector(rows), [f"_grove_{n}" for n in range(len(self.groves))]

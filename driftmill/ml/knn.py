@@ -50,7 +50,7 @@ class NeighbourVote(Classifier):
     k: int
 
     def search(self, rows: DataFrame) -> DataFrame:
-        """Add the nearest labels in order. A vote with this or a smaller ``k`` can then use them."""
+        """Add the nearest labels in order, for any vote with this or a smaller ``k`` to use."""
         joined = NeighbourIndex(self.points, self.layout, self.k).join(rows, FEATURES)
         return joined.withColumn(_NEAREST, F.col("neighbours.label")).drop("neighbours")
 

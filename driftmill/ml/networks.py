@@ -1,8 +1,8 @@
 """Scoring with models that were trained elsewhere and exported as ONNX files.
 
-The files are data: a table of ``model_path``, ``content``, ``input_names`` and ``class_names``. They
-are loaded inside the tasks that need them, so there can be thousands. A request brings ``inputs``,
-a list of ``name`` and ``value``, from which each model picks its own; any other input is 0.
+The files are data: a table of ``model_path``, ``content``, ``input_names`` and ``class_names``.
+They are loaded inside the tasks that need them, so there can be thousands. A request brings
+``inputs``, a list of ``name`` and ``value``, from which each model picks its own; any other is 0.
 
 Every request gets a ``status``. Only ``scored`` comes with ``scores``, and those are all finite.
 The other statuses come with a ``reason``.
@@ -30,6 +30,7 @@ SCORED, FAILED, NOT_LOADED, NO_FILE = "scored", "failed", "not_loaded", "no_file
 INPUTS = "inputs"
 
 _FILE = ("model_path", "content", "input_names", "class_names")
+_NAMES = pa.list_(pa.string())
 _OUTCOME = "status string, reason string, scores array<double>, class_names array<string>"
 
 
@@ -99,7 +100,7 @@ class _Network:
             "status": pc.if_else(is_broken, FAILED, status),
             "reason": pc.if_else(is_broken, "an output is not finite", reason),
             "scores": scores,
-            "class_names": pa.repeat(pa.scalar(self.file["class_names"], pa.list_(pa.utf8())), size),
+            "class_names": pa.repeat(pa.scalar(self.file["class_names"], _NAMES), size),
         }
         kept = {name: requests[name] for name in requests.column_names if name != INPUTS}
         return pa.table(kept | outcome)
@@ -128,10 +129,10 @@ def read_networks(spark: SparkSession, folder: str, inputs: Sequence[str] = ())
         return spark.read.load(folder, "binaryFile", **options).select(path, "content")
 
     lists = "input_names array<string>, class_names array<string>"
-    notes = read("json").select("model_path", F.from_json(F.expr("string(content)"), lists).alias("x"))
-    input_names = F.coalesce("x.input_names", F.lit(list(inputs))).alias("input_names")
+    notes = read("json").selectExpr("model_path", f"from_json(string(content), '{lists}') AS note")
+    input_names = F.coalesce("note.input_names", F.lit(list(inputs))).alias("input_names")
     described = read("onnx").join(notes, "model_path", "left")
-    return described.select("model_path", "content", input_names, "x.class_names")
+    return described.select("model_path", "content", input_names, "note.class_names")
 
 
 def _score_by(requests: DataFrame, networks: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -159,11 +160,14 @@ def score_with_all(requests: DataFrame, networks: DataFrame) -> DataFrame:
     """
     if not fits_broadcast(networks):
         numbered = with_row_id(networks, ["model_path"], "_network")
-        numbers = F.expr(f"explode(slice(sequence(0L, {numbered.count()}), 2, {2**31 - 2}))")
-        scored = _score_by(requests.withColumn("_network", numbers), numbered, "_network", "request_id")
+        count = numbered.count()
+        numbers = F.expr(f"explode(if({count} > 0, sequence(1L, {count}), NULL))")
+        asked = requests.withColumn("_network", numbers)
+        scored = _score_by(asked, numbered, "_network", "request_id")
         paths = numbered.select("_network", "model_path")
         return join_lookup(scored, paths, ["_network"], spread_by=["request_id"]).drop("_network")
-    shipped = requests.sparkSession.sparkContext.broadcast(networks.select(*_FILE).toArrow().to_pylist())
+    files = networks.select(*_FILE).toArrow().to_pylist()
+    shipped = requests.sparkSession.sparkContext.broadcast(files)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = list(map(_Network, shipped.value))

@@ -134,7 +134,7 @@ class ModelRegistry:
         self.runs.append(literal_rows(self.spark, [row], MODEL_RUNS), f"run-{run.run_id}")
 
     def register(self, model_name: str, run_id: str, stage: str = UNSTAGED) -> int:
-        """The number of the run's version; if it has none, the model's next is made in ``stage``."""
+        """The number of the run's version; without one, it gets the model's next, in ``stage``."""
         number = F.when(F.col("model_name") == model_name, F.col("model_version"))
         own, highest, last_id = (
             self.versions.read()

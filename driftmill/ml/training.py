@@ -118,7 +118,8 @@ class Experiment:
         groups = defaultdict(list)
         for position, (*encoders, learner) in enumerate(settings):
             is_vote = isinstance(learner, NeighbourClassifier)
-            groups[repr([*encoders, replace(learner, k=0)]) if is_vote else position].append(position)
+            search = repr([*encoders, replace(learner, k=0)]) if is_vote else position
+            groups[search].append(position)
         attempts = [partial(attempt, positions) for positions in groups.values()]
         trials = ChainMap(*in_parallel(self.rows.sparkSession, attempts, parallelism))
         return [trials[position] for position in range(len(settings))]
@@ -130,7 +131,8 @@ class Experiment:
             return [Trial(model, self.evaluate(model))]
         widest = self.fit(max(settings, key=lambda stages: stages[-1].k))
         *encoders, vote = widest.steps
-        searched = vote.search(replace(widest, steps=encoders).transform(self.rows.where("held_out")))
+        encoded = replace(widest, steps=encoders).transform(self.rows.where("held_out"))
+        searched = vote.search(encoded)
         trials = []
         for *_, learner in settings:
             own = replace(vote, k=learner.k)

@@ -104,10 +104,14 @@ def not_seen_before(
 
 
 def insert_new(
-    batch: DataFrame, existing: DataFrame, key: str, order_by: Sequence[ColumnLike]
+    batch: DataFrame,
+    existing: DataFrame,
+    key: str,
+    order_by: Sequence[ColumnLike],
+    repeats: bool = False,
 ) -> DataFrame:
-    """The first arrival of each key that ``existing`` does not hold yet."""
-    return not_seen_before(dedup_by_key(batch, [key], order_by), existing, key)
+    """The first arrival of each key that ``existing``, which may have ``repeats``, lacks."""
+    return not_seen_before(dedup_by_key(batch, [key], order_by), existing, key, repeats)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -76,7 +76,8 @@ class NeighbourIndex:
         queries = rows.where(is_complete).selectExpr(f"{point} AS point").distinct()
         is_exact = "expected_reach" not in self.layout
         queries = queries.withColumn("reach", F.lit(-1.0 if is_exact else math.nan))
-        found = self._search(_send_to_cells(queries, self.layout).withColumn("reach", F.lit(math.inf)))
+        visits = _send_to_cells(queries, self.layout)
+        found = self._search(visits.withColumn("reach", F.lit(math.inf)))
         if is_exact:
             found = materialize(found if self.layout["parts"] == 1 else self._nearest(found))
             last = F.get("candidates", self.k - 1)["rank"] * (1 + 1e-12) + 2 * 10.0**-PLACES

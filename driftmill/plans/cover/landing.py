@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from driftmill.functions.columns import first_that_applies
 from driftmill.functions.hashing import row_fingerprint
 from driftmill.operators.batching import new_batch_name, older_half, stamp_batch
-from driftmill.operators.cleaning import conform, dedup_by_key, normal_name
+from driftmill.operators.cleaning import conform, normal_name
 from driftmill.operators.gates import replay_growth_gate
-from driftmill.operators.joins import not_seen_before
+from driftmill.operators.joins import insert_new
 from driftmill.operators.ordering import with_row_id
 from driftmill.operators.profiling import group_counts
 from driftmill.schemas import COVER_FIELDS, COVER_RAW
@@ -43,7 +43,7 @@ def raw_table(warehouse: Warehouse) -> StoredTable:
 
 
 def counts_table(warehouse: Warehouse) -> StoredTable:
-    """What became of the rows of each poll or file, under the name of the load that they went to."""
+    """What became of the rows of each poll or file, under the name of the load they went to."""
     return warehouse.table("cover_loads", LOAD_COUNTS)
 
 
@@ -53,8 +53,7 @@ def _new_cells(cells: DataFrame, raw: StoredTable, arrival: Sequence[str]) -> Da
     seen = raw.read(loads - {OPENING}).select("data_hash")
     if OPENING in loads:
         seen = seen.union(raw.read([OPENING]).select(row_fingerprint(COVER_FIELDS)))
-    firsts = dedup_by_key(cells, ["data_hash"], arrival)
-    return not_seen_before(firsts, seen, "data_hash", repeats=OPENING in loads)
+    return insert_new(cells, seen, "data_hash", arrival, repeats=OPENING in loads)
 
 
 def _has_long_field() -> Column:

@@ -140,7 +140,7 @@ def upsert_new_batches(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def upsert_delivered_batch(warehouse: Warehouse, stays: DataFrame, batch_id: int) -> None:
-    """Merge one batch. If it comes after a higher one it could undo corrections: it is set aside."""
+    """Merge one batch, or set it aside if it follows a higher one, whose rows it could undo."""
     if is_late(batch_id, warehouse.table("encounter_batches", _BATCHES)):
         log.warning("batch %d of stays came too late", batch_id)
         late_table(warehouse).append(stays.withColumn("reason", F.lit("batch:late")), str(batch_id))

@@ -78,7 +78,9 @@ def penguin_multi_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame
     return score_with_saved_models(warehouse, read_table(spark, data_dir, "score_requests"))
 
 
-def score_with_networks(warehouse: Warehouse, requests: DataFrame, networks: DataFrame) -> DataFrame:
+def score_with_networks(
+    warehouse: Warehouse, requests: DataFrame, networks: DataFrame
+) -> DataFrame:
     """One row for each valid penguin request and each network that loads.
 
     ``status`` is scored, or failed where a network has no finite answer to that request. Invalid

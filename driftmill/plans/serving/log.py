@@ -23,9 +23,9 @@ def log_records(answers: DataFrame) -> DataFrame:
     status = F.col("status")
     error = map_values("status", {FAILED: "prediction_error"}, "model_not_loaded")
     unknown = dict.fromkeys(("duration_s", "load_test_id", "scenario"), F.lit(None))
-    return answers.where((status != INVALID) & F.isnotnull("model_name")).withColumns(
-        {"error_type": F.when(status != SCORED, error), "logged_at": F.col("received_at"), **unknown}
-    )
+    logged = answers.where((status != INVALID) & F.isnotnull("model_name"))
+    known = {"error_type": F.when(status != SCORED, error), "logged_at": F.col("received_at")}
+    return logged.withColumns(known | unknown)
 
 
 def append_to_log(warehouse: Warehouse, answers: DataFrame, load: str) -> None:

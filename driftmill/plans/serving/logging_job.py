@@ -30,7 +30,7 @@ _COUNTERS = "counter string, model_name string, model_version bigint, label stri
 
 
 class MonitoringJob:
-    """Score, log, count and clean up. A request is answered and logged once, however often it comes.
+    """Score, log, count and clean up. A request is handled once, however often it comes.
 
     The stored answers are the memory of seen requests, since the log forgets.
     """

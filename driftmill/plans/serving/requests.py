@@ -71,7 +71,7 @@ def service_requests(requests: DataFrame, service: str, carry: Sequence[str] = (
 
 
 def with_penguin_defaults(requests: DataFrame) -> DataFrame:
-    """Validated requests with the optional fields of a bird filled in, and its sex in lower case."""
+    """Validated requests with a bird's optional fields filled in, and its sex in lower case."""
     return requests.fillna(PENGUIN_DEFAULTS).withColumn("sex", F.lower("sex"))
 
 
@@ -97,9 +97,10 @@ def with_model_inputs(requests: DataFrame, known: Collection[str] = REQUEST_FIEL
     service = F.col("service")
     inputs = (F.when(service == name, _model_inputs(fields)) for name, fields in services.items())
     is_known = service.isin(*services)
+    violations = F.when(is_known, F.col("violations")).otherwise(F.lit(["service:value"]))
     return checked.select(
         *requests.drop("body").columns,
-        F.when(is_known, F.col("violations")).otherwise(F.lit(["service:value"])).alias("violations"),
+        violations.alias("violations"),
         F.when(~(is_known & F.col("accepted")), F.col("body")).alias("body"),
         F.when(F.col("accepted"), F.coalesce(*inputs)).alias(INPUTS),
     )

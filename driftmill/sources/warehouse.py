@@ -5,8 +5,8 @@ write goes to a new numbered folder, which counts only once its marker file is t
 are grouped into named *loads*, and readers take the newest copy of each load. Writing a load again
 therefore replaces it, which is what makes a repeated job step harmless.
 
-Jobs that write often ``compact`` their tables: many small folders become one, in which the loads keep
-their names. So the cost of a step does not grow with the number of steps before it.
+Jobs that write often ``compact`` their tables: many small folders become one, in which the loads
+keep their names. So a step does not open a folder for every step before it.
 
 A load has one writer at a time. Nothing is ever deleted: ``StoredTable.superseded`` lists the
 folders that the storage's own expiry rules may remove.

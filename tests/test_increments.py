@@ -30,7 +30,8 @@ def test_tagging_and_upserting_write_their_batch_alone(spark, warehouse):
         assert tag_next_batch(warehouse, batch_id, size=10)
         upsert_new_batches(warehouse, raw.read())
     assert (rows_ever_written(raw), rows_ever_written(clean)) == (920, 520)
-    assert tuples(raw.read().groupBy("batch_id").count()) == [(None, 380), (1, 500), (2, 10), (3, 10)]
+    tags = tuples(raw.read().groupBy("batch_id").count())
+    assert tags == [(None, 380), (1, 500), (2, 10), (3, 10)]
     assert tuples(clean.read().groupBy("batch_id").count()) == [(1, 480), (2, 10), (3, 10)]
 
 
@@ -49,7 +50,7 @@ def test_a_promotion_or_duel_writes_its_two_sides_alone(spark, warehouse):
 
 
 @pytest.mark.parametrize("size", [5, 500], ids=["rewritten", "merged"])
-def test_a_keyed_table_keeps_the_newest_rows_through_compactions(spark, warehouse, monkeypatch, size):
+def test_a_keyed_table_keeps_its_newest_rows_when_compacted(spark, warehouse, monkeypatch, size):
     monkeypatch.setattr(storage, "COMPACT_FOLDERS", 3)
     table, expected = warehouse.keyed_table("t", "key int, step int", "key"), {}
     for step in range(11):

@@ -138,7 +138,8 @@ def test_a_load_on_top_of_history_counts_every_poll_once(spark, warehouse):
     history = frame(spark, COVER_RAW, [(raw_id, *cell(1), None, "old", "raw") for raw_id in (5, 9)])
     continued = Warehouse(spark, warehouse.root, {"cover_raw": history})
     polls = [cover_poll(1, [1, 2, 2], None, ["9e99"]), {"poll_id": 2, "batch_id": "", "body": "{"}]
-    run_with_interruptions(continued, lambda: load_cover_feed(continued, frame(spark, COVER_FEED, polls * 2)))
+    feed = frame(spark, COVER_FEED, polls * 2)
+    run_with_interruptions(continued, lambda: load_cover_feed(continued, feed))
     for _ in range(2):
         load_cover_feed(continued, frame(spark, COVER_FEED, [*polls, cover_poll(3, [2, 3])]))
     assert tuples(reports_table(continued).read().drop("batch_id")) == [

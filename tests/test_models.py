@@ -158,9 +158,10 @@ def test_votes_that_share_a_search_equal_votes_by_themselves(spark):
 
 
 def test_no_training_row_sees_its_own_label_in_a_category_mean(spark):
-    rows = spark.range(200).selectExpr("id", "string(id) AS own", "id % 2 side", "side * 99 AS price")
+    rows = spark.range(200).selectExpr("string(id) own", "id % 2 side", "side * 99 price")
     encoder, encoded = features.CategoryMeans(["own", "side"], "price").fit_transform(rows)
-    assert all(own == 0 and (mean > 0) == side for side, (own, mean) in tuples(encoded, "side", "features"))
+    for side, (own, shared) in tuples(encoded, "side", "features"):
+        assert own == 0 and (shared > 0) == side
     assert all(own != 0 for ((own, _),) in tuples(encoder.transform(rows), "features"))
 
 

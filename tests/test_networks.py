@@ -133,7 +133,8 @@ def test_the_sample_requests_are_routed_as_in_sql_and_scored_as_by_their_own_fil
     routing = run_sql(data_dir, duckdb_statements()["request_version_routing"])
     assert_same_table(answers.select(routing.column_names), routing)
 
-    files = """SELECT run_id, arg_max(content, file_id) AS content, arg_max(input_names, file_id) AS inputs
+    files = """SELECT run_id, arg_max(content, file_id) AS content,
+        arg_max(input_names, file_id) AS inputs
         FROM model_runs JOIN model_files USING (model_path) GROUP BY run_id"""
     prices = answers.to_pandas().query("service == 'listing' and status == 'scored'")
     for statement in (files, "SELECT DISTINCT request_id, body FROM score_requests"):
@@ -167,14 +168,16 @@ def test_the_audit_tells_missing_from_broken_models(spark, warehouse, saved):
 def test_every_request_is_logged_once_across_stops_and_cleanups(spark, warehouse, saved):
     versions, runs, files = saved
     old, now = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC)
-    earlier = frame(spark, SERVING_LOG, [{"log_id": 40, "model_name": "m", "error_type": "timeout"}])
+    timeout = {"log_id": 40, "model_name": "m", "error_type": "timeout"}
+    earlier = frame(spark, SERVING_LOG, [timeout])
     opening = {"model_versions": versions, "model_runs": runs, "serving_log": earlier}
     job = MonitoringJob(Warehouse(spark, warehouse.root, opening), current_files(files))
     cases = [("m", None, old, BIRD), ("m", 3, now, BIRD), ("m", 7, now, BIRD), ("m", 1, now, "{")]
     cases += [(None, None, now, BIRD), ("m", None, now, BIRD)]
     requests = frame(spark, SCORE_REQUESTS, [(n, "penguin", *x) for n, x in enumerate(cases)] * 2)
 
-    first = run_with_interruptions(warehouse, lambda: job.run(requests.where("request_id < 5"), now))
+    early = requests.where("request_id < 5")
+    first = run_with_interruptions(warehouse, lambda: job.run(early, now))
     errors = [("model_not_loaded", 1), ("prediction_error", 1), ("timeout", 1)]
     assert tuples(first, "label", "total") == [("c", 1), *errors]
     assert tuples(job.log.read(), "log_id") == [(40,), (42,), (43,)]

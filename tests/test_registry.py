@@ -90,7 +90,8 @@ def test_requests_get_their_own_versions_answers_and_staging_covers_an_outage(sp
     birds = spark.range(40).selectExpr("id", "id AS body_mass_g", "string(id div 20) AS species")
     training, own_answers = TrainingSet.arrange(birds, "id"), {}
     for rounds, stage in enumerate(["Staging", "Production", "Archived"], 1):
-        model = Bundle.fit(training, [Numbers(["body_mass_g"]), BoostedClassifier("species", rounds)])
+        learner = BoostedClassifier("species", rounds)
+        model = Bundle.fit(training, [Numbers(["body_mass_g"]), learner])
         registry.publish(Run(stage, "m", "test", model), stage)
         answer = model.predict(birds.where("id = 1")).first()
         own_answers[rounds] = (rounds, "scored", answer.prediction, max(answer.probabilities))
@@ -129,7 +130,8 @@ def test_every_production_model_answers_on_its_own_features(spark, registry):
 
     birds = spark.range(40).selectExpr("id", "if(id < 20, 'female', 'male') sex", "sex AS species")
     stages = [Indicators(["sex"]), BoostedClassifier("species", 3)]
-    registry.publish(Run("own", "sexes", "test", Bundle.fit(TrainingSet.arrange(birds, "id"), stages)))
+    model = Bundle.fit(TrainingSet.arrange(birds, "id"), stages)
+    registry.publish(Run("own", "sexes", "test", model))
     registry.publish(run("constant"))
     answers = score_with_production_models(registry.warehouse, requests)
     assert tuples(answers, "model_name", "model_version", "request_id", "prediction") == [
