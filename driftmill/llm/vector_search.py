@@ -12,16 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftmill.llm.pruned_graph import NONE, beam_search, build_graph
 from driftmill.llm.ragged import from_bytes, offsets_of, ranges
-from driftmill.llm.texts import Columns, table_maker
+from driftmill.llm.texts import Columns, dealt_evenly, table_maker
 from driftmill.llm.vectors import double_matrix, is_usable, rescaled
 from driftmill.session import materialize
 
-_SHARDS = "dims int, shard long, ids binary, id_offsets binary, points binary, graph binary"
+_SHARDS = "dims int, shard int, ids binary, id_offsets binary, points binary, graph binary"
 _HITS = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
 
@@ -99,10 +99,10 @@ class GraphIndex:
         vectors = _distinct_vectors(rows)
         count = max(math.ceil(vectors.count() / shard_rows), 1)
         as_shard = table_maker(_SHARDS)
-        shards = (
-            vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), count))
-            .groupBy("dims", "shard")
-            .applyInArrow(lambda x: as_shard(_build_shard(x, degree, beam_width, alpha)), _SHARDS)
+        shard = F.pmod(F.xxhash64("vec_id"), count).cast("int")
+        by_shard = dealt_evenly(vectors.withColumn("shard", shard), "shard", count, "dims")
+        shards = by_shard.applyInArrow(
+            lambda own: as_shard(_build_shard(own, degree, beam_width, alpha)), _SHARDS
         )
         return cls(materialize(shards), count)
 
@@ -118,19 +118,18 @@ class GraphIndex:
         vectors = _distinct_vectors(queries)
         blocks = max(math.ceil(vectors.count() / block_rows), 1)
         width, as_hits = max(beam_width, k + 1), table_maker(_HITS)
-        sent = vectors.withColumns(
-            {
-                "shard": F.expr(f"explode(sequence(0L, {self.shard_count - 1}))"),
-                "block": F.pmod(F.xxhash64("vec_id"), blocks),
-            }
-        )
-        graphs = self.shards.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-        keys = ["dims", "shard", "block"]
+        block, visits = F.pmod(F.xxhash64("vec_id"), blocks).cast("int"), self.shard_count * blocks
+        first = F.col("shard") * blocks
+
+        def by_visit(side: DataFrame, own: Column) -> GroupedData:
+            return dealt_evenly(side.withColumn("visit", F.explode(own)), "visit", visits, "dims")
+
         hits = (
-            sent.groupBy(*keys)
-            .cogroup(graphs.groupBy(*keys))
-            .applyInArrow(lambda block, shard: as_hits(_search_shard(block, shard, k, width)), _HITS)
+            by_visit(vectors, F.sequence(block, F.lit(visits - 1), F.lit(blocks)))
+            .cogroup(by_visit(self.shards, F.sequence(first, first + blocks - 1)))
+            .applyInArrow(lambda sent, shard: as_hits(_search_shard(sent, shard, k, width)), _HITS)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
