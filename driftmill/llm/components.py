@@ -39,7 +39,7 @@ def _as_table(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared folder and read back.
 
     A checkpoint would inherit its plan's estimated size. Every join multiplies such estimates, and
-    after a few rounds Spark would spend minutes on their digits.
+    after a few steps Spark would spend minutes on their digits.
     """
     path = scratch_path(rows.sparkSession, "edges")
     rows.write.parquet(path)
@@ -56,8 +56,8 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFra
     """Each ``node`` with the smallest one that it can reach as ``root``; roots are left out.
 
     An edge goes from a ``node`` to a ``root`` that is no larger. Large-star and small-star steps
-    alternate (Kiveris et al., 2014), which needs few rounds for long chains. They never add edges,
-    so the first count of edges tells how many tasks all rounds are worth.
+    alternate (Kiveris et al., 2014), which needs few of them for long chains. They never add edges,
+    so the first count of edges tells how many tasks all steps are worth.
     """
     edges = materialize(edges.where("node > root").select("node", "root").distinct())
     tasks = edges.count() // task_edges + 1

@@ -1,7 +1,7 @@
 """Distributed exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-Each word in turn moves to the class that makes the corpus most likely under a class bigram model.
-The words are dealt into lanes, each stored with the counts of its words' neighbours. In a round,
+One word after another moves to the class that makes the corpus likeliest under class bigrams.
+The words are dealt into lanes, each stored with the counts of its words' neighbours. In one turn,
 some of the lanes move their words side by side, and the class bigrams are then counted afresh.
 """
 
@@ -20,9 +20,9 @@ from driftmill.llm.ragged import changes
 from driftmill.llm.texts import table_maker
 from driftmill.session import materialize
 
-# Fixed, so that the classes do not depend on the cluster. A sweep over all lanes takes some rounds,
+# Fixed, so that the classes do not depend on the cluster. A sweep over all lanes takes some turns,
 # since words that move at once cannot see each other's moves.
-_LANES, _ROUNDS_PER_SWEEP = 32, 3
+_LANES, _TURNS_PER_SWEEP = 32, 3
 _LANE_ROWS = "lane int, words binary, neighbours binary, counts binary"
 
 
@@ -126,7 +126,7 @@ def exchange_classes(
 
     ``bigrams`` holds the ``count`` of each ``first`` and ``second`` word, as positions in
     ``frequencies``. Word 0 ends one text and begins the next. The most frequent words start in
-    classes of their own, and all others together. The likeliest classes of any round are returned.
+    classes of their own, and all others together. The likeliest classes of any turn are returned.
     """
     lanes = _into_lanes(bigrams)
     ranks = np.argsort(np.argsort(-frequencies[1:], kind="stable"))
@@ -137,9 +137,9 @@ def exchange_classes(
         return classes, sum(parts, np.zeros(count * count, np.int64)).reshape(count, count)
 
     states = [counted(classes)]
-    for turn in list(range(_ROUNDS_PER_SWEEP)) * sweeps:
+    for turn in list(range(_TURNS_PER_SWEEP)) * sweeps:
         classes, class_bigrams = states[-1]
-        movers = lanes.where(F.col("lane") % _ROUNDS_PER_SWEEP == turn)
+        movers = lanes.where(F.col("lane") % _TURNS_PER_SWEEP == turn)
         moved = _from_each(movers, partial(move_words, classes=classes, bigrams=class_bigrams))
         states.append(counted(classes + sum(proposal - classes for proposal in moved)))
     return max(states, key=lambda state: log_likelihood(state[1]))

@@ -42,7 +42,8 @@ def _layout_boxes(elements: list[Element]) -> dict[Element, Element]:
     page = elements[0]
     boxes = {page: page}
     for element in elements[1:]:
-        wraps_article = element.has_headline and 2 * element.chars > page.chars
+        is_major = element.tag == "article" or 2 * element.chars > page.chars
+        wraps_article = element.has_headline and is_major
         is_furniture = element.is_furniture or (element.is_suspect and not wraps_article)
         if element.parent in boxes and not is_furniture:
             outer = boxes[element.parent]

@@ -7,7 +7,7 @@ few neighbours for that, so it moves together with all words of the same ending,
 class to words never seen. Such a word or group is a *unit*.
 
 Emission uses the exact corpus count of every word, however rare. Those counts grow with the corpus
-and stay on the cluster; only tables per unit or per class pass through the driver.
+and stay on the cluster; only tables per unit or per class are collected.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """A quality classifier: pooled random-indexing vectors, two layers, and a calibrated temperature.
 
 Word vectors come from the whole corpus. The executors pool them for a bounded sample of labelled
-texts, and only those short vectors reach the driver to fit the network. Scoring needs no shuffle.
+texts, and only those short vectors are collected to fit the network. Scoring needs no shuffle.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ part is a learnt embedding and one number of *evidence*: the log ratio of how of
 training texts hold that word, or its most telling run.
 
 Labels belong to whole texts. So training alternates: the executors find the worst window of every
-sampled text, and the driver fits the network to those windows, the only text that it sees.
+sampled text, and the network is fitted to those windows, the only text that is collected.
 """
 
 from __future__ import annotations
@@ -143,7 +143,7 @@ class ToxicityClassifier:
         labelled_per_class: int = 8000,
         vocabulary: int = 50_000,
         hidden: int = 8,
-        rounds: int = 3,
+        searches: int = 3,
         steps: int = 100,
     ) -> ToxicityClassifier:
         """Learn ``labels.toxic`` from at most ``labelled_per_class`` documents of each label.
@@ -164,15 +164,15 @@ class ToxicityClassifier:
             offset[:] = 1e4 if sample.class_sizes[1] else -1e4
             return model
         optimiser = Adam(model._network.weights, rate=0.01)
-        # Every window of a clean text is clean, so those of earlier rounds stay useful.
-        clean_by_round = []
-        for _ in range(rounds):
+        # Every window of a clean text is clean, so those of earlier searches stay useful.
+        clean_so_far = []
+        for _ in range(searches):
             worst = map_slices(sample.rows, model._worst_windows, _WORST).toArrow().sort_by("key")
             by_label = (worst.filter(pc.equal(worst["label"], label)) for label in (0, 1))
             clean, toxic = (ragged.whole(rows["words"]) for rows in by_label)
-            clean_by_round.append(clean)
+            clean_so_far.append(clean)
             for step in range(steps if len(clean) and len(toxic) else 0):
-                model._learn(clean_by_round[step % len(clean_by_round)], toxic, optimiser)
+                model._learn(clean_so_far[step % len(clean_so_far)], toxic, optimiser)
         # The batches were balanced, which the corpus is not.
         offset += math.log(sample.prior / (1 - sample.prior))
         return model

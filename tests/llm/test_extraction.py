@@ -52,6 +52,10 @@ PAGES = {
         f'<form><div class="with-sidebar"><h1>Title</h1><p>{ONE}</div></form>',
         ["Title", ONE],
     ),
+    "a suspect article": (
+        f'<article class="comments-open"><h1>Title</h1></article><div id=comments>{ONE}</div>',
+        ["Title"],
+    ),
     "a tiny article": (f"<div>{ONE}</div><article><p>Yes.</article>", ["Yes."]),
     "references and white space": (
         "<P TITLE='a > b'> 1 &lt;b&gt; &amp;amp; caf&eacute;&#x21;\n\t<b>bo</b>ld, 2 < 3 "
