@@ -154,6 +154,8 @@ class ModelRegistry:
             "created_at": datetime.now(UTC),
         }
         self.versions.upsert(literal_rows(self.spark, [row], MODEL_VERSIONS))
+        for table in (self.runs, self.challenges):
+            table.compact()
         return row["model_version"]
 
     def register_all(self) -> DataFrame:
@@ -252,6 +254,7 @@ class ModelRegistry:
         if failures:
             rows = literal_rows(self.spark, failures, _LOAD_FAILURES)
             self.load_failures.append(rows.withColumn("failed_at", F.now()), new_run_id())
+            self.load_failures.compact()
         return list(filter(None, models))
 
     def load_newest(self, model_name: str) -> ServedModel:

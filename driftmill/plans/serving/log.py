@@ -30,8 +30,12 @@ def log_records(answers: DataFrame) -> DataFrame:
 
 def append_to_log(warehouse: Warehouse, answers: DataFrame, load: str) -> None:
     """Log the answers under new ids, unless a load of that name was ever logged."""
-    log = serving_log(warehouse)
-    if not log.has_held(load):
-        first_id = log.highest("log_id", default=0)[0] + 1
-        log.append(with_row_id(log_records(answers), ["request_id"], "log_id", first_id), load)
-        log.compact()
+    log, attempt = serving_log(warehouse), warehouse.path("serving_log_attempts", load)
+    # Only a second attempt has to search the log's past.
+    if not warehouse.files.exists(attempt):
+        warehouse.files.create(attempt)
+    elif log.has_held(load):
+        return
+    first_id = log.highest("log_id", default=0)[0] + 1
+    log.append(with_row_id(log_records(answers), ["request_id"], "log_id", first_id), load)
+    log.compact()

@@ -45,6 +45,11 @@ def _number(folder: str) -> int:
     return int(folder.rpartition(f"{_EDITION}=")[2].partition("-")[0])
 
 
+def _first_number(folder: str) -> int:
+    """The number of the oldest write that a folder stands for."""
+    return int(folder.split("-")[-2]) if folder.endswith(_MERGED) else _number(folder)
+
+
 class Editions:
     """Numbered subfolders, each of which becomes visible only when it is complete."""
 
@@ -67,7 +72,7 @@ class Editions:
             if _number(folder) < merged_from and self._files.exists(f"{folder}/{_MARKER}"):
                 yield folder
                 if folder.endswith(_MERGED):
-                    merged_from = int(folder.split("-")[-2])
+                    merged_from = _first_number(folder)
 
     def current(self) -> str:
         """The newest complete folder."""
@@ -195,11 +200,14 @@ class StoredTable:
         if len(partial) < COMPACT_FOLDERS:
             return False
         small = list(takewhile(lambda folder: self._files.size(folder) < SMALL_BYTES, partial))
+        # Simultaneous writes can share a number, and are merged together or not at all.
+        left_alone = set(map(_number, partial[len(small) :]))
+        small = [folder for folder in small if _number(folder) not in left_alone]
         if len(small) < COMPACT_FOLDERS:
             return False
         loads = list({load: None for folder in reversed(small) for load in self._loads_in(folder)})
         rows = self._read_labelled(loads).withColumnRenamed(_LOAD, _ORIGIN).drop(_EDITION)
-        with self._editions.new(f"{_number(small[-1])}-{_MERGED}") as folder:
+        with self._editions.new(f"{_first_number(small[-1])}-{_MERGED}") as folder:
             rows.hint("rebalance").write.parquet(f"{folder}/{_LOAD}={_MERGED}")
             self._files.write_json(f"{folder}/{_CONTENTS}", loads)
         return True
@@ -315,8 +323,8 @@ class KeyedTable(StoredTable):
         if len(self.loads()) < 2 and self.seed_if_empty(rows):
             return
         self.append(rows, f"changes-{uuid.uuid4().hex}")
-        first, *later = self.loads()
-        if later and len(later) % COMPACT_FOLDERS == 0:
+        if len(list(self._in_force())) > COMPACT_FOLDERS:
+            first, *later = self.loads()
             if self._scan(later).count() >= self._scan([first]).count():
                 self.replace(self.read())
             self.compact()

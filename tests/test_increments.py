@@ -21,6 +21,7 @@ def rows_ever_written(table):
     return sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
 
 
+@pytest.mark.side_by_side
 def test_tagging_and_upserting_write_their_batch_alone(spark, warehouse):
     raw, clean = raw_table(warehouse), clean_table(warehouse)
     stays = [stay(n, n % 500, 1 if n < 500 else None) for n in range(900)]
@@ -35,6 +36,7 @@ def test_tagging_and_upserting_write_their_batch_alone(spark, warehouse):
     assert tuples(clean.read().groupBy("batch_id").count()) == [(1, 480), (2, 10), (3, 10)]
 
 
+@pytest.mark.side_by_side
 def test_a_promotion_or_duel_writes_its_two_sides_alone(spark, warehouse):
     registry, numbers = ModelRegistry(warehouse), range(1, 301)
     versions = [(n, "m", n, str(n), "Production" if n == 1 else "None") for n in numbers]
@@ -72,6 +74,7 @@ def test_compaction_keeps_rows_and_loads(spark, warehouse, monkeypatch):
     table.append(spark.range(7, 8), "b")
     assert tuples(table.read()) == [(0,), (1,), (7,)]
     assert table.update(F.col("id") == 0, lambda rows: rows.where("id > 0")) and table.compact()
+    assert not table.compact()
     assert table.loads() == ["a", "empty", "b"] and table.has_held("empty")
     assert tuples(table.read(["a"])) == [(1,)] and table.highest("id") == [7]
 

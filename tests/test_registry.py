@@ -89,12 +89,12 @@ def bird_requests(spark, *cases):
 def test_requests_get_their_own_versions_answers_and_staging_covers_an_outage(spark, registry):
     birds = spark.range(40).selectExpr("id", "id AS body_mass_g", "string(id div 20) AS species")
     training, own_answers = TrainingSet.arrange(birds, "id"), {}
-    for rounds, stage in enumerate(["Staging", "Production", "Archived"], 1):
-        learner = BoostedClassifier("species", rounds)
+    for version, stage in enumerate(["Staging", "Production", "Archived"], 1):
+        learner = BoostedClassifier("species", version)
         model = Bundle.fit(training, [Numbers(["body_mass_g"]), learner])
         registry.publish(Run(stage, "m", "test", model), stage)
         answer = model.predict(birds.where("id = 1")).first()
-        own_answers[rounds] = (rounds, "scored", answer.prediction, max(answer.probabilities))
+        own_answers[version] = (version, "scored", answer.prediction, max(answer.probabilities))
     requests = bird_requests(spark, (None, {}), (2, {}), (3, {}), (9, {}), (None, {"year": 0.5}))
 
     def serve(occasion):
