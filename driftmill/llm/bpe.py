@@ -28,7 +28,7 @@ from driftmill.llm.ragged import from_bytes, offsets_of, ranges, to_bytes, to_li
 from driftmill.llm.texts import with_text_results
 
 # Larger slices hold more repeats of each word, and need about twenty times their size in memory.
-ENCODING_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 6 << 20
 
 # The splitting patterns that are supported tell apart only these kinds of characters, the blank,
 # and the letters of a contraction.
@@ -256,7 +256,7 @@ def encode(
         return [ids, vocabulary.decode(ids)] if with_decoded else [ids]
 
     schema = "token_ids array<int>" + ", decoded string" * with_decoded
-    return with_text_results(docs, run, schema, keep=keep, slice_bytes=ENCODING_SLICE_BYTES)
+    return with_text_results(docs, run, schema, keep=keep, slice_bytes=_SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

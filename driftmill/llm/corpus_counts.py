@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from driftmill.llm.ragged import changes, from_bytes, to_bytes
 from driftmill.llm.texts import ROW_BYTES, Columns, dealt_evenly, table_maker
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 
 _MIN_CHUNK_BYTES = 256 << 10
 _REPORTS = "bucket int, sender int, keys binary, counts binary"

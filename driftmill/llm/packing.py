@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmill.functions.columns import quoted
-from driftmill.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
+from driftmill.llm.bpe import Vocabulary
 from driftmill.llm.ragged import offsets_of, to_bytes
 from driftmill.llm.texts import Columns, map_slices, whole_text
 
+_SLICE_BYTES = 3 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 # A sequence id holds the bucket, the rank within a lane and the lane, from these bits upwards.
 _BUCKET_BIT, _RANK_BIT = 48, 20
@@ -53,7 +54,7 @@ def decompose(
         starts = bounds[:-1] - offsets_of(totals)[doc]
         return batch["doc_id"].take(doc), starts, lengths, totals[doc], to_bytes(ids, bounds)
 
-    return map_slices(docs.select(whole_text(), "doc_id"), cut, _PIECES, ENCODING_SLICE_BYTES)
+    return map_slices(docs.select(whole_text(), "doc_id"), cut, _PIECES, _SLICE_BYTES)
 
 
 def into_buckets(pieces: DataFrame) -> DataFrame:
