@@ -79,42 +79,6 @@ class QualityClassifier:
     temperature: float
     prior: float
 
-    @classmethod
-    def train(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        labelled_per_class: int = 10_000,
-        hidden: int = 32,
-        steps: int = 1000,
-    ) -> QualityClassifier:
-        """Learn word vectors from all ``docs``, and the network from ``labels.quality``.
-
-        At most ``labelled_per_class`` documents of each label are used, and weighted to stand for
-        their class. If a label is absent, every text gets the smoothed share of label 1.
-        """
-        vectors = WordVectors.learn(docs)
-        sample = labelled_sample(docs, labels, "quality", labelled_per_class)
-
-        def pool(rows: pa.RecordBatch) -> Columns:
-            offsets = np.arange(rows.num_rows + 1) * vectors.width
-            return rows["label"], rows["key"], to_bytes(vectors.pool(rows["text"]), offsets)
-
-        if not sample.class_sizes.all():
-            return cls(vectors, None, 1.0, sample.prior)
-        pooled = map_slices(sample.rows, pool, "label int, key long, vector binary").toArrow()
-        pooled = pooled.sort_by([("label", "ascending"), ("key", "ascending")])
-        marks = pooled["label"].to_numpy()
-        inputs = from_bytes(pooled["vector"], np.float64)[0].reshape(len(marks), -1)
-        shares = (sample.class_sizes / np.bincount(marks))[marks]
-        rank_in_class = np.arange(1, len(marks) + 1) - np.searchsorted(marks, marks)
-        aside = rank_in_class % _CALIBRATION_STEP == 0
-
-        weights = _fit_network(inputs[~aside], marks[~aside], shares[~aside], hidden, steps)
-        _, logits = _layers(weights, inputs[aside])
-        temperature = fit_temperature(logits, marks[aside], shares[aside])
-        return cls(vectors, weights, temperature, sample.prior)
-
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The calibrated probability of label 1 for each non-null text."""
         if self.weights is None:
@@ -128,3 +92,38 @@ class QualityClassifier:
         A trained network gives 0 to a text that is null or has no words.
         """
         return text_score(self.probabilities, text)
+
+
+def train_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    labelled_per_class: int = 10_000,
+    hidden: int = 32,
+    steps: int = 1000,
+) -> QualityClassifier:
+    """Learn word vectors from all ``docs``, and the network from ``labels.quality``.
+
+    At most ``labelled_per_class`` documents of each label are used, and weighted to stand for
+    their class. If a label is absent, every text gets the smoothed share of label 1.
+    """
+    vectors = WordVectors.learn(docs)
+    sample = labelled_sample(docs, labels, "quality", labelled_per_class)
+
+    def pool(rows: pa.RecordBatch) -> Columns:
+        offsets = np.arange(rows.num_rows + 1) * vectors.width
+        return rows["label"], rows["key"], to_bytes(vectors.pool(rows["text"]), offsets)
+
+    if not sample.class_sizes.all():
+        return QualityClassifier(vectors, None, 1.0, sample.prior)
+    pooled = map_slices(sample.rows, pool, "label int, key long, vector binary").toArrow()
+    pooled = pooled.sort_by([("label", "ascending"), ("key", "ascending")])
+    marks = pooled["label"].to_numpy()
+    inputs = from_bytes(pooled["vector"], np.float64)[0].reshape(len(marks), -1)
+    shares = (sample.class_sizes / np.bincount(marks))[marks]
+    rank_in_class = np.arange(1, len(marks) + 1) - np.searchsorted(marks, marks)
+    aside = rank_in_class % _CALIBRATION_STEP == 0
+
+    weights = _fit_network(inputs[~aside], marks[~aside], shares[~aside], hidden, steps)
+    _, logits = _layers(weights, inputs[aside])
+    temperature = fit_temperature(logits, marks[aside], shares[aside])
+    return QualityClassifier(vectors, weights, temperature, sample.prior)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,9 @@ from driftmill.llm.jaccard import jaccard_join
 from driftmill.llm.language_model import score_with_word_classes
 from driftmill.llm.licences import find_licences
 from driftmill.llm.packing import decompose, into_buckets
-from driftmill.llm.quality import QualityClassifier
+from driftmill.llm.quality import QualityClassifier, train_quality
 from driftmill.llm.tables import read_corpus_table
-from driftmill.llm.toxicity import ToxicityClassifier
+from driftmill.llm.toxicity import ToxicityClassifier, train_toxicity
 from driftmill.llm.vector_dedup import near_duplicate_vectors
 from driftmill.llm.vector_search import GraphIndex
 
@@ -37,11 +38,11 @@ def _in_fold(fold: int, of: int) -> Column:
 def _classified(
     spark: SparkSession,
     data_dir: str,
-    classifier: type[QualityClassifier | ToxicityClassifier],
+    train: Callable[[DataFrame, DataFrame], QualityClassifier | ToxicityClassifier],
     held_out: Column,
 ) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = classifier.train(docs, labels.where(~held_out))
+    model = train(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
 
@@ -84,7 +85,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is to be toxic; the labels of a quarter are held out."""
-    return _classified(spark, data_dir, ToxicityClassifier, _in_fold(2, of=4))
+    return _classified(spark, data_dir, train_toxicity, _in_fold(2, of=4))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is to be of good quality; the labels of a fifth are held out."""
-    return _classified(spark, data_dir, QualityClassifier, _in_fold(0, of=5))
+    return _classified(spark, data_dir, train_quality, _in_fold(0, of=5))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from driftmill.llm import ragged
 from driftmill.llm.recurrent import AttentionGru
 from driftmill.llm.texts import Columns, map_slices, text_score
-from driftmill.llm.training import Adam, labelled_sample, sigmoid
+from driftmill.llm.training import Adam, LabelledSample, labelled_sample, sigmoid
 from driftmill.llm.words import hash_spans, mix, short_spans, split_words
 from driftmill.session import materialize
 
@@ -135,47 +135,24 @@ class ToxicityClassifier:
         self._random = np.random.default_rng(0)
         self._network = AttentionGru(2 + 2 * _EMBEDDING, hidden, 2, self._random)
 
-    @classmethod
-    def train(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        labelled_per_class: int = 8000,
-        vocabulary: int = 50_000,
-        hidden: int = 8,
-        searches: int = 3,
-        steps: int = 100,
-    ) -> ToxicityClassifier:
-        """Learn ``labels.toxic`` from at most ``labelled_per_class`` documents of each label.
-
-        The ``vocabulary`` words that are in most toxic texts get a word input; all words get a
-        character input. Without a toxic example every score is 0, and with nothing else it is 1.
-        """
-        sample = labelled_sample(docs, labels, "toxic", labelled_per_class)
-        counts = map_slices(sample.rows, _count_features, _COUNTS).groupBy("is_word", "feature")
-        counts = materialize(counts.agg(*(F.sum(x).alias(x) for x in ("clean", "toxic"))))
-        words = counts.where("is_word").orderBy(F.desc("toxic"), F.desc("clean"), "feature")
-        drawn = np.minimum(sample.class_sizes, labelled_per_class) + 0.5
-        grams = counts.where("NOT is_word").toArrow()
-        model = cls(words.limit(vocabulary).toArrow(), grams, drawn[1] / drawn.sum(), hidden)
-
-        offset = model._network.weights["offset"]
+    def fit(self, sample: LabelledSample, searches: int, steps: int) -> None:
+        """Alternate between a search for each text's worst window and steps on those windows."""
+        offset = self._network.weights["offset"]
         if not sample.class_sizes.all():
             offset[:] = 1e4 if sample.class_sizes[1] else -1e4
-            return model
-        optimiser = Adam(model._network.weights, rate=0.01)
+            return
+        optimiser = Adam(self._network.weights, rate=0.01)
         # Every window of a clean text is clean, so those of earlier searches stay useful.
         clean_so_far = []
         for _ in range(searches):
-            worst = map_slices(sample.rows, model._worst_windows, _WORST).toArrow().sort_by("key")
+            worst = map_slices(sample.rows, self._worst_windows, _WORST).toArrow().sort_by("key")
             by_label = (worst.filter(pc.equal(worst["label"], label)) for label in (0, 1))
             clean, toxic = (ragged.whole(rows["words"]) for rows in by_label)
             clean_so_far.append(clean)
             for step in range(steps if len(clean) and len(toxic) else 0):
-                model._learn(clean_so_far[step % len(clean_so_far)], toxic, optimiser)
+                self._learn(clean_so_far[step % len(clean_so_far)], toxic, optimiser)
         # The batches were balanced, which the corpus is not.
         offset += math.log(sample.prior / (1 - sample.prior))
-        return model
 
     def _evidence(self, counts: np.ndarray, own_label: int | None) -> np.ndarray:
         """A training text is left out of the counts, so that it looks as a new text would."""
@@ -254,3 +231,29 @@ class ToxicityClassifier:
         A text that is null or has no letter or digit scores 0.
         """
         return text_score(self.probabilities, text)
+
+
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    labelled_per_class: int = 8000,
+    vocabulary: int = 50_000,
+    hidden: int = 8,
+    searches: int = 3,
+    steps: int = 100,
+) -> ToxicityClassifier:
+    """Learn ``labels.toxic`` from at most ``labelled_per_class`` documents of each label.
+
+    The ``vocabulary`` words that are in most toxic texts get a word input; all words get a
+    character input. Without a toxic example every score is 0, and with nothing else it is 1.
+    """
+    sample = labelled_sample(docs, labels, "toxic", labelled_per_class)
+    counts = map_slices(sample.rows, _count_features, _COUNTS).groupBy("is_word", "feature")
+    counts = materialize(counts.agg(*(F.sum(x).alias(x) for x in ("clean", "toxic"))))
+    words = counts.where("is_word").orderBy(F.desc("toxic"), F.desc("clean"), "feature")
+    drawn = np.minimum(sample.class_sizes, labelled_per_class) + 0.5
+    grams = counts.where("NOT is_word").toArrow()
+    known = words.limit(vocabulary).toArrow()
+    model = ToxicityClassifier(known, grams, drawn[1] / drawn.sum(), hidden)
+    model.fit(sample, searches, steps)
+    return model

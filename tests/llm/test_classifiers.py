@@ -1,19 +1,23 @@
 """The quality and toxicity classifiers on held-out and odd rows."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from driftmill.llm.quality import QualityClassifier, fit_temperature
+from driftmill.llm.quality import train_quality, fit_temperature
 from driftmill.llm.random_indexing import WordVectors
 from driftmill.llm.recurrent import AttentionGru
-from driftmill.llm.toxicity import STRIDE, WINDOW, ToxicityClassifier, overlapping_windows
+from driftmill.llm.toxicity import STRIDE, WINDOW, train_toxicity, overlapping_windows
 from driftmill.llm.training import labelled_sample, sigmoid
 from tests.llm.corpus import ODD_ROWS, documents, insulting, junk, prose
 from tests.support import frame, tuples
 
 LABELS = "doc_id bigint, quality int, toxic int"
-CLASSIFIERS = [QualityClassifier, ToxicityClassifier]
+TRAINERS = [train_quality, train_toxicity]
 
 
 def made_up(number):
@@ -31,35 +35,42 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def models(corpus):
-    return {classifier: classifier.train(*corpus) for classifier in CLASSIFIERS}
+    return {train: train(*corpus) for train in TRAINERS}
 
 
 def test_new_texts_are_classified_correctly(models):
     numbers = np.arange(5000, 5300)
     texts = pa.array(made_up(int(number)) for number in numbers)
-    for classifier, truth in zip(CLASSIFIERS, (numbers % 5 != 0, numbers % 5 == 1)):
-        assert ((models[classifier].probabilities(texts) >= 0.3) == truth).mean() >= 0.99
+    for train, truth in zip(TRAINERS, (numbers % 5 != 0, numbers % 5 == 1)):
+        assert ((models[train].probabilities(texts) >= 0.3) == truth).mean() >= 0.99
 
 
-@pytest.mark.parametrize("classifier", CLASSIFIERS)
-def test_every_odd_row_gets_a_probability(spark, models, classifier):
-    score = models[classifier].score().alias("score")
+@pytest.mark.parametrize("train", TRAINERS)
+def test_every_odd_row_gets_a_probability(spark, models, train):
+    score = models[train].score().alias("score")
     scored = tuples(documents(spark, ODD_ROWS).select("doc_id", score))
     assert len(scored) == len(ODD_ROWS) and all(0 <= value <= 1 for _, value in scored)
     assert [value for doc_id, value in scored if doc_id in (1000, 1001, 1002)] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("classifier", CLASSIFIERS)
-def test_training_does_not_depend_on_the_partitions(corpus, models, classifier, at_scale):
-    again = classifier.train(*(table.repartition(7) for table in corpus))
+@pytest.mark.parametrize("train", TRAINERS)
+def test_training_does_not_depend_on_the_partitions(corpus, models, train, at_scale):
+    again = train(*(table.repartition(7) for table in corpus))
     texts = pa.array(map(made_up, range(900, 920)))
-    assert list(again.probabilities(texts)) == list(models[classifier].probabilities(texts))
+    assert list(again.probabilities(texts)) == list(models[train].probabilities(texts))
+
+
+@pytest.mark.parametrize("train", TRAINERS)
+def test_a_model_is_unpacked_where_the_library_is_not_installed(models, train):
+    script = "import pickle, sys; sys.modules['driftmill'] = None; pickle.load(sys.stdin.buffer)"
+    packed = cloudpickle.dumps(models[train].probabilities)
+    subprocess.run([sys.executable, "-c", script], input=packed, check=True)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1, 0)]], ids=["no label", "one class"])
 def test_without_counterexamples_nothing_is_rejected(spark, labels):
     tables = documents(spark, [(1, prose(1))]), frame(spark, LABELS, labels)
-    quality, toxicity = (x.train(*tables).probabilities(pa.array(["a b"]))[0] for x in CLASSIFIERS)
+    quality, toxicity = (x(*tables).probabilities(pa.array(["a b"]))[0] for x in TRAINERS)
     assert quality >= 0.5 and toxicity == 0
 
 
@@ -71,13 +82,13 @@ def test_the_labelled_sample_is_bounded_and_knows_the_whole_classes(corpus):
 
 def test_one_insult_is_found_anywhere_in_a_long_text(models):
     texts = [insulting(7, 20_000, at=at) for at in (0, WINDOW - 1, 10_000, 20_000)]
-    *toxic, clean = models[ToxicityClassifier].probabilities(pa.array([*texts, prose(7, 20_000)]))
+    *toxic, clean = models[train_toxicity].probabilities(pa.array([*texts, prose(7, 20_000)]))
     assert min(toxic) > 0.5 and clean < 0.1
 
 
 def test_an_unseen_insult_is_recognised_by_its_characters(models):
     texts = pa.array(insulting(seed, insult="GROBZANTE!") for seed in range(10))
-    assert models[ToxicityClassifier].probabilities(texts).min() >= 0.3
+    assert models[train_toxicity].probabilities(texts).min() >= 0.3
 
 
 @pytest.mark.parametrize("length", [0, 1, WINDOW, WINDOW + 1, WINDOW + STRIDE, 1000])
