@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from driftmill.llm.bpe import Vocabulary, tokenizer_file
 from driftmill.llm.jaccard import drop_near_duplicates
 from driftmill.llm.packing import decompose, into_buckets
-from driftmill.llm.quality import QualityClassifier
+from driftmill.llm.quality import train_quality
 from driftmill.llm.queries import DECISION_SCORE, PACKING_VOCABULARY
 from driftmill.llm.tables import read_corpus_table
-from driftmill.llm.toxicity import ToxicityClassifier
+from driftmill.llm.toxicity import train_toxicity
 from driftmill.session import scratch_path
 
 
@@ -26,13 +26,13 @@ def _training_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality classifier accepts. A text that is null or has no words is junk."""
-    model = QualityClassifier.train(*_training_tables(spark, sf_dir))
+    model = train_quality(*_training_tables(spark, sf_dir))
     return docs.where(model.score() >= DECISION_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which no window is toxic, those without text included."""
-    model = ToxicityClassifier.train(*_training_tables(spark, sf_dir))
+    model = train_toxicity(*_training_tables(spark, sf_dir))
     return docs.where(model.score() < DECISION_SCORE)
 
 
