@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftmill.operators.cleaning import dedup_by_key
@@ -137,12 +138,15 @@ def read_networks(spark: SparkSession, folder: str, inputs: Sequence[str] = ())
 
 def _score_by(requests: DataFrame, networks: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Shuffle requests to their model; those of a busy one are shared among several tasks."""
+    schema = _with_outcome(requests)
+    # Times arrive labelled with the session's zone, and must go back labelled as UTC.
+    fields = to_arrow_schema(schema)
 
     def score(asked: pa.Table, files: pa.Table) -> pa.Table:
         network = _Network(files.to_pylist()[0] if asked.num_rows and files.num_rows else None)
-        return network.answer(asked.drop_columns("_lane"))
+        return network.answer(asked.drop_columns("_lane")).cast(fields)
 
-    files, schema = networks.select(*dict.fromkeys([key, *_FILE])), _with_outcome(requests)
+    files = networks.select(*dict.fromkeys([key, *_FILE]))
     return apply_in_lanes(requests, files, key, spread_by, score, schema, prune_shared=True)
 
 

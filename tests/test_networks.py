@@ -129,7 +129,8 @@ def test_each_request_is_scored_by_its_own_version(spark, saved, at_scale, monke
 
 def test_the_sample_requests_are_routed_as_in_sql_and_scored_as_by_their_own_files(spark):
     data_dir = sample_dir("sf0.01")
-    answers = registry_routed_scoring(spark, data_dir).toArrow()
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        answers = registry_routed_scoring(spark, data_dir).toArrow()
     routing = run_sql(data_dir, duckdb_statements()["request_version_routing"])
     assert_same_table(answers.select(routing.column_names), routing)
 
