@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from driftmill.functions.columns import first_that_applies
 from driftmill.functions.scores import decode_scores
-from driftmill.ml.networks import INPUTS, current_files, score_routed
+from driftmill.ml.networks import INPUTS, NOT_LOADED, current_files, probe, score_routed
 from driftmill.operators.joins import join_lookup
-from driftmill.operators.versions import route_requests
+from driftmill.operators.versions import PRODUCTION, STAGING, resolve_versions, route_requests
 from driftmill.plans.serving.requests import INVALID, NOT_FOUND, with_model_inputs
+from driftmill.session import materialize
 from driftmill.sources.tables import read_table
 
 # The services whose models return a value rather than class scores.
@@ -25,11 +26,31 @@ def request_version_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("request_id", "model_name", "route", "model_version", "run_id")
 
 
+def _with_fallback(saved: DataFrame, networks: DataFrame) -> DataFrame:
+    """Take a model's versions out of Production if that does not load and its Staging does."""
+    production, staging = (
+        resolve_versions(saved, [stage]).select("model_name", F.col("model_path").alias(stage))
+        for stage in (PRODUCTION, STAGING)
+    )
+    both = production.join(staging, "model_name").unpivot("model_name", None, "stage", "model_path")
+    files = networks.join(both.select("model_path"), "model_path", "semi")
+    sound = probe(files, {}, 1.0).where(F.col("status") != NOT_LOADED)
+    usable = both.join(sound, "model_path", "semi").groupBy("model_name")
+    verdicts = usable.agg(F.bool_and(F.col("stage") == STAGING).alias("_falls_back"))
+    fallen = verdicts.where("_falls_back")
+    judged = join_lookup(saved, fallen, ["model_name"], "left", ["version_id"])
+    keeps_stage = F.isnull("_falls_back") | (F.col("stage") != PRODUCTION)
+    return judged.withColumn("stage", F.when(keeps_stage, F.col("stage")))
+
+
 def score_by_registry(
     requests: DataFrame, versions: DataFrame, runs: DataFrame, networks: DataFrame
 ) -> DataFrame:
     """Answer each distinct request with the saved network of its own routed version.
 
+    A pinned request takes that version alone. Others take Production or, if that is absent or does
+    not load, Staging.
+
     ``networks`` holds one file per ``model_path`` of the runs. A request that cannot be answered
     never fails the others. Its ``status`` is the first that applies of invalid (with its ``body``
     and ``violations``), not_found, no_file, not_loaded and failed. Only a scored request has a
@@ -38,8 +59,8 @@ def score_by_registry(
     """
     asked = with_model_inputs(requests.dropDuplicates(["request_id"]))
     paths = runs.select("run_id", "model_path")
-    saved = join_lookup(versions, paths, ["run_id"], "left", ["version_id"])
-    routed = route_requests(asked, saved, carry=["model_path"])
+    saved = materialize(join_lookup(versions, paths, ["run_id"], "left", ["version_id"]))
+    routed = route_requests(asked, _with_fallback(saved, networks), carry=["model_path"])
     path = F.when(F.isnotnull(INPUTS), F.col("model_path"))
     answers = score_routed(routed.withColumn("model_path", path), networks)
 

@@ -23,7 +23,7 @@ from driftmill.schemas import (
 )
 from driftmill.sources.warehouse import Warehouse
 from tests.small_inputs import run_with_interruptions
-from tests.support import AT_SCALE, assert_same_table, frame, run_sql, sample_dir, settings, tuples
+from tests.support import AT_SCALE, frame, run_sql, sample_dir, settings, tuples
 
 onnxruntime = pytest.importorskip("onnxruntime")
 
@@ -127,12 +127,33 @@ def test_each_request_is_scored_by_its_own_version(spark, saved, at_scale, monke
     assert tuples(answers, "request_id", "status", "prediction", "predicted_value") == expected
 
 
+def test_staging_answers_unpinned_requests_if_production_does_not_load(spark, saved):
+    _, runs, files = saved
+    staged = [("m", 3, "Production"), ("m", 2, "Staging")]
+    staged += [("n", 3, "Production"), ("n", 4, "Staging")]
+    rows = [(key, name, n, f"r{n}", stage) for key, (name, n, stage) in enumerate(staged)]
+    wishes = [("m", None), ("m", 3), ("n", None)]
+    asked = [(n, "penguin", *wish, None, BIRD) for n, wish in enumerate(wishes)]
+    requests, versions = frame(spark, SCORE_REQUESTS, asked), frame(spark, MODEL_VERSIONS, rows)
+    answers = score_by_registry(requests, versions, runs, current_files(files))
+    assert tuples(answers, "request_id", "route", "status") == [
+        (0, "staging", "scored"),
+        (1, "pinned", "not_loaded"),
+        (2, "production", "not_loaded"),
+    ]
+
+
 def test_the_sample_requests_are_routed_as_in_sql_and_scored_as_by_their_own_files(spark):
     data_dir = sample_dir("sf0.01")
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         answers = registry_routed_scoring(spark, data_dir).toArrow()
     routing = run_sql(data_dir, duckdb_statements()["request_version_routing"])
-    assert_same_table(answers.select(routing.column_names), routing)
+    both = answers.to_pandas().merge(routing.to_pandas(), on="request_id", validate="1:1")
+    fell_back = (both["route_x"] == "staging") & (both["route_y"] == "production")
+    assert len(both) == answers.num_rows == routing.num_rows
+    assert not set(both[fell_back]["status"]) & {"not_loaded", "no_file"}
+    for name in ("route", "model_version", "run_id"):
+        assert both[~fell_back][f"{name}_x"].equals(both[~fell_back][f"{name}_y"])
 
     files = """SELECT run_id, arg_max(content, file_id) AS content,
         arg_max(input_names, file_id) AS inputs
