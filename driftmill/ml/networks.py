@@ -189,7 +189,8 @@ def probe(networks: DataFrame, values: Mapping[str, float], default: float) -> D
 
     The result has the ``model_path`` and the outcome.
     """
-    inputs = [[{"name": name, "value": float(value)} for name, value in values.items()]]
+    entry = pa.struct({"name": pa.string(), "value": pa.float64()})
+    inputs = pa.array([list(values.items())], pa.list_(entry))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
