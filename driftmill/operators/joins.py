@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructField
 
 from driftmill.functions.columns import ColumnLike, any_of, quoted
 from driftmill.operators.cleaning import dedup_by_key
@@ -18,6 +18,8 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 # After salting, no join key holds more than about one part in this many of the rows.
 _KEY_SHARES = 1000
+# Up to this many keys are handed to a scan one by one.
+_LISTED_KEYS = 500
 
 
 def _variable_bytes(field: StructField) -> str:
@@ -86,18 +88,33 @@ def _salted_join(
     return salted.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 
+def _scan_condition(batch: DataFrame, key: str) -> Column:
+    """A condition that all keys of the batch meet, and by which Parquet can skip files and pages.
+
+    Many keys are described by their range if they are integers; hashes would span it all anyway.
+    """
+    few = batch.select(key).limit(_LISTED_KEYS + 1).collect()
+    if len(few) <= _LISTED_KEYS:
+        return F.col(key).isin([row[0] for row in few])
+    if isinstance(batch.schema[key].dataType, IntegralType):
+        return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+    return F.lit(True)
+
+
 def not_seen_before(
     batch: DataFrame, history: DataFrame, key: str, repeats: bool = False
 ) -> DataFrame:
     """The batch's rows whose key is not in ``history``, which alone may have ``repeats``.
 
     A plain anti join would shuffle all of history for every batch. When the batch's keys fit in a
-    broadcast, they first pick out their few matches, so history is only scanned.
+    broadcast, they first pick out their few matches, so history is only scanned, and only where its
+    statistics allow a match.
     """
     seen = history.select(key)
     if history.inputFiles():
         batch = materialize(batch)
         if fits_broadcast(batch.select(key)):
+            seen = seen.where(_scan_condition(batch, key))
             matches = seen.join(F.broadcast(batch.select(key)), key, "left_semi")
             return batch.join(F.broadcast(matches.distinct() if repeats else matches), key, "anti")
     return batch.join(seen.distinct() if repeats else seen, key, "anti")

@@ -17,7 +17,8 @@ from driftmill.operators.gates import replay_growth_gate
 from driftmill.operators.joins import insert_new
 from driftmill.operators.ordering import with_row_id
 from driftmill.operators.profiling import group_counts
-from driftmill.schemas import COVER_FIELDS, COVER_RAW
+from driftmill.plans.cover.tables import RawCells
+from driftmill.schemas import COVER_FIELDS
 from driftmill.session import in_parallel, literal_rows, materialize
 from driftmill.sources.delimited import read_csv
 from driftmill.sources.feeds import POLL_LEDGER, explode_rows, parse_bodies, unseen_polls
@@ -35,13 +36,6 @@ LOAD_COUNTS = (
 )
 
 
-def raw_table(warehouse: Warehouse) -> StoredTable:
-    """The stored raw cells, with their fingerprints and their places in the feed."""
-    return warehouse.table(
-        "cover_raw", f"{COVER_RAW}, data_hash string, poll_id bigint, array_no int"
-    )
-
-
 def counts_table(warehouse: Warehouse) -> StoredTable:
     """What became of the rows of each poll or file, under the name of the load they went to."""
     return warehouse.table("cover_loads", LOAD_COUNTS)
@@ -90,7 +84,7 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
 
     Each poll's counts are stored too. The raw table is written last, which completes the load.
     """
-    raw, ledger = raw_table(warehouse), warehouse.table("cover_polls", POLL_LEDGER)
+    raw, ledger = RawCells(warehouse), warehouse.table("cover_polls", POLL_LEDGER)
     failed_arrays = warehouse.table("cover_failed_arrays", _FAILED_ARRAYS)
     unseen, load = unseen_polls(responses, ledger, raw)
     polls = materialize(read_polls(unseen))
@@ -115,8 +109,9 @@ def land_cover_feed(warehouse: Warehouse, responses: DataFrame) -> None:
     counts = counts_table(warehouse)
     counts.append(_count_polls(polls, failed_arrays.read([load]), numbered), load)
     raw.append(numbered.withColumn("processing_status", F.lit("raw")), load)
-    for table in (ledger, failed_arrays, counts, raw):
+    for table in (ledger, failed_arrays, counts):
         table.compact()
+    raw.compact(order_by="data_hash")
 
 
 def _count_polls(polls: DataFrame, failed: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -154,7 +149,7 @@ def land_cover_rows(warehouse: Warehouse, cells: DataFrame) -> None:
 
     Their ``raw_id`` values are shifted past the highest that is stored.
     """
-    raw, batch_id = raw_table(warehouse), new_batch_name()
+    raw, batch_id = RawCells(warehouse), new_batch_name()
     hashed = cells.withColumn("data_hash", row_fingerprint(COVER_FIELDS))
     fresh = materialize(_new_cells(hashed, raw, ["raw_id"]).where(~_has_long_field()))
     received, failed = cells.agg(F.count("*"), F.count_if(_has_long_field())).first()
@@ -188,7 +183,7 @@ def cover_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "cover_feed")
     land_cover_feed(warehouse, older_half(responses, "poll_id"))
     land_cover_feed(warehouse, responses)
-    cells = raw_table(warehouse).read()
+    cells = RawCells(warehouse).read()
     return cells.select("raw_id", "poll_id", "batch_id", "data_hash", *COVER_FIELDS)
 
 

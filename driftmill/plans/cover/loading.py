@@ -13,8 +13,8 @@ from driftmill.plans.cover.landing import (
     counts_table,
     land_cover_feed,
     land_cover_rows,
-    raw_table,
 )
+from driftmill.plans.cover.tables import RawCells
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import StoredTable, Warehouse
 
@@ -30,7 +30,7 @@ def reports_table(warehouse: Warehouse) -> StoredTable:
 
 def _report_loads(warehouse: Warehouse) -> None:
     """Report the completed loads that have no report yet; after a stop there can be several."""
-    raw, counts, reports = raw_table(warehouse), counts_table(warehouse), reports_table(warehouse)
+    raw, counts, reports = RawCells(warehouse), counts_table(warehouse), reports_table(warehouse)
     loads, due = raw.loads(), set(counts.loads()) - set(reports.loads())
     for load in (load for load in loads if load in due):
         (size,) = reports.highest("table_rows")

@@ -52,8 +52,8 @@ class MonitoringJob:
         self.counters.replace(call_counters(self.log.read()))
         if now is not None:
             self.log.replace(apply_retention(self.log.read(), "logged_at", days_to_keep, now))
-        for table in (self.answers, self.invalid):
-            table.compact()
+        self.answers.compact(order_by="request_id")
+        self.invalid.compact()
         return self.counters.read()
 
     def _score(self, requests: DataFrame) -> None:

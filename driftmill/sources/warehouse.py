@@ -191,10 +191,11 @@ class StoredTable:
                 self._files.make_folder(f"{folder}/{_LOAD}={emptied}")
         return True
 
-    def compact(self) -> bool:
+    def compact(self, order_by: str | None = None) -> bool:
         """Merge the newest folders if they are many and small, and say whether that happened.
 
-        Rows and loads stay as they are. No other write may be under way.
+        Rows and loads stay as they are. Merged in the order of a key, they let a search for a few
+        keys skip most files and pages. No other write may be under way.
         """
         partial = [folder for folder in self._in_force() if not folder.endswith(_WHOLE)]
         if len(partial) < COMPACT_FOLDERS:
@@ -207,8 +208,9 @@ class StoredTable:
             return False
         loads = list({load: None for folder in reversed(small) for load in self._loads_in(folder)})
         rows = self._read_labelled(loads).withColumnRenamed(_LOAD, _ORIGIN).drop(_EDITION)
+        rows = rows.orderBy(order_by) if order_by else rows.hint("rebalance")
         with self._editions.new(f"{_first_number(small[-1])}-{_MERGED}") as folder:
-            rows.hint("rebalance").write.parquet(f"{folder}/{_LOAD}={_MERGED}")
+            rows.write.parquet(f"{folder}/{_LOAD}={_MERGED}")
             self._files.write_json(f"{folder}/{_CONTENTS}", loads)
         return True
 
@@ -365,13 +367,17 @@ class Warehouse:
         """A path below the warehouse's root."""
         return "/".join((self.root, *parts))
 
+    def opening(self, name: str) -> DataFrame | None:
+        """The rows that the table of that name starts with, if it was given any."""
+        return self._opening.get(name)
+
     def table(self, name: str, schema: str) -> StoredTable:
         """The table of that name; it reads as empty until something is stored."""
-        return StoredTable(self.spark, self.path(name), schema, self._opening.get(name))
+        return StoredTable(self.spark, self.path(name), schema, self.opening(name))
 
     def keyed_table(self, name: str, schema: str, key: str) -> KeyedTable:
         """The table of that name, whose rows are replaced by their unique, non-null ``key``."""
-        return KeyedTable(self.spark, self.path(name), schema, key, self._opening.get(name))
+        return KeyedTable(self.spark, self.path(name), schema, key, self.opening(name))
 
     def editions(self, name: str) -> Editions:
         """A folder of files, such as saved models, that are replaced together."""

@@ -61,8 +61,8 @@ def start_risk_scoring(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
             for name, prediction in _COUNTERS.items()
         ]
         tallies.append(answers.read([load]).agg(*counts), load)
-        for table in (answers, tallies):
-            table.compact()
+        answers.compact(order_by="request_id")
+        tallies.compact()
 
     return inbox.start(warehouse, "risk_scoring", inbox.read(warehouse, SCORE_REQUESTS), handle)
 

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftmill.ml.registry import ModelRegistry
+from driftmill.plans.cover.landing import land_cover_feed
+from driftmill.plans.cover.retraining import CoverJob
+from driftmill.plans.cover.tables import RawCells
 from driftmill.plans.encounters.batches import raw_table, tag_next_batch
 from driftmill.plans.encounters.cleaning import clean_table, upsert_new_batches
-from driftmill.schemas import ENCOUNTER_RAW, MODEL_RUNS, MODEL_VERSIONS
+from driftmill.schemas import COVER_FEED, ENCOUNTER_RAW, MODEL_RUNS, MODEL_VERSIONS
 from driftmill.sources import warehouse as storage
 from driftmill.sources.files import Files
-from tests.small_inputs import stay
+from tests.small_inputs import cover_poll, small_forest, stay
 from tests.support import frame, tuples
 
 
@@ -51,6 +54,29 @@ def test_a_promotion_or_duel_writes_its_two_sides_alone(spark, warehouse):
     assert registry.versions.read().count() == registry.runs.read().count() == 300
 
 
+@pytest.mark.side_by_side
+def test_a_forest_cell_is_written_once_whatever_becomes_of_it(spark, warehouse):
+    raw = RawCells(warehouse)
+    job = CoverJob(warehouse, stages=small_forest("cover_type", "elevation"))
+    land_cover_feed(warehouse, frame(spark, COVER_FEED, [cover_poll(1, range(60), ["9e99"])]))
+    assert tuples(raw.read().groupBy("processing_status").count()) == [("raw", 61)]
+    job.run(frame(spark, COVER_FEED, [cover_poll(2, range(100))]))
+    states = [tuples(x.read().groupBy("processing_status").count()) for x in (raw, job.typed)]
+    assert states == [[("failed", 1), ("processed", 100)], [("completed", 100)]]
+    assert (rows_ever_written(raw), rows_ever_written(job.typed)) == (101, 100)
+    assert all(raw.path in file for file in raw.read().select("data_hash").inputFiles())
+
+
+def test_compaction_can_order_the_rows_by_a_key(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "COMPACT_FOLDERS", 3)
+    table = warehouse.table("t", "id bigint")
+    for start in range(3):
+        table.append(spark.range(start, 30, 3), f"load-{start}")
+    assert table.compact(order_by="id")
+    assert [row.id for row in table.read().collect()] == list(range(30))
+    assert tuples(table.read(["load-1"])) == [(n,) for n in range(1, 30, 3)]
+
+
 @pytest.mark.parametrize("size", [5, 500], ids=["rewritten", "merged"])
 def test_a_keyed_table_keeps_its_newest_rows_when_compacted(spark, warehouse, monkeypatch, size):
     monkeypatch.setattr(storage, "COMPACT_FOLDERS", 3)

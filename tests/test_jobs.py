@@ -13,6 +13,7 @@ from driftmill.ml.svm import SupportVectorClassifier
 from driftmill.plans.cover import landing as cover_landing
 from driftmill.plans.cover.loading import load_cover_feed, reports_table
 from driftmill.plans.cover.retraining import CoverJob
+from driftmill.plans.cover.tables import RawCells
 from driftmill.plans.encounters.batches import raw_table, seed_encounters
 from driftmill.plans.encounters.cleaning import rejects_table
 from driftmill.plans.encounters.retraining import ReadmissionJob
@@ -104,7 +105,7 @@ def test_the_cover_job_survives_stops_and_waits_for_growth(spark, warehouse):
     polls.append(cover_poll(4, [199]))
     outcome = job.run(frame(spark, COVER_FEED, polls))
     assert tuples(outcome.groupBy("trained").count()) == [(True, 200)]
-    states = cover_landing.raw_table(warehouse).read().groupBy("processing_status").count()
+    states = RawCells(warehouse).read().groupBy("processing_status").count()
     assert tuples(states) == [("failed", 1), ("processed", 200)]
     areas = tuples(warehouse.table("area_codes", AREA_CODES).read(), "area_code", "area_text")
     assert areas == [(n, f"Area {n}") for n in range(3)]
@@ -147,7 +148,7 @@ def test_a_load_on_top_of_history_counts_every_poll_once(spark, warehouse):
         (2, False, 0, 0, 0, 0, 0, 0, 4),
         (3, True, 2, 1, 1, 0, 1, 0, 5),
     ]
-    states = tuples(cover_landing.raw_table(continued).read(), "raw_id", "processing_status")
+    states = tuples(RawCells(continued).read(), "raw_id", "processing_status")
     assert states == [(5, "raw"), (9, "raw"), (10, "processed"), (11, "failed"), (12, "processed")]
 
 
@@ -160,7 +161,7 @@ def test_a_body_that_goes_on_after_its_object_is_quarantined_by_both_feeds(spark
     cover_landing.land_cover_feed(warehouse, frame(spark, COVER_FEED, damaged(cover_poll(0, [1]))))
     houses = frame(spark, LISTING_FEED, damaged(listing_poll(0, listings(1, 1000))))
     assert land_listing_feed(warehouse, houses).isEmpty()
-    assert cover_landing.raw_table(warehouse).read().isEmpty()
+    assert RawCells(warehouse).read().isEmpty()
     for ledger, outcome in (("cover_polls", "unusable"), ("listing_polls", "malformed")):
         quarantined = warehouse.table(ledger, POLL_LEDGER).read().where("body IS NOT NULL")
         assert tuples(quarantined, "poll_id", "outcome") == [(n, outcome) for n in range(3)]

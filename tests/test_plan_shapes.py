@@ -12,7 +12,7 @@ from driftmill.plans.registry.reports import training_history_latest
 from driftmill.plans.serving.monitoring import latency_histogram
 from driftmill.sources.feeds import POLL_LEDGER, unseen_polls
 from driftmill.sources.tables import read_table
-from tests.support import frame, sample_dir, settings
+from tests.support import frame, sample_dir, settings, tuples
 
 
 @pytest.fixture
@@ -61,6 +61,15 @@ def test_a_small_batch_never_shuffles_the_history(spark, plan):
     assert shuffles(plan(upsert(history, batch, ["raw_id"]))) == 0
 
 
+@pytest.mark.parametrize(("size", "pushed"), [(20, "In(id,"), (900, "GreaterThanOrEqual(id,995)")])
+def test_a_batch_hands_its_keys_to_the_scan_of_the_history(spark, warehouse, plan, size, pushed):
+    history = warehouse.table("history", "id bigint")
+    history.append(spark.range(1000), "old")
+    fresh = not_seen_before(spark.range(995, 995 + size), history.read(), "id")
+    assert pushed in plan(fresh)
+    assert tuples(fresh) == [(n,) for n in range(1000, 995 + size)]
+
+
 def test_new_polls_are_found_with_one_shuffle_of_their_bodies(spark, warehouse, plan):
     ledger = warehouse.table("ledger", POLL_LEDGER)
     ledger.append(frame(spark, POLL_LEDGER, [(1, "landed", None)]), "feed-1")
