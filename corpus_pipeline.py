@@ -39,7 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by sharing 80% of its five-word shingles.
 
-    A repeated row stays once, and texts without words all stay.
+    A repeated row stays once, and texts without words all stay. A row with a shared or null id is
+    judged by its own text.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 

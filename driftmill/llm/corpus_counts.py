@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from driftmill.llm.ragged import changes, from_bytes, to_bytes
 from driftmill.llm.texts import ROW_BYTES, Columns, dealt_evenly, table_maker
+from driftmill.operators.joins import join_lookup
+from driftmill.session import materialize
 
 CHUNK_BYTES = 4 << 20
 
@@ -40,11 +42,28 @@ class Keyed(Protocol):
 K = TypeVar("K", bound=Keyed)
 
 
-def _chunk_count(docs: DataFrame, chunk_bytes: int) -> int:
-    size = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+def into_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the number of their ``chunk``, and how many chunks there are.
+
+    Rows are dealt by a hash of their content, so a retried task deals them alike. Rows that are
+    repeated often enough to overfill a chunk are numbered and stored first, which parts them.
+    """
+    hashed = docs.withColumn("chunk", F.xxhash64(*docs.columns))
+    weight = F.octet_length("text") + ROW_BYTES
+    sizes = hashed.groupBy("chunk").agg(
+        F.sum(weight).alias("bytes"), (F.sum(weight) - F.max(weight) > chunk_bytes).alias("is_hot")
+    )
+    size, has_hot_rows = sizes.agg(F.sum("bytes"), F.bool_or("is_hot")).first()
+    if has_hot_rows:
+        hot = materialize(sizes.where("is_hot").select("chunk"))
+        repeats, others = (join_lookup(hashed, hot, ["chunk"], x) for x in ("semi", "anti"))
+        parted = repeats.withColumn("chunk", F.xxhash64(F.monotonically_increasing_id()))
+        hashed = others.unionByName(materialize(parted))
+
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    for_idle_cores = min(cores, size // _MIN_CHUNK_BYTES)
-    return max(math.ceil(size / chunk_bytes), 4 * for_idle_cores)
+    for_idle_cores = min(cores, (size or 0) // _MIN_CHUNK_BYTES)
+    chunks = max(math.ceil((size or 1) / chunk_bytes), 4 * for_idle_cores)
+    return hashed.withColumn("chunk", F.pmod("chunk", chunks).cast("int")), chunks
 
 
 def map_with_corpus_counts(
@@ -62,7 +81,7 @@ def map_with_corpus_counts(
     and grade 0 proves that the key occurs once. A chunk is parsed twice, so ``docs`` must not
     depend on chance.
     """
-    chunks = _chunk_count(docs, chunk_bytes)
+    docs, chunks = into_chunks(docs, chunk_bytes)
     key_type, total_type = (np.uint64, np.int64) if exact else (np.uint32, np.uint8)
     as_reports, as_answers, as_result = map(table_maker, (_REPORTS, _ANSWERS, schema))
 
@@ -98,8 +117,7 @@ def map_with_corpus_counts(
         places = np.unique(addresses(parsed.keys), return_inverse=True)[1]
         return as_result(finish(chunk, parsed, totals[places]))
 
-    chunk = F.pmod(F.xxhash64(*docs.columns), chunks).cast("int")
-    by_chunk = dealt_evenly(docs.withColumn("chunk", chunk), "chunk", chunks)
+    by_chunk = dealt_evenly(docs, "chunk", chunks)
     by_bucket = dealt_evenly(by_chunk.applyInArrow(report, _REPORTS), "bucket", chunks)
     by_receiver = dealt_evenly(by_bucket.applyInArrow(answer, _ANSWERS), "receiver", chunks)
     return by_chunk.cogroup(by_receiver).applyInArrow(conclude, schema)

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmill.llm.components import LocalGroups, connected_components, describe_nodes, into_cells
@@ -37,7 +37,9 @@ CELL_SHINGLES = 500_000
 # What a node weighs in a cell besides its shingles.
 _NODE_WEIGHT = 500
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_PROFILES = "doc_id long, n_shingles long, digest binary, shingles binary, prefix array<long>"
+_PROFILES = (
+    "doc_id long, mark long, n_shingles long, digest binary, shingles binary, prefix array<long>"
+)
 _FOUND = "node long, root long, links long"
 
 
@@ -84,7 +86,7 @@ def _profile(docs: pa.Table, sets: _Shingles, grades: np.ndarray, threshold: Fra
             seen.add(digests[doc])
             rarest = np.argsort(grades[span], kind="stable")[unique[doc] : prefix_sizes[doc]]
             packed[doc], prefixes[doc] = own.tobytes(), own[rarest].view(np.int64)
-    return docs["doc_id"], sizes, digests, packed, prefixes
+    return docs["doc_id"], docs["mark"], sizes, digests, packed, prefixes
 
 
 def _visits(sets: DataFrame) -> DataFrame:
@@ -136,30 +138,25 @@ def _search(cell: pa.Table, threshold: Fraction) -> Columns:
     return nodes[links > 0], groups.roots()[links > 0], links[links > 0]
 
 
-def jaccard_join(
+def _mark() -> Column:
+    """A hash that tells apart rows with the same id, or with none, unless their texts are equal."""
+    return F.xxhash64("doc_id", whole_text()).alias("mark")
+
+
+def _grouped_rows(
     docs: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
+    name: Column,
+    shingle_words: int,
+    threshold: float,
     cell_shingles: int = CELL_SHINGLES,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
-
-    Words are separated by ASCII white space, with A to Z in lower case. A text's set holds its
-    distinct runs of ``shingle_words`` words, or all its words as one shingle if it has fewer. Two
-    rows are linked if their sets' intersection is at least ``threshold`` of their union, in exact
-    arithmetic on 64-bit hashes. ``n_links`` counts the rows linked directly, copies included, and
-    ``component_id`` is the smallest id that links lead to.
-
-    A null text or one without words has an empty set and no link. A repeated row is a copy like any
-    other. A null id links like any other but never names a component, unless it has no other id.
-    ``cell_shingles`` and ``chunk_bytes`` bound the memory of a task and never change the result.
-    """
+    """The join, with the smallest ``name`` of a group, made of id and mark, as ``component_id``."""
     exact = Fraction(threshold).limit_denominator(10**6)
     if not 0 < exact <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
     profiled = map_with_corpus_counts(
-        docs.select("doc_id", whole_text()),
+        docs.select("doc_id", _mark(), whole_text()),
         partial(_shingle, width=shingle_words),
         partial(_profile, threshold=exact),
         _PROFILES,
@@ -172,7 +169,7 @@ def jaccard_join(
         .groupBy("digest")
         .agg(
             F.min(F.when(F.isnotnull("prefix"), F.col("node"))).alias("node"),
-            F.min("doc_id").alias("first_id"),
+            F.min(name).alias("first_id"),
             F.count("*").alias("copies"),
         )
     )
@@ -189,34 +186,62 @@ def jaccard_join(
     )
 
     described = describe_nodes(nodes, connected_components(found), found)
-    rows = profiles.select("doc_id", "n_shingles", "digest", "node")
+    rows = profiles.select("doc_id", "mark", "n_shingles", "digest", "node")
     return join_lookup(rows, described, ["digest"], spread_by=["node"]).select(
         "doc_id",
+        "mark",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component_id", name).alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
 
 
+def jaccard_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    cell_shingles: int = CELL_SHINGLES,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+
+    Words are separated by ASCII white space, with A to Z in lower case. A text's set holds its
+    distinct runs of ``shingle_words`` words, or all its words as one shingle if it has fewer. Two
+    rows are linked if their sets' intersection is at least ``threshold`` of their union, in exact
+    arithmetic on 64-bit hashes. ``n_links`` counts the rows linked directly, copies included, and
+    ``component_id`` is the smallest id that links lead to.
+
+    A null text or one without words has an empty set and no link. A repeated row is a copy like any
+    other. A null id links like any other but never names a component, unless it has no other id.
+    ``cell_shingles`` and ``chunk_bytes`` bound the memory of a task and never change the result.
+    """
+    name = F.col("doc_id")
+    rows = _grouped_rows(docs, name, shingle_words, threshold, cell_shingles, chunk_bytes)
+    return rows.drop("mark")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Keep the row with the smallest ``doc_id`` of each group that ``jaccard_join`` finds.
 
-    Rows without words are in no group and stay. Of several rows with one id, the one whose text
-    sorts first stands for all. Rows without an id cannot be told apart, and go.
+    Rows without words are in no group and stay. Rows that share an id, or have none, are each
+    judged by their own text: a null id comes last in its group, and a hash of the text settles
+    ties. Of rows that are equal in both id and text, at most one stays.
     """
-    groups = jaccard_join(docs, shingle_words, threshold)
-    by_id = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first"),
+    name = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "mark")
+    groups = _grouped_rows(docs, name, shingle_words, threshold)
+    keys, number = ["number", "mark"], F.zeroifnull("doc_id").cast("long").alias("number")
+    by_row = groups.groupBy(number, "mark").agg(
+        F.bool_or(F.col("mark") == F.col("component_id.mark")).alias("is_first"),
         F.count("*").alias("rows"),
     )
-    special = materialize(by_id.where("NOT is_first OR rows > 1"))
-    named = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
-    kept = join_lookup(named, special.select("doc_id"), ["doc_id"], "left_anti", ["row.text"])
-    repeated_ids = special.where("is_first").select("doc_id")
-    if repeated_ids.count():
-        repeated = join_lookup(named, repeated_ids, ["doc_id"], "left_semi", ["row.text"])
-        first = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
-        kept = kept.unionByName(repeated.groupBy("doc_id").agg(first))
+    special = materialize(by_row.where("NOT is_first OR rows > 1"))
+    named = docs.select(number, _mark(), F.struct("*").alias("row"))
+    kept = join_lookup(named, special.select(keys), keys, "left_anti")
+    repeated_keys = special.where("is_first").select(keys)
+    if repeated_keys.count():
+        repeated = join_lookup(named, repeated_keys, keys, "left_semi")
+        first = F.min_by("row", F.to_json("row")).alias("row")
+        kept = kept.unionByName(repeated.groupBy(keys).agg(first))
     return kept.select("row.*")

@@ -13,8 +13,8 @@ from tests.support import frame
 
 # The names that operators give to their results and working columns.
 CLASHING = """block bucket cell chunk component_id copies count decoded digest dims held_out key
-    kept kept_0 length matches n_links n_shingles n_words node offset rank root row score shard
-    start token_ids votes words a.b""".split()
+    kept kept_0 length mark matches n_links n_shingles n_words node number offset rank root row
+    score shard start token_ids votes words a.b""".split()
 
 _SYLLABLES = "ka lo mi nu pe ra si tu vé wo".split()
 WORDS = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES[:4]]]

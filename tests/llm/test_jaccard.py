@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from driftmill.llm.components import connected_components, into_cells
+from driftmill.llm.corpus_counts import into_chunks
 from driftmill.llm.divide_skip import InvertedLists
 from driftmill.llm.jaccard import drop_near_duplicates, jaccard_join
 from driftmill.llm.ragged import offsets_of
@@ -133,10 +134,23 @@ def test_the_join_is_exact_when_groups_outgrow_their_tasks(spark, at_scale):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, prose(1)), (2, prose(1).title()), (1, prose(1) + " more"), (4, prose(2))]
     rows += [(4, prose(2)), (5, None), (6, ""), (7, ""), (None, prose(3))]
+    rows += [(3, prose(4)), (4, prose(5)), (4, prose(5) + " too"), (None, prose(2)), (0, prose(6))]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "score") == [(n, "extra") for n in (1, 4, 5, 6, 7)]
+    assert tuples(kept, "doc_id", "mark") == [(n, "extra") for n in (None, 0, 1, 3, 4, 4, 5, 6, 7)]
+    assert {(None, prose(3)), (3, prose(4)), (4, prose(2))} <= set(tuples(kept, "doc_id", "text"))
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_the_chunks(spark):
+    rows = [*((n, prose(n, 10)) for n in range(400)), *[(None, prose(0, 10))] * 200]
+    docs = documents(spark, rows)
+    dealt, chunks = into_chunks(docs.select("doc_id", "text"), chunk_bytes=5000)
+    sizes = Counter(tuples(dealt, "chunk"))
+    assert sizes.total() == len(rows) and max(sizes.values()) < 2 * len(rows) / chunks < 100
+    joined = jaccard_join(docs, chunk_bytes=5000)
+    expected = brute_force(rows, 5, Fraction(4, 5))
+    assert tuples(joined, "doc_id", "n_shingles", "n_links", "component_id") == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
