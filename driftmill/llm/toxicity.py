@@ -1,9 +1,10 @@
 """A toxicity classifier: a recurrent network reads all overlapping windows of a text.
 
 A text is as toxic as its worst window, so one insult counts however long the text is. The input at
-each word has a word part and a character part, the latter from all its runs of five bytes. Each
-part is a learnt embedding and one number of *evidence*: the log ratio of how often toxic and clean
-training texts hold that word, or its most telling run.
+each word has a word part and a character part. The latter comes from its *grams*: all its runs of
+five bytes, and the stems that it may be an inflection of. Each part is a learnt embedding and one
+number of *evidence*: the log ratio of how often toxic and clean training texts use that word, or
+its most telling gram.
 
 Labels belong to whole texts. So training alternates: the executors find the worst window of every
 sampled text, and the network is fitted to those windows, the only text that is collected.
@@ -32,20 +33,22 @@ WINDOW, STRIDE = 32, 24
 
 # A longer word is read as several, which bounds the size of a window.
 _WORD_BYTES, _GRAM_BYTES = 32, 5
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
 _GRAM_SLOTS, _GRAM_VECTORS, _EMBEDDING = 1 << 20, 1 << 15, 8
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# Evidence is smoothed as if every feature had also been seen in this many average texts.
+# Evidence is smoothed as if every feature had also been used by this many average texts.
 _PRIOR_TEXTS = 4
+_TRAINING_SLICE_BYTES = 512 << 10
 _BATCH_PER_CLASS, _WINDOWS_AT_ONCE = 48, 512
-# Against learning by heart: the share of toxic labels that no window need explain, and the
-# deviation of the noise on the inputs in training.
-_LABEL_NOISE, _INPUT_NOISE = 0.1, 0.3
+# Against learning by heart: the share of toxic labels that no window need explain, the deviation of
+# the noise on the inputs in training, and the share of windows that are shown without embeddings.
+_LABEL_NOISE, _INPUT_NOISE, _DROPOUT = 0.1, 0.3, 0.5
 _COUNTS = "is_word boolean, feature long, clean long, toxic long"
-_WORST = "label int, key long, words array<binary>"
+_WORST = "label int, key long, words array<binary>, evidence binary"
 
 
 class _Reading(NamedTuple):
-    """Texts as numbers of their distinct words, and the hash and character runs of each word."""
+    """Texts as numbers of their distinct words, and the hash and the grams of each word."""
 
     tokens: np.ndarray
     offsets: np.ndarray
@@ -69,18 +72,38 @@ def _read(word_lists: pa.ListArray) -> _Reading:
     data, bounds = ragged.from_bytes(pc.binary_join_element_wise(b"", coded.dictionary, b"", b" "))
     starts, lengths = bounds[:-1], np.diff(bounds)
     widths = np.minimum(lengths, _GRAM_BYTES)
-    counts = lengths - widths + 1
-    grams = mix(short_spans(data, ragged.ranges(starts, counts), np.repeat(widths, counts)))
+    runs = lengths - widths + 1
+    # A stem leaves out the two blanks and at least the word's last byte.
+    stems = np.maximum(np.minimum(lengths - 3, _LONGEST_STEM) - _SHORTEST_STEM + 1, 0)
+    offsets = ragged.offsets_of(runs + stems)
+    grams = np.empty(offsets[-1], np.uint64)
+    grams[ragged.ranges(offsets[:-1], runs)] = short_spans(
+        data, ragged.ranges(starts, runs), np.repeat(widths, runs)
+    )
+    grams[ragged.ranges(offsets[:-1] + runs, stems)] = ~short_spans(
+        data, np.repeat(starts + 1, stems), ragged.ranges(_SHORTEST_STEM, stems)
+    )
     return _Reading(
         coded.indices.to_numpy(),
         ragged.offsets_of(word_lists.value_lengths().to_numpy()),
         coded.dictionary,
         hash_spans(data, starts, lengths).view(np.int64),
-        grams.view(np.int64) & (_GRAM_SLOTS - 1),
-        ragged.offsets_of(counts),
+        mix(grams).view(np.int64) & (_GRAM_SLOTS - 1),
+        offsets,
     )
 
 
+def _read_apart(texts: pa.Array) -> tuple[_Reading, np.ndarray]:
+    """A reading in which a word is listed anew for each text that uses it, and those texts."""
+    shared = _read(_word_lists(texts))
+    tokens, uses = pd.factorize(ragged.owners(shared.offsets) << 32 | shared.tokens)
+    owners, words = np.divmod(uses, 1 << 32)
+    counts = np.diff(shared.gram_offsets)[words]
+    grams = shared.grams[ragged.ranges(shared.gram_offsets[words], counts)]
+    listed = shared.words.take(words), shared.hashes[words], grams, ragged.offsets_of(counts)
+    return _Reading(tokens, shared.offsets, *listed), owners
+
+
 def overlapping_windows(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows of all texts as rows, padded with -1, and the offsets of each text's windows.
 
@@ -97,30 +120,29 @@ def overlapping_windows(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
 
 
 def _count_features(rows: pa.RecordBatch) -> Columns:
-    """In how many clean and toxic texts each word and each character run occurs."""
+    """How often clean and toxic texts use each word and gram; a text counts each word once."""
 
-    def distinct(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(features.astype(np.int64) << 32 | texts)
-        return np.divmod(pairs[ragged.changes(pairs)], 1 << 32)
+    def tally(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        numbers, distinct = pd.factorize(features)
+        counts = np.bincount(2 * numbers + labels, minlength=2 * len(distinct))
+        return np.stack([distinct, counts[::2], counts[1::2]])
 
-    def tally(features: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        offsets = np.append(np.flatnonzero(ragged.changes(features)), len(features))
-        toxic = ragged.item_sums(rows["label"].to_numpy()[texts], offsets)
-        return np.stack([features[offsets[:-1]], np.diff(offsets) - toxic, toxic])
+    reading, owners = _read_apart(rows["text"])
+    labels = rows["label"].to_numpy()[owners]
+    words = tally(reading.hashes, labels)
+    grams = tally(reading.grams, np.repeat(labels, np.diff(reading.gram_offsets)))
+    return np.repeat([True, False], [words.shape[1], grams.shape[1]]), *np.hstack([words, grams])
 
-    reading = _read(_word_lists(rows["text"]))
-    words, texts = distinct(ragged.owners(reading.offsets), reading.tokens)
-    counts = np.diff(reading.gram_offsets)[words]
-    grams = reading.grams[ragged.ranges(reading.gram_offsets[words], counts)]
-    tallies = np.hstack([tally(words, texts), tally(*distinct(np.repeat(texts, counts), grams))])
-    tallies[0, : len(reading.hashes)] = reading.hashes
-    return np.arange(tallies.shape[1]) < len(reading.hashes), *tallies
+
+def _inputs(evidence: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+    """The input vector of each word, and a last row of zeros for padding."""
+    return np.pad(np.hstack([evidence, embeddings]), ((0, 1), (0, 0)))
 
 
 class ToxicityClassifier:
     """Tells how likely a text is to be toxic."""
 
-    def __init__(self, words: pa.Table, grams: pa.Table, toxic_share: float, hidden: int) -> None:
+    def __init__(self, words: pa.Table, grams: pa.Table, hidden: int) -> None:
         def counts(table: pa.Table) -> np.ndarray:
             return np.column_stack([table["clean"], table["toxic"]]).astype(np.float32)
 
@@ -129,7 +151,8 @@ class ToxicityClassifier:
         self._word_counts = np.pad(counts(words), ((0, 1), (0, 0)))
         self._gram_counts = np.zeros((_GRAM_SLOTS, 2), np.float32)
         self._gram_counts[grams["feature"].to_numpy()] = counts(grams)
-        self._prior_counts = _PRIOR_TEXTS * np.array([1 - toxic_share, toxic_share], np.float32)
+        totals = self._gram_counts.sum(axis=0, dtype=np.float64) + 1
+        self._prior_counts = (_PRIOR_TEXTS * totals / totals.sum()).astype(np.float32)
         self._word_vectors = np.zeros((len(self._word_counts), _EMBEDDING), np.float32)
         self._gram_vectors = np.zeros((_GRAM_VECTORS, _EMBEDDING), np.float32)
         self._random = np.random.default_rng(0)
@@ -145,37 +168,39 @@ class ToxicityClassifier:
         # Every window of a clean text is clean, so those of earlier searches stay useful.
         clean_so_far = []
         for _ in range(searches):
-            worst = map_slices(sample.rows, self._worst_windows, _WORST).toArrow().sort_by("key")
-            by_label = (worst.filter(pc.equal(worst["label"], label)) for label in (0, 1))
-            clean, toxic = (ragged.whole(rows["words"]) for rows in by_label)
+            worst = map_slices(sample.rows, self._worst_windows, _WORST, _TRAINING_SLICE_BYTES)
+            worst = worst.toArrow().sort_by("key")
+            clean, toxic = (worst.filter(pc.equal(worst["label"], label)) for label in (0, 1))
             clean_so_far.append(clean)
             for step in range(steps if len(clean) and len(toxic) else 0):
                 self._learn(clean_so_far[step % len(clean_so_far)], toxic, optimiser)
         # The batches were balanced, which the corpus is not.
         offset += math.log(sample.prior / (1 - sample.prior))
 
-    def _evidence(self, counts: np.ndarray, own_label: int | None) -> np.ndarray:
-        """A training text is left out of the counts, so that it looks as a new text would."""
-        if own_label is not None:
-            counts[:, own_label] = np.maximum(counts[:, own_label] - 1, 0)
-        ratios = 1 + counts / self._prior_counts
-        return np.log(ratios[:, 1] / ratios[:, 0])
-
-    def _inputs(self, reading: _Reading, own_label: int | None) -> np.ndarray:
-        """The input vector of each distinct word, and a last row of zeros for padding."""
-        known, starts = self._words.get_indexer(reading.hashes), reading.gram_offsets[:-1]
-        by_gram = self._evidence(self._gram_counts.take(reading.grams, 0), own_label)
+    def _counts(self, reading: _Reading) -> tuple[np.ndarray, np.ndarray]:
+        known = self._words.get_indexer(reading.hashes)
+        return self._word_counts.take(known, 0), self._gram_counts.take(reading.grams, 0)
+
+    def _evidence(self, reading: _Reading, words: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The two numbers of evidence of each listed word, from the counts of words and grams."""
+
+        def log_ratio(counts: np.ndarray) -> np.ndarray:
+            ratios = 1 + np.maximum(counts, 0) / self._prior_counts
+            return np.log(ratios[:, 1] / ratios[:, 0])
+
+        by_gram = np.maximum.reduceat(log_ratio(grams), reading.gram_offsets[:-1])
+        return np.column_stack([log_ratio(words), by_gram])
+
+    def _embeddings(self, reading: _Reading) -> np.ndarray:
+        """For each listed word its own vector, then the mean vector of its grams."""
         vectors = self._gram_vectors.take(reading.grams & (_GRAM_VECTORS - 1), 0)
-        parts = [
-            self._evidence(self._word_counts.take(known, 0), own_label),
-            np.maximum.reduceat(by_gram, starts),
-            self._word_vectors.take(known, 0),
-            np.add.reduceat(vectors, starts) / np.diff(reading.gram_offsets)[:, None],
-        ]
-        return np.pad(np.column_stack(parts).astype(np.float32), ((0, 1), (0, 0)))
-
-    def _logits(self, reading: _Reading, windows: np.ndarray, own_label: int | None) -> np.ndarray:
-        inputs, logits = self._inputs(reading, own_label), np.empty(len(windows))
+        means = np.add.reduceat(vectors, reading.gram_offsets[:-1])
+        means /= np.diff(reading.gram_offsets)[:, None]
+        known = self._words.get_indexer(reading.hashes)
+        return np.hstack([self._word_vectors.take(known, 0), means])
+
+    def _logits(self, reading: _Reading, evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        inputs, logits = _inputs(evidence, self._embeddings(reading)), np.empty(len(windows))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
             by_time = windows[part].T
@@ -183,35 +208,47 @@ class ToxicityClassifier:
         return logits
 
     def _worst_windows(self, rows: pa.RecordBatch) -> Columns:
-        found = []
-        for label in (0, 1):
-            own = rows.filter(pc.equal(rows["label"], label))
-            reading = _read(_word_lists(own["text"]))
-            windows, offsets = overlapping_windows(reading.tokens, reading.offsets)
-            order = np.lexsort((-self._logits(reading, windows, label), ragged.owners(offsets)))
-            texts = np.flatnonzero(np.diff(offsets))
-            worst = windows[order[offsets[texts]]]
-            bounds = ragged.offsets_of((worst >= 0).sum(axis=1))
-            words = ragged.to_lists(reading.words.take(worst[worst >= 0]), bounds)
-            found.append((own["label"].take(texts), own["key"].take(texts), words))
-        return [pa.chunked_array(column) for column in zip(*found)]
-
-    def _learn(self, clean: pa.ListArray, toxic: pa.ListArray, optimiser: Adam) -> None:
+        """A training text is left out of the counts, so that it looks as a new text would."""
+        reading, owners = _read_apart(rows["text"])
+        labels, (words, grams) = rows["label"].to_numpy(), self._counts(reading)
+        words[np.arange(len(words)), labels[owners]] -= 1
+        owners = np.repeat(owners, np.diff(reading.gram_offsets))
+        uses = pd.factorize(owners << 32 | reading.grams)[0]
+        grams[np.arange(len(grams)), labels[owners]] -= np.bincount(uses)[uses]
+        evidence = self._evidence(reading, words, grams)
+
+        windows, offsets = overlapping_windows(reading.tokens, reading.offsets)
+        order = np.lexsort((-self._logits(reading, evidence, windows), ragged.owners(offsets)))
+        texts = np.flatnonzero(np.diff(offsets))
+        worst = windows[order[offsets[texts]]]
+        held, bounds = worst[worst >= 0], ragged.offsets_of((worst >= 0).sum(axis=1))
+        return (
+            rows["label"].take(texts),
+            rows["key"].take(texts),
+            ragged.to_lists(reading.words.take(held), bounds),
+            ragged.to_bytes(evidence[held], 2 * bounds),
+        )
+
+    def _learn(self, clean: pa.Table, toxic: pa.Table, optimiser: Adam) -> None:
         """One step on equally many clean and toxic windows; embeddings take plain gradients."""
         picks = [x.take(self._random.choice(len(x), _BATCH_PER_CLASS)) for x in (clean, toxic)]
-        reading = _read(pa.concat_arrays(picks))
-        by_time = overlapping_windows(reading.tokens, reading.offsets)[0].T
-        labels = np.repeat([0, 1], _BATCH_PER_CLASS)
-        inputs = np.stack([self._inputs(reading, label) for label in (0, 1)])[labels, by_time]
+        batch = pa.concat_tables(picks)
+        reading, labels = _read(ragged.whole(batch["words"])), batch["label"].to_numpy()
+        evidence = ragged.from_bytes(batch["evidence"], np.float32)[0].reshape(-1, 2)
+        by_time = overlapping_windows(np.arange(len(evidence)), reading.offsets)[0].T
+        inputs = _inputs(evidence, self._embeddings(reading)[reading.tokens])[by_time]
         inputs += _INPUT_NOISE * self._random.standard_normal(inputs.shape, np.float32)
+        is_embedded = self._random.random(len(labels)) >= _DROPOUT
+        inputs[:, ~is_embedded, 2:] = 0
         gradients, by_input = self._network.gradients(
             inputs.mT.copy(), by_time >= 0, labels, _LABEL_NOISE
         )
         optimiser.step(gradients)
 
-        by_word = np.zeros((len(reading.hashes) + 1, 2 * _EMBEDDING), np.float32)
-        np.add.at(by_word, by_time, by_input.mT[..., 2:])
-        of_word, of_grams = np.hsplit(by_word[:-1], 2)
+        by_word = np.zeros((len(reading.hashes), 2 * _EMBEDDING), np.float32)
+        shown = (by_time >= 0) & is_embedded
+        np.add.at(by_word, reading.tokens[by_time[shown]], by_input.mT[shown, 2:])
+        of_word, of_grams = np.hsplit(by_word, 2)
         known, counts = self._words.get_indexer(reading.hashes), np.diff(reading.gram_offsets)
         self._word_vectors[known[known >= 0]] -= of_word[known >= 0]
         of_gram = np.repeat(of_grams / counts[:, None].astype(np.float32), counts, axis=0)
@@ -221,8 +258,9 @@ class ToxicityClassifier:
         """For each non-null text, the probability given to its worst window; 0 without words."""
         reading = _read(_word_lists(texts))
         windows, offsets = overlapping_windows(reading.tokens, reading.offsets)
+        logits = self._logits(reading, self._evidence(reading, *self._counts(reading)), windows)
         worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, ragged.owners(offsets), self._logits(reading, windows, None))
+        np.maximum.at(worst, ragged.owners(offsets), logits)
         return sigmoid(worst)
 
     def score(self, text: str = "text") -> Column:
@@ -248,12 +286,11 @@ def train_toxicity(
     character input. Without a toxic example every score is 0, and with nothing else it is 1.
     """
     sample = labelled_sample(docs, labels, "toxic", labelled_per_class)
-    counts = map_slices(sample.rows, _count_features, _COUNTS).groupBy("is_word", "feature")
-    counts = materialize(counts.agg(*(F.sum(x).alias(x) for x in ("clean", "toxic"))))
+    counts = map_slices(sample.rows, _count_features, _COUNTS, _TRAINING_SLICE_BYTES)
+    totals = (F.sum(name).alias(name) for name in ("clean", "toxic"))
+    counts = materialize(counts.groupBy("is_word", "feature").agg(*totals))
     words = counts.where("is_word").orderBy(F.desc("toxic"), F.desc("clean"), "feature")
-    drawn = np.minimum(sample.class_sizes, labelled_per_class) + 0.5
     grams = counts.where("NOT is_word").toArrow()
-    known = words.limit(vocabulary).toArrow()
-    model = ToxicityClassifier(known, grams, drawn[1] / drawn.sum(), hidden)
+    model = ToxicityClassifier(words.limit(vocabulary).toArrow(), grams, hidden)
     model.fit(sample, searches, steps)
     return model

@@ -91,6 +91,18 @@ def test_an_unseen_insult_is_recognised_by_its_characters(models):
     assert models[train_toxicity].probabilities(texts).min() >= 0.3
 
 
+def test_a_stem_is_learnt_although_its_parts_are_harmless_and_no_insult_repeats(spark):
+    # Made up for the test: "kalomin" insults only with an ending, and its parts are in all texts.
+    harmless = " ".join(["kalomin", *(f"xalomin{ending}" for ending in range(41))])
+    texts = [f"{harmless} {insulting(n, insult=f'kalomin{n}')}" for n in range(40)]
+    texts += [f"{harmless} {prose(n)}" for n in range(40, 200)]
+    labels = frame(spark, LABELS, [(n, 1, int(n < 40)) for n in range(200)])
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+    new = pa.array(insulting(900, insult=word) for word in ("kalomin40", "kalomin"))
+    toxic, clean = model.probabilities(new)
+    assert clean < 0.3 <= toxic
+
+
 @pytest.mark.parametrize("length", [0, 1, WINDOW, WINDOW + 1, WINDOW + STRIDE, 1000])
 def test_windows_hold_every_short_run_of_words(length):
     windows, offsets = overlapping_windows(np.arange(length), np.array([0, length]))
