@@ -4,9 +4,10 @@ In each pass a vector's key is the row of signs of its projections onto random d
 key, similar vectors lie close together, and each is compared with a window of its successors. The
 pairs that are verified in any pass are united into groups.
 
-The passes sort short sketches, and fetch a vector only where a sketch in its window is similar. A
-window cannot hold all members of a large group, so the links within each group are then counted
-exactly, in cells of bounded size.
+The passes sort short sketches, and fetch a vector only where a sketch in its window is similar. In
+a dense cluster, a *run* of keys with the same prefix can be longer than a window. Such a run is
+compared in full, so a pair that shares a prefix in any pass is united however the vectors are
+spread. The links within each group are then counted exactly. Both steps use cells of bounded size.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from driftmill.operators.ordering import with_row_id
 from driftmill.session import materialize
 
 _SKETCH_WORDS = 4
-# Keys are less varied than coin flips, so a window is assumed to share this many further bits.
+# Keys are less varied than coin flips, so it takes this many further bits to fit runs into windows.
 _SPARE_BITS = 4
 _HASHED = "node long, space long, tie long, sketch binary, keys array<long>"
 _SUSPECTS = "block long, position long, node long"
@@ -37,10 +38,13 @@ _EDGES = "node long, root long"
 _LINKS = "node long, links long"
 
 
+def _prefix_bits(rows: int, window: int) -> float:
+    return math.log2(max(rows / window, 1)) + _SPARE_BITS
+
+
 def passes_needed(rows: int, threshold: float, window: int, miss_rate: float) -> int:
-    """How many passes bring a pair at the threshold into one window, except at ``miss_rate``."""
-    shared_bits = math.log2(max(rows / window, 1)) + _SPARE_BITS
-    missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** shared_bits
+    """How many passes bring a pair at the threshold into one run, except at ``miss_rate``."""
+    missed_once = 1 - (1 - math.acos(threshold) / math.pi) ** _prefix_bits(rows, window)
     return math.ceil(math.log(miss_rate) / math.log(max(missed_once, miss_rate)))
 
 
@@ -95,11 +99,24 @@ def _verify(block: pa.Table, threshold: float, window: int) -> Columns:
     return nodes, groups.roots()
 
 
-def _count_links(cell: pa.Table, threshold: float) -> Columns:
-    nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
+def _cosines(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of a cell's queries and of its residents, and the cosines between them."""
     vectors, norms = _with_norms(cell)
     left, right = (np.flatnonzero(cell[x].to_numpy()) for x in ("is_query", "is_indexed"))
-    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+    return left, right, vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+
+
+def _unite(cell: pa.Table, threshold: float) -> Columns:
+    nodes, (left, right, cosines) = cell["node"].to_numpy(), _cosines(cell)
+    queries, residents = np.nonzero(cosines >= threshold)
+    groups = LocalGroups(nodes)
+    groups.link(left[queries], right[residents])
+    return nodes, groups.roots()
+
+
+def _count_links(cell: pa.Table, threshold: float) -> Columns:
+    nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
+    left, right, cosines = _cosines(cell)
     linked = (cosines >= threshold) & (nodes[left, None] > nodes[right])
     links = np.zeros(len(nodes), np.int64)
     links[left] += linked @ copies[right]
@@ -107,12 +124,16 @@ def _count_links(cell: pa.Table, threshold: float) -> Columns:
     return nodes, links
 
 
+def _sorted_passes(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each node once per pass, with its ``position`` in one sort of all passes."""
+    keyed = _hashed(nodes, passes, seed).selectExpr("*", "posexplode(keys) AS (pass, key)")
+    return with_row_id(keyed.drop("keys"), ["pass", "space", "key", "tie"], "position", 0)
+
+
 def _window_edges(
-    nodes: DataFrame, threshold: float, window: int, passes: int, block_rows: int, seed: int
+    nodes: DataFrame, ordered: DataFrame, threshold: float, window: int, block_rows: int
 ) -> DataFrame:
-    """Number all passes in one sort, and cut that into blocks that overlap by a window."""
-    keyed = _hashed(nodes, passes, seed).selectExpr("*", "posexplode(keys) AS (pass, key)")
-    ordered = with_row_id(keyed.drop("keys"), ["pass", "space", "key", "tie"], "position", 0)
+    """Cut the sorted passes into blocks that overlap by a window, and link within the windows."""
     window_start = f"greatest(position - {window}, 0)"
     blocks = f"sequence({window_start} div {block_rows}, position div {block_rows})"
     as_suspects, as_edges = table_maker(_SUSPECTS), table_maker(_EDGES)
@@ -126,6 +147,43 @@ def _window_edges(
     )
 
 
+def _crowded_runs(ordered: DataFrame, bits: int, window: int) -> DataFrame:
+    """Each ``node`` of every ``run`` whose ends are more than a window apart."""
+    run = F.xxhash64("pass", "space", F.shiftright("key", 64 - bits))
+    runs = ordered.select(run.alias("run"), "node")
+    crowded = runs.groupBy("run").count().where(F.col("count") > window + 1)
+    return join_lookup(runs, crowded.select("run"), ["run"], "inner")
+
+
+def _unite_runs(
+    nodes: DataFrame, runs: DataFrame, roots: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """The ``roots`` once every link within a run is followed too.
+
+    The members of a run's largest group are united already, so they only meet the other nodes.
+    """
+    root = F.coalesce("root", "node").alias("root")
+    members = materialize(runs.join(roots, "node", "left").select("run", "node", root))
+    divided = materialize(
+        members.groupBy("run", "root")
+        .count()
+        .groupBy("run")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("parts"))
+        .where("parts > 1")
+    )
+    if divided.isEmpty():
+        return roots
+    members = join_lookup(members, divided, ["run"], "inner", spread_by=["node"])
+    as_edges = table_maker(_EDGES)
+    edges = (
+        into_cells(members, "run", F.lit(1), block_rows, F.col("root") != F.col("largest"))
+        .join(nodes.select("node", "label", "dims", "embedding"), "node")
+        .groupBy("run", "cell", "label", "dims")
+        .applyInArrow(lambda cell: as_edges(_unite(cell, threshold)), _EDGES)
+    )
+    return connected_components(edges.unionByName(roots))
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.98,
@@ -140,7 +198,8 @@ def near_duplicate_vectors(
     Rows are linked if their ``embedding`` has a cosine of at least ``threshold`` in double
     precision, and their values in the column ``within``, if one is named, are equal and not null.
     ``component_id`` is the smallest id that links lead to, and the row with that id is kept. The
-    number of passes follows the size of the table, so that ``miss_rate`` holds at any size.
+    chance that a pair at the threshold meets in no pass is at most ``miss_rate``, at any size and
+    density of the table, and less for a closer pair. A dense cluster costs the square of its size.
 
     A vector that is null or zero or has a null or non-finite component links with nothing, nor do
     vectors of different lengths. Equal vectors, repeated rows included, always link. A null id
@@ -160,8 +219,10 @@ def near_duplicate_vectors(
         .withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("embedding")})
     )
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, threshold, window, miss_rate)
-    roots = connected_components(_window_edges(nodes, threshold, window, passes, block_rows, seed))
+    ordered = _sorted_passes(nodes, passes_needed(largest, threshold, window, miss_rate), seed)
+    roots = connected_components(_window_edges(nodes, ordered, threshold, window, block_rows))
+    runs = _crowded_runs(ordered, math.floor(_prefix_bits(largest, window)), window)
+    roots = _unite_runs(nodes, runs, roots, threshold, block_rows)
 
     members = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
     as_links = table_maker(_LINKS)

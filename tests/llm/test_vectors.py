@@ -89,6 +89,20 @@ def test_near_duplicates_are_those_of_brute_force(spark, at_scale):
     assert tuples(found) == sorted((n, *group, n == group[1]) for n, group in zip(ids, groups))
 
 
+def test_no_link_is_lost_in_a_dense_cluster_of_distinct_vectors(spark):
+    # Any two of the crowd have a cosine of about 0.95, and a fifth have a twin near the threshold.
+    crowd = 1 + 0.23 * cloud(10_000, 64)
+    points = np.vstack([crowd, crowd[:2000] + 0.2 * cloud(2000, 64, seed=1)])
+    units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    near = [np.flatnonzero(row) for part in np.split(units, 12) for row in part @ units.T >= 0.98]
+    groups, before = np.arange(len(points)), None
+    while not np.array_equal(groups, before):
+        groups, before = np.array([groups[others].min() for others in near]), groups
+    found = tuples(near_duplicate_vectors(embeddings(spark, enumerate(points))))
+    assert sum(row[1] for row in found) // 2 == sum(len(others) - 1 for others in near) // 2 > 1000
+    assert found == [(n, len(near[n]) - 1, group, n == group) for n, group in enumerate(groups)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     alone = list(enumerate([*unusable_vectors(2) * 2, [1, 0, 0]], 10))
     rows = embeddings(spark, [(1, [1, 0]), (1, [1, 0]), (None, [2, -0.0]), *alone])
