@@ -3,10 +3,14 @@
 One word after another moves to the class that makes the corpus likeliest under class bigrams.
 The words are dealt into lanes, each stored with the counts of its words' neighbours. In one turn,
 some of the lanes move their words side by side, and the class bigrams are then counted afresh.
+
+A larger corpus gets more lanes, so that a task's share of the bigrams stays small. Every task needs
+the class of every word, which is broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -17,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftmill.llm.ragged import changes
-from driftmill.llm.texts import table_maker
+from driftmill.llm.texts import dealt_evenly, table_maker
 from driftmill.session import materialize
 
-# Fixed, so that the classes do not depend on the cluster. A sweep over all lanes takes some turns,
-# since words that move at once cannot see each other's moves.
-_LANES, _TURNS_PER_SWEEP = 32, 3
-_LANE_ROWS = "lane int, words binary, neighbours binary, counts binary"
+# The lanes follow the corpus alone, so that the classes do not depend on the cluster.
+_MIN_LANES, _LANE_TOKENS = 32, 1 << 20
+# A sweep over all lanes takes some turns, since words that move at once cannot see each other.
+_TURNS_PER_SWEEP = 3
+# A task gathers about this many bigrams before it deals them to the lanes.
+_DEALT_BIGRAMS = 1 << 19
+_LANE_ROWS = "lane int, packed binary"
 
 
 class Lane(NamedTuple):
@@ -36,6 +43,28 @@ class Lane(NamedTuple):
     neighbours: np.ndarray
     counts: np.ndarray
 
+    def summed(self) -> Lane:
+        """Sorted, with one entry for each word and neighbour."""
+        keys = self.words.astype(np.int64) << 32 | self.neighbours
+        order = np.argsort(keys)
+        starts = np.flatnonzero(changes(keys[order]))
+        counts, firsts = np.add.reduceat(self.counts[order], starts), order[starts]
+        return Lane(self.words[firsts], self.neighbours[firsts], counts)
+
+    def pack(self) -> bytes:
+        """One compressed value. Bytes of equal rank are put together, as most high ones are 0."""
+        columns = (np.diff(self.words, prepend=np.int32(0)), self.neighbours, self.counts)
+        planes = b"".join(x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in columns)
+        return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Lane:
+        """The lane that ``pack`` was given."""
+        planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")
+        parts = np.split(np.frombuffer(planes, np.uint8).reshape(16, -1), [4, 8])
+        steps, neighbours, counts = (np.column_stack(x).view(f"i{len(x)}").ravel() for x in parts)
+        return cls(np.cumsum(steps, dtype=np.int32), neighbours, counts)
+
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -75,48 +104,77 @@ def move_words(lane: Lane, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarr
             sizes[target] += sign * size
 
         add(classes[word], -1)
-        now, within = _x_log_x(bigrams), bigrams.diagonal()
-        as_first = _x_log_x(bigrams + after) - now
-        as_second = _x_log_x(bigrams + before[:, None]) - now
-        gains = as_first.sum(axis=1) + as_second.sum(axis=0) - (as_first + as_second).diagonal()
-        gains += _x_log_x(within + after + before + doubled) - now.diagonal()
+        following, preceding, within = after.nonzero()[0], before.nonzero()[0], bigrams.diagonal()
+        met = np.concatenate([bigrams.T[following], bigrams[preceding]])
+        added = np.concatenate([after[following], before[preceding]])
+        grown = _x_log_x(met + added[:, None]) - _x_log_x(met)
+        grown[np.arange(len(met)), np.concatenate([following, preceding])] = 0
+        gains = grown.sum(axis=0) + _x_log_x(within + after + before + doubled) - _x_log_x(within)
         gains -= 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
         classes[word] = 1 + gains[1:].argmax()
         add(classes[word], 1)
     return classes
 
 
-def _into_lanes(bigrams: DataFrame) -> DataFrame:
-    as_row = table_maker(_LANE_ROWS)
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("word")
-        packed = ([rows[x].to_numpy().tobytes()] for x in ("word", "neighbour", "count"))
-        return as_row([rows["lane"][:1], *packed])
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= _DEALT_BIGRAMS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _into_lanes(bigrams: DataFrame, lanes: int) -> DataFrame:
+    as_rows = table_maker(_LANE_ROWS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            first, second, counts = (column.to_numpy() for column in rows.columns)
+            sides = ((first, second), (2 * second, 2 * first + 1), (counts, counts))
+            entries = Lane(*map(np.concatenate, sides)).summed()
+            numbers = (entries.words % lanes).astype(np.min_scalar_type(lanes))
+            order = np.argsort(numbers, kind="stable")
+            starts = np.flatnonzero(changes(numbers[order]))
+            blocks = [Lane(*(x[own] for x in entries)) for own in np.split(order, starts[1:])]
+            yield from as_rows([numbers[order[starts]], [x.pack() for x in blocks]]).to_batches()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        blocks = map(Lane.unpack, rows["packed"].to_pylist())
+        lane = Lane(*map(np.concatenate, zip(*blocks))).summed()
+        return as_rows([rows["lane"][:1], [lane.pack()]])
+
+    dealt = bigrams.select("first", "second", "count").mapInArrow(deal, _LANE_ROWS)
+    merged = dealt_evenly(dealt, "lane", lanes).applyInArrow(merge, _LANE_ROWS)
+    tasks = min(lanes, bigrams.sparkSession.sparkContext.defaultParallelism)
+    # Every task gets lanes of every turn.
+    return materialize(merged.repartitionById(tasks, F.expr(f"int(lane div {_TURNS_PER_SWEEP})")))
+
+
+def _summed_over(
+    lanes: DataFrame, function: Callable[[Lane, np.ndarray], np.ndarray], classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and values of what a function makes of lanes and classes, summed in each task.
 
-    sides = bigrams.selectExpr(
-        "count",
-        """inline(array(
-            (first AS word, 2 * second AS neighbour), (second AS word, 2 * first + 1 AS neighbour)
-        ))""",
-    )
-    by_lane = sides.withColumn("lane", F.col("word") % _LANES).groupBy("lane")
-    cores = bigrams.sparkSession.sparkContext.defaultParallelism
-    return materialize(by_lane.applyInArrow(pack, _LANE_ROWS)).coalesce(min(_LANES, cores))
+    Cells that are 0 are left out.
+    """
+    shared = lanes.sparkSession.sparkContext.broadcast(classes)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (Lane.unpack(packed.as_py()) for batch in batches for packed in batch["packed"])
+        totals = sum((function(lane, shared.value).ravel() for lane in own), np.zeros(1, np.int64))
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals[cells].astype(np.int64)})
 
-def _from_each(lanes: DataFrame, function: Callable[[Lane], np.ndarray]) -> list[np.ndarray]:
-    """Apply a function to each lane on the executors, and fetch its small, flattened result."""
+    found = lanes.mapInArrow(run, "cell long, total long").toArrow()
+    shared.destroy()
+    return found["cell"].to_numpy(), found["total"].to_numpy()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in zip(*batch.columns[1:]):
-                buffers = (column.as_buffer() for column in packed)
-                lane = Lane(*map(np.frombuffer, buffers, (np.int32, np.int32, np.int64)))
-                yield pa.record_batch({"result": [function(lane).astype(np.int64).tobytes()]})
 
-    results = lanes.mapInArrow(run, "result binary").collect()
-    return [np.frombuffer(row.result, np.int64) for row in results]
+def _moves(lane: Lane, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    return move_words(lane, classes, bigrams) - classes
 
 
 def exchange_classes(
@@ -125,21 +183,23 @@ def exchange_classes(
     """A class below ``count`` for each word, and the counts of all class bigrams.
 
     ``bigrams`` holds the ``count`` of each ``first`` and ``second`` word, as positions in
-    ``frequencies``. Word 0 ends one text and begins the next. The most frequent words start in
-    classes of their own, and all others together. The likeliest classes of any turn are returned.
+    ``frequencies``; the rows of a repeated pair add up. Word 0 ends one text and begins the next.
+    The most frequent words start in classes of their own, and all others together. The likeliest
+    classes of any turn are returned.
     """
-    lanes = _into_lanes(bigrams)
+    lanes = _into_lanes(bigrams, max(_MIN_LANES, math.ceil(frequencies.sum() / _LANE_TOKENS)))
     ranks = np.argsort(np.argsort(-frequencies[1:], kind="stable"))
-    classes = np.append(0, np.minimum(ranks + 1, count - 1))
+    classes = np.append(0, np.minimum(ranks + 1, count - 1)).astype(np.int32)
 
     def counted(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        parts = _from_each(lanes, partial(count_bigrams, classes=classes, count=count))
-        return classes, sum(parts, np.zeros(count * count, np.int64)).reshape(count, count)
+        totals = np.zeros(count * count, np.int64)
+        np.add.at(totals, *_summed_over(lanes, partial(count_bigrams, count=count), classes))
+        return classes, totals.reshape(count, count)
 
-    states = [counted(classes)]
+    best = classes, class_bigrams = counted(classes)
     for turn in list(range(_TURNS_PER_SWEEP)) * sweeps:
-        classes, class_bigrams = states[-1]
-        movers = lanes.where(F.col("lane") % _TURNS_PER_SWEEP == turn)
-        moved = _from_each(movers, partial(move_words, classes=classes, bigrams=class_bigrams))
-        states.append(counted(classes + sum(proposal - classes for proposal in moved)))
-    return max(states, key=lambda state: log_likelihood(state[1]))
+        movers, moved = lanes.where(F.col("lane") % _TURNS_PER_SWEEP == turn), classes.copy()
+        np.add.at(moved, *_summed_over(movers, partial(_moves, bigrams=class_bigrams), classes))
+        classes, class_bigrams = counted(moved)
+        best = max(best, (classes, class_bigrams), key=lambda state: log_likelihood(state[1]))
+    return best

@@ -7,7 +7,8 @@ few neighbours for that, so it moves together with all words of the same ending,
 class to words never seen. Such a word or group is a *unit*.
 
 Emission uses the exact corpus count of every word, however rare. Those counts grow with the corpus
-and stay on the cluster; only tables per unit or per class are collected.
+and stay on the cluster, as do the bigrams. Tables per unit are collected and broadcast: a hash and
+a class for each frequent word.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,23 +69,23 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
     return distinct, endings, np.bincount(numbers)
 
 
-def _count_bigrams(docs: pa.RecordBatch, free_words: pd.Index) -> Columns:
-    units, size = _tokens(docs).units(free_words), _FIRST_FREE + len(free_words)
+def _count_bigrams(docs: pa.RecordBatch, free_words: Broadcast[pd.Index]) -> Columns:
+    units, size = _tokens(docs).units(free_words.value), _FIRST_FREE + len(free_words.value)
     pairs, counts = np.unique(np.roll(units, 1) * size + units, return_counts=True)
     return *np.divmod(pairs, size), counts
 
 
 @dataclass(frozen=True)
 class _Model:
-    free_words: pd.Index
-    classes: np.ndarray
+    free_words: Broadcast[pd.Index]
+    classes: Broadcast[np.ndarray]
     # log10 of P(second class | first class), divided by the second class's smoothed token count.
     steps: np.ndarray
     tokens: int
     distinct: int
 
     def score(self, docs: pa.Table, tokens: _Tokens, counts: np.ndarray) -> Columns:
-        classes = self.classes[tokens.units(self.free_words)]
+        classes = self.classes.value[tokens.units(self.free_words.value)]
         lengths = np.diff(tokens.offsets)
         known = item_sums((counts > 0).astype(np.int64), tokens.offsets)
         emitted = item_sums(np.log10(counts + 1.0), tokens.offsets)
@@ -101,23 +103,24 @@ def _transitions(bigrams: np.ndarray, is_used: np.ndarray) -> np.ndarray:
     return smoothed / smoothed.sum(axis=1, keepdims=True)
 
 
-def _train(docs: DataFrame, classes: int, free_words: int, min_count: int, sweeps: int) -> _Model:
+def _train(docs: DataFrame, classes: int, min_count: int, sweeps: int) -> _Model:
     words = map_slices(docs, _count_words, "word long, ending int, count long", CHUNK_BYTES)
     words = materialize(words.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     frequent = words.where((F.col("ending") != _END) & (F.col("count") >= min_count))
-    free = frequent.orderBy(F.desc("count"), "word").limit(free_words).collect()
+    free = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    hashes, endings, counts = (column.to_numpy() for column in free.columns)
 
     tokens, distinct = np.zeros((2, _FIRST_FREE + len(free)), np.int64)
     for ending, *totals in words.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         tokens[ending], distinct[ending] = totals
-    for unit, (_, ending, count) in enumerate(free, _FIRST_FREE):
-        tokens[[unit, ending]] += count, -count
-        distinct[[unit, ending]] += 1, -1
+    tokens[_FIRST_FREE:], distinct[_FIRST_FREE:] = counts, 1
+    np.subtract.at(tokens, endings, counts)
+    np.subtract.at(distinct, endings, 1)
 
-    index = pd.Index([row.word for row in free], np.int64)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    index = broadcast(pd.Index(hashes, np.int64))
     count_bigrams = partial(_count_bigrams, free_words=index)
     bigrams = map_slices(docs, count_bigrams, "first int, second int, count long", CHUNK_BYTES)
-    bigrams = bigrams.groupBy("first", "second").agg(F.sum("count").alias("count"))
     assigned, class_bigrams = exchange_classes(bigrams, tokens, classes, sweeps)
 
     # Every word counts one more than it was seen, and a class with endings has one unseen word.
@@ -126,14 +129,13 @@ def _train(docs: DataFrame, classes: int, free_words: int, min_count: int, sweep
     masses[_END] = tokens[_END] + 1
     steps = _transitions(class_bigrams, masses > 0) / np.maximum(masses, 1)
     steps = np.log10(steps, out=np.zeros_like(steps), where=steps > 0)
-    return _Model(index, assigned, steps, int(tokens.sum()), int(distinct.sum()))
+    return _Model(index, broadcast(assigned), steps, int(tokens.sum()), int(distinct.sum()))
 
 
 def score_with_word_classes(
     docs: DataFrame,
     held_out: Column | None = None,
     classes: int = 64,
-    free_words: int = 4096,
     min_count: int = 20,
     sweeps: int = 3,
     chunk_bytes: int = CHUNK_BYTES,
@@ -141,7 +143,7 @@ def score_with_word_classes(
     """Learn from all rows for which ``held_out`` is not true, and score every row.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
-    The ``free_words`` most frequent words that occur ``min_count`` times are units of their own.
+    Every word that occurs ``min_count`` times in training is a unit of its own.
 
     A row gets its ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` of them seen in training,
     and the number of ``train_tokens``. ``score`` is the text's log10 probability and ``perplexity``
@@ -155,5 +157,5 @@ def score_with_word_classes(
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(whole_text(), is_held_out.alias("held_out"), "doc_id")
     training = rows.where("NOT held_out").drop("doc_id")
-    model = _train(training, classes, free_words, min_count, sweeps)
+    model = _train(training, classes, min_count, sweeps)
     return map_with_corpus_counts(rows, _tokens, model.score, _SCORES, chunk_bytes=chunk_bytes)

@@ -63,6 +63,17 @@ def test_held_out_sentences_beat_the_unigram_model_and_their_shuffled_words(spar
     assert fluent["perplexity"].max() < 15 < 100 < shuffled["perplexity"].min()
 
 
+def test_every_frequent_word_is_clustered_by_itself_however_many_there_are(spark):
+    # Made-up words with one ending, of which each follows its own one of two articles.
+    pairs = [f"{('a', 'the')[n % 2]} word{n}-ing" for n in range(5000)]
+    swapped = [f"{('the', 'a')[n % 2]} word{n}-ing" for n in range(4500, 5000)]
+    texts = [pairs[4500:], swapped, pairs[:4500], *[pairs] * 20]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    scored = score_with_word_classes(docs, F.col("doc_id") < 2, classes=8, sweeps=1)
+    (_, fluent), (_, wrong) = tuples(scored.where("held_out"), "doc_id", "perplexity")
+    assert 10 * fluent < wrong
+
+
 def test_counts_are_exact_however_the_corpus_is_divided(spark, at_scale):
     rows = [*ODD_ROWS, *((n, " ".join(sentence(n % 20))) for n in range(60))]
     is_held_out = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
