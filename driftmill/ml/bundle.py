@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -64,13 +64,26 @@ class Bundle:
     def fit(cls, training: TrainingSet, stages: Sequence[Learner | Step]) -> Bundle:
         """Fit the stages in order, each on the output of those before it."""
         *encoders, learner = stages
+        return cls.fit_each(training, encoders, [learner], lambda rows, _: [learner.fit(rows)])[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        training: TrainingSet,
+        encoders: Sequence[Learner | Step],
+        learners: Sequence[Learner],
+        fit_all: Callable[[DataFrame, Sequence[Learner]], Sequence[Step]],
+    ) -> list[Bundle]:
+        """A bundle per learner, from encoders fitted once and the models that ``fit_all`` gives."""
         steps, rows = [], training.rows
         for encoder in encoders:
             step, rows = encoder.fit_transform(rows)
             steps.append(step)
-        model = learner.fit(rows)
-        params = learner.settings() | model.fitted_settings()
-        return cls.of([*steps, model], train_rows=training.size, params=params)
+        bundles = []
+        for learner, model in zip(learners, fit_all(rows, learners)):
+            params = learner.settings() | model.fitted_settings()
+            bundles.append(cls.of([*steps, model], train_rows=training.size, params=params))
+        return bundles
 
     @classmethod
     def of(cls, steps: Sequence[Step], **metadata: Any) -> Bundle:

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from driftmill.ml.boosting import BoostedClassifier, fit_together
 from driftmill.ml.bundle import Bundle, TrainingSet, spread_for_scoring
 from driftmill.ml.knn import NeighbourClassifier
 from driftmill.ml.stages import PREDICTION, Learner, Step
@@ -101,13 +102,17 @@ class Experiment:
         """Fit and evaluate all settings side by side; one that fails does not stop the others.
 
         ``on_trial`` gets each setting's position and outcome as soon as it is known. Neighbour
-        votes that differ in ``k`` alone share one index and one search.
+        votes that differ in ``k`` alone share one index and one search. Boosted trees on the same
+        binned features share each pass.
         """
 
         def attempt(positions: list[int]) -> dict[int, Trial]:
             try:
                 trials = self._try([settings[position] for position in positions])
             except Exception as error:
+                if len(positions) > 1:
+                    log.warning("a shared fit failed, so each setting is tried alone: %s", error)
+                    return {position: attempt([position])[position] for position in positions}
                 log.warning("setting %d failed: %s", positions[0] + 1, error)
                 reason = f"{type(error).__name__}: {error}".partition("\n")[0]
                 trials = [Trial(None, {}, reason)] * len(positions)
@@ -117,18 +122,27 @@ class Experiment:
 
         groups = defaultdict(list)
         for position, (*encoders, learner) in enumerate(settings):
-            is_vote = isinstance(learner, NeighbourClassifier)
-            search = repr([*encoders, replace(learner, k=0)]) if is_vote else position
-            groups[search].append(position)
+            shared = position
+            if isinstance(learner, NeighbourClassifier):
+                shared = repr([*encoders, replace(learner, k=0)])
+            elif isinstance(learner, BoostedClassifier):
+                shared = repr([*encoders, learner.label, learner.max_classes, learner.bins])
+            groups[shared].append(position)
         attempts = [partial(attempt, positions) for positions in groups.values()]
         trials = ChainMap(*in_parallel(self.rows.sparkSession, attempts, parallelism))
         return [trials[position] for position in range(len(settings))]
 
     def _try(self, settings: Sequence[Stages]) -> list[Trial]:
-        """The trial of one setting, or those of several neighbour votes."""
+        """The trial of one setting, or those of several neighbour votes or boosted models."""
         if len(settings) == 1:
             model = self.fit(settings[0])
             return [Trial(model, self.evaluate(model))]
+        if isinstance(settings[0][-1], BoostedClassifier):
+            started, learners = time.monotonic(), [stages[-1] for stages in settings]
+            models = Bundle.fit_each(self.training, settings[0][:-1], learners, fit_together)
+            for model in models:
+                model.metadata["training_time_seconds"] = time.monotonic() - started
+            return [Trial(model, self.evaluate(model)) for model in models]
         widest = self.fit(max(settings, key=lambda stages: stages[-1].k))
         *encoders, vote = widest.steps
         encoded = replace(widest, steps=encoders).transform(self.rows.where("held_out"))

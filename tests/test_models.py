@@ -134,13 +134,25 @@ def test_boosting_learns_narrow_stripes(spark):
     assert experiment.evaluate(model)["accuracy"] >= 0.9
 
 
-def test_boosting_over_many_tasks_gives_the_trees_of_one(blobs, monkeypatch):
+def test_boosting_over_many_tasks_gives_the_trees_of_one(blobs):
     stages = [PREPARE[0], BoostedClassifier("label", iterations=12, max_depth=2)]
-    in_one_task = blobs.fit(stages).steps[-1].trees
-    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 0)
+    undivided = TrainingSet(blobs.training.rows.coalesce(1), blobs.training.size)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "_CHECKPOINT_TREES", 100)
+        in_one_task = Bundle.fit(undivided, stages).steps[-1].trees
     assert blobs.fit(stages).steps[-1].trees == in_one_task
 
 
+def test_boosted_settings_share_each_pass_and_keep_their_own_trees(blobs, monkeypatch):
+    passes, summed = [], boosting._summed_histograms
+    monkeypatch.setattr(boosting, "_summed_histograms", lambda *x: passes.append(x) or summed(*x))
+    learners = [BoostedClassifier("label", 3, 2, 0.3), BoostedClassifier("label", 2, 1)]
+    shared = blobs.sweep([[PREPARE[0], learner] for learner in learners])
+    assert len(passes) == 3 * 2
+    for learner, trial in zip(learners, shared):
+        assert trial.model.steps[-1].trees == blobs.fit([PREPARE[0], learner]).steps[-1].trees
+
+
 def test_machines_stop_by_tolerance_and_fail_rather_than_stop_early(blobs, trials):
     for kernel in ("linear", "radial", "cubic"):
         recorded = trials[kernel].model.metadata["params"]
