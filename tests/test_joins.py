@@ -43,6 +43,17 @@ def test_only_first_arrivals_of_new_keys_are_inserted(spark):
     assert tuples(joins.insert_new(batch, existing, "key", ["n"])) == [("a", 1)]
 
 
+@pytest.mark.parametrize("repeats", [False, True])
+def test_history_is_not_broadcast_to_a_large_batch(spark, tmp_path, repeats):
+    keyed = spark.range(30).selectExpr("sha2(string(id), 256) AS key", "id")
+    keyed.where("id < 28").write.parquet(f"{tmp_path}/history")
+    history = spark.read.parquet(f"{tmp_path}/history")
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "100"}):
+        fresh = joins.not_seen_before(keyed, history, "key", repeats)
+    assert sorted(row.id for row in fresh.collect()) == [28, 29]
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_upsert_replaces_whole_rows(spark):
     target = frame(spark, "key int, x string", [(1, "old"), (2, "kept")])
     batch = frame(spark, "key int, x string", [(1, None), (3, "new")])
