@@ -56,3 +56,12 @@ def test_a_tree_equals_an_exhaustive_search(class_weights):
     divide(np.full(len(bins), True), 3)
     bagged_trees.add_votes(bagged_trees.grow_whole(recipe, 0, chunks), bins, votes)
     assert np.allclose(votes, expected) and 0.58 < len(bins) / 900 < 0.68
+
+
+def test_a_forest_stores_its_rows_once_and_packed(noisy, monkeypatch):
+    stored, store = [], bagging.materialize
+    monkeypatch.setattr(bagging, "materialize", lambda x: stored.append(store(x)) or stored[-1])
+    Bundle.fit(noisy, [ForestRegressor("amount", trees=40, max_depth=3)])
+    shares, trees = stored
+    assert sum(len(share.rows) for share in shares.collect()) == 16 * noisy.size
+    assert trees.count() == 40
