@@ -153,6 +153,18 @@ def test_boosted_settings_share_each_pass_and_keep_their_own_trees(blobs, monkey
         assert trial.model.steps[-1].trees == blobs.fit([PREPARE[0], learner]).steps[-1].trees
 
 
+def test_a_boosting_pass_is_a_single_job(spark, blobs):
+    context = spark.sparkContext
+
+    def jobs(depth):
+        context.setJobGroup(f"depth-{depth}", "boosting")
+        blobs.fit([PREPARE[0], BoostedClassifier("label", 3, depth)])
+        return len(context.statusTracker().getJobIdsForGroup(f"depth-{depth}"))
+
+    shallow, deep = in_parallel(spark, [partial(jobs, 1), partial(jobs, 2)])
+    assert deep - shallow == 3
+
+
 def test_machines_stop_by_tolerance_and_fail_rather_than_stop_early(blobs, trials):
     for kernel in ("linear", "radial", "cubic"):
         recorded = trials[kernel].model.metadata["params"]
