@@ -65,3 +65,9 @@ def test_a_forest_stores_its_rows_once_and_packed(noisy, monkeypatch):
     shares, trees = stored
     assert sum(len(share.rows) for share in shares.collect()) == 16 * noisy.size
     assert trees.count() == 40
+
+
+def test_fully_grown_trees_take_under_a_byte_a_row(noisy):
+    model = Bundle.fit(noisy, [ForestClassifier("label", trees=30)])
+    assert model.predict(noisy.rows).where("label = prediction").count() > 0.98 * noisy.size
+    assert max(len(row.tree) for row in model.steps[-1].trees.collect()) < noisy.size
