@@ -9,7 +9,7 @@ from driftmill.ml.registry import ModelRegistry, Run, new_run_id
 from driftmill.plans.listings.cleaning import clean_listings
 from driftmill.plans.listings.retraining import PRICE_MODEL, price_stages, usable_listings
 from driftmill.plans.serving.requests import sort_requests
-from driftmill.session import materialize
+from driftmill.session import materialize_compactly
 from driftmill.sources.tables import read_table
 from driftmill.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def listing_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish a price model on all clean listings, then answer all listing requests."""
     warehouse = Warehouse.scratch(spark)
     clean = clean_listings(read_table(spark, data_dir, "listing_raw"), carry=["status"])
-    training = TrainingSet.arrange(materialize(usable_listings(clean)), "listing_id")
+    training = TrainingSet.arrange(materialize_compactly(usable_listings(clean)), "listing_id")
     model = Bundle.fit(training, price_stages())
     ModelRegistry(warehouse).publish(Run(new_run_id(), PRICE_MODEL, "listing", model))
     return score_price_requests(warehouse, read_table(spark, data_dir, "score_requests"))
