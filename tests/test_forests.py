@@ -71,3 +71,21 @@ def test_fully_grown_trees_take_under_a_byte_a_row(noisy):
     model = Bundle.fit(noisy, [ForestClassifier("label", trees=30)])
     assert model.predict(noisy.rows).where("label = prediction").count() > 0.98 * noisy.size
     assert max(len(row.tree) for row in model.steps[-1].trees.collect()) < noisy.size
+
+
+@pytest.mark.parametrize("size", [70, 5001])
+def test_rows_leap_over_the_top_levels_to_the_nodes_they_would_walk_to(monkeypatch, size):
+    random, recipe = np.random.default_rng(5), bagged_trees.Recipe(3, 3, 11, 1, 1)
+    bins = random.integers(0, 32, (size, 3), dtype=np.uint8)
+    chunks = [(bins, bins @ [1.0, 2, 3], random.integers(0, 2**32, size, dtype=np.uint32))]
+    tree, sides = bagged_trees.Sapling(recipe, 0), [bagged_trees.Sides(bins)]
+    steps, follow = [], bagged_trees.Bag.follow
+    monkeypatch.setattr(
+        bagged_trees.Bag, "follow", lambda *x: steps.append(len(x[1])) or follow(*x)
+    )
+    while spans := tree.spans():
+        (walked,), (leapt,) = tree.bags(chunks), tree.bags(chunks, sides)
+        assert all(map(np.array_equal, walked, leapt))
+        assert steps[-1] == max(len(tree.routes) - 8, 0)
+        tree.extend([tree.best_cuts(tree.histogram([leapt], span), span) for span in spans])
+    assert len(tree.routes) == 11 or size < 2**11
