@@ -34,6 +34,29 @@ def test_the_search_inside_a_task_is_exact(size, width, k):
     assert (found.reshape(len(queries), -1) == brute_force(known, queries, k)).all()
 
 
+@pytest.mark.parametrize("apart", [0, 1e9, 1e200])
+def test_only_a_query_s_own_box_is_measured_in_full(monkeypatch, apart):
+    points = np.random.default_rng(5).normal(size=(3200, 6))
+    points[::70, 0] += apart
+    known, queries = points[:3000], points[3000:]
+    measured, distances = [], LocalSearch._distances
+    monkeypatch.setattr(
+        LocalSearch, "_distances", lambda *x: measured.append(len(x[1])) or distances(*x)
+    )
+    with np.errstate(over="ignore"):
+        _, found, _ = LocalSearch(known, 11).nearest(queries)
+        assert (found.reshape(len(queries), -1) == brute_force(known, queries, 11)).all()
+    assert sum(measured) == len(queries)
+
+
+def test_a_join_can_carry_the_labels_alone(spark):
+    known = frame(spark, SCHEMA, [(1, "a", [5.0]), (2, "b", [0.0]), (3, "c", [9.0])])
+    index = neighbours.NeighbourIndex.build(known, "n", "label", "point", 2)
+    asked = frame(spark, SCHEMA, [(7, None, [1.0]), (8, None, [8.0]), (9, None, [None])])
+    found = tuples(index.join(asked, "point", "label"), "n", "neighbours")
+    assert found == [(7, ["b", "a"]), (8, ["c", "a"]), (9, None)]
+
+
 @pytest.mark.parametrize("max_cells", [1000, 4], ids=["whole cells", "cells in parts"])
 def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch, max_cells):
     monkeypatch.setattr(neighbours, "_MAX_CELLS", max_cells)
