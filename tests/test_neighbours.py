@@ -57,6 +57,20 @@ def test_a_join_can_carry_the_labels_alone(spark):
     assert found == [(7, ["b", "a"]), (8, ["c", "a"]), (9, None)]
 
 
+def test_a_derived_point_is_computed_once_for_the_index(spark, monkeypatch):
+    stored, store = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda x: stored.append(x) or store(x))
+    rows = spark.range(20).selectExpr("id AS n", "'a' AS label", "array(sinh(id)) AS point")
+    neighbours.NeighbourIndex.build(rows, "n", "label", "point", 2)
+    assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("SINH") == 1
+
+
+def test_an_index_is_laid_out_the_same_way_every_time(spark):
+    rows = spark.range(3000).selectExpr("id AS n", "'a' AS label", "array(sin(id)) AS point")
+    first, second = (neighbours.NeighbourIndex.build(rows, "n", "label", "point", 2) for _ in "ab")
+    assert first.layout == second.layout and len(first.layout["cut"]) > 1
+
+
 @pytest.mark.parametrize("max_cells", [1000, 4], ids=["whole cells", "cells in parts"])
 def test_the_join_is_exact_across_cells_and_lanes(spark, at_scale, monkeypatch, max_cells):
     monkeypatch.setattr(neighbours, "_MAX_CELLS", max_cells)
