@@ -89,3 +89,11 @@ def test_rows_leap_over_the_top_levels_to_the_nodes_they_would_walk_to(monkeypat
         assert steps[-1] == max(len(tree.routes) - 8, 0)
         tree.extend([tree.best_cuts(tree.histogram([leapt], span), span) for span in spans])
     assert len(tree.routes) == 11 or size < 2**11
+
+
+@pytest.mark.parametrize("lengths", [[2, 2, 2], [1, 3], [2, 9, 1, 2, 3], [1]])
+def test_runs_of_any_length_are_summed_exactly(lengths):
+    values = np.random.default_rng(6).random((5, 3, sum(lengths)))
+    starts = np.cumsum(lengths) - lengths
+    expected = np.add.reduceat(values, starts, axis=-1)
+    assert np.array_equal(bagged_trees.sum_runs(values, starts), expected)
