@@ -97,3 +97,14 @@ def test_runs_of_any_length_are_summed_exactly(lengths):
     starts = np.cumsum(lengths) - lengths
     expected = np.add.reduceat(values, starts, axis=-1)
     assert np.array_equal(bagged_trees.sum_runs(values, starts), expected)
+
+
+def test_only_cuts_that_divide_the_rows_anew_are_weighed():
+    counts = np.zeros((bagged_trees.BINS, 1, 5))
+    counts[[3, 10, 20], 0, [0, 1, 2]] = 1
+    counts[7, 0, [3, 4]] = 4
+    given = counts.cumsum(axis=0), np.array([2.0, 1, 1, 2, 1]), np.array([0, 3])
+    gains = bagged_trees._gini_gains(*given, min_leaf=1)
+    assert np.argwhere(gains).tolist() == [[3, 0, 0], [10, 0, 0]]
+    assert gains[[3, 10], 0, 0] == pytest.approx([6, 14 / 3])
+    assert not bagged_trees._gini_gains(*given, min_leaf=2).any()
