@@ -1,5 +1,7 @@
 """Forests of packed trees: their cuts, their shares of rows and what they cost."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -108,3 +110,35 @@ def test_only_cuts_that_divide_the_rows_anew_are_weighed():
     assert np.argwhere(gains).tolist() == [[3, 0, 0], [10, 0, 0]]
     assert gains[[3, 10], 0, 0] == pytest.approx([6, 14 / 3])
     assert not bagged_trees._gini_gains(*given, min_leaf=2).any()
+
+
+def test_a_deep_level_of_classes_is_counted_exactly_in_a_few_bytes_a_cell():
+    random, recipe = np.random.default_rng(7), bagged_trees.Recipe(11, 4, 30, 1, 1, np.ones(2))
+    bins = random.integers(0, 32, (6000, 11), dtype=np.uint8)
+    labels = bins.sum(axis=1) + random.normal(0, 20, 6000) > 170
+    chunks = [(bins, labels, random.integers(0, 2**32, 6000, dtype=np.uint32))]
+    tree = bagged_trees.Sapling(recipe, 0)
+    for _ in range(11):
+        (span,) = tree.spans()
+        tree.extend([tree.best_cuts(tree.histogram(tree.bags(chunks), span), span)])
+    (bag,), (span,) = tree.bags(chunks), tree.spans()
+    tracemalloc.start()
+    try:
+        (counts,), (_, peak) = tree.histogram([bag], span), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.zeros(counts.shape)
+    for row, copies, group in zip(*bag):
+        expected[row[tree._features[tree._node[group]]], range(4), group] += copies
+    assert np.array_equal(counts, expected)
+    assert peak < 8 * tree.cells()
+
+
+@pytest.mark.parametrize("min_leaf", [1, 5])
+def test_nodes_of_two_classes_gain_the_same_alone_and_beside_one_of_three(min_leaf):
+    random = np.random.default_rng(8)
+    counts = random.poisson(0.5, (bagged_trees.BINS, 4, 13)).cumsum(axis=0, dtype=np.int32)
+    weights, starts = random.random(13) + 0.5, np.arange(0, 11, 2)
+    alone = bagged_trees._gini_gains(counts[..., :10], weights[:10], starts[:5], min_leaf)
+    beside = bagged_trees._gini_gains(counts.astype(np.float64), weights, starts, min_leaf)
+    assert alone.any() and np.array_equal(alone, beside[..., :5])
